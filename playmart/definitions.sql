@@ -104,7 +104,14 @@ raw_values AS MATERIALIZED (
                CASE WHEN NOT regexp_full_match(text, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?') THEN NULL
                     WHEN decimals = 0 THEN try_cast(text AS DECIMAL(24, 0))
                     WHEN decimals = 6 THEN try_cast(text AS DECIMAL(30, 6)) END AS number
-        FROM (SELECT *, raw_record ->> json_key AS text FROM raw_objects JOIN staging_fields USING (table_name))
+        FROM (
+            -- The JSON functions would respell fractions, so these are cut out of the record.
+            SELECT *,
+                   if(json_type(raw_record, json_key) = 'DOUBLE',
+                      regexp_extract(split_part(raw_record, '"' || json_key || '"', 2), '[-+.\deE]+'),
+                      raw_record ->> json_key) AS text
+            FROM raw_objects JOIN staging_fields USING (table_name)
+        )
     )
 ),
 raw_faults AS (

@@ -50,7 +50,7 @@ def merge_current_users(warehouse: Warehouse, delivery: DataFrame, delivery_no:
     table = warehouse.table(CURRENT_USERS)
     signed_in = delivery.where(known("user_id"))
     offered = signed_in.groupBy("user_id").agg(F.max(F.struct(*RECENCY)).alias("offered"))
-    stored = table.read(table.partitions_of(signed_in)).select(
+    stored = table.read_around(signed_in).select(
         "user_id", F.struct(*RECENCY).alias("stored"), "inserted_by", "changed_by"
     )
     merged = stored.join(offered, "user_id", "full").withColumn("winner", F.greatest("stored", "offered"))

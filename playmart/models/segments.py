@@ -28,7 +28,7 @@ def daypart_shares(log: DataFrame) -> DataFrame:
 def daypart_segments(log: DataFrame, segments: int = 5, attempts: int = 2) -> DataFrame:
     """`daypart_shares` with each user's segment, from the best of several k-means starts."""
     users = materialize(daypart_shares(log))
-    if users.isEmpty():
+    if users.select(*SHARES).distinct().count() < 2:
         return users.withColumn("segment", F.lit(0))
     points = users.withColumn("features", array_to_vector(F.array(*SHARES)))
     models = (

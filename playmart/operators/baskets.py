@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import shuffle_partitions, splittable_join
+from playmart.operators.joins import splittable_join
 from playmart.operators.ordering import number_rows, top_per_group
 from playmart.operators.sets import union_all
+from playmart.operators.sizing import shuffle_partitions
 from playmart.sources.scratch import materialize
 
 TILE_ITEMS = 512

@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
+
 from playmart.plans.load import load_rows
 from playmart.plans.staging import stage_records
 from playmart.plans.star import star_counts
@@ -21,24 +23,32 @@ class FolderRun:
     rows_added: dict[str, int]
 
 
+def log_folders(spark: SparkSession, location: str) -> DataFrame:
+    """The folders under a location that hold files directly, such as 2020/11/."""
+    return raw_files.list_files(spark, location).select(raw_files.folder_of("file_key").alias("folder")).distinct()
+
+
 def backfill(
     warehouse: Warehouse,
     log_location: str,
     song_location: str,
     event_paths: Sequence[str] | None = None,
     song_paths: Sequence[str] | None = None,
+    *,
+    folders: Sequence[str] | None = None,
 ) -> list[FolderRun]:
-    """Run one load per log folder, in key order, quarantining bad records.
+    """Run one load for each of `folders`, by default all in key order, quarantining bad records.
 
     The star ends as one full load would leave it. The catalogue is parsed once and serves every run.
     """
     spark = warehouse.spark
-    folders = raw_files.list_files(spark, log_location).select(raw_files.folder_of("file_key")).distinct()
+    if folders is None:
+        folders = sorted(row.folder for row in log_folders(spark, log_location).collect())
     runs = []
     with scratch_scope(spark):
         songs = stage_records(warehouse, raw_files.read_whole_files(spark, song_location), SONG_SCHEMA, song_paths)
         before = star_counts(warehouse)
-        for (folder,) in sorted(folders.collect()):
+        for folder in folders:
             with scratch_scope(spark):
                 lines = raw_files.read_lines(spark, log_location, folder)
                 events = stage_records(warehouse, lines, EVENT_SCHEMA, event_paths)

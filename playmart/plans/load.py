@@ -15,6 +15,7 @@ from playmart.operators.sets import missing_rows
 from playmart.plans import star
 from playmart.plans.staging import stage_records, staging_views
 from playmart.schemas import EVENT_SCHEMA, SONG_SCHEMA
+from playmart.session import run_together
 from playmart.sources import raw_files
 from playmart.sources.scratch import scratch_scope
 from playmart.sources.validation import REJECTED, Screening
@@ -48,7 +49,7 @@ def with_songplay_ids(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
 def append_songplays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> None:
     """Append the events' facts that are not stored yet, comparing only with the months they fall in."""
     table = warehouse.table(star.SONGPLAYS)
-    stored = table.read(table.partitions_of(star.start_times(events)))
+    stored = table.read_around(star.start_times(events))
     with scratch_scope(warehouse.spark):
         fresh = missing_rows(star.songplay_rows(events, catalog), stored)
         table.append(with_songplay_ids(warehouse, fresh), clustered=True)
@@ -83,18 +84,21 @@ def load_rows(
     """
     star.create_star(warehouse)
     with staging_views(events, catalog) as (events, catalog):
-        steps = {
+        first = {
             "songs": lambda: append_songs(warehouse, catalog),
             "songplays": lambda: append_songplays(warehouse, events, catalog),
+        }
+        then = {
             "users": lambda: append_users(warehouse, events),
             "artists": lambda: append_artists(warehouse, catalog),
             "times": lambda: append_times(warehouse),
         }
-        for table, append in steps.items():
-            append()
-            logger.info("Loaded %s", table)
-            if on_commit:
-                on_commit(table)
+        for appends in (first, then):
+            run_together(warehouse.spark, *appends.values())
+            for table in appends:
+                logger.info("Loaded %s", table)
+                if on_commit:
+                    on_commit(table)
 
 
 def load_files(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.plans import layout, load, staging, star
-from playmart.plans.backfill import backfill
+from playmart.plans.backfill import backfill, log_folders
 from playmart.schemas import EVENT_SCHEMA, SONG_SCHEMA, Field
 from playmart.sources import archive, jsonpaths, raw_files
 from playmart.sources.feeds import DEFAULT_CUTOFF, Feeds, delivered_before
@@ -42,7 +42,7 @@ def run_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw files end to end; return each stored fact with its week and its dimension row counts."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)
     with scratch_scope(spark):
-        logs, songs = archive.unpack_lines(feeds.raw_log), archive.unpack_files(feeds.raw_catalog)
+        logs, songs = archive.unpack_datasets(feeds.raw_log, feeds.raw_catalog)
         load.load_files(warehouse, logs, songs, quarantine=True)
     return layout.facts_with_fan_out(warehouse)
 
@@ -52,9 +52,10 @@ def run_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)
     report = []
     with scratch_scope(spark):
-        logs, songs = archive.unpack_lines(feeds.raw_log), archive.unpack_files(feeds.raw_catalog)
-        good_logs = archive.unpack_lines(without_rejected(feeds.raw_log, EVENT_SCHEMA))
-        good_songs = archive.unpack_files(without_rejected(feeds.raw_catalog, SONG_SCHEMA))
+        logs, songs = archive.unpack_datasets(feeds.raw_log, feeds.raw_catalog)
+        good_logs, good_songs = archive.unpack_datasets(
+            without_rejected(feeds.raw_log, EVENT_SCHEMA), without_rejected(feeds.raw_catalog, SONG_SCHEMA)
+        )
         for run_no, inputs in enumerate([(logs, songs), (good_logs, songs), (good_logs, good_songs)], 1):
             outcome = (None, 0)
             try:
@@ -133,7 +134,9 @@ def backfill_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each log folder adds to the star when the raw files are loaded one folder at a time."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)
     with scratch_scope(spark):
-        runs = backfill(warehouse, archive.unpack_lines(feeds.raw_log), archive.unpack_files(feeds.raw_catalog))
+        logs, songs = archive.unpack_datasets(feeds.raw_log, feeds.raw_catalog)
+        in_key_order = log_folders(spark, logs).orderBy(archive.original_key("folder")).collect()
+        runs = backfill(warehouse, logs, songs, folders=[row.folder for row in in_key_order])
     report = [
         (run.folder, run.events_staged, run.events_rejected, *(run.rows_added[table] for table in LOAD_ORDER))
         for run in runs

@@ -39,6 +39,7 @@ def artist_shares(log: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("length").cast("double") / F.col("ways")).alias("seconds"))
     )
     per_listener = credits.groupBy(*listener).agg(F.sum("seconds").alias("listener_seconds"))
+    # One row per calendar month, and so safe to broadcast.
     per_month = per_listener.groupBy("month_start").agg(
         F.sum("listener_seconds").alias("month_seconds"), F.count("*").alias("month_listeners")
     )

@@ -24,7 +24,7 @@ def update_audience_sketches(warehouse: Warehouse, log: DataFrame) -> None:
     table = warehouse.table(AUDIENCE_SKETCHES)
     plays = log.where(is_play() & known("artist", "user_id", "ts")).withColumn("month_start", ms_to_month("ts"))
     fresh = plays.groupBy("artist", "month_start").agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
-    both = fresh.unionByName(table.read(table.partitions_of(plays)))
+    both = fresh.unionByName(table.read_around(plays))
     table.replace(both.groupBy("artist", "month_start").agg(F.hll_union_agg("sketch").alias("sketch")))
 
 

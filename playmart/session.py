@@ -1,8 +1,11 @@
 """Spark session settings that suit the library's jobs. Every job also gives right results without them."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -11,8 +14,6 @@ DEFAULT_SETTINGS = {
     # A skewed join partition is worth splitting even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
-    # The catalogue has one tiny file per song; a low opening cost packs many of them into a task.
-    "spark.sql.files.openCostInBytes": "256k",
     # Recording Python call sites makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -40,3 +41,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run independent jobs side by side, so that small ones fill the cores that a large one leaves idle.
+
+    All of them have ended by the time this returns their results, or raises the first one's error.
+    """
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]

@@ -1,11 +1,15 @@
 """Move raw files between their two forms: many small files in a store, and rows of a compact table."""
 
+import uuid
 from urllib.parse import urlparse
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import floor_div
+from playmart.session import run_together
 from playmart.sources import filesystem, scratch
 from playmart.sources.warehouse import TableSpec, Warehouse
 
@@ -77,6 +81,11 @@ def unpack_lines(lines: DataFrame, location: str | None = None, lines_per_piece:
     return _write_files(pieces.select(_storage_name(F.col("piece")), body), location)
 
 
+def unpack_datasets(lines: DataFrame, files: DataFrame) -> list[str]:
+    """Unpack log lines and song files into two scratch folders, and return these."""
+    return run_together(lines.sparkSession, lambda: unpack_lines(lines), lambda: unpack_files(files))
+
+
 def _write_files(files: DataFrame, location: str | None) -> str:
     """Write (name, body) rows from the executors; Spark's own writers cannot choose file names."""
     spark = files.sparkSession
@@ -85,11 +94,6 @@ def _write_files(files: DataFrame, location: str | None) -> str:
     scheme = urlparse(root).scheme
 
     def write(batches):
-        import uuid
-
-        import pyarrow as pa
-        from pyarrow import fs
-
         if scheme == "file":
             store, base = fs.LocalFileSystem(), root.removeprefix("file:")
         else:

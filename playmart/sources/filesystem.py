@@ -30,6 +30,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(hadoop_path)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    system, source_path = resolve(spark, source)
+    if not system.rename(source_path, resolve(spark, target)[1]):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small settings file."""
     system, hadoop_path = resolve(spark, path)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import sql_string
+from playmart.operators.sizing import spread_if_small
 from playmart.schemas import Field
 from playmart.sources import filesystem
 
@@ -54,7 +55,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     is_object = f"raw_record RLIKE {sql_string(f'^[{JSON_WHITE_SPACE}]*+[{{]')}"
     is_whole = "try_variant_get(parsed, '$[1]', 'bigint') = xxhash64(raw_record)"
     checked = F.expr(f"if({is_whole} AND {is_object}, parsed, NULL)")
-    return records.withColumn("parsed", F.expr(wrapped)).withColumn("parsed", checked)
+    return spread_if_small(records).withColumn("parsed", F.expr(wrapped)).withColumn("parsed", checked)
 
 
 def filter_parsed(rows: DataFrame, condition: Column) -> DataFrame:
@@ -97,8 +98,8 @@ def extract_text(parsed: DataFrame, fields: Sequence[Field], paths: Sequence[str
             second_reading.append(f"CAST(NULL AS string) AS {text}")
             continue
         first_reading.append(f"try_variant_get(parsed, {sql_string('$[0]' + path[1:])}, 'string') AS {text}")
-        looks_numeric = f"{text} >= '-' AND {text} < ':' OR {text} = 'Infinity'"
-        doubt = looks_numeric if field.is_text else f"contains({text}, 'E')"
+        respelt = f"{text} >= '-' AND {text} < ':'" if field.is_text else f"contains({text}, 'E')"
+        doubt = f"{respelt} OR endswith({text}, 'Infinity')"
         doubts.append(doubt)
         exact = f"try_variant_get(written, {sql_string(path)}, 'string')"
         second_reading.append(f"if(isnotnull(written) AND ({doubt}), {exact}, {text}) AS {text}")

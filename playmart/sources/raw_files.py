@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from playmart.functions.timestamps import ms_to_timestamp
 from playmart.sources import filesystem
 
+# By default Spark counts every file as 4 MiB at least, and would start a task for every 32 songs.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
+
 _SCHEME_AND_HOST = r"^[^/]*:(?://[^/]*)?"
 
 
@@ -64,19 +67,24 @@ def stream_lines(spark: SparkSession, location: str, max_files_per_batch: int |
     return _lines(reader.text(_literal_path(location), lineSep="\n", recursiveFileLookup=True), location)
 
 
+def _binary_files(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(_literal_path(location), recursiveFileLookup=True)
+
+
 def read_whole_files(spark: SparkSession, location: str) -> DataFrame:
     """One record per file, however many lines it spans."""
-    return spark.read.text(_literal_path(location), wholetext=True, recursiveFileLookup=True).select(
+    # The text source takes ten times as long to open a file.
+    return _binary_files(spark, location).select(
         _file_key(spark, location),
         F.lit(1).cast("bigint").alias("line_no"),
         _last_modified(),
-        F.col("value").alias("raw_record"),
+        F.col("content").cast("string").alias("raw_record"),
     )
 
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
     """Key, size and modification time of every file. No file is opened."""
-    files = spark.read.format("binaryFile").load(_literal_path(location), recursiveFileLookup=True)
+    files = _binary_files(spark, location)
     return files.select(_file_key(spark, location), F.col("length").alias("size_bytes"), _last_modified())
 
 

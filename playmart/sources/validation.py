@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.schemas import Field, StagingSchema
+from playmart.session import session_settings
 from playmart.sources import jsonpaths, raw_files
 from playmart.sources.scratch import materialize
 
@@ -90,4 +91,5 @@ def screen(records: DataFrame, schema: StagingSchema, paths: Sequence[str] | Non
         records = raw_files.with_reading_order(records)
     checked = check_records(records, schema, paths)
     slim = checked.withColumn("raw_record", F.when(F.col("verdict") == REJECTED, F.col("raw_record")))
-    return Screening(schema, materialize(slim))
+    with session_settings(records.sparkSession, raw_files.SMALL_FILE_SETTINGS):
+        return Screening(schema, materialize(slim))

@@ -6,6 +6,7 @@ for a failure is to run it again.
 
 import hashlib
 import json
+import secrets
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -19,6 +20,7 @@ from playmart.operators.joins import lookup_join
 from playmart.operators.sets import missing_rows
 from playmart.sources import filesystem, scratch
 
+ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 LAYOUT_FILE = "_warehouse.json"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 USER_SHARDS = 8
@@ -82,11 +84,17 @@ class Table:
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The declared columns of the whole table, or of the given partitions only."""
         rows = self.spark.table(self.name)
-        if partitions is not None:
-            wanted = ", ".join(f"array({', '.join(map(_literal, values))})" for values in partitions)
+        if self.spec.partitioning:
+            # The planner knows a partitioned table's size only if the partitions are named, even when all are read.
+            partitions = self._stored_partitions() if partitions is None else partitions
+            wanted = ", ".join(sorted(f"array({', '.join(map(_literal, values))})" for values in partitions))
             rows = rows.where(f"array({', '.join(self.spec.partitioning)}) IN ({wanted})" if wanted else "false")
         return rows.selectExpr(*self.spec.names)
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that `rows` belong in."""
+        return self.read(self._stored_partitions() and self.partitions_of(rows))
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` belong in. The calendar or the shard count bounds their number."""
         return {tuple(row) for row in rows.selectExpr(*self._partition_columns()).distinct().collect()}
@@ -124,7 +132,7 @@ class Table:
 
     def upsert(self, rows: DataFrame, key: list[str]) -> None:
         """Put `rows` in the place of the stored rows with the same key, which must decide the partition."""
-        stored = self.read(self.partitions_of(rows))
+        stored = self.read_around(rows)
         self.replace(lookup_join(stored, rows.select(*key), key, "left_anti").unionByName(rows))
 
     def delete(self, keys: DataFrame) -> None:
@@ -155,8 +163,11 @@ class Table:
     def _clear(self, values: Partition) -> None:
         folder = ", ".join(f"{name} = {_literal(value)}" for name, value in zip(self.spec.partitioning, values))
         target = f"{self.name} PARTITION ({folder})" if values else self.name
-        nulls = ", ".join("NULL" for _ in self.spec.columns)
-        self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
+        # A table that is about to be recreated may still have other columns than the declared ones.
+        nulls = ["NULL"] * (len(self.spark.table(self.name).columns) - len(values))
+        self.spark.sql(f"INSERT OVERWRITE {target} SELECT {', '.join(nulls)} WHERE false")
+        if values:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({folder})")
 
     def _write(self, rows: DataFrame, *, overwrite: bool, clustered: bool) -> None:
         laid_out = rows.selectExpr(*self._declared_columns()).selectExpr("*", *self._partition_columns())
@@ -185,6 +196,10 @@ class Warehouse:
         self.schema = schema or f"playmart_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
         self.buckets = self._open_layout(buckets)
         self._register_schema()
+        self._opened: set[str] = set()
+        # Hadoop commits all task output that lies under the attempt's number, even if a writer that died left it.
+        if spark.conf.get(ATTEMPT_SETTING, None) is None:
+            spark.conf.set(ATTEMPT_SETTING, secrets.randbelow(2**31))
 
     @classmethod
     def temporary(cls, spark: SparkSession, buckets: int | None = None) -> "Warehouse":
@@ -194,8 +209,9 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         """Open a table, creating it if it is missing."""
         table = Table(self.spark, f"`{self.schema}`.`{spec.name}`", spec, self.buckets)
-        if not self.spark.catalog.tableExists(table.name):
-            self._create(table)
+        if spec.name not in self._opened:
+            self._register_table(table)
+            self._opened.add(spec.name)
         return table
 
     def drop(self, spec: TableSpec) -> None:
@@ -203,6 +219,7 @@ class Warehouse:
         if filesystem.exists(self.spark, f"{self.location}/{spec.name}"):
             self.table(spec).truncate()
         self.spark.sql(f"DROP TABLE IF EXISTS `{self.schema}`.`{spec.name}`")
+        self._opened.discard(spec.name)
 
     def table_names(self) -> list[str]:
         """The tables that the schema lists, without temporary views."""
@@ -232,11 +249,11 @@ class Warehouse:
 
     def _register_schema(self) -> None:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.schema}` LOCATION {sql_string(self.location)}")
-        registered = self.spark.catalog.getDatabase(f"`{self.schema}`").locationUri
+        registered = unquote(self.spark.catalog.getDatabase(f"`{self.schema}`").locationUri)
         if filesystem.qualified(self.spark, registered) != self.location:
             raise ValueError(f"Schema {self.schema} already belongs to {registered}")
 
-    def _create(self, table: Table) -> None:
+    def _register_table(self, table: Table) -> None:
         spec, folder = table.spec, f"{self.location}/{table.spec.name}"
         has_data = filesystem.exists(self.spark, folder)
         filesystem.make_folder(self.spark, folder)

@@ -96,7 +96,7 @@ def chart_trends(warehouse: Warehouse, log: DataFrame, interval: str | None = No
         return top_per_group(songs, ["period_start"], [F.desc("listeners"), "artist", "song"], TREND_LENGTH, "chart_rank")
 
     def apply_batch(gained: DataFrame, _batch_id: int) -> None:
-        contenders = table.read(table.partitions_of(gained)).unionByName(top(gained))
+        contenders = table.read_around(gained).unionByName(top(gained))
         table.replace(top(contenders.groupBy(*entry).agg(F.max("listeners").alias("listeners"))))
 
     return start_job(warehouse, "chart_trends", audiences, apply_batch, interval, stateful=True)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,13 +42,13 @@ def ingest_logs(
     return start_job(warehouse, "ingest_logs", lines, apply_batch, interval)
 
 
-def ingest_report(warehouse: Warehouse) -> DataFrame:
-    """Per ingested file: its accepted and rejected records, the span of its events, and its users."""
+def ingest_report(warehouse: Warehouse, by: Column | str = "file_key") -> DataFrame:
+    """Per ingested file, or per expression over file keys: records accepted and rejected, time span and users."""
     accepted = warehouse.table(INGESTED_EVENTS).read().selectExpr("file_key", "ts", "user_id", "true AS is_good")
     rejected = warehouse.table(QUARANTINE).read().selectExpr("file_key", "false AS is_good")
     return (
         accepted.unionByName(rejected, allowMissingColumns=True)
-        .groupBy("file_key")
+        .groupBy(by)
         .agg(
             F.count_if("is_good").alias("accepted"),
             F.count_if(~F.col("is_good")).alias("rejected"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans.star import SONGPLAYS
 from playmart.schemas import EVENT_SCHEMA, SONG_SCHEMA
+from playmart.sources.archive import original_key
 from playmart.sources.feeds import Feeds
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming import activity, ingest, matches, users, visits
@@ -16,7 +17,7 @@ def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw log file, what continuous ingestion accepted and what it quarantined."""
     warehouse = Warehouse.temporary(spark)
     replay_files(warehouse, ingest.ingest_logs, Feeds(spark, data_dir).raw_log)
-    return ingest.ingest_report(warehouse)
+    return ingest.ingest_report(warehouse, by=original_key("file_key").alias("file_key"))
 
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Play recorded feeds through a streaming job in the order of their delivery."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.operators.joins import lookup_join
 from playmart.schemas import StagingSchema
-from playmart.sources import archive, raw_files
+from playmart.session import run_together
+from playmart.sources import archive, filesystem, raw_files
 from playmart.sources.feeds import delivered_before, delivered_since
 from playmart.sources.scratch import materialize, new_folder, scratch_scope
 from playmart.sources.warehouse import Warehouse
@@ -17,25 +19,35 @@ from playmart.streaming.runner import read_deliveries
 DELIVERIES = 3
 
 
-def in_deliveries(rows: DataFrame, count: int = DELIVERIES) -> Iterator[DataFrame]:
+def in_deliveries(rows: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
     """All of `rows`, as `count` consecutive spans of `delivered_at` that are about equal in size."""
-    shares = [no / count for no in range(1, count)]
-    borders = rows.agg(F.percentile_approx("delivered_at", shares, 100)).first()[0]
-    for border in borders or [None] * len(shares):
-        yield delivered_before(rows, border) if border else rows
-        rows = delivered_since(rows, border) if border else rows
-    yield rows
+    borders = rows.agg(F.percentile_approx("delivered_at", [no / count for no in range(1, count)], 100)).first()[0]
+    if borders is None:
+        return [rows] * count
+    deliveries = []
+    for border in borders:
+        deliveries.append(delivered_before(rows, border))
+        rows = delivered_since(rows, border)
+    return [*deliveries, rows]
+
+
+def _prepare_inbox(spark: SparkSession, deliveries: Sequence[DataFrame]) -> str:
+    """A folder that holds the deliveries under names with a leading underscore, which streams do not see yet."""
+    inbox = new_folder(spark, "inbox")
+    run_together(spark, *(partial(rows.write.parquet, f"{inbox}/_{no}") for no, rows in enumerate(deliveries)))
+    return inbox
 
 
 def replay(warehouse: Warehouse, job: Callable[..., StreamingQuery], feeds: Mapping[StagingSchema, DataFrame]) -> None:
     """Land typed feeds delivery by delivery. After each, start `job(warehouse, *streams)` and let it catch up."""
     spark = warehouse.spark
     with scratch_scope(spark):
-        inboxes = {schema: new_folder(spark, "inbox") for schema in feeds}
-        for deliveries in zip(*map(in_deliveries, feeds.values())):
-            for rows, inbox in zip(deliveries, inboxes.values()):
-                rows.write.mode("append").parquet(inbox)
-            job(warehouse, *(read_deliveries(spark, inbox, schema) for schema, inbox in inboxes.items())).awaitTermination()
+        inboxes = {schema: _prepare_inbox(spark, in_deliveries(rows)) for schema, rows in feeds.items()}
+        streams = [read_deliveries(spark, inbox, schema) for schema, inbox in inboxes.items()]
+        for no in range(DELIVERIES):
+            for inbox in inboxes.values():
+                filesystem.rename(spark, f"{inbox}/_{no}", f"{inbox}/{no}")
+            job(warehouse, *streams).awaitTermination()
 
 
 def replay_files(warehouse: Warehouse, job: Callable[..., StreamingQuery], lines: DataFrame) -> None:

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,8 +24,8 @@ STATE_SETTINGS = {
 
 
 def read_deliveries(spark: SparkSession, inbox: str, schema: StagingSchema) -> DataFrame:
-    """A stream of the typed records, with their delivery time, in the Parquet files that land in a folder."""
-    return spark.readStream.schema(f"{schema.ddl}, delivered_at timestamp_ntz").parquet(inbox)
+    """A stream of the typed records, with their delivery time, in the Parquet files that land under a folder."""
+    return spark.readStream.schema(f"{schema.ddl}, delivered_at timestamp_ntz").parquet(inbox, recursiveFileLookup=True)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -35,15 +36,13 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     """
 
     def thin_out(batches):
-        import pyarrow as pa
-
         for batch in batches:
             yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
 
     return stream.mapInArrow(thin_out, stream.schema.toNullable()).dropDuplicates()
 
 
-def new_events(log: DataFrame, *columns) -> DataFrame:
+def new_events(log: DataFrame, *columns: Column | str) -> DataFrame:
     """`columns` of each event in a stream of log records, once, however often it is resent."""
     return first_sightings(log.select(*columns, *fingerprint(EVENT_SCHEMA.names))).drop(*FINGERPRINT)
 

@@ -59,7 +59,7 @@ def track_users(warehouse: Warehouse, log: DataFrame, interval: str | None = Non
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         active = materialize(merge(batch))
-        table.replace(merge(table.read(table.partitions_of(active)).unionByName(active)))
+        table.replace(merge(table.read_around(active).unionByName(active)))
 
     return start_job(warehouse, "track_users", sightings, apply_batch, interval)
 

@@ -7,12 +7,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-FEED_TABLES = ("log_events", "song_records", "log_lines", "song_files", "object_listing", "path_mappings")
+from tests.building import FEED_COLUMNS
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in FEED_TABLES:
+        for table in FEED_COLUMNS:
             path = Path(data_dir, f"{table}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return connection.sql(statement).to_arrow_table()

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from playmart.events import known
 from playmart.functions.columns import floor_div
 from playmart.functions.timestamps import DAY_MS, MINUTE_MS, ms_to_date, timestamp_to_ms
-from playmart.operators.joins import lookup_join, splittable_join
+from playmart.operators.joins import splittable_join
 from playmart.operators.ordering import with_previous
 from playmart.operators.quantiles import exact_percentiles
 from playmart.operators.sets import fingerprint
-from playmart.plans.star import FACT_COLUMNS, MATCH_KEY, match_index, match_length
+from playmart.plans.star import FACT_COLUMNS, MATCH_KEY, join_on_match_key, match_index
 from playmart.schemas import EVENT_SCHEMA
 from playmart.sources.scratch import materialize
 
@@ -68,9 +68,9 @@ def staging_to_fact_balance(log: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     # Repeated catalogue records are carried as a count, so the join itself never multiplies rows by them.
     index = match_index(catalog, "song_id", "artist_id").groupBy(*MATCH_KEY, "song_id", "artist_id").count()
-    joined = lookup_join(dated.select("*", match_length("length")), index, MATCH_KEY)
     loaded = (
-        joined.withColumnRenamed("ts", "start_time")
+        join_on_match_key(dated, index)
+        .withColumnRenamed("ts", "start_time")
         .groupBy("event_date", known("song_id").alias("matched"), *fingerprint(FACT_COLUMNS))
         .agg(F.sum(F.coalesce("count", F.lit(1))).alias("rows"))
         .groupBy("event_date")

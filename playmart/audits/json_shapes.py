@@ -99,5 +99,6 @@ def key_drift(datasets: Mapping[str, DataFrame], path_mappings: DataFrame) -> Da
         .agg(F.sum("present").alias("present"), F.max("is_mapped").alias("is_mapped"))
         .withColumn("records", F.expr("if(is_mapped, total - present, present)"))
         .where("records > 0")
-        .selectExpr(*day, "json_key", "if(is_mapped, 'missing', 'unmapped') AS drift", "records", "records / total AS share")
+        .withColumn("drift", F.expr("if(is_mapped, 'missing', 'unmapped')"))
+        .selectExpr(*day, "json_key", "drift", "records", "records / total AS share")
     )

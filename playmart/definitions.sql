@@ -16,11 +16,13 @@ early_songs AS (SELECT * FROM song_records WHERE delivered_at < '2021-01-01'),
 
 -- The star, loaded from the typed feeds.
 facts AS (
-    SELECT DISTINCT epoch_ms(ts::BIGINT) AS start_time, user_id, level, song_id, artist_id, session_id, location, user_agent
+    SELECT DISTINCT epoch_ms(ts::BIGINT) AS start_time, user_id, level, song_id, artist_id, session_id, location,
+           user_agent
     FROM log_events LEFT JOIN song_records ON song = title AND round(length, 3) = round(duration, 3)
 ),
 early_facts AS (
-    SELECT DISTINCT epoch_ms(ts::BIGINT) AS start_time, user_id, level, song_id, artist_id, session_id, location, user_agent
+    SELECT DISTINCT epoch_ms(ts::BIGINT) AS start_time, user_id, level, song_id, artist_id, session_id, location,
+           user_agent
     FROM early_events LEFT JOIN early_songs ON song = title AND round(length, 3) = round(duration, 3)
 ),
 user_dimension AS (
@@ -54,7 +56,8 @@ input_files AS (
 raw_records AS (
     SELECT *,
            CASE WHEN json_valid(raw_record)
-                THEN json_type(raw_record) = 'OBJECT' AND len(json_keys(raw_record)) = list_unique(json_keys(raw_record))
+                THEN json_type(raw_record) = 'OBJECT'
+                    AND len(json_keys(raw_record)) = list_unique(json_keys(raw_record))
                 ELSE false END AS is_object
     FROM (
         SELECT 'staging_events' AS table_name, file_key, line_no, last_modified, line_text AS raw_record FROM log_lines

@@ -9,7 +9,7 @@ from playmart.functions.timestamps import HOUR_MS, ms_to_timestamp, timestamp_to
 from playmart.operators.joins import lookup_join
 from playmart.operators.ordering import with_next, with_previous, with_running_totals
 from playmart.sources.scratch import materialize, scratch_scope
-from playmart.sources.warehouse import TableSpec, Warehouse, by_user
+from playmart.sources.warehouse import TableSpec, Warehouse, by_month_of_ms, by_user
 
 CURRENT_USERS = TableSpec(
     "current_users",
@@ -26,7 +26,9 @@ CURRENT_USERS = TableSpec(
     },
     by_user(),
 )
-LEVEL_SIGHTINGS = TableSpec("level_sightings", {"user_id": "bigint", "ts": "bigint", "level": "string"}, by_user())
+LEVEL_SIGHTINGS = TableSpec(
+    "level_sightings", {"user_id": "bigint", "ts": "bigint", "level": "string"}, by_month_of_ms("ts")
+)
 LEVEL_HISTORY = TableSpec(
     "level_history",
     {
@@ -106,9 +108,9 @@ def merge_level_history(warehouse: Warehouse, delivery: DataFrame) -> None:
     with scratch_scope(warehouse.spark):
         reopened = materialize(delivered.groupBy("user_id").agg(F.min("ts").alias("since")))
         shards = history.partitions_of(reopened)
-        sightings.append_missing(delivered, shards)
+        sightings.append_missing(delivered)
 
         starts = history.read(shards).select("user_id", timestamp_to_ms("valid_from").alias("ts"), "level")
         settled = lookup_join(starts, reopened, ["user_id"]).where("since IS NULL OR ts < since")
-        unsettled = lookup_join(sightings.read(shards), reopened, ["user_id"], "inner").where("ts >= since")
-        history.replace(level_periods(settled.unionByName(unsettled)))
+        sighted = lookup_join(sightings.read(), reopened, ["user_id"], "inner", spread_by=["ts"])
+        history.replace(level_periods(settled.unionByName(sighted.where("ts >= since"))))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from playmart.events import is_play, known, unique_events
 from playmart.functions.timestamps import ms_to_date, ms_to_timestamp
-from playmart.operators.joins import lookup_join, splittable_join
-from playmart.plans.star import MATCH_KEY, match_index, match_length
+from playmart.operators.joins import splittable_join
+from playmart.plans.star import MATCH_KEY, join_on_match_key, match_index, match_length
 from playmart.sources.scratch import materialize
 
 
@@ -16,20 +16,25 @@ def _known_titles(catalog: DataFrame) -> DataFrame:
 
 def daily_match_rates(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per date, the plays that match one song, several, a title alone or nothing, or only another artist's song."""
-    records = log.where(is_play()).select("*", match_length("length"))
-    plays = unique_events(records, ms_to_date("ts").alias("event_date"), *MATCH_KEY, "artist")
+    played = [ms_to_date("ts").alias("event_date"), "song", match_length("length"), "artist"]
+    demand = unique_events(log.where(is_play()), *played).groupBy("event_date", *MATCH_KEY, "artist").count()
     songs = match_index(catalog, "song_id", "artist_id").distinct().groupBy(*MATCH_KEY).agg(F.count("*").alias("songs"))
     credits = match_index(catalog, F.col("artist_name").alias("artist"), F.lit(True).alias("credited")).distinct()
     for lookup, key in ((songs, MATCH_KEY), (_known_titles(catalog), ["song"]), (credits, [*MATCH_KEY, "artist"])):
-        plays = lookup_join(plays, lookup, key, profile=records)
-    return plays.groupBy("event_date").agg(
-        F.expr("count(*) AS plays"),
-        F.expr("count_if(songs = 1) AS matched_once"),
-        F.expr("count_if(songs > 1) AS matched_many"),
-        F.expr("count_if(songs IS NULL AND title_known) AS title_only"),
-        F.expr("count_if(title_known IS NULL) AS unknown_title"),
-        F.expr("count_if(songs > 0 AND artist IS NOT NULL AND credited IS NULL) AS other_artist"),
-        F.expr("count(songs) / count(*) AS match_rate"),
+        demand = splittable_join(demand, lookup, key, "left")
+
+    kinds = {
+        "plays": "true",
+        "matched_once": "songs = 1",
+        "matched_many": "songs > 1",
+        "title_only": "songs IS NULL AND title_known",
+        "unknown_title": "title_known IS NULL",
+        "other_artist": "songs > 0 AND artist IS NOT NULL AND credited IS NULL",
+    }
+    return (
+        demand.groupBy("event_date")
+        .agg(*(F.expr(f"sum(if({condition}, count, 0)) AS {name}") for name, condition in kinds.items()))
+        .withColumn("match_rate", F.expr("(matched_once + matched_many) / plays"))
     )
 
 
@@ -44,7 +49,7 @@ def ambiguous_keys(log: DataFrame, catalog: DataFrame) -> DataFrame:
     artists = records.groupBy(*MATCH_KEY).agg(F.count_distinct("artist_id").alias("artists"))
     shared = materialize(songs.join(artists, MATCH_KEY))
 
-    affected = lookup_join(log.select("*", match_length("length")), shared.select(*MATCH_KEY), MATCH_KEY, "left_semi")
+    affected = join_on_match_key(log, shared.select(*MATCH_KEY), "left_semi")
     events = unique_events(affected, *MATCH_KEY).groupBy(*MATCH_KEY).count()
     return shared.join(events, MATCH_KEY, "left").selectExpr(
         "song AS title",
@@ -58,8 +63,7 @@ def ambiguous_keys(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def unmatched_demand(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """The played songs that match no record, with their plays and listeners and whether their title is known."""
-    plays = log.where(is_play() & known("song")).select("*", match_length("length"))
-    unmatched = lookup_join(plays, match_index(catalog).distinct(), MATCH_KEY, "left_anti")
+    unmatched = join_on_match_key(log.where(is_play() & known("song")), match_index(catalog).distinct(), "left_anti")
     demand = (
         unique_events(unmatched, "artist", "song", "user_id", "ts")
         .groupBy("artist", "song")

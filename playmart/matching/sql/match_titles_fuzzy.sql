@@ -8,7 +8,8 @@ unknown AS (
     FROM log_events ANTI JOIN titles ON song = title WHERE length(song) >= 8
 ),
 near AS MATERIALIZED (
-    SELECT song, title, string_split(lower(song), '') AS a, string_split(lower(title), '') AS b, list_distinct(a) AS letters
+    SELECT song, title, string_split(lower(song), '') AS a, string_split(lower(title), '') AS b,
+           list_distinct(a) AS letters
     FROM (SELECT *, unnest(range(length(rough) - 2, length(rough) + 3)) AS size FROM unknown) u
     JOIN titles t ON size = length(t.rough)
     WHERE levenshtein(u.rough, t.rough) <= 2

@@ -14,12 +14,14 @@ HISTORY_WEEKS = 8
 HALF_LIFE_WEEKS = 4
 # An hour of the week with this many plays on average is trusted half by itself, half through the smooth profile.
 TRUSTED_PLAYS = 500
+# A one-off surge must not be projected onto every week, so no past hour counts for more than twice a busy one.
+SURGE_FACTOR, BUSY_QUANTILE = 2, 0.99
 
 
 def _recent_mean(*by: str) -> Column:
     """The plays in an average past hour with the same values of `by`; newer weeks weigh more."""
     alike = Window.partitionBy("level", *by)
-    return F.try_divide(F.sum(F.col("plays") * F.col("weight")).over(alike), F.sum("weight").over(alike))
+    return F.try_divide(F.sum(F.col("usual_plays") * F.col("weight")).over(alike), F.sum("weight").over(alike))
 
 
 def hourly_forecast(log: DataFrame, cutoff: datetime, days: int = 14) -> DataFrame:
@@ -36,7 +38,8 @@ def hourly_forecast(log: DataFrame, cutoff: datetime, days: int = 14) -> DataFra
         floor_div(F.col("ts") - origin, HOUR_MS).alias("hour"),
     )
     silence = log.sparkSession.range(first, end).select(F.explode(F.lit([FREE, PAID])), "id", F.lit(0))
-    hours = plays.withColumn("plays", F.lit(1)).union(silence).groupBy("level", "hour").agg(F.sum("plays").alias("plays"))
+    tallies = plays.withColumn("plays", F.lit(1)).union(silence)
+    hours = tallies.groupBy("level", "hour").agg(F.sum("plays").alias("plays"))
 
     week = floor_div("hour", WEEK_HOURS)
     launch_week = F.min(F.when(F.col("plays") > 0, week)).over(Window.partitionBy("level"))
@@ -47,6 +50,9 @@ def hourly_forecast(log: DataFrame, cutoff: datetime, days: int = 14) -> DataFra
             "weekday": F.pmod(floor_div("hour", 24), F.lit(7)),
         }
     )
+    past_plays = F.when(F.col("weight").isNotNull(), F.col("plays"))
+    busy_hour = F.percentile(past_plays, BUSY_QUANTILE).over(Window.partitionBy("level"))
+    hours = hours.withColumn("usual_plays", F.least("plays", SURGE_FACTOR * busy_hour))
     own = _recent_mean("weekday", "hour_of_day")
     smooth = _recent_mean("hour_of_day") * F.try_divide(_recent_mean("weekday"), _recent_mean())
     trust = smooth / (smooth + TRUSTED_PLAYS)

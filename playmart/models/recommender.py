@@ -45,8 +45,8 @@ def _step(walk: DataFrame, edges: DataFrame, destination: str) -> DataFrame:
 
 def _related_artists(plays: DataFrame) -> DataFrame:
     """The artists that are most often played just before or after each artist."""
-    in_order = plays.where(known("session_id", "artist_id"))
-    steps = with_next(in_order, SESSION, ["ts", "song_id"], floor_div("ts", HOUR_MS), following="artist_id")
+    credited, order = plays.where(known("session_id", "artist_id")), ["ts", "song_id", "artist_id"]
+    steps = with_next(credited, SESSION, order, floor_div("ts", HOUR_MS), following="artist_id")
     edges = steps.where("artist_id <> following").selectExpr(
         "stack(2, artist_id, following, following, artist_id) AS (artist_id, related)", "1 AS weight"
     )

@@ -1,6 +1,6 @@
 """Release years estimated from the other songs of the same artist."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.events import known
@@ -8,16 +8,34 @@ from playmart.functions.text import lead_artist
 from playmart.operators.joins import splittable_join
 from playmart.sources.scratch import materialize
 
-# From wide to narrow: the groups of songs that inform an estimate, and how many songs' worth of weight the
-# estimate so far keeps against each.
-GROUPS = {"artist_name": 0.1, "artist_id": 0.5}
+# A group is taken to scatter by this variance in years, with the weight of this many songs, until its own say more.
+PRIOR_VARIANCE, PRIOR_SONGS = 16, 4
+
+
+def _year_totals() -> list[Column]:
+    year = F.col("known_year").cast("decimal(5,0)")
+    return [F.count(year).alias("dated"), F.sum(year).alias("years"), F.sum(year * year).alias("squares")]
+
+
+def _with_opinion(songs: DataFrame, name: str) -> DataFrame:
+    """Turn a group's `_year_totals` into the mean year of its other songs, and a weight for how well they agree.
+
+    The song's own year is taken out of the totals in exact arithmetic, so that no trace of it remains.
+    """
+    own = F.zeroifnull(F.col("known_year").cast("decimal(5,0)"))
+    others = F.nullifzero(F.col("dated") - known("known_year").cast("int"))
+    mean = (F.col("years") - own).cast("double") / others
+    scatter = (F.col("squares") - own * own).cast("double") - mean * mean * others
+    expected_error = (scatter + PRIOR_VARIANCE * PRIOR_SONGS) / (others - 1 + PRIOR_SONGS) * (1 + 1 / others)
+    opinion = {f"{name}_mean": mean, f"{name}_weight": F.pow(expected_error, -2)}
+    return songs.withColumns(opinion).drop("dated", "years", "squares")
 
 
 def estimate_years(catalog: DataFrame) -> DataFrame:
     """Each song's known year and an estimate in which its own years play no part.
 
-    The estimate starts as the mean of all other songs. It is then drawn towards the other songs under the same
-    artist name, and towards those with the same artist id.
+    Three groups of other songs are asked: all of them, those with the same artist id, and those under the same
+    artist name. The closer a group's years lie together, the more it counts, so a catch-all artist hardly does.
     """
     songs = materialize(
         catalog.where(known("song_id"))
@@ -28,15 +46,12 @@ def estimate_years(catalog: DataFrame) -> DataFrame:
             F.min(lead_artist("artist_name")).alias("artist_name"),
         )
     )
-    totals = [F.zeroifnull(F.sum("known_year")).alias("years"), F.count("known_year").alias("dated")]
-    other_years = F.zeroifnull(F.col("years") - F.zeroifnull("known_year"))
-    other_dated = F.zeroifnull(F.col("dated") - known("known_year").cast("int"))
-
-    overall = {name: F.lit(value) for name, value in songs.agg(*totals).first().asDict().items()}
-    estimated = songs.withColumns(overall).withColumn("estimated_year", F.try_divide(other_years, other_dated))
-    for group, inertia in GROUPS.items():
-        per_group = songs.where(known(group)).groupBy(group).agg(*totals)
-        pull = (other_years - other_dated * F.col("estimated_year")) / (other_dated + inertia)
-        estimated = splittable_join(estimated.drop("years", "dated"), per_group, [group], "left")
-        estimated = estimated.withColumn("estimated_year", F.col("estimated_year") + pull)
-    return estimated.select("song_id", "known_year", "estimated_year")
+    overall = {name: F.lit(value or 0) for name, value in songs.agg(*_year_totals()).first().asDict().items()}
+    asked = _with_opinion(songs.withColumns(overall), "overall")
+    pull, weight = F.lit(0), F.col("overall_weight")
+    for group in ("artist_id", "artist_name"):
+        totals = songs.where(known(group)).groupBy(group).agg(*_year_totals())
+        asked = _with_opinion(splittable_join(asked, totals, [group], "left"), group)
+        pull += F.expr(f"zeroifnull({group}_weight * ({group}_mean - overall_mean))")
+        weight += F.zeroifnull(f"{group}_weight")
+    return asked.select("song_id", "known_year", (F.col("overall_mean") + pull / weight).alias("estimated_year"))

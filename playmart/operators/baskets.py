@@ -108,7 +108,8 @@ def frequent_sets(
         frequent = materialize(counted.where(F.col("shared") >= min_shared))
         found.append(frequent.select(F.array(*members).alias("members"), "shared"))
         scope = [*scope, f"item_{size - 1}"]
-        holdings = occurrences.join(frequent, members, "left_semi").select(*basket, *members).toDF(*basket, *scope, "item")
+        survivors = occurrences.join(frequent, members, "left_semi").select(*basket, *members)
+        holdings = survivors.toDF(*basket, *scope, "item")
 
     log_expected_share = F.sum(F.log(F.col("support") / baskets))
     return (

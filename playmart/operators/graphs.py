@@ -1,5 +1,7 @@
 """Graph algorithms as joins and aggregations. No neighbour list is ever gathered, so hubs are harmless."""
 
+from itertools import chain, repeat
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from playmart.operators.joins import splittable_join
 from playmart.sources.scratch import materialize, small_frame
 
 STEPS_PER_CHECKPOINT = 5
+# The first merges need links of twice the weight that chance would give, or everyone would join the largest hub.
+FIRST_RESOLUTION = 2
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -54,7 +58,8 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     outflow = links.groupBy("source").agg(F.sum("weight").alias("outflow"))
     moves = splittable_join(links, outflow, ["source"]).selectExpr("source", "target", "weight / outflow AS share")
     moves = moves.union(nodes.join(outflow, "source", "left_anti").selectExpr("source", "NULL", "1D"))
-    from_hub = moves.groupBy("target").agg(F.sum("share").alias("total")).selectExpr("NULL", "target", f"total / {count}")
+    mean_shares = moves.groupBy("target").agg((F.sum("share") / count).alias("share"))
+    from_hub = mean_shares.selectExpr("NULL AS source", "target", "share")
     moves = materialize(moves.union(from_hub).union(hub.selectExpr("source", "source", "0D")))
 
     held = hub.withColumn("held", F.lit(1.0))
@@ -82,17 +87,18 @@ def _follow(pointers: DataFrame) -> DataFrame:
     return onward.withColumn("beyond", F.coalesce("beyond", "target"))
 
 
-def _mergers(graph: DataFrame, total_weight: float) -> DataFrame:
+def _mergers(graph: DataFrame, chance: float) -> DataFrame:
     """(group, target) for the groups that join another in this pass.
 
-    Each group points at the neighbour with which it gains most modularity. Where two point at each other, the
-    lesser stays put. Groups up to two pointers away from one that stays join it, along with the group between.
+    Each group points at the neighbour whose link most exceeds `chance` times the product of their degrees. Where
+    two point at each other, the lesser stays put. Groups up to two pointers away from one that stays join it,
+    along with the group between.
     """
     degrees = graph.groupBy("one").agg(F.sum("weight").cast("double"))
     gains = graph.where("one <> two")
     for end in ("one", "two"):
         gains = splittable_join(gains, degrees.toDF(end, f"degree_{end}"), [end])
-    gains = gains.withColumn("gain", F.col("weight") - F.col("degree_one") * F.col("degree_two") / total_weight)
+    gains = gains.withColumn("gain", F.col("weight") - F.col("degree_one") * F.col("degree_two") * chance)
     best = gains.where("gain > 0").groupBy("one").agg(F.max(F.struct("gain", "two"))["two"])
     pointers = _follow(materialize(best.toDF("group", "target"))).where("beyond <> group OR target < group")
     pointers = pointers.select("group", "target")
@@ -120,12 +126,13 @@ def modularity_communities(links: DataFrame, min_relative_gain: float = 0.01) ->
         return members
 
     quality = _modularity(graph, total_weight)
-    while True:
-        mergers = materialize(_mergers(graph, total_weight))
-        merged = _relabel(_relabel(graph, "one", mergers), "two", mergers)
-        graph = materialize(merged.groupBy("one", "two").agg(F.sum("weight").alias("weight")))
-        gain = _modularity(graph, total_weight) - quality
+    for resolution in chain([FIRST_RESOLUTION], repeat(1)):
+        mergers = materialize(_mergers(graph, resolution / total_weight))
+        relabelled = _relabel(_relabel(graph, "one", mergers), "two", mergers)
+        merged = materialize(relabelled.groupBy("one", "two").agg(F.sum("weight").alias("weight")))
+        gain = _modularity(merged, total_weight) - quality
         if gain > 0:
-            members, quality = _relabel(members, "community", mergers), quality + gain
-        if gain <= min_relative_gain * abs(quality):
-            return members
+            graph, members, quality = merged, _relabel(members, "community", mergers), quality + gain
+        if resolution == 1 and gain <= min_relative_gain * abs(quality):
+            break
+    return members

@@ -23,26 +23,38 @@ def splittable_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def _hot_key_hashes(rows: DataFrame, on: Sequence[str], count: int) -> list[int]:
-    """The hashes of the `count` most frequent keys. A wrong guess costs balance, never correctness."""
-    keys = rows.select(row_hash(on).alias("key")).sample(PROFILE_FRACTION, seed=0)
-    return [row.key for row in keys.groupBy("key").count().orderBy(F.desc("count")).limit(count).collect()]
+def _key_profile(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """(key_hash, count) in a sample of the rows. It only steers plans: a wrong guess costs balance, never rows."""
+    return rows.select(row_hash(on).alias("key_hash")).sample(PROFILE_FRACTION, seed=0).groupBy("key_hash").count()
+
+
+def hottest_key_share(rows: DataFrame, on: Sequence[str]) -> float:
+    """An estimate of the share of the rows that the most frequent key holds."""
+    return _key_profile(rows, on).agg(F.max("count") / F.sum("count")).first()[0] or 0.0
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", profile: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: Sequence[str] = (),
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """Join many `rows` to a `lookup` with few rows per key; `how` is inner, left, left_semi or left_anti.
 
-    A lookup within the broadcast threshold is broadcast. Otherwise the most frequent keys are salted: their
-    rows stay spread as they were read, and only their lookup rows are copied to every salt. Frequencies are
-    measured on `profile`, if there is a frame with the same keys that is cheaper to read than `rows`.
+    A lookup within the broadcast threshold is broadcast. Otherwise the most frequent keys are salted, and only
+    their lookup rows are copied to every salt. A row's salt comes from the task that read it and from its
+    `spread_by` columns, never from chance, so a retried task salts alike. Frequencies are measured on `profile`,
+    if there is a frame with the same keys that is cheaper to read than `rows`.
     """
     if fits_broadcast(lookup):
         return splittable_join(rows, F.broadcast(lookup), on, how)
     salts = shuffle_partitions(rows)
-    hot_keys = _hot_key_hashes(rows if profile is None else profile, on, min(salts, MAX_HOT_KEYS))
-    is_hot = row_hash(on).isin(hot_keys)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    by_frequency = _key_profile(rows if profile is None else profile, on).orderBy(F.desc("count"))
+    is_hot = row_hash(on).isin([row.key_hash for row in by_frequency.take(min(salts, MAX_HOT_KEYS))])
+    salt = F.pmod(F.hash(F.spark_partition_id(), *spread_by), F.lit(salts))
+    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return splittable_join(salted, copied, [*on, "_salt"], how).drop("_salt")

@@ -37,8 +37,8 @@ def nearest_join(
     is_probe = F.col("_target").isNull()
     candidates = []
     for direction in (position.asc(), position.desc()):
-        scan = Window.partitionBy(*by, "_stretch").orderBy(direction, is_probe).rowsBetween(Window.unboundedPreceding, 0)
-        target = F.last("_target", ignorenulls=True).over(scan)
+        scan = Window.partitionBy(*by, "_stretch").orderBy(direction, is_probe)
+        target = F.last("_target", ignorenulls=True).over(scan.rowsBetween(Window.unboundedPreceding, 0))
         offset = target[axis] - position
         ranking = F.struct(
             F.abs(offset).alias("distance"),

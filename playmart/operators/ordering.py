@@ -2,7 +2,8 @@
 
 A plain window puts each group into a single task. The operators that take a `section` cut every group into
 consecutive sections instead, work within each, and then link the sections through one or two rows apiece.
-`section` must never fall as the order rises; for ordering by time, the hour is a good choice.
+`section` must never fall as the order rises; for ordering by time, the hour is a good choice. To have a next
+or previous row, no two rows of a group may tie in the order.
 """
 
 from collections.abc import Mapping, Sequence

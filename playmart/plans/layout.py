@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.events import known
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import hottest_key_share, lookup_join
 from playmart.operators.ordering import top_per_group
 from playmart.plans import star
 from playmart.sources.warehouse import Warehouse
@@ -19,12 +19,18 @@ def _one_row_per_key(dimension: DataFrame, key: str, **attributes: str) -> DataF
 def facts_with_calendar(warehouse: Warehouse) -> DataFrame:
     """Every fact with its row of the time dimension.
 
-    In a warehouse with buckets both tables are distributed alike, and the join needs no shuffle. Facts without
-    a time all lie in one bucket and can match nothing, so they go around the join.
+    In a warehouse with buckets both tables are distributed alike, and the join needs no shuffle. One task then
+    reads a whole bucket, so that way is taken only if no instant has more facts than a bucket should hold.
+    Facts without a time can match nothing, and go around the join.
     """
-    facts, times = warehouse.table(star.SONGPLAYS).read(), warehouse.table(star.TIMES).read()
-    timed = facts.where(known("start_time")).join(times.hint("merge"), "start_time", "left")
-    return timed.unionByName(facts.where(~known("start_time")), allowMissingColumns=True)
+    songplays, times = warehouse.table(star.SONGPLAYS), warehouse.table(star.TIMES).read()
+    no_month = {(None,)}
+    timed = songplays.read(songplays.partitions() - no_month)
+    if warehouse.buckets and hottest_key_share(timed, ["start_time"]) <= 1 / warehouse.buckets:
+        joined = timed.join(times.hint("merge"), "start_time", "left")
+    else:
+        joined = lookup_join(timed, times, ["start_time"], spread_by=["songplay_id"])
+    return joined.unionByName(songplays.read(no_month), allowMissingColumns=True)
 
 
 def wide_facts(warehouse: Warehouse) -> DataFrame:
@@ -38,12 +44,14 @@ def wide_facts(warehouse: Warehouse) -> DataFrame:
         "user_id": _one_row_per_key(
             tables["users"], "user_id", first_name="first_name", last_name="last_name", gender="gender"
         ),
-        "song_id": _one_row_per_key(tables["songs"], "song_id", title="title", release_year="year", duration="duration"),
+        "song_id": _one_row_per_key(
+            tables["songs"], "song_id", title="title", release_year="year", duration="duration"
+        ),
         "artist_id": _one_row_per_key(tables["artists"], "artist_id", artist_name="name", artist_location="location"),
     }
     wide = facts_with_calendar(warehouse)
     for key, lookup in lookups.items():
-        wide = lookup_join(wide, lookup, [key], profile=tables["songplays"])
+        wide = lookup_join(wide, lookup, [key], spread_by=["songplay_id"], profile=tables["songplays"])
     attributes = [name for lookup in lookups.values() for name in lookup.columns[1:]]
     return wide.select(*star.FACT_COLUMNS, *attributes, "hour", "week", "weekday")
 
@@ -55,5 +63,6 @@ def facts_with_fan_out(warehouse: Warehouse) -> DataFrame:
     for table, name in (("users", "user_rows"), ("songs", "song_rows"), ("artists", "artist_rows")):
         key = star.DIMENSION_KEYS[table]
         counts = tables[table].where(known(key)).groupBy(key).agg(F.count("*").alias(name))
-        facts = lookup_join(facts, counts, [key], profile=tables["songplays"]).fillna({name: 0})
+        facts = lookup_join(facts, counts, [key], spread_by=["songplay_id"], profile=tables["songplays"])
+        facts = facts.fillna({name: 0})
     return facts

@@ -40,10 +40,20 @@ def require_clean(*screenings: Screening) -> None:
             raise RejectedRecordsError(screening.schema.table, rejected)
 
 
+def next_songplay_id(warehouse: Warehouse) -> int:
+    """The id after the greatest stored one.
+
+    Among n unique ids the greatest is at least n - 1. With that as a filter, Parquet's statistics skip all but
+    the newest rows, and counting reads no column at all.
+    """
+    facts = warehouse.table(star.SONGPLAYS).read()
+    stored = facts.count()
+    return stored and facts.where(F.col("songplay_id") >= stored - 1).agg(F.max("songplay_id")).first()[0] + 1
+
+
 def with_songplay_ids(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """Give distinct new facts the ids that follow the stored ones, without gaps and in time order."""
-    last_id = warehouse.table(star.SONGPLAYS).read().agg(F.max("songplay_id")).first()[0]
-    return number_rows(facts, star.FACT_COLUMNS, "songplay_id", 0 if last_id is None else last_id + 1)
+    return number_rows(facts, star.FACT_COLUMNS, "songplay_id", next_songplay_id(warehouse))
 
 
 def append_songplays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> None:

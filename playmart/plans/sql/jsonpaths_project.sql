@@ -4,7 +4,8 @@ WITH paths AS (
 ),
 cells AS (
     SELECT file_key, line_no, path_no, raw_record ->> path AS text,
-           if(regexp_full_match(text, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?'), try_cast(text AS DECIMAL(24, 0)), NULL) AS number
+           if(regexp_full_match(text, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?'),
+              try_cast(text AS DECIMAL(24, 0)), NULL) AS number
     FROM raw_objects LEFT JOIN paths ON path_no BETWEEN 1 AND 5
     WHERE table_name = 'staging_events'
 )

@@ -119,10 +119,15 @@ def match_index(catalog: DataFrame, *columns: Column | str) -> DataFrame:
     return matchable.select(F.col("title").alias("song"), match_length("duration"), *columns)
 
 
+def join_on_match_key(events: DataFrame, index: DataFrame, how: str = "left") -> DataFrame:
+    """Join events to rows that are keyed by `MATCH_KEY`. Hit songs and events without a song are spread out."""
+    return lookup_join(events.select("*", match_length("length")), index, MATCH_KEY, how, spread_by=["ts"])
+
+
 def with_song_ids(events: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
     """Pair each event with every (song_id, artist_id) of its title and length. The artist's name plays no role."""
     index = match_index(catalog, "song_id", "artist_id").distinct()
-    return lookup_join(events.select("*", match_length("length")), index, MATCH_KEY, how).drop("match_length")
+    return join_on_match_key(events, index, how).drop("match_length")
 
 
 def songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:

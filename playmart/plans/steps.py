@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.audits import files
-from playmart.events import known
 from playmart.functions.timestamps import calendar_parts, ms_to_timestamp
 from playmart.operators.ordering import number_rows
 from playmart.operators.sets import missing_rows, union_all

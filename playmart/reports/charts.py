@@ -66,9 +66,9 @@ def local_favourites(facts: DataFrame, artists: DataFrame, length: int = 5) -> D
         .join(artists.groupBy("artist_id").agg(F.min("name").alias("name")), "artist_id", "left")
     )
     share = F.col("plays") / F.col("location_plays")
-    overall_share = F.col("artist_plays") / plays.agg(F.sum("plays")).scalar()
+    lift = share / (F.col("artist_plays") / plays.agg(F.sum("plays")).scalar())
     return splittable_join(top.join(per_location, "location"), per_artist, ["artist_id"]).select(
-        "location", "artist_rank", "artist_id", "name", "plays", share.alias("share"), (share / overall_share).alias("lift")
+        "location", "artist_rank", "artist_id", "name", "plays", share.alias("share"), lift.alias("lift")
     )
 
 

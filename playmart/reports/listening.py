@@ -110,7 +110,8 @@ def skip_rates(log: DataFrame) -> DataFrame:
     records = log.where(is_play() & known(*SESSION, "ts"))
     starts = records.select(*SESSION, "ts").distinct()
     followed = with_next(starts, SESSION, ["ts"], floor_div("ts", HOUR_MS), next_ts="ts").where(known("next_ts"))
-    plays = unique_events(records.where(known("song") & (F.col("length") > 0)), *SESSION, "ts", "artist", "song", "length")
+    measurable = records.where(known("song") & (F.col("length") > 0))
+    plays = unique_events(measurable, *SESSION, "ts", "artist", "song", "length")
     is_skip = (F.col("next_ts") - F.col("ts")) * 2 < F.col("length") * SECOND_MS
     return (
         splittable_join(plays, followed, [*SESSION, "ts"])

@@ -22,7 +22,8 @@ def client_usage(log: DataFrame) -> DataFrame:
 
 def error_spikes(log: DataFrame, baseline_days: int = 7, factor: int = 3, min_errors: int = 5) -> DataFrame:
     """Each date's failure rate, flagged where it is more than `factor` times that of the days before."""
-    events = unique_events(log.where(known("ts", "status")), ms_to_date("ts").alias("day"), is_error().alias("is_error"))
+    answered = log.where(known("ts", "status"))
+    events = unique_events(answered, ms_to_date("ts").alias("day"), is_error().alias("is_error"))
     days = events.groupBy("day").agg(F.count("*").alias("requests"), F.count_if("is_error").alias("errors"))
     # Rates are compared as cross products, in decimals because these outgrow 64 bits.
     jumps = f"CAST(errors AS decimal(20,0)) * base_requests > CAST(base_errors AS decimal(20,0)) * requests * {factor}"
@@ -59,9 +60,10 @@ def hourly_peaks(log: DataFrame) -> DataFrame:
         (begins + F.ceil(F.col("length") * SECOND_MS).cast("bigint")).alias("ends"),
     )
     hours = F.sequence(period_start_ms("begins", HOUR_MS), F.col("ends") - 1, F.lit(HOUR_MS))
+    both_ends = "stack(2, greatest(begins, hour), 1, begins >= hour, ends, -1, false) AS (ts, change, is_new)"
     instants = (
         plays.withColumn("hour", F.explode(hours))
-        .selectExpr("hour", "stack(2, greatest(begins, hour), 1, begins >= hour, ends, -1, false) AS (ts, change, is_new)")
+        .selectExpr("hour", both_ends)
         .where(F.col("ts") < F.col("hour") + HOUR_MS)
         .groupBy("hour", "ts")
         .agg(F.sum("change").alias("change"), F.count_if("is_new").alias("started"))

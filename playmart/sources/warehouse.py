@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import sql_string
+from playmart.functions.timestamps import DAY_MS
 from playmart.operators.joins import lookup_join
 from playmart.operators.sets import missing_rows
 from playmart.sources import filesystem, scratch
@@ -58,6 +59,11 @@ def by_month(column: str) -> dict[str, str]:
     return {"year_month": f"year({column}) * 100 + month({column})"}
 
 
+def by_month_of_ms(column: str) -> dict[str, str]:
+    """`by_month` for epoch milliseconds."""
+    return by_month(f"date_from_unix_date(CAST(floor({column} / {DAY_MS}) AS int))")
+
+
 def by_day(column: str) -> dict[str, str]:
     """One folder per calendar day of a timestamp or date, such as calendar_day=2020-11-30."""
     return {"calendar_day": f"CAST({column} AS date)"}
@@ -86,14 +92,25 @@ class Table:
         rows = self.spark.table(self.name)
         if self.spec.partitioning:
             # The planner knows a partitioned table's size only if the partitions are named, even when all are read.
-            partitions = self._stored_partitions() if partitions is None else partitions
+            partitions = self.partitions() if partitions is None else partitions
             wanted = ", ".join(sorted(f"array({', '.join(map(_literal, values))})" for values in partitions))
             rows = rows.where(f"array({', '.join(self.spec.partitioning)}) IN ({wanted})" if wanted else "false")
         return rows.selectExpr(*self.spec.names)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` belong in."""
-        return self.read(self._stored_partitions() and self.partitions_of(rows))
+        can_prune = self.spec.partitioning and self.partitions()
+        return self.read(self.partitions_of(rows) if can_prune else None)
+
+    def partitions(self) -> set[Partition]:
+        """The partitions that hold rows."""
+
+        def parse(folder: str) -> str | None:
+            value = unquote(folder.partition("=")[2])
+            return None if value == NULL_FOLDER else value
+
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {tuple(map(parse, row.partition.split("/"))) for row in listed}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` belong in. The calendar or the shard count bounds their number."""
@@ -106,9 +123,10 @@ class Table:
         """
         self._write(rows, overwrite=False, clustered=clustered)
 
-    def append_missing(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
-        """Add the distinct rows that the table lacks. If all lie in `partitions`, only those are read."""
-        self.append(missing_rows(rows.selectExpr(*self._declared_columns()), self.read(partitions)))
+    def append_missing(self, rows: DataFrame) -> None:
+        """Add the distinct rows that the table lacks."""
+        typed = rows.selectExpr(*self._declared_columns())
+        self.append(missing_rows(typed, self.read_around(typed)))
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition] = (), *, clustered: bool = False) -> None:
         """Overwrite the partitions that `rows` fall in, and empty the rest of `partitions`.
@@ -126,7 +144,7 @@ class Table:
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
         if self.spec.partitioning:
-            self.replace(rows, self._stored_partitions())
+            self.replace(rows, self.partitions())
         else:
             self._write(rows, overwrite=True, clustered=False)
 
@@ -143,7 +161,7 @@ class Table:
 
     def truncate(self) -> None:
         """Remove all rows."""
-        for values in self._stored_partitions() if self.spec.partitioning else [()]:
+        for values in self.partitions() if self.spec.partitioning else [()]:
             self._clear(values)
 
     def _declared_columns(self) -> list[str]:
@@ -152,14 +170,6 @@ class Table:
     def _partition_columns(self) -> list[str]:
         return [f"CAST({rule} AS string) AS {name}" for name, rule in self.spec.partitioning.items()]
 
-    def _stored_partitions(self) -> set[Partition]:
-        def parse(folder: str) -> str | None:
-            value = unquote(folder.partition("=")[2])
-            return None if value == NULL_FOLDER else value
-
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {tuple(map(parse, row.partition.split("/"))) for row in listed}
-
     def _clear(self, values: Partition) -> None:
         folder = ", ".join(f"{name} = {_literal(value)}" for name, value in zip(self.spec.partitioning, values))
         target = f"{self.name} PARTITION ({folder})" if values else self.name

@@ -93,7 +93,8 @@ def chart_trends(warehouse: Warehouse, log: DataFrame, interval: str | None = No
     )
 
     def top(songs: DataFrame) -> DataFrame:
-        return top_per_group(songs, ["period_start"], [F.desc("listeners"), "artist", "song"], TREND_LENGTH, "chart_rank")
+        order = [F.desc("listeners"), "artist", "song"]
+        return top_per_group(songs, ["period_start"], order, TREND_LENGTH, "chart_rank")
 
     def apply_batch(gained: DataFrame, _batch_id: int) -> None:
         contenders = table.read_around(gained).unionByName(top(gained))

@@ -68,8 +68,7 @@ def feed_star(warehouse: Warehouse, log: DataFrame, catalog: DataFrame, interval
         load.append_songplays(warehouse, events, catalog)
         load.append_users(warehouse, events)
         # The batch's own times suffice, because a batch that fails before this point is repeated.
-        new_times = star.time_rows(star.start_times(events))
-        times.append_missing(new_times, times.partitions_of(new_times))
+        times.append_missing(star.time_rows(star.start_times(events)))
 
     needed = log.select(*star.USERS.names, "ts", "song", "length", "session_id", "location", "user_agent")
     return start_job(warehouse, "feed_star", needed, apply_batch, interval)

@@ -25,10 +25,16 @@ SEEN_SONGS = batch_table("seen_songs", _KEY | _SONG)
 MATCHES = batch_table("catalog_matches", _EVENT | _SONG)
 
 
-def _earliest_listings(songs: DataFrame) -> DataFrame:
-    """Per key and song id, the earliest delivery, and the first batch that brought it."""
-    earliest = songs.groupBy(*MATCH_KEY, "song_id").agg(F.min(F.struct("listed_at", "batch_id")).alias("earliest"))
-    return earliest.select(*MATCH_KEY, "song_id", "earliest.*")
+def _new_listings(offered: DataFrame, seen: DataFrame) -> DataFrame:
+    """The records that list a song first, or earlier than was known. A resent one would only repeat its matches."""
+    song = [*MATCH_KEY, "song_id"]
+    listings = offered.groupBy(*song).agg(F.min("delivered_at").alias("listed_at"))
+    is_known = [*(listings[name] == seen[name] for name in song), listings["listed_at"] >= seen["listed_at"]]
+    return listings.join(seen, is_known, "left_anti")
+
+
+def _match(events: DataFrame, songs: DataFrame) -> DataFrame:
+    return lookup_join(events, songs.drop("batch_id"), MATCH_KEY, "inner", spread_by=FINGERPRINT)
 
 
 def match_streams(
@@ -45,15 +51,11 @@ def match_streams(
         earlier = F.col("batch_id") < batch_id
         arrivals = batch.where("song_id IS NULL").groupBy(*MATCH_KEY, *FINGERPRINT, "user_id")
         write_batch(seen_events, arrivals.agg(F.min("delivered_at").alias("arrived_at")), batch_id)
+        listings = _new_listings(batch.where(known("song_id")), seen_songs.read().where(earlier))
+        write_batch(seen_songs, listings, batch_id)
 
-        # A resent record is dropped here, or it would match all of its song's events over again.
-        offered = batch.where(known("song_id")).selectExpr(*MATCH_KEY, "song_id", "delivered_at", f"{batch_id}L")
-        listings = _earliest_listings(seen_songs.read().where(earlier).union(offered))
-        write_batch(seen_songs, listings.where(~earlier), batch_id)
-
-        all_songs, new_songs = _earliest_listings(seen_songs.read()), read_batch(seen_songs, batch_id)
-        prompt = lookup_join(read_batch(seen_events, batch_id), all_songs.drop("batch_id"), MATCH_KEY, "inner")
-        belated = lookup_join(seen_events.read().where(earlier), new_songs.drop("batch_id"), MATCH_KEY, "inner")
+        prompt = _match(read_batch(seen_events, batch_id), seen_songs.read())
+        belated = _match(seen_events.read().where(earlier), read_batch(seen_songs, batch_id))
         write_batch(matches, prompt.unionByName(belated), batch_id)
 
     both = events.unionByName(songs, allowMissingColumns=True)

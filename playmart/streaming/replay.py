@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.operators.joins import lookup_join
+from playmart.operators.sizing import shuffle_partitions
 from playmart.schemas import StagingSchema
-from playmart.session import run_together
+from playmart.session import run_together, session_settings
 from playmart.sources import archive, filesystem, raw_files
 from playmart.sources.feeds import delivered_before, delivered_since
 from playmart.sources.scratch import materialize, new_folder, scratch_scope
@@ -44,10 +45,13 @@ def replay(warehouse: Warehouse, job: Callable[..., StreamingQuery], feeds: Mapp
     with scratch_scope(spark):
         inboxes = {schema: _prepare_inbox(spark, in_deliveries(rows)) for schema, rows in feeds.items()}
         streams = [read_deliveries(spark, inbox, schema) for schema, inbox in inboxes.items()]
-        for no in range(DELIVERIES):
-            for inbox in inboxes.values():
-                filesystem.rename(spark, f"{inbox}/_{no}", f"{inbox}/{no}")
-            job(warehouse, *streams).awaitTermination()
+        # Every shuffle partition opens a state store at every restart, so more than one per core only adds cost.
+        partitions = min(shuffle_partitions(streams[0]), spark.sparkContext.defaultParallelism)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            for no in range(DELIVERIES):
+                for inbox in inboxes.values():
+                    filesystem.rename(spark, f"{inbox}/_{no}", f"{inbox}/{no}")
+                job(warehouse, *streams).awaitTermination()
 
 
 def replay_files(warehouse: Warehouse, job: Callable[..., StreamingQuery], lines: DataFrame) -> None:

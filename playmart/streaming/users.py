@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart.events import ADVERT_PAGE, CONFIRM_UPGRADE_PAGE, is_play, known
 from playmart.functions.columns import floor_div
 from playmart.functions.timestamps import MINUTE_MS, ms_to_timestamp
-from playmart.operators.joins import lookup_join
+from playmart.operators.sets import missing_rows
 from playmart.sources.scratch import materialize
-from playmart.sources.warehouse import TableSpec, Warehouse, by_month, by_user
+from playmart.sources.warehouse import TableSpec, Warehouse, by_month, by_month_of_ms, by_user
 from playmart.streaming.runner import start_job
 
 _DATED_VALUE = "struct<ts: decimal(13,0), item_in_session: int, value: string>"
@@ -25,9 +25,7 @@ LIVE_USERS = TableSpec(
     by_user(),
 )
 UPGRADE_SIGNALS = TableSpec(
-    "upgrade_signals",
-    {"user_id": "bigint", "ts": "bigint", "is_upgrade": "boolean"},
-    by_month("date_from_unix_date(CAST(floor(ts / 86400000) AS int))"),
+    "upgrade_signals", {"user_id": "bigint", "ts": "bigint", "is_upgrade": "boolean"}, by_month_of_ms("ts")
 )
 UPGRADE_ADVERTS = TableSpec(
     "upgrade_adverts",
@@ -114,9 +112,9 @@ def attribute_upgrades(warehouse: Warehouse, log: DataFrame, interval: str | Non
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         in_reach = batch.selectExpr(f"explode(array(ts - {2 * ADVERT_REACH_MS}, ts + {2 * ADVERT_REACH_MS})) AS ts")
         months = signals.partitions_of(in_reach)
-        signals.append_missing(batch, months)
+        signals.append(missing_rows(batch, signals.read(months)))
         touched = _in_slots(batch).select("user_id", "slot").distinct()
-        slotted = lookup_join(_in_slots(signals.read(months)), touched, ["user_id", "slot"], "left_semi")
+        slotted = _in_slots(signals.read(months)).join(touched, ["user_id", "slot"], "left_semi")
         attributed.upsert(materialize(_credit_adverts(slotted)), ["user_id", "upgraded_at"])
 
     return start_job(warehouse, "attribute_upgrades", stream, apply_batch, interval)

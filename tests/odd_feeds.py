@@ -13,6 +13,7 @@ from playmart.functions.timestamps import DAY_MS, MINUTE_MS, epoch_ms
 from playmart.schemas import EVENT_SCHEMA, SONG_SCHEMA, StagingSchema
 from tests.building import write_feeds
 
+HALF_HOUR = 30 * MINUTE_MS
 NEW_YEAR = epoch_ms(datetime(2021, 1, 1))
 # An hour that does not exist on the clocks of the test session's time zone.
 SKIPPED_HOUR = datetime(2021, 3, 14, 2, 30)
@@ -24,8 +25,9 @@ DELIVERY_TIMES = [
     datetime(2021, 1, 2),
     SKIPPED_HOUR,
 ]
-DAYS = [NEW_YEAR + DAY_MS * day for day in (-35, -28, -27, -7, -6, -2, -1, -1, 0, 0, 3)] + [-DAY_MS, epoch_ms(SKIPPED_HOUR)]
-TIMES_OF_DAY = [0, 0, 1, 100_000, 200_000, 30 * MINUTE_MS, 30 * MINUTE_MS + 1, 60 * MINUTE_MS, 90 * MINUTE_MS, DAY_MS - 1]
+DAYS = [NEW_YEAR + DAY_MS * day for day in (-35, -28, -27, -7, -6, -2, -1, -1, 0, 0, 3)]
+DAYS += [-DAY_MS, epoch_ms(SKIPPED_HOUR)]
+TIMES_OF_DAY = [0, 0, 1, 100_000, 200_000, HALF_HOUR, HALF_HOUR + 1, 2 * HALF_HOUR, 3 * HALF_HOUR, DAY_MS - 1]
 TITLES = ["Café au lait", "Café  AU lait ", "Night train", "Night Train", "Nihgt train", "Solo \U0001f3b5 act", ""]
 LENGTHS = ["200", "200.0004", "200.0005", "203", "203.000001", "197", "0", "-1", "1800", "9999.9999"]
 ARTISTS = ["Ann", "ann feat. Bob", " ANN ", "Bob", "Bob feat. Cy", "Cy", "Åsa", ""]
@@ -39,7 +41,16 @@ LOG_KEYS = [
     "log_data//../year=2021/ü:.json",
     "loose",
 ]
-BAD_RECORDS = ["", " \t\r", "null", "[{}]", '{"song": "cut', '{"ts": 1, "ts": 2}', '{"year": "x", "status": 1e9}', "{} {}"]
+BAD_RECORDS = [
+    "",
+    " \t\r",
+    "null",
+    "[{}]",
+    '{"song": "cut',
+    '{"ts": 1, "ts": 2}',
+    '{"year": "x", "status": 1e9}',
+    "{} {}",
+]
 
 
 def _with_holes(rng: random.Random, row: dict) -> dict:

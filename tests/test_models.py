@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.expected import with_definitions
-from playmart.functions.timestamps import DAY_MS, epoch_ms
+from playmart.functions.timestamps import DAY_MS, HOUR_MS, epoch_ms
 from playmart.models import churn, embeddings, forecast, queries, release_year, segments
 from playmart.plans.star import with_song_ids
 from playmart.sources.feeds import DEFAULT_CUTOFF, Feeds
@@ -89,7 +89,7 @@ def test_segments_are_tight_and_settled(spark, recorded_dir):
 
 
 def test_fewer_listeners_than_segments(spark):
-    plays = [{"user_id": user_id, "ts": ts, "page": "NextSong"} for user_id, ts in [(1, -1), (1, -1), (2, -2), (3, None)]]
+    plays = [{"user_id": user, "ts": ts, "page": "NextSong"} for user, ts in [(1, -1), (1, -1), (2, -2), (3, None)]]
     one, two = tuples(segments.daypart_segments(log_of(spark, plays)))
     assert one[1:] == two[1:] == (1, 0, 0, 0, 0, 0, 1, 0)
 
@@ -109,8 +109,18 @@ def test_forecast_beats_last_week_without_seeing_the_future(spark, recorded_dir)
     assert [row[4] for row in tuples(blind)] == pytest.approx(predicted)
 
 
-def test_release_years_beat_the_median(spark, recorded_dir):
-    songs = queries.estimate_release_year(spark, recorded_dir).toPandas()
+def test_forecast_does_not_repeat_a_surge(spark):
+    steady = [{"ts": CUTOFF_MS - hours * HOUR_MS} for hours in range(1, 4 * 168 + 1)]
+    surge = [{"ts": CUTOFF_MS - DAY_MS, "user_id": user_id} for user_id in range(5000)]
+    log = log_of(spark, [row | {"page": "NextSong", "level": "paid"} for row in steady + surge])
+    predicted = [row[4] for row in tuples(forecast.hourly_forecast(log, DEFAULT_CUTOFF))]
+    assert predicted == pytest.approx([0] * 336 + [1] * 336, abs=0.1)
+
+
+@pytest.mark.parametrize("artist_id", ["artist_id", "if(pmod(hash(song_id), 3) = 0, 'various', artist_id)"])
+def test_release_years_beat_the_median_even_with_a_catch_all_artist(spark, recorded_dir, artist_id):
+    catalog = Feeds(spark, recorded_dir).catalog.withColumn("artist_id", F.expr(artist_id))
+    songs = release_year.estimate_years(catalog).toPandas()
     known, estimated = songs["known_year"], songs["estimated_year"]
     assert estimated.between(known.min(), known.max()).all()
     assert (estimated - known).abs().mean() < (known - known.median()).abs().mean() / 3
@@ -131,7 +141,8 @@ def test_song_vectors_tell_which_songs_will_follow_each_other(spark, recorded_di
     vectors = {row.song_id: np.array(row.embedding) for row in embeddings.song_vectors(past).collect()}
     assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1, abs=1e-5)
 
-    later = """SELECT song_id, lead(song_id) OVER (PARTITION BY user_id, session_id ORDER BY start_time, song_id) AS next
+    later = """SELECT song_id,
+                      lead(song_id) OVER (PARTITION BY user_id, session_id ORDER BY start_time, song_id) AS next
                FROM facts WHERE start_time >= '2021-01-01' AND song_id IS NOT NULL"""
     pairs = sorted({(a, b) for a, b in sql_rows(later, recorded_dir) if a != b and a in vectors and b in vectors})
     firsts, seconds = (np.array([vectors[song] for song in side]) for side in zip(*pairs))

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart import Warehouse
 from playmart.operators.joins import splittable_join
 from playmart.operators.ordering import top_per_group
 from playmart.operators.sets import missing_rows
-from playmart.plans import layout, star
+from playmart.plans import layout, load, star
 from playmart.plans.queries import loaded_warehouse
 from playmart.reports import queries as reports
 from playmart.schemas import EVENT_SCHEMA
@@ -47,7 +48,7 @@ def test_catalogue_is_broadcast_only_while_it_is_small(spark, feeds):
 @pytest.mark.usefixtures("no_broadcasts")
 def test_a_hit_song_and_events_without_a_song_are_spread_over_tasks(spark):
     song = "CASE id % 3 WHEN 0 THEN 'Hit' WHEN 1 THEN string(id) END AS song"
-    events = spark.range(0, 90_000, 1, 32).selectExpr(song, "CAST(100 AS decimal(10,6)) AS length")
+    events = spark.range(0, 90_000, 1, 32).selectExpr("id AS ts", song, "CAST(100 AS decimal(10,6)) AS length")
     settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
     with session_settings(spark, settings):
         matched = star.with_song_ids(events, catalog_of(spark, [{"title": "Hit", "duration": 100, "song_id": "S"}]))
@@ -94,6 +95,14 @@ def test_bucketed_facts_meet_their_times_without_a_shuffle(bucketed):
     assert shuffles(final_plan(layout.facts_with_calendar(bucketed))) == 0
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_buckets_are_passed_over_when_one_instant_is_hot(spark, feeds, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), buckets=8)
+    load.append_songplays(warehouse, feeds.log.withColumn("ts", F.expr("if(level = 'free', 0, ts)")), feeds.catalog)
+    load.append_times(warehouse)
+    assert "_salt" in final_plan(layout.facts_with_calendar(warehouse))
+
+
 def test_a_delivery_is_compared_only_with_its_own_months(feeds, bucketed):
     december = star.start_times(feeds.log).where("month(start_time) = 12")
     stored = bucketed.table(star.SONGPLAYS).read_around(december)

@@ -69,7 +69,8 @@ def mixed_baskets() -> list[list[int]]:
 
 
 def holdings_of(spark, baskets):
-    return small_frame(spark, [(no, item) for no, items in enumerate(baskets) for item in items], "basket int, item int")
+    rows = [(no, item) for no, items in enumerate(baskets) for item in items]
+    return small_frame(spark, rows, "basket int, item int")
 
 
 @pytest.mark.parametrize(("min_shared", "tile_items"), [(2, 100), (1, 4), (2, 4), (5, 4)])

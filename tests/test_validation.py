@@ -45,7 +45,8 @@ FAULTY = {
     '{"level": "éééééé"}': [("level", "too_long", "éééééé")],
     '{"gender": "MF", "ts": []}': [("gender", "too_long", "MF"), ("ts", "invalid_value", "[]")],
 }
-MALFORMED = ["{cut", "null", "[{}]", '"{}"', '{"a": 1, "a": 1}', "{} {}", "{},{}", "{}] x", "{'a': 1}", '{"a": NaN}', "\f"]
+NOT_JSON = ["{cut", "{} {}", "{},{}", "{}] x", "{'a': 1}", '{"a": NaN}', "\f"]
+MALFORMED = [*NOT_JSON, "null", "[{}]", '"{}"', '{"a": 1, "a": 1}']
 BLANK = ["", " \t\r\n"]
 
 

@@ -82,13 +82,14 @@ def reconcile_events_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated keys of the four dimensions."""
     feeds = Feeds(spark, data_dir)
-    return keys.broken_primary_keys(star.derive_dimensions(feeds.log, feeds.catalog), star.DIMENSION_KEYS)
+    dimensions = {table: rows.distinct() for table, rows in star.dimension_rows(feeds.log, feeds.catalog).items()}
+    return keys.broken_primary_keys(dimensions, star.DIMENSION_KEYS)
 
 
 def foreign_key_audit(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """The orphan keys of a star that was whole at `cutoff` and whose next load stopped after the facts."""
     feeds = Feeds(spark, data_dir)
     facts = star.derive_facts(feeds.log, feeds.catalog, *star.DIMENSION_KEYS.values())
-    dimensions = star.derive_dimensions(delivered_before(feeds.log, cutoff), delivered_before(feeds.catalog, cutoff))
+    dimensions = star.dimension_rows(delivered_before(feeds.log, cutoff), delivered_before(feeds.catalog, cutoff))
     dimensions["songs"] = star.song_rows(feeds.catalog)
     return keys.orphan_keys(facts, dimensions, star.DIMENSION_KEYS)

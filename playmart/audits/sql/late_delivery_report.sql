@@ -4,7 +4,8 @@ WITH delays AS (
     FROM unique_events WHERE ts IS NOT NULL
 ),
 ranked AS (
-    SELECT *, 100 * count(*) OVER (PARTITION BY event_date ORDER BY delay) // count(*) OVER (PARTITION BY event_date) AS pct
+    SELECT *, 100 * count(*) OVER (PARTITION BY event_date ORDER BY delay)
+              // count(*) OVER (PARTITION BY event_date) AS pct
     FROM delays
 )
 SELECT event_date, count(*) AS events, count(*) FILTER (resent) AS resent_events,

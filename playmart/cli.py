@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.audits import files, keys
+from playmart.maintenance.compaction import compact
 from playmart.maintenance.export import export_facts
 from playmart.maintenance.facts import erase_users
 from playmart.plans import staging, star
 from playmart.plans.backfill import backfill
 from playmart.plans.load import RejectedRecordsError, load_files
 from playmart.registry import named_queries
-from playmart.session import build_session
+from playmart.session import build_session, session_settings
 from playmart.sources import raw_files
 from playmart.sources.jsonpaths import read_path_file
 from playmart.sources.warehouse import Warehouse
@@ -59,7 +60,8 @@ def _ingest(args: argparse.Namespace) -> None:
     """Ingest the log files that have landed since the last run into a typed table and a quarantine."""
     warehouse = _warehouse(args)
     lines = raw_files.stream_lines(warehouse.spark, args.logs, args.files_per_batch)
-    ingest_logs(warehouse, lines, _paths(warehouse.spark, args.event_paths), args.every).awaitTermination()
+    with session_settings(warehouse.spark, raw_files.small_file_settings(warehouse.spark)):
+        ingest_logs(warehouse, lines, _paths(warehouse.spark, args.event_paths), args.every).awaitTermination()
 
 
 def _reset(args: argparse.Namespace) -> None:
@@ -87,10 +89,18 @@ def _erase(args: argparse.Namespace) -> None:
     _show("Rows stored", star.count_tables(star.read_star(warehouse)), args)
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Merge the small files that frequent loads leave in the star's partitioned tables."""
+    warehouse = _warehouse(args)
+    for spec in star.STAR_TABLES:
+        if spec.partitioning:
+            compact(warehouse.table(spec))
+
+
 def _export(args: argparse.Namespace) -> None:
     """Publish the fact table in year and month folders, with a manifest."""
     warehouse = _warehouse(args)
-    manifest = export_facts(warehouse.table(star.SONGPLAYS).read(), Warehouse(warehouse.spark, args.target))
+    manifest = export_facts(warehouse, Warehouse(warehouse.spark, args.target))
     _show("Exported", manifest.orderBy("year", "month"), args)
 
 
@@ -143,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--files-per-batch", type=int, help="the most files to take in one batch")
     command("reset", _reset, stored)
     command("check", _check, stored)
+    command("compact", _compact, stored)
     command("erase", _erase, stored).add_argument("--user-ids", required=True, help="text file with one id per line")
     command("export", _export, stored).add_argument("--target", required=True, help="folder to publish in")
     command("files", _files).add_argument("location")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart.events import SESSION, is_play, known
 from playmart.functions.columns import floor_div
 from playmart.functions.timestamps import HOUR_MS
-from playmart.operators.baskets import frequent_pairs, frequent_sets
+from playmart.operators.baskets import PairSearch, frequent_sets
 from playmart.operators.graphs import modularity_communities, page_rank
 from playmart.operators.joins import splittable_join
 from playmart.operators.ordering import top_per_group, with_previous
@@ -19,7 +19,7 @@ SIMILARITY_DECIMALS = 9
 def song_neighbours(facts: DataFrame, count: int = 10, min_sessions: int = 2) -> DataFrame:
     """Each song's closest songs, by the cosine similarity of the sets of sessions in which they are heard."""
     holdings = materialize(facts.where(known(*SESSION, "song_id")).selectExpr(*SESSION, "song_id AS item").distinct())
-    pairs = frequent_pairs(holdings, SESSION, min_sessions)
+    pairs = PairSearch(holdings, SESSION, min_sessions).frequent()
     for side in ("item", "other"):
         pairs = splittable_join(pairs, holdings.groupBy("item").count().toDF(side, f"{side}_sessions"), [side])
     scored = pairs.selectExpr(
@@ -47,7 +47,8 @@ def artist_sets(log: DataFrame, min_sessions: int = 10, max_size: int = 4) -> Da
 
 def artist_scenes(log: DataFrame, min_sessions: int = 2) -> DataFrame:
     """Communities of artists that share sessions, each named after its least member."""
-    members = materialize(modularity_communities(frequent_pairs(_session_artists(log), SESSION, min_sessions)))
+    links = PairSearch(_session_artists(log), SESSION, min_sessions).frequent()
+    members = materialize(modularity_communities(links))
     scenes = members.groupBy("community").agg(F.min("node").alias("name"), F.count("*").alias("size"))
     return splittable_join(members, scenes, ["community"]).selectExpr(
         "node AS artist", "degree AS link_weight", "name AS community", "size AS community_size"

@@ -9,6 +9,7 @@ pairs AS (
            round(2 * 6371000 * asin(least(sqrt(haversine), 1)))::INT AS distance_m
     FROM placed a JOIN placed b ON b.north BETWEEN a.north - 0.01 AND a.north + 0.01 AND a.artist_id <> b.artist_id
 )
-SELECT artist_id, (row_number() OVER (PARTITION BY artist_id ORDER BY distance_m, other_artist_id))::INT AS neighbour_rank,
+SELECT artist_id,
+       (row_number() OVER (PARTITION BY artist_id ORDER BY distance_m, other_artist_id))::INT AS neighbour_rank,
        other_artist_id, distance_m
 FROM pairs WHERE distance_m <= 50000 QUALIFY neighbour_rank <= 5

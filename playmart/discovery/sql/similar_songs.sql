@@ -10,6 +10,7 @@ pairs AS (
     WHERE a.song_id <> b.song_id GROUP BY ALL HAVING shared_sessions >= 2
 )
 SELECT song_id,
-       (row_number() OVER (PARTITION BY song_id ORDER BY round(similarity, 9) DESC, other_song_id))::INT AS neighbour_rank,
+       (row_number() OVER (PARTITION BY song_id
+                           ORDER BY round(similarity, 9) DESC, other_song_id))::INT AS neighbour_rank,
        other_song_id, shared_sessions, similarity
 FROM pairs QUALIFY neighbour_rank <= 10

@@ -23,10 +23,10 @@ MANIFEST = TableSpec(
 )
 
 
-def export_facts(facts: DataFrame, target: Warehouse) -> DataFrame:
-    """Replace the export in `target` with `facts`; write and return a manifest of the folders as read back."""
+def export_facts(source: Warehouse, target: Warehouse) -> DataFrame:
+    """Replace the export in `target` with the stored facts; write and return a manifest of the folders as read back."""
     exported, manifest = target.table(EXPORTED_FACTS), target.table(MANIFEST)
-    exported.replace_all(facts)
+    exported.replace_all(source.table(SONGPLAYS).read(), clustered=True)
     manifest.replace_all(
         target.spark.table(exported.name)
         .groupBy("year", "month")

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from playmart.events import CLOSE_ACCOUNT_PAGE, known
 from playmart.functions.timestamps import ms_to_timestamp
+from playmart.operators.joins import lookup_join
 from playmart.operators.sets import missing_rows, union_all
 from playmart.plans import star
 from playmart.plans.load import with_songplay_ids
 from playmart.sources.scratch import materialize, scratch_scope
 from playmart.sources.warehouse import Warehouse
 
+MATCH_INPUT = ["start_time", "ts", "song", "length", "user_id", "level", "session_id", "location", "user_agent"]
 UNMATCHED = "song_id IS NULL AND artist_id IS NULL"
 
 
@@ -49,13 +51,15 @@ def rematch(warehouse: Warehouse, events: DataFrame, earlier_songs: DataFrame, l
     event still yields it. Inserts come first, so a run that fails in between loses nothing.
     """
     table = warehouse.table(star.SONGPLAYS)
-    late_matches = materialize(
-        star.with_song_ids(events, late_songs, "inner")
-        .withColumn("start_time", ms_to_timestamp("ts"))
-        .select(*star.FACT_COLUMNS)
-    )
-    still_unmatched = star.songplay_rows(events, earlier_songs.unionByName(late_songs)).where(UNMATCHED)
-    changes = materialize(_fact_changes(table.read(table.partitions_of(late_matches)), late_matches, still_unmatched))
+    events = events.withColumn("start_time", ms_to_timestamp("ts"))
+    late_matches = materialize(star.with_song_ids(events, late_songs, "inner").select(*star.FACT_COLUMNS))
+    instants = late_matches.select("start_time").distinct()
+
+    # Only facts and events at the instants of the new matches can be affected, which spares the rest a shuffle.
+    stored = lookup_join(table.read_around(instants), instants, ["start_time"], "left_semi")
+    nearby = materialize(lookup_join(events.select(*MATCH_INPUT), instants, ["start_time"], "left_semi"))
+    still_unmatched = star.songplay_rows(nearby, earlier_songs.unionByName(late_songs)).where(UNMATCHED)
+    changes = materialize(_fact_changes(stored, late_matches, still_unmatched))
     with scratch_scope(warehouse.spark):
         inserts = changes.where("action = 'insert'").select(*star.FACT_COLUMNS)
         table.append(with_songplay_ids(warehouse, inserts), clustered=True)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.timestamps import utc_literal
-from playmart.maintenance import artists, export, facts, summary, users
+from playmart.maintenance import artists, compaction, export, facts, summary, users
 from playmart.plans import load, star
-from playmart.plans.queries import LOAD_ORDER, build_songplays, loaded_warehouse
+from playmart.plans.queries import LOAD_ORDER, loaded_warehouse
 from playmart.sources import archive
 from playmart.sources.feeds import DEFAULT_CUTOFF, Feeds, delivered_before, delivered_since
 from playmart.sources.scratch import small_frame
@@ -22,6 +22,16 @@ def compact_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read_archive(warehouse)
 
 
+def compact_songplays(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """The rows, files and bytes in each month of the fact table, after two loads and a merge of small files."""
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)
+    for delivery in (delivered_before(feeds.log, cutoff), delivered_since(feeds.log, cutoff)):
+        load.append_songplays(warehouse, delivery, feeds.catalog)
+    songplays = warehouse.table(star.SONGPLAYS)
+    compaction.compact(songplays)
+    return compaction.folder_sizes(songplays)
+
+
 def upsert_current_users(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """One current row per user after two merges, with what the second did to it."""
     log, warehouse = Feeds(spark, data_dir).log, Warehouse.temporary(spark)
@@ -64,7 +74,9 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str, cutoff: datetime =
 
 def export_songplays_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the fact table's export into year and month folders."""
-    return export.export_facts(build_songplays(spark, data_dir), Warehouse.temporary(spark))
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)
+    load.append_songplays(warehouse, feeds.log, feeds.catalog)
+    return export.export_facts(warehouse, Warehouse.temporary(spark))
 
 
 def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

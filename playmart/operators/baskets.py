@@ -47,44 +47,59 @@ def _tiled_pairs(holdings: DataFrame, basket: Sequence[str], tile_items: int) ->
     )
 
 
-def pair_occurrences(
-    holdings: DataFrame, basket: Sequence[str], min_shared: int, scope: Sequence[str] = (), tile_items: int = TILE_ITEMS
-) -> DataFrame:
-    """(scope, basket, item, other) rows with item < other, complete for every pair with `min_shared` baskets.
+class PairSearch:
+    """The pairs of items, as item < other, that at least `min_shared` baskets hold.
 
     `holdings` has one row per basket and `item`, and is read several times. Each value of the `scope` columns
-    is a problem of its own.
+    is a search of its own. `listed` has the pairs that baskets list themselves, one row per basket.
     """
-    basket, pair = [*scope, *basket], [*scope, "item", "other"]
-    oversized = holdings.groupBy(*basket).agg(F.count("*").alias("size")).where(F.col("size") > tile_items)
-    if oversized.isEmpty():
-        return _ordinary_pairs(holdings, basket)
-
-    oversized = materialize(oversized)
-    in_oversized = materialize(holdings.join(oversized, basket))
-    largest_first = [F.desc("size"), *basket]
-    aside = materialize(top_per_group(in_oversized, [*scope, "item"], largest_first, min_shared - 1, "rank"))
-    listed = materialize(
-        _ordinary_pairs(holdings.join(oversized, basket, "left_anti"), basket).unionByName(
-            _tiled_pairs(in_oversized.join(aside, [*basket, "item"], "left_anti"), basket, tile_items)
-        )
-    )
-    found = listed.select(*pair).distinct()
-    asked = union_all(
-        found.join(aside.withColumnRenamed("item", one), [*scope, one])
-        .join(in_oversized.withColumnRenamed("item", two), [*basket, two], "left_semi")
-        .select(*listed.columns)
-        for one, two in (("item", "other"), ("other", "item"))
-    )
-    return listed.unionByName(asked.distinct())
-
 
-def frequent_pairs(
-    holdings: DataFrame, basket: Sequence[str], min_shared: int, tile_items: int = TILE_ITEMS
-) -> DataFrame:
-    """(item, other, shared) with item < other, for the pairs that at least `min_shared` baskets hold."""
-    occurrences = pair_occurrences(holdings, basket, min_shared, tile_items=tile_items)
-    return occurrences.groupBy("item", "other").agg(F.count("*").alias("shared")).where(F.col("shared") >= min_shared)
+    def __init__(
+        self,
+        holdings: DataFrame,
+        basket: Sequence[str],
+        min_shared: int,
+        scope: Sequence[str] = (),
+        tile_items: int = TILE_ITEMS,
+    ):
+        self.min_shared = min_shared
+        self.scope, self.basket, self.pair = scope, [*scope, *basket], [*scope, "item", "other"]
+        oversized = holdings.groupBy(*self.basket).agg(F.count("*").alias("size")).where(F.col("size") > tile_items)
+        if oversized.isEmpty():
+            self._in_oversized = self._aside = None
+            self.listed = _ordinary_pairs(holdings, self.basket)
+            return
+
+        oversized, largest_first = materialize(oversized), [F.desc("size"), *self.basket]
+        self._in_oversized = materialize(holdings.join(oversized, self.basket))
+        aside = top_per_group(self._in_oversized, [*scope, "item"], largest_first, min_shared - 1, "rank")
+        self._aside = materialize(aside)
+        ordinary = holdings.join(oversized, self.basket, "left_anti")
+        remains = self._in_oversized.join(self._aside, [*self.basket, "item"], "left_anti")
+        self.listed = _ordinary_pairs(ordinary, self.basket).unionByName(_tiled_pairs(remains, self.basket, tile_items))
+
+    def frequent(self) -> DataFrame:
+        """The pairs, each with the number of baskets that it has `shared`."""
+        counts = self.listed.groupBy(*self.pair).agg(F.count("*").alias("shared"))
+        if self._aside is not None:
+            counts = materialize(counts)
+            more = self._ask_aside(counts).select(*self.pair, F.lit(1))
+            counts = counts.union(more).groupBy(*self.pair).agg(F.sum("shared").alias("shared"))
+        return counts.where(F.col("shared") >= self.min_shared)
+
+    def occurrences(self, pairs: DataFrame) -> DataFrame:
+        """One row for each of the given pairs and each basket that holds it."""
+        listed = self.listed.join(pairs, self.pair, "left_semi").select(*self.listed.columns)
+        return listed if self._aside is None else listed.unionByName(self._ask_aside(pairs))
+
+    def _ask_aside(self, pairs: DataFrame) -> DataFrame:
+        """The occurrences of the pairs in baskets that one of their two items has set aside."""
+        return union_all(
+            pairs.join(self._aside.withColumnRenamed("item", one), [*self.scope, one])
+            .join(self._in_oversized.withColumnRenamed("item", two), [*self.basket, two], "left_semi")
+            .select(*self.listed.columns)
+            for one, two in (("item", "other"), ("other", "item"))
+        ).distinct()
 
 
 def frequent_sets(
@@ -102,14 +117,11 @@ def frequent_sets(
 
     found, scope = [], []
     for size in range(2, max_size + 1):
-        members = [*scope, "item", "other"]
-        occurrences = pair_occurrences(materialize(holdings), basket, min_shared, scope, tile_items)
-        counted = occurrences.groupBy(*members).agg(F.count("*").alias("shared"))
-        frequent = materialize(counted.where(F.col("shared") >= min_shared))
-        found.append(frequent.select(F.array(*members).alias("members"), "shared"))
+        search = PairSearch(materialize(holdings), basket, min_shared, scope, tile_items)
+        frequent = materialize(search.frequent())
+        found.append(frequent.select(F.array(*search.pair).alias("members"), "shared"))
         scope = [*scope, f"item_{size - 1}"]
-        survivors = occurrences.join(frequent, members, "left_semi").select(*basket, *members)
-        holdings = survivors.toDF(*basket, *scope, "item")
+        holdings = search.occurrences(frequent).withColumnsRenamed({"item": scope[-1], "other": "item"})
 
     log_expected_share = F.sum(F.log(F.col("support") / baskets))
     return (

@@ -161,11 +161,11 @@ def derive_facts(events: DataFrame, catalog: DataFrame, *columns: str) -> DataFr
     return project_distinct(songplay_rows(events, catalog), FACT_COLUMNS, *columns)
 
 
-def derive_dimensions(events: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
-    """The dimensions that a load would store, by table name."""
+def dimension_rows(events: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
+    """The rows that a load offers to each dimension, repeats included."""
     return {
-        "users": user_rows(events).distinct(),
-        "songs": song_rows(catalog).distinct(),
-        "artists": artist_rows(catalog).distinct(),
-        "times": time_rows(start_times(events).distinct()),
+        "users": user_rows(events),
+        "songs": song_rows(catalog),
+        "artists": artist_rows(catalog),
+        "times": time_rows(start_times(events)),
     }

@@ -4,7 +4,8 @@ WITH per_song AS (
     FROM song_records s WHERE song_id IS NOT NULL GROUP BY song_id
 ),
 ranked AS (
-    SELECT *, 2 * (sum(n) OVER (PARTITION BY decade ORDER BY n DESC, song_id) - n) < sum(n) OVER (PARTITION BY decade) AS needed
+    SELECT *, 2 * (sum(n) OVER (PARTITION BY decade ORDER BY n DESC, song_id) - n)
+              < sum(n) OVER (PARTITION BY decade) AS needed
     FROM per_song
 )
 SELECT decade, count(*) AS songs, count(*) FILTER (n > 0) AS played_songs, sum(n)::BIGINT AS plays,

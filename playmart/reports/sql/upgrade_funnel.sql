@@ -9,7 +9,8 @@ offered AS (
 ),
 converted AS (
     SELECT *, (SELECT min(ts) FROM log_events e
-               WHERE e.user_id = u.user_id AND page = 'Confirm Upgrade' AND ts BETWEEN offer AND entry + 604800000) AS sale
+               WHERE e.user_id = u.user_id AND page = 'Confirm Upgrade'
+                 AND ts BETWEEN offer AND entry + 604800000) AS sale
     FROM offered u
 )
 SELECT date_trunc('week', epoch_ms(entry))::DATE AS entry_week, count(*) AS entered_users, count(offer) AS offer_users,

@@ -7,5 +7,6 @@ WITH ranked AS (
 SELECT this.week_start, this.chart_rank, this.song_id,
        (SELECT min(title) FROM song_records s WHERE s.song_id = this.song_id) AS title,
        this.plays, this.listeners, previous.chart_rank AS previous_rank
-FROM ranked this LEFT JOIN ranked previous ON previous.song_id = this.song_id AND previous.week_start = this.week_start - 7
+FROM ranked this
+LEFT JOIN ranked previous ON previous.song_id = this.song_id AND previous.week_start = this.week_start - 7
 WHERE this.chart_rank <= 100

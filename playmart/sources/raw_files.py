@@ -10,14 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.timestamps import ms_to_timestamp
+from playmart.session import session_settings
 from playmart.sources import filesystem
 
-# By default Spark counts every file as 4 MiB at least, and would start a task for every 32 songs.
-SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
-
 _SCHEME_AND_HOST = r"^[^/]*:(?://[^/]*)?"
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for reading very many files. By default a task reads no more than 32, and looks up just one."""
+    return {
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
+    }
+
+
 def folder_of(file_key: Column | str) -> Column:
     """A key up to and including its last slash; empty if it has none."""
     return F.regexp_extract(file_key, r"(?s)^(.*/)", 1)
@@ -60,7 +66,7 @@ def read_lines(spark: SparkSession, location: str, folder: str | None = None) ->
 
 
 def stream_lines(spark: SparkSession, location: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """`read_lines` as a stream that picks files up as they land."""
+    """`read_lines` as a stream that picks files up as they land. It runs faster under `small_file_settings`."""
     reader = spark.readStream
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
@@ -68,7 +74,8 @@ def stream_lines(spark: SparkSession, location: str, max_files_per_batch: int |
 
 
 def _binary_files(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(_literal_path(location), recursiveFileLookup=True)
+    with session_settings(spark, small_file_settings(spark)):
+        return spark.read.format("binaryFile").load(_literal_path(location), recursiveFileLookup=True)
 
 
 def read_whole_files(spark: SparkSession, location: str) -> DataFrame:

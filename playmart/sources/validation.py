@@ -91,5 +91,5 @@ def screen(records: DataFrame, schema: StagingSchema, paths: Sequence[str] | Non
         records = raw_files.with_reading_order(records)
     checked = check_records(records, schema, paths)
     slim = checked.withColumn("raw_record", F.when(F.col("verdict") == REJECTED, F.col("raw_record")))
-    with session_settings(records.sparkSession, raw_files.SMALL_FILE_SETTINGS):
+    with session_settings(records.sparkSession, raw_files.small_file_settings(records.sparkSession)):
         return Screening(schema, materialize(slim))

@@ -19,6 +19,7 @@ from playmart.functions.columns import sql_string
 from playmart.functions.timestamps import DAY_MS
 from playmart.operators.joins import lookup_join
 from playmart.operators.sets import missing_rows
+from playmart.operators.sizing import fits_broadcast
 from playmart.sources import filesystem, scratch
 
 ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
@@ -89,18 +90,24 @@ class Table:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The declared columns of the whole table, or of the given partitions only."""
-        rows = self.spark.table(self.name)
-        if self.spec.partitioning:
-            # The planner knows a partitioned table's size only if the partitions are named, even when all are read.
-            partitions = self.partitions() if partitions is None else partitions
-            wanted = ", ".join(sorted(f"array({', '.join(map(_literal, values))})" for values in partitions))
-            rows = rows.where(f"array({', '.join(self.spec.partitioning)}) IN ({wanted})" if wanted else "false")
-        return rows.selectExpr(*self.spec.names)
+        folders = ", ".join(self.spec.partitioning)
+        if not folders:
+            wanted = "true"
+        elif partitions is None:
+            # This is always true, but without a filter on its folders the planner takes a table to be huge.
+            wanted = f"length(concat_ws('', {folders})) >= 0"
+        elif partitions:
+            listed = sorted(f"array({', '.join(map(_literal, values))})" for values in partitions)
+            wanted = f"array({folders}) IN ({', '.join(listed)})"
+        else:
+            wanted = "false"
+        return self.spark.table(self.name).where(wanted).selectExpr(*self.spec.names)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` belong in."""
-        can_prune = self.spec.partitioning and self.partitions()
-        return self.read(self.partitions_of(rows) if can_prune else None)
+        if not self.spec.partitioning:
+            return self.read()
+        return self.read(self.partitions_of(rows) if self.partitions() else ())
 
     def partitions(self) -> set[Partition]:
         """The partitions that hold rows."""
@@ -141,12 +148,12 @@ class Table:
         for values in emptied:
             self._clear(values)
 
-    def replace_all(self, rows: DataFrame) -> None:
+    def replace_all(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Make `rows` the whole content of the table."""
         if self.spec.partitioning:
-            self.replace(rows, self.partitions())
+            self.replace(rows, self.partitions(), clustered=clustered)
         else:
-            self._write(rows, overwrite=True, clustered=False)
+            self._write(rows, overwrite=True, clustered=clustered)
 
     def upsert(self, rows: DataFrame, key: list[str]) -> None:
         """Put `rows` in the place of the stored rows with the same key, which must decide the partition."""
@@ -157,7 +164,8 @@ class Table:
         """Rewrite the partitions that hold any of `keys` without those rows. Nulls equal each other."""
         touched = self.partitions_of(lookup_join(self.read(), keys, keys.columns, "left_semi"))
         if touched:
-            self.replace(lookup_join(self.read(touched), keys, keys.columns, "left_anti"), touched)
+            kept = lookup_join(self.read(touched), keys, keys.columns, "left_anti")
+            self.replace(kept, touched, clustered=fits_broadcast(keys))
 
     def truncate(self) -> None:
         """Remove all rows."""

@@ -1,12 +1,11 @@
-"""Live counts by event time. Spark's state holds the totals, and each batch stores those that changed."""
+"""Live hourly counts. Spark's state holds the totals, and each batch stores those that changed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.events import is_error, is_play, known
-from playmart.functions.timestamps import DAY_MS, HOUR_MS, ms_to_timestamp, period_start_ms
-from playmart.operators.ordering import top_per_group
+from playmart.functions.timestamps import HOUR_MS, ms_to_timestamp, period_start_ms
 from playmart.operators.sets import FINGERPRINT, fingerprint
 from playmart.schemas import EVENT_SCHEMA
 from playmart.sources.warehouse import TableSpec, Warehouse, by_month
@@ -24,13 +23,6 @@ HOURLY_ACTIVITY = TableSpec(
     },
     by_month("hour_start"),
 )
-TRENDING_SONGS = TableSpec(
-    "trending_songs",
-    {"period_start": "timestamp_ntz", "chart_rank": "int", "artist": "string", "song": "string", "listeners": "bigint"},
-    by_month("period_start"),
-)
-
-TREND_PERIOD_MS, TREND_STEP_MS, TREND_LENGTH = DAY_MS, 6 * HOUR_MS, 10
 
 
 def count_hourly(warehouse: Warehouse, log: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -72,32 +64,3 @@ def count_hourly(warehouse: Warehouse, log: DataFrame, interval: str | None = No
         table.upsert(changed, ["hour_start", "level"])
 
     return start_job(warehouse, "count_hourly", totals, apply_batch, interval, stateful=True)
-
-
-def chart_trends(warehouse: Warehouse, log: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep the ten songs with most listeners for every 24 hours that begin at a multiple of 6 hours.
-
-    Counts only rise, so a new top ten is always found among the old one and the songs that just gained.
-    """
-    table, entry = warehouse.table(TRENDING_SONGS), ["period_start", "artist", "song"]
-    latest = period_start_ms("ts", TREND_STEP_MS)
-    periods = F.sequence(latest - TREND_PERIOD_MS + TREND_STEP_MS, latest, F.lit(TREND_STEP_MS))
-    listens = log.where(is_play() & known("user_id", "ts", "artist", "song")).select(
-        F.explode(periods).alias("period"), "artist", "song", "user_id"
-    )
-    audiences = (
-        first_sightings(listens)
-        .groupBy("period", "artist", "song")
-        .agg(F.count("*").alias("listeners"))
-        .select(ms_to_timestamp("period").alias("period_start"), "artist", "song", "listeners")
-    )
-
-    def top(songs: DataFrame) -> DataFrame:
-        order = [F.desc("listeners"), "artist", "song"]
-        return top_per_group(songs, ["period_start"], order, TREND_LENGTH, "chart_rank")
-
-    def apply_batch(gained: DataFrame, _batch_id: int) -> None:
-        contenders = table.read_around(gained).unionByName(top(gained))
-        table.replace(top(contenders.groupBy(*entry).agg(F.max("listeners").alias("listeners"))))
-
-    return start_job(warehouse, "chart_trends", audiences, apply_batch, interval, stateful=True)

@@ -27,6 +27,9 @@ QUARANTINE = batch_table(
     },
 )
 
+# The event columns that reach the star.
+STAR_INPUT = [*star.USERS.names, "ts", "song", "length", "session_id", "location", "user_agent"]
+
 
 def ingest_logs(
     warehouse: Warehouse, lines: DataFrame, paths: Sequence[str] | None = None, interval: str | None = None
@@ -70,5 +73,4 @@ def feed_star(warehouse: Warehouse, log: DataFrame, catalog: DataFrame, interval
         # The batch's own times suffice, because a batch that fails before this point is repeated.
         times.append_missing(star.time_rows(star.start_times(events)))
 
-    needed = log.select(*star.USERS.names, "ts", "song", "length", "session_id", "location", "user_agent")
-    return start_job(warehouse, "feed_star", needed, apply_batch, interval)
+    return start_job(warehouse, "feed_star", log.select(*STAR_INPUT), apply_batch, interval)

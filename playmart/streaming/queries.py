@@ -1,5 +1,6 @@
 """The streaming jobs, fed a recorded set of feeds in several deliveries, with a stop and restart after each."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,17 @@ from playmart.schemas import EVENT_SCHEMA, SONG_SCHEMA
 from playmart.sources.archive import original_key
 from playmart.sources.feeds import Feeds
 from playmart.sources.warehouse import Warehouse
-from playmart.streaming import activity, ingest, matches, users, visits
+from playmart.streaming import activity, ingest, matches, trends, users, visits
 from playmart.streaming.replay import replay, replay_files
 
 
+def _after_replay(feeds: Feeds, job: Callable, columns: list[str]) -> Warehouse:
+    """A temporary warehouse after `job` has seen the whole log, of which it reads only `columns`."""
+    warehouse = Warehouse.temporary(feeds.spark)
+    replay(warehouse, job, {EVENT_SCHEMA: feeds.log.select(*columns, "delivered_at")})
+    return warehouse
+
+
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw log file, what continuous ingestion accepted and what it quarantined."""
     warehouse = Warehouse.temporary(spark)
@@ -22,8 +30,8 @@ def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the events have streamed in against a known catalogue."""
-    feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)
-    replay(warehouse, partial(ingest.feed_star, catalog=feeds.catalog), {EVENT_SCHEMA: feeds.log})
+    feeds = Feeds(spark, data_dir)
+    warehouse = _after_replay(feeds, partial(ingest.feed_star, catalog=feeds.catalog), ingest.STAR_INPUT)
     return warehouse.table(SONGPLAYS).read()
 
 
@@ -36,34 +44,29 @@ def stream_catalog_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of each user's level, last activity and last song."""
-    warehouse = Warehouse.temporary(spark)
-    replay(warehouse, users.track_users, {EVENT_SCHEMA: Feeds(spark, data_dir).log})
-    return users.read_live_users(warehouse)
+    columns = ["user_id", "ts", "item_in_session", "level", "page", "song"]
+    return users.read_live_users(_after_replay(Feeds(spark, data_dir), users.track_users, columns))
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live hourly counts of events, plays, errors and users per subscription level."""
-    warehouse = Warehouse.temporary(spark)
-    replay(warehouse, activity.count_hourly, {EVENT_SCHEMA: Feeds(spark, data_dir).log})
+    warehouse = _after_replay(Feeds(spark, data_dir), activity.count_hourly, EVENT_SCHEMA.names)
     return warehouse.table(activity.HOURLY_ACTIVITY).read()
 
 
 def stream_trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live top ten by distinct listeners, for 24-hour periods that start every 6 hours."""
-    warehouse = Warehouse.temporary(spark)
-    replay(warehouse, activity.chart_trends, {EVENT_SCHEMA: Feeds(spark, data_dir).log})
-    return warehouse.table(activity.TRENDING_SONGS).read()
+    warehouse = _after_replay(Feeds(spark, data_dir), trends.chart_trends, ["user_id", "ts", "page", "artist", "song"])
+    return warehouse.table(trends.TRENDING_SONGS).read()
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of visits, with those merged that late events bridged."""
-    warehouse = Warehouse.temporary(spark)
-    replay(warehouse, visits.track_visits, {EVENT_SCHEMA: Feeds(spark, data_dir).log})
+    warehouse = _after_replay(Feeds(spark, data_dir), visits.track_visits, EVENT_SCHEMA.names)
     return warehouse.table(visits.VISITS).read()
 
 
 def stream_advert_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of confirmed upgrades with the adverts of the half hour before each."""
-    warehouse = Warehouse.temporary(spark)
-    replay(warehouse, users.attribute_upgrades, {EVENT_SCHEMA: Feeds(spark, data_dir).log})
+    warehouse = _after_replay(Feeds(spark, data_dir), users.attribute_upgrades, ["user_id", "ts", "page"])
     return warehouse.table(users.UPGRADE_ADVERTS).read()

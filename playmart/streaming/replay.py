@@ -57,7 +57,7 @@ def replay(warehouse: Warehouse, job: Callable[..., StreamingQuery], feeds: Mapp
 def replay_files(warehouse: Warehouse, job: Callable[..., StreamingQuery], lines: DataFrame) -> None:
     """Like `replay` for raw log lines, which land as whole JSON Lines files."""
     spark = warehouse.spark
-    with scratch_scope(spark):
+    with scratch_scope(spark), session_settings(spark, raw_files.small_file_settings(spark)):
         inbox = new_folder(spark, "inbox")
         landings = materialize(lines.groupBy("file_key").agg(F.max("last_modified").alias("delivered_at")))
         for files in in_deliveries(landings):

@@ -2,11 +2,15 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from playmart import Warehouse, load_rows
+from playmart.expected import with_definitions
 from playmart.functions.timestamps import DAY_MS, epoch_ms
-from playmart.maintenance import export, facts, summary, users
+from playmart.maintenance import compaction, export, facts, queries, summary, users
 from playmart.plans import load, star
 from tests.building import catalog_of, log_of, tuples
+from tests.comparing import assert_same_table, run_sql
 
 
 def stored_facts(warehouse, *columns):
@@ -79,14 +83,14 @@ def test_erasure_reaches_the_files_of_a_bucketed_star_and_of_its_export(spark, t
         ],
     )
     load_rows(warehouse, log, catalog_of(spark, []))
-    assert export.export_facts(warehouse.table(star.SONGPLAYS).read(), published).count() == 3
+    assert export.export_facts(warehouse, published).count() == 3
 
     for _ in range(2):
         facts.erase_users(warehouse, facts.closed_accounts(log))
         assert stored_facts(warehouse, "user_id") == [(2, 2), (3, None)]
         assert star.star_counts(warehouse) == {"songplays": 2, "users": 1, "times": 2, "songs": 0, "artists": 0}
 
-    manifest = export.export_facts(warehouse.table(star.SONGPLAYS).read(), published)
+    manifest = export.export_facts(warehouse, published)
     assert tuples(manifest.select("year", "month", "fact_rows")) == [(1970, 1, 2)]
     for folder in ("star/songplays", "star/users", "out/songplays_by_month"):
         assert spark.read.parquet(str(tmp_path / folder)).where("user_id = 1").isEmpty()
@@ -104,3 +108,25 @@ def test_refresh_rewrites_only_the_dates_with_new_events(spark, warehouse, tmp_p
         stored = warehouse.table(summary.DAILY_SUMMARY).read().select("event_date", "events", "users")
         assert tuples(stored) == [(date(1970, 1, 1), 1, 1), (date(1970, 1, 2), 2, 1), (date(1970, 1, 3), 1, 1)]
     assert {path.parent.name for path in before if not path.exists()} == {"calendar_day=1970-01-02"}
+
+
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_compaction_keeps_every_fact_and_leaves_tidy_folders_alone(spark, tmp_path, buckets):
+    warehouse = Warehouse(spark, str(tmp_path), buckets=buckets)
+    for user_id in range(3):
+        events = [{"user_id": user_id, "ts": 1}, {"user_id": user_id}, {"ts": 40 * DAY_MS}]
+        load.append_songplays(warehouse, log_of(spark, events), catalog_of(spark, []))
+    table = warehouse.table(star.SONGPLAYS)
+    rows, files = tuples(table.read()), set(tmp_path.rglob("*.parquet"))
+
+    compaction.compact(table)
+    assert tuples(table.read()) == rows
+    assert tuples(compaction.folder_sizes(table).drop("bytes")) == [(None, 3, 1), ("197001", 3, 1), ("197002", 1, 1)]
+    assert {path.parent.name for path in files if path.exists()} == {"year_month=197002"}
+
+
+def test_compacted_fact_table_has_one_file_per_month(spark, odd_dir):
+    months = """SELECT strftime(start_time, '%Y%m') AS year_month, count(*) AS row_count, 1::BIGINT AS files
+                FROM facts GROUP BY ALL"""
+    expected = run_sql(with_definitions(months), odd_dir)
+    assert_same_table(queries.compact_songplays(spark, odd_dir).drop("bytes"), expected)

@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.operators.baskets import frequent_pairs, frequent_sets, pair_occurrences
+from playmart.operators.baskets import PairSearch, frequent_sets
 from playmart.operators.edit_distance import within_two_edits
 from playmart.operators.set_similarity import similar_sets
 from playmart.operators.spatial import nearest_points
@@ -76,7 +76,7 @@ def holdings_of(spark, baskets):
 @pytest.mark.parametrize(("min_shared", "tile_items"), [(2, 100), (1, 4), (2, 4), (5, 4)])
 def test_frequent_pairs_are_exact_for_baskets_of_any_size(spark, min_shared, tile_items):
     counts = Counter(pair for items in mixed_baskets() for pair in combinations(items, 2))
-    found = frequent_pairs(holdings_of(spark, mixed_baskets()), ["basket"], min_shared, tile_items)
+    found = PairSearch(holdings_of(spark, mixed_baskets()), ["basket"], min_shared, tile_items=tile_items).frequent()
     assert tuples(found) == sorted((*pair, count) for pair, count in counts.items() if count >= min_shared)
 
 
@@ -89,7 +89,9 @@ def test_frequent_sets_are_exact_for_baskets_of_any_size(spark):
 def test_a_basket_that_holds_everything_lists_no_pairs_of_its_own(spark):
     items = spark.range(30_000).toDF("item")
     holdings = items.withColumn("basket", F.expr("item div 2")).union(items.withColumn("basket", F.lit(-1)))
-    assert pair_occurrences(holdings, ["basket"], min_shared=2).count() == 30_000
+    search = PairSearch(holdings, ["basket"], min_shared=2)
+    assert search.listed.count() == search.frequent().count() == 15_000
+    assert search.occurrences(search.frequent()).count() == 30_000
 
 
 def metres_between(one: tuple[float, float], other: tuple[float, float]) -> int:

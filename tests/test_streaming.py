@@ -11,7 +11,7 @@ from playmart.plans import star
 from playmart.schemas import EVENT_SCHEMA, SONG_SCHEMA
 from playmart.sources import raw_files
 from playmart.sources.feeds import Feeds
-from playmart.streaming import activity, ingest, matches, queries, users, visits
+from playmart.streaming import activity, ingest, matches, queries, trends, users, visits
 from playmart.streaming.replay import in_deliveries
 from playmart.streaming.runner import read_deliveries
 from tests.building import tuples, write_json
@@ -59,7 +59,7 @@ def rough_replay(spark, warehouse, odd_dir, tmp_path):
     ("job", "spec", "query"),
     [
         (activity.count_hourly, activity.HOURLY_ACTIVITY, queries.stream_hourly_activity),
-        (activity.chart_trends, activity.TRENDING_SONGS, queries.stream_trending_songs),
+        (trends.chart_trends, trends.TRENDING_SONGS, queries.stream_trending_songs),
         (visits.track_visits, visits.VISITS, queries.stream_user_visits),
         (users.attribute_upgrades, users.UPGRADE_ADVERTS, queries.stream_advert_upgrades),
     ],

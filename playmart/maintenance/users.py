@@ -96,6 +96,16 @@ def level_periods(sightings: DataFrame) -> DataFrame:
     )
 
 
+def _users_to_reopen(delivered: DataFrame, history: DataFrame) -> DataFrame:
+    """(user_id, since): each user's first delivered sighting, unless all of them just confirm the current period."""
+    users = delivered.groupBy("user_id").agg(
+        F.min("ts").alias("since"), F.expr("if(min(level) = max(level), min(level), NULL) AS only_level")
+    )
+    confirms = (F.col("only_level") == F.col("level")) & (F.col("since") >= timestamp_to_ms("valid_from"))
+    compared = users.join(history.where("is_current"), "user_id", "left")
+    return compared.where(~confirms.eqNullSafe(True)).select("user_id", "since")
+
+
 def merge_level_history(warehouse: Warehouse, delivery: DataFrame) -> None:
     """Merge a delivery of events into the history of levels, closing, splitting and adding periods.
 
@@ -106,7 +116,7 @@ def merge_level_history(warehouse: Warehouse, delivery: DataFrame) -> None:
     sightings, history = warehouse.table(LEVEL_SIGHTINGS), warehouse.table(LEVEL_HISTORY)
     delivered = delivery.where(known("user_id", "ts", "level")).selectExpr("user_id", "CAST(ts AS bigint)", "level")
     with scratch_scope(warehouse.spark):
-        reopened = materialize(delivered.groupBy("user_id").agg(F.min("ts").alias("since")))
+        reopened = materialize(_users_to_reopen(delivered, history.read()))
         shards = history.partitions_of(reopened)
         sightings.append_missing(delivered)
 

@@ -7,7 +7,7 @@ from playmart.events import known
 from playmart.operators.joins import hottest_key_share, lookup_join
 from playmart.operators.ordering import top_per_group
 from playmart.plans import star
-from playmart.sources.warehouse import Warehouse
+from playmart.sources.warehouse import NO_MONTH, Warehouse
 
 
 def _one_row_per_key(dimension: DataFrame, key: str, **attributes: str) -> DataFrame:
@@ -24,13 +24,12 @@ def facts_with_calendar(warehouse: Warehouse) -> DataFrame:
     Facts without a time can match nothing, and go around the join.
     """
     songplays, times = warehouse.table(star.SONGPLAYS), warehouse.table(star.TIMES).read()
-    no_month = {(None,)}
-    timed = songplays.read(songplays.partitions() - no_month)
+    timed = songplays.read(songplays.partitions() - {NO_MONTH})
     if warehouse.buckets and hottest_key_share(timed, ["start_time"]) <= 1 / warehouse.buckets:
         joined = timed.join(times.hint("merge"), "start_time", "left")
     else:
         joined = lookup_join(timed, times, ["start_time"], spread_by=["songplay_id"])
-    return joined.unionByName(songplays.read(no_month), allowMissingColumns=True)
+    return joined.unionByName(songplays.read([NO_MONTH]), allowMissingColumns=True)
 
 
 def wide_facts(warehouse: Warehouse) -> DataFrame:

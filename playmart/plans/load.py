@@ -10,19 +10,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import lookup_join
 from playmart.operators.ordering import number_rows
 from playmart.operators.sets import missing_rows
+from playmart.operators.sizing import estimated_bytes, fits_broadcast
 from playmart.plans import star
 from playmart.plans.staging import stage_records, staging_views
 from playmart.schemas import EVENT_SCHEMA, SONG_SCHEMA
 from playmart.session import run_together
 from playmart.sources import raw_files
-from playmart.sources.scratch import scratch_scope
+from playmart.sources.scratch import materialize, scratch_scope
 from playmart.sources.validation import REJECTED, Screening
-from playmart.sources.warehouse import Warehouse
+from playmart.sources.warehouse import NO_MONTH, Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
+SMALL_DELIVERY_SHARE = 0.25
+
 
 class RejectedRecordsError(Exception):
     """A strict load met bad records. They are in the load error table, and no star table has changed."""
@@ -56,12 +60,29 @@ def with_songplay_ids(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     return number_rows(facts, star.FACT_COLUMNS, "songplay_id", next_songplay_id(warehouse))
 
 
+def facts_to_compare(songplays: Table, events: DataFrame) -> DataFrame:
+    """Stored facts that include all which the events could repeat.
+
+    Only the events' months are read. A delivery that is small beside them is compared with the facts at its own
+    instants only, where these can be picked out without shuffling the rest: by a broadcast or bucket by bucket.
+    """
+    instants = star.start_times(events)
+    stored = songplays.read_around(instants)
+    if estimated_bytes(events) >= estimated_bytes(stored) * SMALL_DELIVERY_SHARE:
+        return stored
+    instants = materialize(instants.distinct())
+    if fits_broadcast(instants):
+        return lookup_join(stored, instants, ["start_time"], "left_semi")
+    if songplays.buckets:
+        return stored.join(instants, "start_time", "left_semi").unionByName(songplays.read([NO_MONTH]))
+    return stored
+
+
 def append_songplays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> None:
-    """Append the events' facts that are not stored yet, comparing only with the months they fall in."""
+    """Append the events' facts that are not stored yet."""
     table = warehouse.table(star.SONGPLAYS)
-    stored = table.read_around(star.start_times(events))
     with scratch_scope(warehouse.spark):
-        fresh = missing_rows(star.songplay_rows(events, catalog), stored)
+        fresh = missing_rows(star.songplay_rows(events, catalog), facts_to_compare(table, events))
         table.append(with_songplay_ids(warehouse, fresh), clustered=True)
 
 

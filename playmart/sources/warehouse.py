@@ -28,6 +28,8 @@ NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 USER_SHARDS = 8
 
 Partition = tuple[str | None, ...]
+# Where a table that is partitioned by month keeps its rows without a time.
+NO_MONTH: Partition = (None,)
 
 
 @dataclass(frozen=True)

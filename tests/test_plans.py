@@ -17,7 +17,7 @@ from playmart.schemas import EVENT_SCHEMA
 from playmart.session import session_settings
 from playmart.sources.feeds import Feeds
 from playmart.sources.validation import without_rejected
-from tests.building import catalog_of
+from tests.building import catalog_of, log_of, tuples
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -107,3 +107,14 @@ def test_a_delivery_is_compared_only_with_its_own_months(feeds, bucketed):
     december = star.start_times(feeds.log).where("month(start_time) = 12")
     stored = bucketed.table(star.SONGPLAYS).read_around(december)
     assert "InMemoryFileIndex(1 paths)" in final_plan(stored)
+
+
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_a_small_delivery_is_compared_without_shuffling_the_stored_facts(spark, feeds, bucketed, broadcast_threshold):
+    resent = feeds.log.where("ts IS NULL").take(1) + feeds.log.where("ts IS NOT NULL").take(3)
+    delivery, songplays = log_of(spark, [row.asDict() for row in resent]), bucketed.table(star.SONGPLAYS)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        compared = load.facts_to_compare(songplays, delivery)
+        assert shuffles(final_plan(compared)) <= 1
+        assert compared.count() < songplays.read().count() / 100
+        assert tuples(missing_rows(star.songplay_rows(delivery, feeds.catalog), compared)) == []

@@ -10,9 +10,11 @@ from playmart.operators.sets import missing_rows, union_all
 from playmart.plans import star
 from playmart.plans.load import with_songplay_ids
 from playmart.sources.scratch import materialize, scratch_scope
-from playmart.sources.warehouse import Warehouse
+from playmart.sources.warehouse import TableSpec, Warehouse
 
-MATCH_INPUT = ["start_time", "ts", "song", "length", "user_id", "level", "session_id", "location", "user_agent"]
+LAST_REMATCH = TableSpec("last_rematch", {**star.SONGPLAYS.columns, "action": "string"})
+
+FACT_INPUT = ["ts", "song", "length", "user_id", "level", "session_id", "location", "user_agent"]
 UNMATCHED = "song_id IS NULL AND artist_id IS NULL"
 
 
@@ -50,20 +52,21 @@ def rematch(warehouse: Warehouse, events: DataFrame, earlier_songs: DataFrame, l
     New matches are inserted with fresh ids. The unmatched fact of such an event is deleted, unless another
     event still yields it. Inserts come first, so a run that fails in between loses nothing.
     """
-    table = warehouse.table(star.SONGPLAYS)
-    events = events.withColumn("start_time", ms_to_timestamp("ts"))
-    late_matches = materialize(star.with_song_ids(events, late_songs, "inner").select(*star.FACT_COLUMNS))
-    instants = late_matches.select("start_time").distinct()
-
-    # Only facts and events at the instants of the new matches can be affected, which spares the rest a shuffle.
-    stored = lookup_join(table.read_around(instants), instants, ["start_time"], "left_semi")
-    nearby = materialize(lookup_join(events.select(*MATCH_INPUT), instants, ["start_time"], "left_semi"))
-    still_unmatched = star.songplay_rows(nearby, earlier_songs.unionByName(late_songs)).where(UNMATCHED)
-    changes = materialize(_fact_changes(stored, late_matches, still_unmatched))
+    songplays, journal = warehouse.table(star.SONGPLAYS), warehouse.table(LAST_REMATCH)
+    events = events.select(*FACT_INPUT, ms_to_timestamp("ts").alias("start_time"))
     with scratch_scope(warehouse.spark):
+        late_matches = materialize(star.with_song_ids(events, late_songs, "inner").select(*star.FACT_COLUMNS))
+        # Only facts and events at the instants of the new matches can be affected, which spares the rest a shuffle.
+        instants = late_matches.select("start_time").distinct()
+        stored = lookup_join(songplays.read_around(instants), instants, ["start_time"], "left_semi")
+        nearby = materialize(lookup_join(events, instants, ["start_time"], "left_semi"))
+        still_unmatched = star.songplay_rows(nearby, earlier_songs.unionByName(late_songs)).where(UNMATCHED)
+        journal.replace_all(_fact_changes(stored, late_matches, still_unmatched))
+
+        changes = journal.read()
         inserts = changes.where("action = 'insert'").select(*star.FACT_COLUMNS)
-        table.append(with_songplay_ids(warehouse, inserts), clustered=True)
-    table.delete(changes.where("action = 'delete'").select("songplay_id"))
+        songplays.append(with_songplay_ids(warehouse, inserts), clustered=True)
+        songplays.delete(materialize(changes.where("action = 'delete'").select("songplay_id")))
     return changes.drop("songplay_id")
 
 

@@ -18,8 +18,30 @@ TRUSTED_PLAYS = 500
 SURGE_FACTOR, BUSY_QUANTILE = 2, 0.99
 
 
+def _hourly_plays(log: DataFrame, origin_ms: int, hours: range) -> DataFrame:
+    """(level, hour, plays) for each of the hours counted from the origin, also for those without a play."""
+    in_range = F.col("ts").between(origin_ms + hours.start * HOUR_MS, origin_ms + hours.stop * HOUR_MS - 1)
+    plays = unique_events(
+        log.where(is_play() & F.col("level").isin(FREE, PAID) & in_range),
+        "level",
+        floor_div(F.col("ts") - origin_ms, HOUR_MS).alias("hour"),
+    )
+    silence = log.sparkSession.range(hours.start, hours.stop).select(F.explode(F.lit([FREE, PAID])), "id", F.lit(0))
+    tallies = plays.withColumn("plays", F.lit(1)).union(silence)
+    return tallies.groupBy("level", "hour").agg(F.sum("plays").alias("plays"))
+
+
+def _with_evidence(hours: DataFrame) -> DataFrame:
+    """Give the past hours, from the first week with plays on, a `weight` by their age and their `usual_plays`."""
+    level = Window.partitionBy("level")
+    first_week = F.min(F.expr("if(plays > 0, week, NULL)")).over(level)
+    weight = F.when(F.col("week").between(first_week, -1), F.pow(2, F.col("week") / HALF_LIFE_WEEKS))
+    busy_hour = F.percentile(F.expr("if(weight > 0, plays, NULL)"), BUSY_QUANTILE).over(level)
+    return hours.withColumn("weight", weight).withColumn("usual_plays", F.least("plays", SURGE_FACTOR * busy_hour))
+
+
 def _recent_mean(*by: str) -> Column:
-    """The plays in an average past hour with the same values of `by`; newer weeks weigh more."""
+    """The plays in an average past hour with the same values of `by`."""
     alike = Window.partitionBy("level", *by)
     return F.try_divide(F.sum(F.col("usual_plays") * F.col("weight")).over(alike), F.sum("weight").over(alike))
 
@@ -30,37 +52,21 @@ def hourly_forecast(log: DataFrame, cutoff: datetime, days: int = 14) -> DataFra
     The forecast is the level's profile over the day times a factor for the weekday. The busier an hour of the
     week, the more its own mean counts instead. The windows see one row per level and hour, whatever the volume.
     """
-    first, end, origin = -HISTORY_WEEKS * WEEK_HOURS, days * 24, epoch_ms(cutoff)
-    in_range = F.col("ts").between(origin + first * HOUR_MS, origin + end * HOUR_MS - 1)
-    plays = unique_events(
-        log.where(is_play() & F.col("level").isin(FREE, PAID) & in_range),
-        "level",
-        floor_div(F.col("ts") - origin, HOUR_MS).alias("hour"),
-    )
-    silence = log.sparkSession.range(first, end).select(F.explode(F.lit([FREE, PAID])), "id", F.lit(0))
-    tallies = plays.withColumn("plays", F.lit(1)).union(silence)
-    hours = tallies.groupBy("level", "hour").agg(F.sum("plays").alias("plays"))
-
-    week = floor_div("hour", WEEK_HOURS)
-    launch_week = F.min(F.when(F.col("plays") > 0, week)).over(Window.partitionBy("level"))
-    hours = hours.withColumns(
+    hours = _hourly_plays(log, epoch_ms(cutoff), range(-HISTORY_WEEKS * WEEK_HOURS, days * 24)).withColumns(
         {
-            "weight": F.when(week.between(launch_week, -1), F.pow(2, week / HALF_LIFE_WEEKS)),
-            "hour_of_day": F.pmod("hour", F.lit(24)),
+            "week": floor_div("hour", WEEK_HOURS),
             "weekday": F.pmod(floor_div("hour", 24), F.lit(7)),
+            "hour_of_day": F.pmod("hour", F.lit(24)),
+            "hour_start": ms_to_timestamp(F.col("hour") * HOUR_MS + epoch_ms(cutoff)),
         }
     )
-    past_plays = F.when(F.col("weight").isNotNull(), F.col("plays"))
-    busy_hour = F.percentile(past_plays, BUSY_QUANTILE).over(Window.partitionBy("level"))
-    hours = hours.withColumn("usual_plays", F.least("plays", SURGE_FACTOR * busy_hour))
     own = _recent_mean("weekday", "hour_of_day")
     smooth = _recent_mean("hour_of_day") * F.try_divide(_recent_mean("weekday"), _recent_mean())
     trust = smooth / (smooth + TRUSTED_PLAYS)
-    last_week = F.max(F.when(week == -1, F.col("plays"))).over(Window.partitionBy("level", "weekday", "hour_of_day"))
-    return hours.select(
-        "level",
-        ms_to_timestamp(F.col("hour") * HOUR_MS + origin).alias("hour_start"),
-        F.when(F.col("hour") >= 0, F.col("plays")).alias("actual_plays"),
-        last_week.alias("naive_plays"),
-        F.zeroifnull(trust * own + (1 - trust) * smooth).alias("forecast_plays"),
-    ).where("actual_plays IS NOT NULL")
+    last_week = F.max(F.expr("if(week = -1, plays, NULL)")).over(Window.partitionBy("level", "weekday", "hour_of_day"))
+    return (
+        _with_evidence(hours)
+        .withColumns({"naive_plays": last_week, "forecast_plays": F.zeroifnull(trust * own + (1 - trust) * smooth)})
+        .where("hour >= 0")
+        .selectExpr("level", "hour_start", "plays AS actual_plays", "naive_plays", "forecast_plays")
+    )

@@ -1,7 +1,8 @@
-"""Song recommendations by a short walk: from a user to their artists, on to related artists, and to their songs.
+"""Song recommendations from the artists that a user plays, the artists played next to those, and the overall chart.
 
-Each step keeps its strongest few edges, so the work per user is constant and no user is scored against the
-whole catalogue.
+Songs stand on shelves, most heard first: one shelf per artist, and the null shelf for all songs. A song scores the
+user's interest in its shelf times its share of that shelf's listening. Scores fall along a shelf, so the best unheard
+songs are found exactly by looking at the front of each, and no user is scored against the whole catalogue.
 """
 
 from pyspark.sql import DataFrame
@@ -10,9 +11,8 @@ from pyspark.sql import functions as F
 from playmart.events import SESSION, known
 from playmart.functions.columns import floor_div
 from playmart.functions.timestamps import HOUR_MS
-from playmart.operators.joins import splittable_join
-from playmart.operators.ordering import number_rows, top_per_group, with_next
-from playmart.operators.sets import union_all
+from playmart.operators.joins import lookup_join, splittable_join
+from playmart.operators.ordering import number_within, top_per_group, with_next
 from playmart.sources.scratch import materialize, scratch_scope
 from playmart.sources.warehouse import TableSpec, Warehouse
 
@@ -20,60 +20,60 @@ RECOMMENDATIONS = TableSpec(
     "recommendations", {"user_id": "bigint", "song_rank": "int", "song_id": "string", "score": "double"}
 )
 
-ARTISTS_PER_USER = 20
-RELATED_PER_ARTIST = 10
-SONGS_PER_ARTIST = 15
-# How much related artists and overall popularity count, beside 1 for the user's own artists.
+# An artist counts as related to another if this share of the other's changes of artist lead to or from it.
+RELATED_SHARE = 0.04
+# How much related artists and the overall chart count, beside 1 for the user's own artists.
 RELATED_WEIGHT = 2.0
-POPULARITY_WEIGHT = 0.5
+CHART_WEIGHT = 1.0
 
-_CHART_PAGE = 10_000
+_PLACES_PER_ROW = 10_000
 
 
-def _strongest(edges: DataFrame, source: str, target: str, count: int) -> DataFrame:
-    """(source, target, share) for the heaviest edges out of each source, as shares of those kept."""
-    summed = edges.groupBy(source, target).agg(F.sum("weight").alias("weight"))
-    kept = top_per_group(summed, [source], [F.desc("weight"), target], count, "rank")
-    return kept.selectExpr(source, target, f"weight / sum(weight) OVER (PARTITION BY {source}) AS share")
+def _related_artists(plays: DataFrame) -> DataFrame:
+    """(shelf, related, share) for the artists that are often played just before or after each artist."""
+    credited, order = plays.where(known("session_id", "artist_id")), ["ts", "song_id", "artist_id"]
+    changes = materialize(
+        with_next(credited, SESSION, order, floor_div("ts", HOUR_MS), following="artist_id")
+        .where("artist_id <> following")
+        .selectExpr("stack(2, artist_id, following, following, artist_id) AS (shelf, related)")
+        .groupBy("shelf", "related")
+        .count()
+    )
+    totals = changes.groupBy("shelf").agg(F.sum("count").alias("total"))
+    shares = splittable_join(changes, totals, ["shelf"]).selectExpr("shelf", "related", "count / total AS share")
+    return shares.where(F.col("share") >= RELATED_SHARE)
 
 
-def _step(walk: DataFrame, edges: DataFrame, destination: str) -> DataFrame:
-    """Carry each user's (artist_id, share) one step along (artist_id, anything, share) edges."""
-    joined = splittable_join(walk, edges.toDF("artist_id", "reached", "onward"), ["artist_id"])
-    return joined.selectExpr("user_id", f"reached AS {destination}", "share * onward AS weight")
+def _interests(shelved: DataFrame, related: DataFrame) -> DataFrame:
+    """Each user's interest in shelves, in heard songs' worth, and how many of a shelf's songs the user has heard."""
+    own = shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("heard"))
+    direct = own.selectExpr("*", f"heard * if(shelf IS NULL, {CHART_WEIGHT}D, 1) AS interest")
+    indirect = own.join(related, "shelf").selectExpr("user_id", "related", "0", f"heard * share * {RELATED_WEIGHT}")
+    totals = (F.sum(name).alias(name) for name in ("heard", "interest"))
+    return direct.union(indirect).groupBy("user_id", "shelf").agg(*totals)
 
 
-def _related_artists(plays: DataFrame) -> DataFrame:
-    """The artists that are most often played just before or after each artist."""
-    credited, order = plays.where(known("session_id", "artist_id")), ["ts", "song_id", "artist_id"]
-    steps = with_next(credited, SESSION, order, floor_div("ts", HOUR_MS), following="artist_id")
-    edges = steps.where("artist_id <> following").selectExpr(
-        "stack(2, artist_id, following, following, artist_id) AS (artist_id, related)", "1 AS weight"
+def _contenders(interests: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """Scored (user_id, song_id) rows that include each user's `count` best unheard songs.
+
+    On a shelf with n heard songs, these lie among the first n + `count`. Of the shelves with none, only the
+    `count` with the best first songs can hold any.
+    """
+    stock = shelves.groupBy("shelf").agg(
+        F.count("*").alias("songs"), F.sum("listeners").alias("total"), F.max("listeners").alias("best")
     )
-    return _strongest(edges, "artist_id", "related", RELATED_PER_ARTIST)
-
-
-def _by_taste(plays: DataFrame, heard: DataFrame) -> DataFrame:
-    credited = heard.where(known("artist_id")).withColumn("weight", F.lit(1))
-    own = _strongest(credited, "user_id", "artist_id", ARTISTS_PER_USER)
-    related = _step(own, _related_artists(plays), "artist_id").withColumn("weight", F.col("weight") * RELATED_WEIGHT)
-    interests = _strongest(related.union(own), "user_id", "artist_id", ARTISTS_PER_USER)
-    return _step(interests, _strongest(credited, "artist_id", "song_id", SONGS_PER_ARTIST), "song_id")
-
-
-def _by_popularity(heard: DataFrame, count: int) -> DataFrame:
-    """For a user who has heard n songs, the n + `count` most popular, so that enough of them are unheard."""
-    chart = number_rows(heard.groupBy("song_id").count(), [F.desc("count"), "song_id"], "place")
-    weight = F.col("count") * (POPULARITY_WEIGHT / max(heard.count(), 1))
-    return (
-        heard.groupBy("user_id")
-        .agg((F.count("*") + count - 1).alias("last_place"))
-        .withColumn("page", F.expr(f"explode(sequence(0, last_place, {_CHART_PAGE}))"))
-        .withColumn("place", F.expr(f"explode(sequence(page, least(page + {_CHART_PAGE - 1}, last_place)))"))
-        .hint("merge")
-        .join(chart, "place")
-        .select("user_id", "song_id", weight.alias("weight"))
+    rated = splittable_join(interests, stock, ["shelf"]).withColumn("rate", F.col("interest") / F.col("total"))
+    by_first_song = [F.expr("rate * best").desc(), "shelf"]
+    untried = top_per_group(rated.where("heard = 0"), ["user_id"], by_first_song, count, "rank").drop("rank")
+    places = (
+        rated.where("heard > 0")
+        .unionByName(untried)
+        .withColumn("last", F.least(F.col("heard") + count, "songs") - 1)
+        .withColumn("first", F.expr(f"explode(sequence(0, last, {_PLACES_PER_ROW}))"))
+        .withColumn("place", F.expr(f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, last)))"))
     )
+    songs = lookup_join(places, shelves, ["shelf", "place"], "inner", spread_by=["user_id"])
+    return songs.selectExpr("user_id", "song_id", "rate * listeners AS score")
 
 
 def recommend(warehouse: Warehouse, plays: DataFrame, count: int = 10) -> None:
@@ -82,12 +82,17 @@ def recommend(warehouse: Warehouse, plays: DataFrame, count: int = 10) -> None:
         plays = materialize(
             plays.where(known("user_id", "ts", "song_id")).select(*SESSION, "ts", "song_id", "artist_id").distinct()
         )
-        heard = materialize(plays.groupBy("user_id", "song_id").agg(F.min("artist_id").alias("artist_id")))
-        vetoes = heard.selectExpr("user_id", "song_id", "NULL AS weight")
+        artists = plays.groupBy("song_id").agg(F.min("artist_id").alias("artist_id"))
+        heard = materialize(splittable_join(plays.select("user_id", "song_id").distinct(), artists, ["song_id"]))
+        shelved = heard.withColumn("shelf", F.expr("explode(array_distinct(array(artist_id, NULL)))"))
+        audiences = shelved.groupBy("shelf", "song_id").agg(F.count("*").alias("listeners"))
+        shelves = materialize(number_within(audiences, ["shelf"], [F.desc("listeners"), "song_id"], "place"))
+
         scores = (
-            union_all([_by_taste(plays, heard), _by_popularity(heard, count), vetoes])
+            _contenders(materialize(_interests(shelved, _related_artists(plays))), shelves, count)
+            .union(heard.selectExpr("user_id", "song_id", "NULL AS score"))
             .groupBy("user_id", "song_id")
-            .agg(F.sum("weight").alias("score"), F.every(known("weight")).alias("is_unheard"))
+            .agg(F.max("score").alias("score"), F.every(known("score")).alias("is_unheard"))
             .where("is_unheard")
         )
         best = top_per_group(scores, ["user_id"], [F.desc("score"), "song_id"], count, "song_rank")

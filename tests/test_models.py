@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from playmart.expected import with_definitions
 from playmart.functions.timestamps import DAY_MS, HOUR_MS, epoch_ms
-from playmart.models import churn, embeddings, forecast, queries, release_year, segments
+from playmart.models import churn, embeddings, forecast, queries, recommender, release_year, segments
 from playmart.plans.star import with_song_ids
 from playmart.sources.feeds import DEFAULT_CUTOFF, Feeds
+from playmart.sources.scratch import small_frame
 from tests.building import catalog_of, log_of, tuples
 from tests.comparing import run_sql
 
@@ -56,6 +57,19 @@ def test_every_user_gets_ten_unheard_songs_or_all_that_remain(spark, odd_dir):
         assert all(math.isfinite(a[2]) and a[2] >= b[2] for a, b in zip(own, own[1:]))
 
 
+def test_recommendations_score_as_well_as_the_best_of_all_songs(spark, warehouse):
+    rng = np.random.default_rng(0)
+    songs = rng.zipf(1.3, 600) % 80
+    rows = [(no % 25, no % 3, no, f"S{song}", f"A{song % 20}" if song % 9 else None) for no, song in enumerate(songs)]
+    plays = small_frame(spark, rows, "user_id bigint, session_id bigint, ts bigint, song_id string, artist_id string")
+
+    def best_scores(count: int) -> list[float]:
+        recommender.recommend(warehouse, plays, count)
+        return [row[3] for row in tuples(warehouse.table(recommender.RECOMMENDATIONS).read().where("song_rank <= 3"))]
+
+    assert best_scores(count=3) == pytest.approx(best_scores(count=80))
+
+
 def test_churn_risk_ranks_leavers_higher_without_seeing_the_future(spark, recorded_dir):
     scored = tuples(queries.predict_churn(spark, recorded_dir))
     assert [row[:3] for row in scored] == sql_rows(

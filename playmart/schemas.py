@@ -16,6 +16,11 @@ class Field:
     def is_text(self) -> bool:
         return self.type == "string"
 
+    @property
+    def scale(self) -> int:
+        """The number of decimals that a numeric column keeps."""
+        return int(self.type.rstrip(")").partition(",")[2] or 0)
+
     @property
     def default_path(self) -> str:
         return f"$['{self.json_key or self.name}']"

@@ -7,7 +7,7 @@ expressions are SQL text because a wide schema needs hundreds of them, and text
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ _VANISHING_NUMBER = rf"\A-?(?:0(?:\.0+)?[eE][+-]?\d+|{_MANTISSA}[eE]-0*[1-9]\d{{
 _NEXT_BARE_NUMBER = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})'
 
 _PATH = re.compile(r"\$(?:\.[^.\[\]]+|\['[^']*'\]|\[[0-9]{1,9}\])*")
+_TOP_LEVEL_PATH = re.compile(r"\$(?:\.(\w+)|\['(\w+)'\])")
 
 
 def is_well_formed(path: str | None) -> bool:
@@ -83,30 +84,54 @@ def text_column(field: Field) -> str:
     return f"{field.name}_text"
 
 
+def _text_struct(names: Iterable[str]) -> str:
+    return f"struct<{', '.join(f'`{name}`: string' for name in names)}>"
+
+
+def _texts_at(document: str, root: str, paths: Mapping[str, str | None]) -> Column:
+    """A struct that holds, under each name in `paths`, the text at that path below `root` of a variant column."""
+    keys = [match[1] or match[2] for path in paths.values() if (match := _TOP_LEVEL_PATH.fullmatch(path or ""))]
+    if len(set(keys)) == len(paths):
+        # One cast takes out distinct top-level keys at half the cost of following each path.
+        texts = f"try_variant_get({document}, '{root}', '{_text_struct(keys)}')"
+    else:
+        values = (
+            f"try_variant_get({document}, {sql_string(root + path[1:])}, 'string')" if is_well_formed(path) else "NULL"
+            for path in paths.values()
+        )
+        texts = f"struct({', '.join(values)})"
+    return F.expr(f"CAST({texts} AS {_text_struct(paths)})")
+
+
+def _may_be_respelt(field: Field, text: str) -> str:
+    """A quick test that holds for every number whose spelling matters to the field and may have been changed."""
+    if field.is_text:
+        suspect = f"{text} >= '-' AND {text} < ':'"
+    else:
+        # A double can differ from the written number in the digits of a large value, or by landing on a tie.
+        suspect = f"contains({text}, 'E') OR endswith({text}, '5') AND substr({text}, -{field.scale + 2}, 1) = '.'"
+    return f"({suspect} OR endswith({text}, 'Infinity'))"
+
+
 def extract_text(parsed: DataFrame, fields: Sequence[Field], paths: Sequence[str | None]) -> DataFrame:
-    """Add each field's value as text: the n-th path feeds the n-th field, and a bad path gives null.
+    """Replace `parsed` by `is_object` and each field's value as text. The n-th path feeds the n-th field.
 
-    Strings come unescaped and other values as JSON text. The parser respells numbers (1.50 as 1.5) and reads
-    exponents as doubles, so the few records where that could matter are read again with `as_written`.
+    Strings come unescaped, other values as JSON text, and a bad path gives null. The parser respells numbers
+    (1.50 as 1.5) and reads exponents as doubles, so the few records where that could matter are read again
+    with `as_written`.
     """
     if len(paths) != len(fields):
         raise ValueError(f"Expected {len(fields)} JSON paths, one per column, but got {len(paths)}")
-    first_reading, doubts, second_reading = [], ["false"], []
-    for field, path in zip(fields, paths):
-        text = text_column(field)
-        if not is_well_formed(path):
-            second_reading.append(f"CAST(NULL AS string) AS {text}")
-            continue
-        first_reading.append(f"try_variant_get(parsed, {sql_string('$[0]' + path[1:])}, 'string') AS {text}")
-        respelt = f"{text} >= '-' AND {text} < ':'" if field.is_text else f"contains({text}, 'E')"
-        doubt = f"{respelt} OR endswith({text}, 'Infinity')"
-        doubts.append(doubt)
-        exact = f"try_variant_get(written, {sql_string(path)}, 'string')"
-        second_reading.append(f"if(isnotnull(written) AND ({doubt}), {exact}, {text}) AS {text}")
+    named_paths = {text_column(field): path for field, path in zip(fields, paths)}
+    doubts = {name: _may_be_respelt(field, f"quick.{name}") for name, field in zip(named_paths, fields)}
+    chosen = (f"if({doubt}, exact.{name}, quick.{name}) AS {name}" for name, doubt in doubts.items())
+    carried = [name for name in parsed.columns if name != "parsed"]
+    quick = _texts_at("parsed", "$[0]", named_paths)
     return (
-        parsed.selectExpr("*", *first_reading)
-        .withColumn("written", F.when(F.expr(" OR ".join(doubts)), as_written()))
-        .selectExpr(*parsed.columns, *second_reading)
+        parsed.select(*carried, F.col("parsed").isNotNull().alias("is_object"), quick.alias("quick"))
+        .withColumn("written", F.when(F.expr(" OR ".join(doubts.values())), as_written()))
+        .withColumn("exact", _texts_at("written", "$", named_paths))
+        .selectExpr(*carried, "is_object", *chosen)
     )
 
 

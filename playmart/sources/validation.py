@@ -42,12 +42,12 @@ def check_records(records: DataFrame, schema: StagingSchema, paths: Sequence[str
     constrained = [field for field in schema.fields if field.max_bytes or not field.is_text]
     verdict = (
         F.when(jsonpaths.is_blank(), BLANK)
-        .when(F.expr(" OR ".join(["parsed IS NULL", *map(_is_faulty, constrained)])), REJECTED)
+        .when(F.expr(" OR ".join(["NOT is_object", *map(_is_faulty, constrained)])), REJECTED)
         .otherwise(ACCEPTED)
     )
     faults = f"""CASE
         WHEN verdict <> '{REJECTED}' THEN NULL
-        WHEN parsed IS NULL THEN CAST(array(struct(NULL, '{MALFORMED_JSON}', NULL)) AS {FAULTS_TYPE})
+        WHEN NOT is_object THEN CAST(array(struct(NULL, '{MALFORMED_JSON}', NULL)) AS {FAULTS_TYPE})
         ELSE concat({", ".join([f"CAST(array() AS {FAULTS_TYPE})", *map(_fault, constrained)])})
     END AS faults"""
     return typed.withColumn("verdict", verdict).selectExpr(*records.columns, *schema.names, "verdict", faults)
@@ -91,5 +91,7 @@ def screen(records: DataFrame, schema: StagingSchema, paths: Sequence[str] | Non
         records = raw_files.with_reading_order(records)
     checked = check_records(records, schema, paths)
     slim = checked.withColumn("raw_record", F.when(F.col("verdict") == REJECTED, F.col("raw_record")))
-    with session_settings(records.sparkSession, raw_files.small_file_settings(records.sparkSession)):
+    # Fused into one generated method, the checks would be too long for the JVM to compile.
+    settings = {"spark.sql.codegen.wholeStage": "false", **raw_files.small_file_settings(records.sparkSession)}
+    with session_settings(records.sparkSession, settings):
         return Screening(schema, materialize(slim))

@@ -24,6 +24,7 @@ ACCEPTED = {
     '{"status": 32767.4}': {"status": 32767},
     '{"length": 200.0000005}': {"length": Decimal("200.000001")},
     '{"length": 200.00000049999999999999}': {"length": Decimal(200)},
+    f'{{"status": 0.4{"9" * 40}, "length": 1.0000004{"9" * 40}}}': {"status": 0, "length": 1},
     '{"length": "0e999999", "ts": "1e-999999999"}': {"length": 0, "ts": 0},
     '{"song": 1.50, "artist": 1e3, "page": true}': {"song": "1.50", "artist": "1e3", "page": "true"},
     '{"song": "7 \\"x\\" 1.0", "artist": [1, "a"]}': {"song": '7 "x" 1.0', "artist": '[1,"a"]'},
@@ -92,6 +93,12 @@ def test_paths_feed_columns_by_position(spark):
     assert tuples(jsonpaths.project(records, fields, paths)) == [("a.json", 0, "x", "5", *[None] * 6)]
 
 
+def test_keys_that_differ_in_case_or_repeat_feed_their_own_columns(spark):
+    fields = [Field("one"), Field("two", "int"), Field("three", "decimal(10,6)")]
+    projected = jsonpaths.project(records_of(spark, ['{"id": 1.50, "ID": 2}']), fields, ["$.id", "$['ID']", "$.id"])
+    assert tuples(projected) == [("a.json", 0, "1.50", 2, Decimal("1.5"))]
+
+
 @pytest.mark.parametrize("paths", [SONG_SCHEMA.default_paths[1:], ["title", *SONG_SCHEMA.default_paths[1:]]])
 def test_load_refuses_a_wrong_path_list(spark, paths):
     with pytest.raises(ValueError, match="JSON paths"):

@@ -14,7 +14,7 @@ def _statement_file(query: Callable):
 
 
 def has_expected_sql(query: Callable) -> bool:
-    return _statement_file(query).is_file()
+    return "." in query.__module__ and _statement_file(query).is_file()
 
 
 def with_definitions(statement: str) -> str:

@@ -18,7 +18,10 @@ def splittable_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: s
     Spark splits a partition only if both sides come straight from a shuffle, which is not so when a side has
     just been grouped by the key. Null-safe keys are hashed differently, so both sides get their own shuffle.
     """
-    renamed = {name: f"_right_{name}" for name in on}
+    prefix = "_right_"
+    while any(name.lower().startswith(prefix) for name in left.columns):
+        prefix += "_"
+    renamed = {name: prefix + name for name in on}
     same_key = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 

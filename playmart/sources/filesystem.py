@@ -1,5 +1,15 @@
-"""Small file operations through Hadoop's FileSystem, so they work on every store that Spark can read."""
+"""Small file operations through Hadoop's FileSystem, so they work on every store that Spark can read.
 
+Python tasks have no way to the JVM, so they reach their files through pyarrow instead.
+"""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote, urlparse
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -46,11 +56,40 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small settings file; fails if it exists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; fails if it exists."""
     system, hadoop_path = resolve(spark, path)
     stream = system.create(hadoop_path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small settings file; fails if it exists."""
+    write_bytes(spark, path, text.encode())
+
+
+def _arrow_store(path: str) -> tuple[fs.FileSystem, str]:
+    if urlparse(path).scheme in ("", "file"):
+        return fs.LocalFileSystem(), path.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(path.replace("s3a:", "s3:", 1), safe=":/@"))
+
+
+def open_in_task(path: str) -> pa.NativeFile:
+    """Open a file for reads at any offset."""
+    store, name = _arrow_store(path)
+    return store.open_input_file(name)
+
+
+@contextmanager
+def create_in_task(path: str) -> Iterator[pa.NativeFile]:
+    """Write a file under a hidden name and rename it when complete, so that no reader or retry meets half of it."""
+    store, name = _arrow_store(path)
+    folder = name.rpartition("/")[0]
+    store.create_dir(folder)
+    hidden = f"{folder}/.{uuid.uuid4().hex}"
+    with store.open_output_stream(hidden, compression=None) as stream:
+        yield stream
+    store.move(hidden, name)

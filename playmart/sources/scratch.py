@@ -23,8 +23,9 @@ _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None
 
 
 @cache
-def _local_fallback() -> str:
-    return tempfile.mkdtemp(prefix="playmart-")
+def _local_fallback() -> tempfile.TemporaryDirectory:
+    """For a single machine only. The folder is removed when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="playmart-", ignore_cleanup_errors=True)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -32,7 +33,7 @@ def _shared_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        return _local_fallback()
+        return _local_fallback().name
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
 
 
@@ -42,18 +43,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(_shared_root(spark))
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path that lasts until the enclosing `scratch_scope` ends, or else the application."""
-    name = f"{label}-{uuid.uuid4().hex}"
-    if scope := _scope_folder.get():
-        return f"{scope}/{name}"
-    holder = f"{_shared_root(spark)}/playmart-{name}"
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts until the application ends."""
+    holder = f"{_shared_root(spark)}/playmart-{label}-{uuid.uuid4().hex}"
     system, path = filesystem.resolve(spark, holder)
     system.mkdirs(path)
     system.deleteOnExit(path)
     return f"{holder}/{label}"
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts until the enclosing `scratch_scope` ends, or else the application."""
+    scope = _scope_folder.get()
+    return f"{scope}/{label}-{uuid.uuid4().hex}" if scope else lasting_folder(spark, label)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, when the block ends, all scratch data written inside it."""

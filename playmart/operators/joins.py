@@ -1,15 +1,20 @@
 """Equi-joins that keep their balance when a key is hot. In all of them, nulls equal each other."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import row_hash
-from playmart.operators.sizing import fits_broadcast, shuffle_partitions
+from playmart.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 
 MAX_HOT_KEYS = 512
 PROFILE_FRACTION = 0.01
+# A key that a sample holds less often than this may be there by chance.
+MIN_SIGHTINGS = 5
 
 
 def splittable_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,14 +31,40 @@ def splittable_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def _key_profile(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """(key_hash, count) in a sample of the rows. It only steers plans: a wrong guess costs balance, never rows."""
-    return rows.select(row_hash(on).alias("key_hash")).sample(PROFILE_FRACTION, seed=0).groupBy("key_hash").count()
+class _FrequentKey(NamedTuple):
+    key_hash: int
+    # The key's share of all rows, and that of its largest set of rows which nothing tells apart.
+    share: float
+    alike_share: float
+
+
+@dataclass(frozen=True)
+class _Profiled:
+    """A frame of hashes that equals any other with the same plan and size, so that both share one profile."""
+
+    plan: int
+    size: int
+    hashes: DataFrame = field(compare=False)
+
+
+@lru_cache(64)
+def _take_profile(profiled: _Profiled) -> list[_FrequentKey]:
+    alike = profiled.hashes.sample(PROFILE_FRACTION, seed=0).groupBy("key_hash", "spread_hash").count()
+    counts = alike.rollup("key_hash").agg(F.sum("count").alias("rows"), F.max("count").alias("alike"))
+    top = counts.where(F.col("rows") >= MIN_SIGHTINGS).orderBy(F.desc("rows"), "key_hash").take(MAX_HOT_KEYS + 1)
+    # The first row is the total.
+    return [_FrequentKey(key, rows / top[0].rows, (alike - 1) / top[0].rows) for key, rows, alike in top[1:]]
+
+
+def _frequent_keys(rows: DataFrame, on: Sequence[str], spread_by: Sequence[str] = ()) -> list[_FrequentKey]:
+    """The most frequent keys in a sample of the rows. They only steer plans: a wrong guess costs balance, never rows."""
+    hashes = rows.select(row_hash(on).alias("key_hash"), row_hash(spread_by or on).alias("spread_hash"))
+    return _take_profile(_Profiled(hashes.semanticHash(), estimated_bytes(hashes), hashes))
 
 
 def hottest_key_share(rows: DataFrame, on: Sequence[str]) -> float:
     """An estimate of the share of the rows that the most frequent key holds."""
-    return _key_profile(rows, on).agg(F.max("count") / F.sum("count")).first()[0] or 0.0
+    return max((key.share for key in _frequent_keys(rows, on)), default=0.0)
 
 
 def lookup_join(
@@ -47,17 +78,20 @@ def lookup_join(
 ) -> DataFrame:
     """Join many `rows` to a `lookup` with few rows per key; `how` is inner, left, left_semi or left_anti.
 
-    A lookup within the broadcast threshold is broadcast. Otherwise the most frequent keys are salted, and only
-    their lookup rows are copied to every salt. A row's salt comes from the task that read it and from its
-    `spread_by` columns, never from chance, so a retried task salts alike. Frequencies are measured on `profile`,
-    if there is a frame with the same keys that is cheaper to read than `rows`.
+    A lookup within the broadcast threshold is broadcast. Otherwise the keys that exceed a task's fair share are
+    salted, and only their lookup rows are copied to every salt. A row's salt comes from its `spread_by` columns,
+    by default all, so a retried task salts alike and later filters still reach the scan. Only where rows that agree
+    in those columns would themselves overload a task does the task that read a row count too. Frequencies are
+    measured on `profile`, if there is a frame with these columns and the keys that is cheaper to read than `rows`.
     """
     if fits_broadcast(lookup):
         return splittable_join(rows, F.broadcast(lookup), on, how)
-    salts = shuffle_partitions(rows)
-    by_frequency = _key_profile(rows if profile is None else profile, on).orderBy(F.desc("count"))
-    is_hot = row_hash(on).isin([row.key_hash for row in by_frequency.take(min(salts, MAX_HOT_KEYS))])
-    salt = F.pmod(F.hash(F.spark_partition_id(), *spread_by), F.lit(salts))
-    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    salts, spread_by = shuffle_partitions(rows), spread_by or rows.columns
+    hot = [key for key in _frequent_keys(rows if profile is None else profile, on, spread_by) if key.share > 1 / salts]
+    if not hot:
+        return splittable_join(rows, lookup, on, how)
+    is_hot = row_hash(on).isin([key.key_hash for key in hot])
+    by_task = [F.spark_partition_id()] if any(key.alike_share > 1 / salts for key in hot) else []
+    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*spread_by, *by_task), F.lit(salts))).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return splittable_join(salted, copied, [*on, "_salt"], how).drop("_salt")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import row_hash
+from playmart.operators.joins import splittable_join
 
 FINGERPRINT = ["_print_0", "_print_1"]
 
@@ -28,12 +29,32 @@ def project_distinct(rows: DataFrame, identity: Sequence[str], *columns: Column
     return rows.select(*columns, *fingerprint(identity)).distinct().drop(*FINGERPRINT)
 
 
-def missing_rows(source: DataFrame, target: DataFrame) -> DataFrame:
+def equal_sets(members: DataFrame, owner: str, element: Sequence[str], min_size: int = 1) -> DataFrame:
+    """(`owner`, size, leader, twins) for the sets of at least `min_size` distinct elements.
+
+    Of the owners with the same set, the leader is the least, and `twins` counts them all.
+    """
+    content = ["size", *FINGERPRINT]
+    sets = (
+        members.select(owner, *fingerprint(element))
+        .groupBy(owner)
+        .agg(F.count("*").alias("size"), *(F.bit_xor(name).alias(name) for name in FINGERPRINT))
+        .where(F.col("size") >= min_size)
+    )
+    leaders = sets.groupBy(*content).agg(F.min(owner).alias("leader"), F.count("*").alias("twins"))
+    return splittable_join(sets, leaders, content).select(owner, "size", "leader", "twins")
+
+
+def missing_rows(source: DataFrame, target: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The distinct rows of `source` that `target` lacks, as SQL's EXCEPT.
 
     Spark plans EXCEPT as an anti join followed by an aggregate, which takes two shuffles and sends every copy
-    of a row to the same task. One aggregate over both sides needs one shuffle, of combined rows.
+    of a row to the same task. One aggregate over both sides needs one shuffle, of combined rows. The `carried`
+    columns are not compared; each takes its least value among the rows that are otherwise equal.
     """
-    columns = [f"`{name}`" for name in source.columns]
-    both = source.selectExpr(*columns, "false AS _stored").union(target.selectExpr(*columns, "true"))
-    return both.groupBy(*columns).agg(F.max("_stored").alias("_stored")).where("NOT _stored").drop("_stored")
+    columns = [f"`{name}`" for name in source.columns if name not in carried]
+    both = source.selectExpr(*columns, *carried, "false AS _stored").union(
+        target.selectExpr(*columns, *("NULL" for _ in carried), "true")
+    )
+    merged = both.groupBy(*columns).agg(*(F.min(name).alias(name) for name in carried), F.max("_stored").alias("_stored"))
+    return merged.where("NOT _stored").drop("_stored")

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 
 # By default, a scan starts no second task for less than this.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
+# Input per bucket of the facts, and per shard of the much smaller tables about users and songs.
+BUCKET_BYTES, SHARD_BYTES = 2**30, 64 * 2**30
+DEFAULT_SHARDS = 8
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -24,3 +27,14 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     """Before costly work per row, deal an input that is too small to occupy all cores out over them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if estimated_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows
+
+
+def buckets_for(log: DataFrame) -> int:
+    """Enough buckets that one task can sort a bucket of the log's facts, and at least one per core."""
+    most = int(log.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(estimated_bytes(log) // BUCKET_BYTES + 1, log.sparkSession.sparkContext.defaultParallelism), most)
+
+
+def shards_for(log: DataFrame) -> int:
+    """A number of shards that keeps their size the same as the log grows."""
+    return estimated_bytes(log) // SHARD_BYTES + DEFAULT_SHARDS

@@ -33,7 +33,8 @@ def artist_shares(log: DataFrame, catalog: DataFrame) -> DataFrame:
             materialize(splits),
             MATCH_KEY,
             "inner",
-            profile=log.select("song", match_length("length")),
+            spread_by=["user_id"],
+            profile=log.select("song", match_length("length"), "user_id"),
         )
         .groupBy(*listener, "artist_id")
         .agg(F.sum(F.col("length").cast("double") / F.col("ways")).alias("seconds"))

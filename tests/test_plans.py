@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import Warehouse
-from playmart.operators.joins import splittable_join
+from playmart.operators import sizing
+from playmart.operators.joins import lookup_join, splittable_join
 from playmart.operators.ordering import top_per_group
 from playmart.operators.sets import missing_rows
 from playmart.plans import layout, load, star
@@ -46,9 +47,10 @@ def test_catalogue_is_broadcast_only_while_it_is_small(spark, feeds):
 
 
 @pytest.mark.usefixtures("no_broadcasts")
-def test_a_hit_song_and_events_without_a_song_are_spread_over_tasks(spark):
+@pytest.mark.parametrize("ts", ["id", "0"])
+def test_a_hit_song_and_events_without_a_song_are_spread_over_tasks(spark, ts):
     song = "CASE id % 3 WHEN 0 THEN 'Hit' WHEN 1 THEN string(id) END AS song"
-    events = spark.range(0, 90_000, 1, 32).selectExpr("id AS ts", song, "CAST(100 AS decimal(10,6)) AS length")
+    events = spark.range(0, 90_000, 1, 32).selectExpr(f"{ts} AS ts", song, "CAST(100 AS decimal(10,6)) AS length")
     settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
     with session_settings(spark, settings):
         matched = star.with_song_ids(events, catalog_of(spark, [{"title": "Hit", "duration": 100, "song_id": "S"}]))
@@ -69,6 +71,24 @@ def test_a_join_with_group_totals_can_be_split_where_it_is_skewed(spark):
         assert "skew=true" in final_plan(splittable_join(rows, rows.groupBy("key").count(), ["key"]))
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_filters_pass_through_a_salted_join_to_the_scan(feeds):
+    plan = final_plan(star.with_song_ids(feeds.log, feeds.catalog).where("user_id IS NOT NULL").select("song_id"))
+    assert "_salt" in plan and "PushedFilters: [IsNotNull(user_id)]" in plan
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_even_keys_are_not_salted(spark):
+    rows = spark.range(50_000).selectExpr("id % 100 AS key")
+    assert "_salt" not in final_plan(lookup_join(rows, spark.range(3).toDF("key"), ["key"], "inner"))
+
+
+def test_buckets_and_shards_grow_with_the_input(spark):
+    small, large = spark.range(10), spark.range(2**42)
+    assert (sizing.buckets_for(small), sizing.buckets_for(large)) == (spark.sparkContext.defaultParallelism, 2**15 + 1)
+    assert (sizing.shards_for(small), sizing.shards_for(large)) == (8, 520)
+
+
 def test_new_rows_are_found_with_one_shuffle_of_only_their_columns(feeds):
     plan = final_plan(missing_rows(star.user_rows(feeds.log), feeds.log.where("status = 200")))
     assert shuffles(plan) == 1

@@ -1,17 +1,15 @@
 """Move raw files between their two forms: many small files in a store, and rows of a compact table."""
 
-import uuid
-from urllib.parse import urlparse
-
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import floor_div
+from playmart.operators.joins import splittable_join
 from playmart.session import run_together
-from playmart.sources import filesystem, scratch
-from playmart.sources.warehouse import TableSpec, Warehouse
+from playmart.shipping import ship_package
+from playmart.sources import filesystem, raw_files, scratch
+from playmart.sources.warehouse import LAYOUT_FILE, TableSpec, Warehouse
 
 ARCHIVE_FILE_BYTES = 256 * 2**20
 LINES_PER_PIECE = 50_000
@@ -44,6 +42,22 @@ def read_archive(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(SONG_ARCHIVE).read().withColumn("archive_file", F.col("_metadata.file_name"))
 
 
+def read_song_files(spark: SparkSession, location: str) -> DataFrame:
+    """The whole-file records at a location that holds either single song files or an archive of them.
+
+    Of a file that was packed again after it changed, only the latest version is read.
+    """
+    if not filesystem.exists(spark, f"{location}/{LAYOUT_FILE}"):
+        return raw_files.read_whole_files(spark, location)
+    packed = Warehouse(spark, location).table(SONG_ARCHIVE).read()
+    versions = packed.groupBy("file_key").agg(F.max("last_modified").alias("latest"), F.count("*").alias("versions"))
+    return (
+        splittable_join(packed, scratch.materialize(versions.where("versions > 1")), ["file_key"], "left")
+        .where("latest IS NULL OR last_modified = latest")
+        .selectExpr("file_key", "1L AS line_no", "last_modified", "body AS raw_record")
+    )
+
+
 def _storage_name(piece: Column) -> Column:
     """`file_key` as a relative path that stays inside its folder and that Spark neither hides nor unzips.
 
@@ -91,23 +105,13 @@ def _write_files(files: DataFrame, location: str | None) -> str:
     spark = files.sparkSession
     root = filesystem.qualified(spark, location or scratch.new_folder(spark, "raw"))
     filesystem.make_folder(spark, root)
-    scheme = urlparse(root).scheme
+    ship_package(spark)
 
     def write(batches):
-        if scheme == "file":
-            store, base = fs.LocalFileSystem(), root.removeprefix("file:")
-        else:
-            store, base = fs.FileSystem.from_uri(root.replace("s3a:", "s3:", 1))
         for batch in batches:
             for name, body in zip(*(column.to_pylist() for column in batch.columns)):
-                target = f"{base}/{name}"
-                folder = target.rpartition("/")[0]
-                store.create_dir(folder)
-                # Readers and retried tasks must never meet half a file, so it is written under a hidden name.
-                hidden = f"{folder}/.{uuid.uuid4().hex}"
-                with store.open_output_stream(hidden, compression=None) as stream:
+                with filesystem.create_in_task(f"{root}/{raw_files.path_for(name)}") as stream:
                     stream.write(body.encode())
-                store.move(hidden, target)
             yield pa.record_batch({"files": [batch.num_rows]})
 
     files.toDF("name", "body").mapInArrow(write, "files bigint").write.format("noop").mode("append").save()

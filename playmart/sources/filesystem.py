@@ -71,6 +71,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or update a small state file in one step, so that a crash leaves its old or its new content."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    hadoop, (system, target) = spark._jvm.org.apache.hadoop.fs, resolve(spark, path)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(hadoop.Path(draft), target, options)
+
+
 def _arrow_store(path: str) -> tuple[fs.FileSystem, str]:
     if urlparse(path).scheme in ("", "file"):
         return fs.LocalFileSystem(), path.removeprefix("file:")

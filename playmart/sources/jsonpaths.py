@@ -18,6 +18,8 @@ from playmart.schemas import Field
 from playmart.sources import filesystem
 
 JSON_WHITE_SPACE = " \t\r\n"
+# A text scan drops a byte-order mark from a file's first line, so marks are ignored at the start of every record.
+_RECORD = "if(startswith(raw_record, '\ufeff'), regexp_replace(raw_record, '^\ufeff+', ''), raw_record)"
 
 _MANTISSA = r"(?:0|[1-9]\d*+)(?:\.\d++)?"
 _NUMBER = rf"-?{_MANTISSA}(?:[eE][+-]?\d++)?"
@@ -26,6 +28,8 @@ _CASTABLE_NUMBER = rf"\A-?{_MANTISSA}(?:[eE][+-]?0*\d{{1,3}})?\z"
 _VANISHING_NUMBER = rf"\A-?(?:0(?:\.0+)?[eE][+-]?\d+|{_MANTISSA}[eE]-0*[1-9]\d{{3,}})\z"
 # From the end of the last match, skip strings and punctuation (group 1) up to the next number (group 2).
 _NEXT_BARE_NUMBER = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})'
+# No record holds its own hash, so these tell its numbers from its strings.
+_OPENING_MARK, _CLOSING_MARK = "concat('(', record_hash, '(')", "concat(')', record_hash, ')')"
 
 _PATH = re.compile(r"\$(?:\.[^.\[\]]+|\['[^']*'\]|\[[0-9]{1,9}\])*")
 _TOP_LEVEL_PATH = re.compile(r"\$(?:\.(\w+)|\['(\w+)'\])")
@@ -43,17 +47,22 @@ def read_path_file(spark: SparkSession, path: str) -> list[str]:
 
 def is_blank() -> Column:
     """True where `raw_record` holds nothing but JSON white space."""
-    return ~F.col("raw_record").rlike(f"[^{JSON_WHITE_SPACE}]")
+    return ~F.expr(_RECORD).rlike(f"[^{JSON_WHITE_SPACE}]")
 
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Add `parsed`, which is null unless `raw_record` is exactly one JSON object without a repeated key.
 
     The parser stops after the first value it reads. To notice text beyond it, the record is parsed inside
-    the array [record, hash of record], whose second element must then be that hash.
+    the array [record, hash of record], whose second element must then be that hash. The parser also refuses
+    numbers of over 1,000 characters. Where a record may have one, its numbers are parsed as infinities, which
+    sends whoever needs them to `as_written`.
     """
-    wrapped = "try_parse_json(concat('[', raw_record, ',', CAST(xxhash64(raw_record) AS string), ']'))"
-    is_object = f"raw_record RLIKE {sql_string(f'^[{JSON_WHITE_SPACE}]*+[{{]')}"
+    has_long_number = "octet_length(raw_record) > 1000 AND raw_record RLIKE '(?<![0-9])[0-9]{300}'"
+    infinite = f"regexp_replace({_RECORD}, {sql_string(_NEXT_BARE_NUMBER)}, '$1 1e999')"
+    text = f"if({has_long_number}, {infinite}, {_RECORD})"
+    wrapped = f"try_parse_json(concat('[', {text}, ',', CAST(xxhash64(raw_record) AS string), ']'))"
+    is_object = f"{_RECORD} RLIKE {sql_string(f'^[{JSON_WHITE_SPACE}]*+[{{]')}"
     is_whole = "try_variant_get(parsed, '$[1]', 'bigint') = xxhash64(raw_record)"
     checked = F.expr(f"if({is_whole} AND {is_object}, parsed, NULL)")
     return spread_if_small(records).withColumn("parsed", F.expr(wrapped)).withColumn("parsed", checked)
@@ -74,9 +83,20 @@ def top_level_values() -> Column:
     return F.try_variant_get("parsed", "$[0]", "map<string,variant>")
 
 
-def as_written() -> Column:
-    """`raw_record` as a variant in which every number is a string that keeps its spelling. This is slow."""
-    return F.try_parse_json(F.regexp_replace("raw_record", _NEXT_BARE_NUMBER, '$1"$2"'))
+def as_written(opening: str = "''", closing: str = "''") -> Column:
+    """`raw_record` as a variant in which every number is a string that keeps its spelling. This is slow.
+
+    `opening` and `closing` are SQL expressions for marks that go around each number.
+    """
+    quoted = F.expr(f"""concat('$1"', {opening}, '$2', {closing}, '"')""")
+    return F.try_parse_json(F.regexp_replace(F.expr(_RECORD), F.lit(_NEXT_BARE_NUMBER), quoted))
+
+
+def _without_marks(text: str) -> str:
+    """A value of a marked `as_written` variant, with the numbers in its arrays and objects bare again."""
+    for mark in (f"""concat('"', {_OPENING_MARK})""", f"""concat({_CLOSING_MARK}, '"')""", _OPENING_MARK, _CLOSING_MARK):
+        text = f"replace({text}, {mark})"
+    return text
 
 
 def text_column(field: Field) -> str:
@@ -104,9 +124,9 @@ def _texts_at(document: str, root: str, paths: Mapping[str, str | None]) -> Colu
 
 
 def _may_be_respelt(field: Field, text: str) -> str:
-    """A quick test that holds for every number whose spelling matters to the field and may have been changed."""
+    """A quick test that holds for every value with a number whose spelling matters to the field and may have been changed."""
     if field.is_text:
-        suspect = f"{text} >= '-' AND {text} < ':'"
+        suspect = f"{text} >= '-' AND {text} < ':' OR startswith({text}, '[') OR startswith({text}, '{{')"
     else:
         # A double can differ from the written number in the digits of a large value, or by landing on a tie.
         suspect = f"contains({text}, 'E') OR endswith({text}, '5') AND substr({text}, -{field.scale + 2}, 1) = '.'"
@@ -124,12 +144,13 @@ def extract_text(parsed: DataFrame, fields: Sequence[Field], paths: Sequence[str
         raise ValueError(f"Expected {len(fields)} JSON paths, one per column, but got {len(paths)}")
     named_paths = {text_column(field): path for field, path in zip(fields, paths)}
     doubts = {name: _may_be_respelt(field, f"quick.{name}") for name, field in zip(named_paths, fields)}
-    chosen = (f"if({doubt}, exact.{name}, quick.{name}) AS {name}" for name, doubt in doubts.items())
+    chosen = (f"if({doubts[name]}, {_without_marks(f'exact.{name}')}, quick.{name}) AS {name}" for name in doubts)
     carried = [name for name in parsed.columns if name != "parsed"]
     quick = _texts_at("parsed", "$[0]", named_paths)
     return (
         parsed.select(*carried, F.col("parsed").isNotNull().alias("is_object"), quick.alias("quick"))
-        .withColumn("written", F.when(F.expr(" OR ".join(doubts.values())), as_written()))
+        .withColumn("record_hash", F.when(F.expr(" OR ".join(doubts.values())), F.xxhash64("raw_record").cast("string")))
+        .withColumn("written", F.when(F.col("record_hash").isNotNull(), as_written(_OPENING_MARK, _CLOSING_MARK)))
         .withColumn("exact", _texts_at("written", "$", named_paths))
         .selectExpr(*carried, "is_object", *chosen)
     )

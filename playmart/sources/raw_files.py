@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 from playmart.functions.timestamps import ms_to_timestamp
 from playmart.session import session_settings
 from playmart.sources import filesystem
+from playmart.sources.scratch import materialize
+
+# By default, a stream silently skips a file that is a week older than the newest one it has seen. With this it
+# takes every file, and in exchange remembers the names of all.
+EVERY_FILE = {"maxFileAge": "36500d"}
 
 _SCHEME_AND_HOST = r"^[^/]*:(?://[^/]*)?"
+# A name that is too long for a file system goes on in a subfolder. Keys are read without this joint.
+_NAME_JOINT = "~+/+"
+_LONG_NAME = re.compile("[^/]{200}(?=[^/])")
 
 
 def small_file_settings(spark: SparkSession) -> dict[str, str]:
@@ -29,12 +37,17 @@ def folder_of(file_key: Column | str) -> Column:
     return F.regexp_extract(file_key, r"(?s)^(.*/)", 1)
 
 
+def path_for(file_key: str) -> str:
+    """The relative path at which an ASCII key can be stored, however long its names."""
+    return _LONG_NAME.sub(rf"\g<0>{_NAME_JOINT}", file_key)
+
+
 def _file_key(spark: SparkSession, location: str) -> Column:
     root = re.sub(_SCHEME_AND_HOST, "", filesystem.qualified(spark, location))
     encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
     # The scan reports URIs, in which a plus sign stands for itself.
     path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(root) + 2)).alias("file_key")
+    return F.replace(F.substr(path, F.lit(len(root) + 2)), F.lit(_NAME_JOINT)).alias("file_key")
 
 
 def _last_modified() -> Column:
@@ -60,14 +73,16 @@ def read_lines(spark: SparkSession, location: str, folder: str | None = None) ->
 
     Large files are split over tasks, so lines come without numbers; see `with_line_numbers`.
     """
-    path = _literal_path(f"{location}/{folder or ''}")
-    lines = _lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True), location)
+    path = f"{location}/{folder or ''}"
+    if folder and not filesystem.exists(spark, path):
+        path = f"{location}/{path_for(folder)}"
+    lines = _lines(spark.read.text(_literal_path(path), lineSep="\n", recursiveFileLookup=True), location)
     return lines if folder is None else lines.where(folder_of("file_key") == folder)
 
 
 def stream_lines(spark: SparkSession, location: str, max_files_per_batch: int | None = None) -> DataFrame:
     """`read_lines` as a stream that picks files up as they land. It runs faster under `small_file_settings`."""
-    reader = spark.readStream
+    reader = spark.readStream.options(**EVERY_FILE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return _lines(reader.text(_literal_path(location), lineSep="\n", recursiveFileLookup=True), location)
@@ -92,7 +107,10 @@ def read_whole_files(spark: SparkSession, location: str) -> DataFrame:
 def list_files(spark: SparkSession, location: str) -> DataFrame:
     """Key, size and modification time of every file. No file is opened."""
     files = _binary_files(spark, location)
-    return files.select(_file_key(spark, location), F.col("length").alias("size_bytes"), _last_modified())
+    listing = files.select(_file_key(spark, location), F.col("length").alias("size_bytes"), _last_modified())
+    # The settings count when the scan runs, so it has to run here.
+    with session_settings(spark, small_file_settings(spark)):
+        return materialize(listing)
 
 
 def with_reading_order(lines: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.schemas import Field, StagingSchema
@@ -85,13 +85,16 @@ class Screening:
         return dict(self.checked.groupBy("verdict").count().collect())
 
 
+def screening_settings(spark: SparkSession) -> dict[str, str]:
+    """Fused into one generated method, the checks would be too long for the JVM to compile."""
+    return {"spark.sql.codegen.wholeStage": "false", **raw_files.small_file_settings(spark)}
+
+
 def screen(records: DataFrame, schema: StagingSchema, paths: Sequence[str] | None = None) -> Screening:
     """Read and check `records` in a single pass, keeping the raw text of the rejected ones only."""
     if "line_no" not in records.columns:
         records = raw_files.with_reading_order(records)
     checked = check_records(records, schema, paths)
     slim = checked.withColumn("raw_record", F.when(F.col("verdict") == REJECTED, F.col("raw_record")))
-    # Fused into one generated method, the checks would be too long for the JVM to compile.
-    settings = {"spark.sql.codegen.wholeStage": "false", **raw_files.small_file_settings(records.sparkSession)}
-    with session_settings(records.sparkSession, settings):
+    with session_settings(records.sparkSession, screening_settings(records.sparkSession)):
         return Screening(schema, materialize(slim))

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart.operators.sets import FINGERPRINT, fingerprint
 from playmart.schemas import EVENT_SCHEMA, StagingSchema
 from playmart.session import session_settings
+from playmart.sources.raw_files import EVERY_FILE
 from playmart.sources.scratch import materialize, scratch_scope
 from playmart.sources.warehouse import Table, TableSpec, Warehouse
 
@@ -25,7 +26,8 @@ STATE_SETTINGS = {
 
 def read_deliveries(spark: SparkSession, inbox: str, schema: StagingSchema) -> DataFrame:
     """A stream of the typed records, with their delivery time, in the Parquet files that land under a folder."""
-    return spark.readStream.schema(f"{schema.ddl}, delivered_at timestamp_ntz").parquet(inbox, recursiveFileLookup=True)
+    reader = spark.readStream.options(**EVERY_FILE).schema(f"{schema.ddl}, delivered_at timestamp_ntz")
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def recorded_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the recorded tables in sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

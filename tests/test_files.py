@@ -42,6 +42,13 @@ def test_listing_gives_sizes_and_utc_times(spark, tmp_path):
     assert tuples(raw_files.list_files(spark, str(tmp_path))) == [("a/b.json", 5, datetime(2021, 1, 1))]
 
 
+def test_listing_many_small_files_takes_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for no in range(100 * cores):
+        write_json(tmp_path / f"{no}.json", "1")
+    assert len(raw_files.list_files(spark, str(tmp_path)).inputFiles()) <= cores + 1
+
+
 def test_unpacked_lines_come_back_under_their_keys_and_stay_inside_the_folder(spark, odd_dir, tmp_path):
     lines = Feeds(spark, odd_dir).raw_log
     location = archive.unpack_lines(lines.replace("loose", "../../loose"), str(tmp_path / "a/b"), lines_per_piece=15)

@@ -28,6 +28,8 @@ ACCEPTED = {
     '{"length": "0e999999", "ts": "1e-999999999"}': {"length": 0, "ts": 0},
     '{"song": 1.50, "artist": 1e3, "page": true}': {"song": "1.50", "artist": "1e3", "page": "true"},
     '{"song": "7 \\"x\\" 1.0", "artist": [1, "a"]}': {"song": '7 "x" 1.0', "artist": '[1,"a"]'},
+    '{"song": [1e999], "artist": {"a": [-0.10, "2"]}}': {"song": "[1e999]", "artist": '{"a":[-0.10,"2"]}'},
+    f'{{"song": {"7" * 1100}, "status": 1.{"0" * 1100}, "ts": 5}}': {"song": "7" * 1100, "status": 1, "ts": 5},
     '{"level": "\\u00e9\\u00e9\\u00e9\\ud83c\\udfb5"}': {"level": "ééé\U0001f3b5"},
     ' \r\n{\r\n "so\\u006eg": "null"\r\n}\r\n': {"song": "null"},
 }
@@ -57,7 +59,7 @@ def checked(spark):
     return {row.raw_record: row for row in check_records(records, EVENT_SCHEMA).collect()}
 
 
-@pytest.mark.parametrize("record", ACCEPTED)
+@pytest.mark.parametrize("record", ACCEPTED, ids=lambda record: record[:80])
 def test_good_record_is_converted(checked, record):
     row = checked[record]
     assert (row.verdict, row.faults) == ("accepted", None)

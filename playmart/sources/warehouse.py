@@ -7,9 +7,10 @@ for a failure is to run it again.
 import hashlib
 import json
 import secrets
+from collections import defaultdict
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
-from typing import NamedTuple
+from dataclasses import dataclass, field, replace
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,13 @@ from playmart.functions.columns import sql_string
 from playmart.functions.timestamps import DAY_MS
 from playmart.operators.joins import lookup_join
 from playmart.operators.sets import missing_rows
-from playmart.operators.sizing import fits_broadcast
+from playmart.operators.sizing import DEFAULT_SHARDS, fits_broadcast
 from playmart.sources import filesystem, scratch
 
 ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 LAYOUT_FILE = "_warehouse.json"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-USER_SHARDS = 8
+_DYNAMIC_OVERWRITE = "OPTIONS (partitionOverwriteMode 'dynamic')"
 
 Partition = tuple[str | None, ...]
 # Where a table that is partitioned by month keeps its rows without a time.
@@ -37,13 +38,15 @@ class TableSpec:
     """A table's declared columns and its layout.
 
     `partitioning` maps folder names to SQL expressions over the columns. They are derived on every
-    write and hidden on every read. `bucket_key` applies in a warehouse that has buckets.
+    write and hidden on every read. `bucket_key` applies in a warehouse that has buckets. `added` names the
+    columns that a migration has added, which the rows of a write need not have.
     """
 
     name: str
     columns: Mapping[str, str]
     partitioning: Mapping[str, str] = field(default_factory=dict)
     bucket_key: str | None = None
+    added: tuple[str, ...] = ()
 
     @property
     def names(self) -> list[str]:
@@ -62,9 +65,13 @@ def by_month(column: str) -> dict[str, str]:
     return {"year_month": f"year({column}) * 100 + month({column})"}
 
 
+def date_of_ms(column: str) -> str:
+    return f"date_from_unix_date(CAST(floor({column} / {DAY_MS}) AS int))"
+
+
 def by_month_of_ms(column: str) -> dict[str, str]:
     """`by_month` for epoch milliseconds."""
-    return by_month(f"date_from_unix_date(CAST(floor({column} / {DAY_MS}) AS int))")
+    return by_month(date_of_ms(column))
 
 
 def by_day(column: str) -> dict[str, str]:
@@ -72,21 +79,31 @@ def by_day(column: str) -> dict[str, str]:
     return {"calendar_day": f"CAST({column} AS date)"}
 
 
+def by_hash(folder: str, *columns: str) -> dict[str, str]:
+    """As many folders as the warehouse has shards, with all rows that agree in the columns in the same one."""
+    return {folder: f"pmod(xxhash64({', '.join(columns)}), {{shards}})"}
+
+
 def by_user() -> dict[str, str]:
-    """A fixed number of folders, with all rows of a user in the same one."""
-    return {"user_shard": f"pmod(xxhash64(user_id), {USER_SHARDS})"}
+    return by_hash("user_shard", "user_id")
 
 
 def _literal(value: str | None) -> str:
     return "NULL" if value is None else sql_string(value)
 
 
+def _folder_value(folder: str) -> str | None:
+    value = unquote(folder.partition("=")[2])
+    return None if value == NULL_FOLDER else value
+
+
 class Table:
     """A stored table. Get one from `Warehouse.table`."""
 
-    def __init__(self, spark: SparkSession, name: str, spec: TableSpec, buckets: int | None):
+    def __init__(self, spark: SparkSession, name: str, folder: str, spec: TableSpec, buckets: int | None):
         self.spark = spark
         self.name = name
+        self.folder = folder
         self.spec = spec
         self.buckets = buckets if spec.bucket_key else None
 
@@ -113,13 +130,16 @@ class Table:
 
     def partitions(self) -> set[Partition]:
         """The partitions that hold rows."""
-
-        def parse(folder: str) -> str | None:
-            value = unquote(folder.partition("=")[2])
-            return None if value == NULL_FOLDER else value
-
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {tuple(map(parse, row.partition.split("/"))) for row in listed}
+        return {tuple(map(_folder_value, row.partition.split("/"))) for row in listed}
+
+    def files(self, partitions: Collection[Partition] | None = None) -> dict[Partition, list[str]]:
+        """The names of the files in each partition. Every write gives its files new names."""
+        names = defaultdict(list)
+        for path in sorted(self.read(partitions).inputFiles()):
+            *folders, name = path.split("/")[-len(self.spec.partitioning) - 1 :]
+            names[tuple(map(_folder_value, folders))].append(name)
+        return dict(names)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` belong in. The calendar or the shard count bounds their number."""
@@ -134,7 +154,7 @@ class Table:
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add the distinct rows that the table lacks."""
-        typed = rows.selectExpr(*self._declared_columns())
+        typed = self._typed(rows)
         self.append(missing_rows(typed, self.read_around(typed)))
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition] = (), *, clustered: bool = False) -> None:
@@ -151,11 +171,11 @@ class Table:
             self._clear(values)
 
     def replace_all(self, rows: DataFrame, *, clustered: bool = False) -> None:
-        """Make `rows` the whole content of the table."""
+        """Make `rows` the whole content of the table. As in `replace`, a failed job leaves the old content."""
         if self.spec.partitioning:
             self.replace(rows, self.partitions(), clustered=clustered)
         else:
-            self._write(rows, overwrite=True, clustered=clustered)
+            self._swap_in(rows)
 
     def upsert(self, rows: DataFrame, key: list[str]) -> None:
         """Put `rows` in the place of the stored rows with the same key, which must decide the partition."""
@@ -164,8 +184,11 @@ class Table:
 
     def delete(self, keys: DataFrame) -> None:
         """Rewrite the partitions that hold any of `keys` without those rows. Nulls equal each other."""
-        touched = self.partitions_of(lookup_join(self.read(), keys, keys.columns, "left_semi"))
-        if touched:
+        found = lookup_join(self.read(), keys, keys.columns, "left_semi", spread_by=keys.columns)
+        if not self.spec.partitioning:
+            if not found.isEmpty():
+                self._swap_in(lookup_join(self.read(), keys, keys.columns, "left_anti"))
+        elif touched := self.partitions_of(found):
             kept = lookup_join(self.read(touched), keys, keys.columns, "left_anti")
             self.replace(kept, touched, clustered=fits_broadcast(keys))
 
@@ -174,8 +197,10 @@ class Table:
         for values in self.partitions() if self.spec.partitioning else [()]:
             self._clear(values)
 
-    def _declared_columns(self) -> list[str]:
-        return [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        absent = set(self.spec.added).difference(rows.columns)
+        values = {name: "NULL" if name in absent else name for name in self.spec.names}
+        return rows.selectExpr(*(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()))
 
     def _partition_columns(self) -> list[str]:
         return [f"CAST({rule} AS string) AS {name}" for name, rule in self.spec.partitioning.items()]
@@ -189,8 +214,31 @@ class Table:
         if values:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({folder})")
 
+    def _swap_in(self, rows: DataFrame) -> None:
+        """Overwrite a table without partitions, which Spark would empty before it has computed a row.
+
+        Partitions are written aside and swapped in, so the table's folder is lent to a stand-in as its only one.
+        """
+        stand_in = f"{self.name.removesuffix('`')}_swap`"
+        columns = ", ".join(f"{name} {kind}" for name, kind in self.spec.columns.items())
+        parent, earlier_files = self.folder.rpartition("/")[0], self.files()
+        self.spark.sql(f"DROP TABLE IF EXISTS {stand_in}")
+        self.spark.sql(
+            f"CREATE TABLE {stand_in} ({columns}, whole_table int) USING parquet {_DYNAMIC_OVERWRITE} "
+            f"PARTITIONED BY (whole_table) LOCATION {sql_string(f'{parent}/_swap/{self.spec.name}')}"
+        )
+        try:
+            self.spark.sql(f"ALTER TABLE {stand_in} ADD PARTITION (whole_table = 1) LOCATION {sql_string(self.folder)}")
+            self._typed(rows).withColumn("whole_table", F.lit(1)).write.insertInto(stand_in, overwrite=True)
+        finally:
+            self.spark.sql(f"DROP TABLE {stand_in}")
+        self.spark.catalog.refreshTable(self.name)
+        # Without a single row, nothing was swapped.
+        if self.files() == earlier_files:
+            self.truncate()
+
     def _write(self, rows: DataFrame, *, overwrite: bool, clustered: bool) -> None:
-        laid_out = rows.selectExpr(*self._declared_columns()).selectExpr("*", *self._partition_columns())
+        laid_out = self._typed(rows).selectExpr("*", *self._partition_columns())
         # Rebalancing brings the rows of a file together, merges small groups and splits oversized ones.
         if self.buckets:
             bucket = F.pmod(F.hash(self.spec.bucket_key), F.lit(self.buckets))
@@ -207,39 +255,68 @@ class Warehouse:
     """A folder of tables and the catalog schema that names them.
 
     The folder alone holds the state: a session without a metastore registers the tables again as it opens
-    them. `buckets` is fixed when the warehouse is first created.
+    them. `buckets` and `shards` are fixed when the warehouse is first created.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str | None = None, buckets: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str | None = None,
+        buckets: int | None = None,
+        shards: int | None = None,
+    ):
         self.spark = spark
         self.location = filesystem.qualified(spark, location)
         self.schema = schema or f"playmart_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
-        self.buckets = self._open_layout(buckets)
+        self.buckets, self.shards = self._open_layout(buckets, shards)
         self._register_schema()
-        self._opened: set[str] = set()
+        self._opened: dict[str, TableSpec] = {}
         # Hadoop commits all task output that lies under the attempt's number, even if a writer that died left it.
         if spark.conf.get(ATTEMPT_SETTING, None) is None:
             spark.conf.set(ATTEMPT_SETTING, secrets.randbelow(2**31))
 
     @classmethod
-    def temporary(cls, spark: SparkSession, buckets: int | None = None) -> "Warehouse":
+    def temporary(cls, spark: SparkSession, buckets: int | None = None, shards: int | None = None) -> "Warehouse":
         """An empty warehouse in scratch space."""
-        return cls(spark, scratch.new_folder(spark, "warehouse"), buckets=buckets)
+        return cls(spark, scratch.new_folder(spark, "warehouse"), buckets=buckets, shards=shards)
 
     def table(self, spec: TableSpec) -> Table:
-        """Open a table, creating it if it is missing."""
-        table = Table(self.spark, f"`{self.schema}`.`{spec.name}`", spec, self.buckets)
-        if spec.name not in self._opened:
+        """Open a table with the columns that were added to it, creating it if it is missing."""
+        added = self.recall(f"{spec.name}_added_columns", {})
+        partitioning = {folder: rule.format(shards=self.shards) for folder, rule in spec.partitioning.items()}
+        spec = replace(spec, columns={**spec.columns, **added}, partitioning=partitioning, added=tuple(added))
+        table = Table(self.spark, f"`{self.schema}`.`{spec.name}`", f"{self.location}/{spec.name}", spec, self.buckets)
+        if self._opened.get(spec.name) != spec:
             self._register_table(table)
-            self._opened.add(spec.name)
+            self._opened[spec.name] = spec
         return table
 
+    def has(self, spec: TableSpec) -> bool:
+        """Whether the table was ever created."""
+        return filesystem.exists(self.spark, f"{self.location}/{spec.name}")
+
+    def add_columns(self, spec: TableSpec, columns: Mapping[str, str]) -> Table:
+        """Give a table further columns for good. Its stored rows read as null in them."""
+        note = f"{spec.name}_added_columns"
+        self.remember(note, {**self.recall(note, {}), **columns})
+        return self.table(spec)
+
     def drop(self, spec: TableSpec) -> None:
-        """Drop a table and its rows, if it exists."""
-        if filesystem.exists(self.spark, f"{self.location}/{spec.name}"):
+        """Drop a table with its rows and its added columns, if it exists."""
+        if self.has(spec):
             self.table(spec).truncate()
         self.spark.sql(f"DROP TABLE IF EXISTS `{self.schema}`.`{spec.name}`")
-        self._opened.discard(spec.name)
+        self.remember(f"{spec.name}_added_columns", {})
+        self._opened.pop(spec.name, None)
+
+    def remember(self, name: str, value: Any) -> None:
+        """Keep a small JSON value with the tables, in the place of any earlier one of that name."""
+        filesystem.replace_text(self.spark, f"{self.location}/_notes/{name}.json", json.dumps(value))
+
+    def recall(self, name: str, default: Any) -> Any:
+        note = f"{self.location}/_notes/{name}.json"
+        return json.loads(filesystem.read_text(self.spark, note)) if filesystem.exists(self.spark, note) else default
 
     def table_names(self) -> list[str]:
         """The tables that the schema lists, without temporary views."""
@@ -255,17 +332,19 @@ class Warehouse:
             columns += [StoredColumn(table, no, column.name, column.dataType) for no, column in enumerate(declared, 1)]
         return columns
 
-    def _open_layout(self, buckets: int | None) -> int | None:
+    def _open_layout(self, buckets: int | None, shards: int | None) -> tuple[int | None, int]:
         layout_file = f"{self.location}/{LAYOUT_FILE}"
+        layout = {"buckets": buckets, "shards": shards or DEFAULT_SHARDS}
         if filesystem.exists(self.spark, layout_file):
-            stored = json.loads(filesystem.read_text(self.spark, layout_file))["buckets"]
-            if buckets not in (None, stored):
-                raise ValueError(f"{self.location} was created with {stored or 'no'} buckets, not {buckets}")
-            return stored
-        if filesystem.has_entries(self.spark, self.location):
+            layout = {"shards": DEFAULT_SHARDS} | json.loads(filesystem.read_text(self.spark, layout_file))
+            for name, wanted in (("buckets", buckets), ("shards", shards)):
+                if wanted not in (None, layout[name]):
+                    raise ValueError(f"{self.location} was created with {layout[name] or 'no'} {name}, not {wanted}")
+        elif filesystem.has_entries(self.spark, self.location):
             raise ValueError(f"{self.location} is neither empty nor a warehouse")
-        filesystem.write_text(self.spark, layout_file, json.dumps({"buckets": buckets}))
-        return buckets
+        else:
+            filesystem.write_text(self.spark, layout_file, json.dumps(layout))
+        return layout["buckets"], layout["shards"]
 
     def _register_schema(self) -> None:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.schema}` LOCATION {sql_string(self.location)}")
@@ -274,17 +353,20 @@ class Warehouse:
             raise ValueError(f"Schema {self.schema} already belongs to {registered}")
 
     def _register_table(self, table: Table) -> None:
-        spec, folder = table.spec, f"{self.location}/{table.spec.name}"
+        spec, folder = table.spec, table.folder
         has_data = filesystem.exists(self.spark, folder)
         filesystem.make_folder(self.spark, folder)
         columns = {**spec.columns, **dict.fromkeys(spec.partitioning, "string")}
         clauses = [f"({', '.join(f'{name} {kind}' for name, kind in columns.items())})", "USING parquet"]
         if spec.partitioning:
-            clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
+            clauses.append(_DYNAMIC_OVERWRITE)
             clauses.append(f"PARTITIONED BY ({', '.join(spec.partitioning)})")
         if table.buckets:
             key = spec.bucket_key
             clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {table.buckets} BUCKETS")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table.name} {' '.join(clauses)} LOCATION {sql_string(folder)}")
+        for name in spec.added:
+            if name not in self.spark.table(table.name).columns:
+                self.spark.sql(f"ALTER TABLE {table.name} ADD COLUMN {name} {spec.columns[name]}")
         if has_data and spec.partitioning:
             self.spark.catalog.recoverPartitions(table.name)

@@ -54,6 +54,19 @@ def test_failed_rewrite_leaves_the_table_as_it_was(table):
     assert tuples(table.read()) == ROWS
 
 
+def test_table_without_partitions_is_rewritten_aside_too(spark, warehouse, tmp_path):
+    table = warehouse.table(TableSpec("flat", NOTES.columns))
+    table.replace_all(notes(spark, ROWS))
+    with pytest.raises(Exception, match="lost halfway"):
+        table.replace_all(spark.range(5).selectExpr("if(id = 3, raise_error('lost halfway'), id) AS id", "NULL AS written"))
+    assert tuples(table.read()) == ROWS
+
+    table.delete(spark.range(3))
+    assert tuples(spark.read.parquet(str(tmp_path / "warehouse/flat"))) == ROWS[2:]
+    table.replace_all(notes(spark, []))
+    assert table.read().isEmpty() and warehouse.table_names() == ["flat"]
+
+
 def test_output_left_by_a_dead_writer_is_not_committed(spark, table, tmp_path):
     folder = tmp_path / "warehouse/notes"
     shutil.copytree(folder / "year_month=202011", folder / "_temporary/0/task_1_0001_m_000000/year_month=202011")

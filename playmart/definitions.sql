@@ -125,14 +125,14 @@ raw_faults AS (
     FROM raw_records WHERE NOT is_object
 ),
 accepted_records AS (
-    SELECT table_name, file_key,
+    SELECT table_name, file_key, any_value(raw_record) AS raw_record,
            map(list(column_name), list(text)) AS text, map(list(column_name), list(number)) AS number
     FROM raw_values
     GROUP BY table_name, file_key, line_no
     HAVING count(reason) = 0
 ),
 staged_events AS (
-    SELECT file_key, text['artist'] AS artist, text['auth'] AS auth, text['first_name'] AS first_name,
+    SELECT file_key, raw_record, text['artist'] AS artist, text['auth'] AS auth, text['first_name'] AS first_name,
            text['gender'] AS gender, number['item_in_session']::INT AS item_in_session, text['last_name'] AS last_name,
            number['length']::DECIMAL(10, 6) AS length, text['level'] AS level, text['location'] AS location,
            text['method'] AS method, text['page'] AS page, number['registration']::DECIMAL(13, 0) AS registration,

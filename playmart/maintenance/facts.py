@@ -1,4 +1,4 @@
-"""The two jobs that take rows out of the stored star: rematching late songs and erasing closed accounts."""
+"""Two jobs that take rows out of the stored star: rematching late songs and erasing closed accounts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,23 +8,21 @@ from playmart.functions.timestamps import ms_to_timestamp
 from playmart.operators.joins import lookup_join
 from playmart.operators.sets import missing_rows, union_all
 from playmart.plans import star
-from playmart.plans.load import with_songplay_ids
+from playmart.plans.load import RETAINED_PLAYS, append_facts, delete_facts
 from playmart.sources.scratch import materialize, scratch_scope
 from playmart.sources.warehouse import TableSpec, Warehouse
 
 LAST_REMATCH = TableSpec("last_rematch", {**star.SONGPLAYS.columns, "action": "string"})
 
-FACT_INPUT = ["ts", "song", "length", "user_id", "level", "session_id", "location", "user_agent"]
 UNMATCHED = "song_id IS NULL AND artist_id IS NULL"
 
 
 def _fact_changes(stored: DataFrame, late_matches: DataFrame, still_unmatched: DataFrame) -> DataFrame:
     """The facts to insert, and the stored facts to delete with their ids."""
-    no_song = F.lit(None).cast("string")
     roles = {
         "stored": stored,
         "matched": late_matches,
-        "superseded": late_matches.withColumns({"song_id": no_song, "artist_id": no_song}),
+        "superseded": star.as_unmatched(late_matches),
         "needed": still_unmatched,
     }
     stacked = union_all(
@@ -53,7 +51,7 @@ def rematch(warehouse: Warehouse, events: DataFrame, earlier_songs: DataFrame, l
     event still yields it. Inserts come first, so a run that fails in between loses nothing.
     """
     songplays, journal = warehouse.table(star.SONGPLAYS), warehouse.table(LAST_REMATCH)
-    events = events.select(*FACT_INPUT, ms_to_timestamp("ts").alias("start_time"))
+    events = events.select(*star.FACT_INPUT, ms_to_timestamp("ts").alias("start_time"))
     with scratch_scope(warehouse.spark):
         late_matches = materialize(star.with_song_ids(events, late_songs, "inner").select(*star.FACT_COLUMNS))
         # Only facts and events at the instants of the new matches can be affected, which spares the rest a shuffle.
@@ -64,9 +62,8 @@ def rematch(warehouse: Warehouse, events: DataFrame, earlier_songs: DataFrame, l
         journal.replace_all(_fact_changes(stored, late_matches, still_unmatched))
 
         changes = journal.read()
-        inserts = changes.where("action = 'insert'").select(*star.FACT_COLUMNS)
-        songplays.append(with_songplay_ids(warehouse, inserts), clustered=True)
-        songplays.delete(materialize(changes.where("action = 'delete'").select("songplay_id")))
+        append_facts(warehouse, changes.where("action = 'insert'").select(*star.FACT_COLUMNS))
+        delete_facts(warehouse, materialize(changes.where("action = 'delete'").select("songplay_id")))
     return changes.drop("songplay_id")
 
 
@@ -80,6 +77,8 @@ def erase_users(warehouse: Warehouse, user_ids: DataFrame) -> None:
     songplays, times = warehouse.table(star.SONGPLAYS), warehouse.table(star.TIMES)
     with scratch_scope(warehouse.spark):
         user_ids = materialize(user_ids.where(known("user_id")).select("user_id"))
-        songplays.delete(user_ids)
+        delete_facts(warehouse, user_ids)
         warehouse.table(star.USERS).delete(user_ids)
+        if warehouse.has(RETAINED_PLAYS):
+            warehouse.table(RETAINED_PLAYS).delete(user_ids)
         times.delete(materialize(missing_rows(times.read().select("start_time"), songplays.read())))

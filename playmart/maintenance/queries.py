@@ -1,19 +1,24 @@
 """The maintenance jobs, replayed on a recorded set of feeds: first the deliveries before a cutoff, then the rest."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.timestamps import utc_literal
-from playmart.maintenance import artists, compaction, export, facts, summary, users
+from playmart.maintenance import artists, compaction, export, facts, migration, recovery, summary, users, withdrawal
+from playmart.operators.sizing import shards_for
 from playmart.plans import load, star
 from playmart.plans.queries import LOAD_ORDER, loaded_warehouse
+from playmart.schemas import EVENT_SCHEMA, SONG_SCHEMA
 from playmart.sources import archive
 from playmart.sources.feeds import DEFAULT_CUTOFF, Feeds, delivered_before, delivered_since
-from playmart.sources.scratch import small_frame
+from playmart.sources.scratch import scratch_scope, small_frame
 from playmart.sources.warehouse import Warehouse
 
+FAULTY_DELIVERY = date(2021, 1, 3)
+NEW_FACT_COLUMNS = {"page": "$['page']", "app": "$['client']['app']"}
+
 
 def compact_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw song files as read back after packing them into a few large archive files."""
@@ -34,7 +39,8 @@ def compact_songplays(spark: SparkSession, data_dir: str, cutoff: datetime = DEF
 
 def upsert_current_users(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """One current row per user after two merges, with what the second did to it."""
-    log, warehouse = Feeds(spark, data_dir).log, Warehouse.temporary(spark)
+    log = Feeds(spark, data_dir).log
+    warehouse = Warehouse.temporary(spark, shards=shards_for(log))
     users.merge_current_users(warehouse, delivered_before(log, cutoff), delivery_no=1)
     users.merge_current_users(warehouse, delivered_since(log, cutoff), delivery_no=2)
     return users.read_current_users(warehouse, delivery_no=2)
@@ -42,10 +48,11 @@ def upsert_current_users(spark: SparkSession, data_dir: str, cutoff: datetime =
 
 def user_level_history(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Each user's periods of one subscription level, after a second delivery has repaired those of the first."""
-    log, warehouse = Feeds(spark, data_dir).log, Warehouse.temporary(spark)
+    log = Feeds(spark, data_dir).log
+    warehouse = Warehouse.temporary(spark, shards=shards_for(log))
     users.merge_level_history(warehouse, delivered_before(log, cutoff))
     users.merge_level_history(warehouse, delivered_since(log, cutoff))
-    return warehouse.table(users.LEVEL_HISTORY).read()
+    return users.read_level_history(warehouse)
 
 
 def merge_artist_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +95,35 @@ def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     after = star.star_counts(warehouse)
     report = [(name, before[name], before[name] - after[name], after[name]) for name in LOAD_ORDER]
     return small_frame(spark, report, "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint")
+
+
+def withdraw_delivery(spark: SparkSession, data_dir: str, day: date = FAULTY_DELIVERY) -> DataFrame:
+    """The rows that each star table loses and gains when everything delivered on `day` is withdrawn."""
+    feeds = Feeds(spark, data_dir)
+    warehouse = loaded_warehouse(feeds)
+    before, first_new_id = star.star_counts(warehouse), load.next_songplay_id(warehouse)
+    withdrawal.withdraw(warehouse, feeds.log, feeds.catalog, day)
+    after = star.star_counts(warehouse)
+    new_facts = warehouse.table(star.SONGPLAYS).read().where(F.col("songplay_id") >= first_new_id).count()
+    gained = dict.fromkeys(LOAD_ORDER, 0) | {star.SONGPLAYS.name: new_facts}
+    report = [(name, before[name], before[name] + new - after[name], new, after[name]) for name, new in gained.items()]
+    columns = "table_name string, rows_before bigint, rows_deleted bigint, rows_inserted bigint, rows_after bigint"
+    return small_frame(spark, report, columns)
+
+
+def replay_rejected_records(spark: SparkSession, data_dir: str, factor: int = 2) -> DataFrame:
+    """Load the raw files, multiply all text widths by `factor`, and show what each rejected record then adds."""
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)
+    load.load_records(warehouse, feeds.raw_log, feeds.raw_catalog, quarantine=True, replayable=True)
+    widths = EVENT_SCHEMA.widths | SONG_SCHEMA.widths
+    return recovery.replay_rejected(warehouse, {name: factor * width for name, width in widths.items()})
+
+
+def migrate_fact_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored facts of the raw files, after each has been given its page and client app from the same logs."""
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)
+    with scratch_scope(spark):
+        logs, songs = archive.unpack_datasets(feeds.raw_log, feeds.raw_catalog)
+        load.load_files(warehouse, logs, songs, quarantine=True)
+        migration.add_fact_columns(warehouse, NEW_FACT_COLUMNS, logs)
+    return warehouse.table(star.SONGPLAYS).read()

@@ -1,15 +1,18 @@
 """User tables that the append-only dimension cannot provide: the current row, and the history of levels."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.events import known
 from playmart.functions.columns import floor_div
 from playmart.functions.timestamps import HOUR_MS, ms_to_timestamp, timestamp_to_ms
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, splittable_join
 from playmart.operators.ordering import with_next, with_previous, with_running_totals
+from playmart.sources.merged import MergedTable
 from playmart.sources.scratch import materialize, scratch_scope
-from playmart.sources.warehouse import TableSpec, Warehouse, by_month_of_ms, by_user
+from playmart.sources.warehouse import Table, TableSpec, Warehouse, by_month_of_ms, by_user
 
 CURRENT_USERS = TableSpec(
     "current_users",
@@ -27,7 +30,7 @@ CURRENT_USERS = TableSpec(
     by_user(),
 )
 LEVEL_SIGHTINGS = TableSpec(
-    "level_sightings", {"user_id": "bigint", "ts": "bigint", "level": "string"}, by_month_of_ms("ts")
+    "level_sightings", {"user_id": "bigint", "ts": "bigint", "level": "string"}, by_month_of_ms("ts") | by_user()
 )
 LEVEL_HISTORY = TableSpec(
     "level_history",
@@ -38,33 +41,41 @@ LEVEL_HISTORY = TableSpec(
         "valid_from": "timestamp_ntz",
         "valid_to": "timestamp_ntz",
         "is_current": "boolean",
+        "revision": "bigint",
     },
     by_user(),
 )
 
+# How many merges the level history has begun.
+REVISION_NOTE = "level_history_revision"
+
 USER_DETAILS = ["first_name", "last_name", "gender", "level"]
 # A user's current row is the greatest in these columns. The later ones only settle ties.
 RECENCY = ["ts", "item_in_session", "level", "last_name", "first_name", "gender"]
 
 
+def _current_rows(versions: DataFrame) -> DataFrame:
+    """Each user's winning row, and the last delivery that changed its values. A user has only a few versions."""
+    so_far = Window.partitionBy("user_id").orderBy("changed_by", *RECENCY)
+    winners = versions.withColumn("winner", F.max(F.struct(*RECENCY)).over(so_far))
+    values = F.col("winner").dropFields("item_in_session")
+    return (
+        winners.withColumn("change", F.when(~values.eqNullSafe(F.lag(values).over(so_far)), F.col("changed_by")))
+        .groupBy("user_id")
+        .agg(F.max("winner").alias("winner"), F.min("inserted_by").alias("first"), F.max("change").alias("last"))
+        .selectExpr("user_id", "winner.*", "first AS inserted_by", "last AS changed_by")
+    )
+
+
+def current_users(warehouse: Warehouse) -> MergedTable:
+    return MergedTable(warehouse.table(CURRENT_USERS), _current_rows)
+
+
 def merge_current_users(warehouse: Warehouse, delivery: DataFrame, delivery_no: int) -> None:
     """Merge a delivery of events into the table of one row per user. An older row never replaces a newer one."""
-    table = warehouse.table(CURRENT_USERS)
-    signed_in = delivery.where(known("user_id"))
-    offered = signed_in.groupBy("user_id").agg(F.max(F.struct(*RECENCY)).alias("offered"))
-    stored = table.read_around(signed_in).select(
-        "user_id", F.struct(*RECENCY).alias("stored"), "inserted_by", "changed_by"
-    )
-    merged = stored.join(offered, "user_id", "full").withColumn("winner", F.greatest("stored", "offered"))
-    same_values = F.col("winner").dropFields("item_in_session") == F.col("stored").dropFields("item_in_session")
-    table.replace(
-        merged.select(
-            "user_id",
-            "winner.*",
-            F.coalesce("inserted_by", F.lit(delivery_no)).alias("inserted_by"),
-            F.when(same_values, F.col("changed_by")).otherwise(delivery_no).alias("changed_by"),
-        )
-    )
+    offered = delivery.where(known("user_id")).groupBy("user_id").agg(F.max(F.struct(*RECENCY)).alias("latest"))
+    origin = (F.lit(delivery_no).cast("bigint").alias(name) for name in ("inserted_by", "changed_by"))
+    current_users(warehouse).upsert(offered.select("user_id", "latest.*", *origin))
 
 
 def read_current_users(warehouse: Warehouse, delivery_no: int) -> DataFrame:
@@ -74,7 +85,7 @@ def read_current_users(warehouse: Warehouse, delivery_no: int) -> DataFrame:
         .when(F.col("changed_by") == delivery_no, "updated")
         .otherwise("unchanged")
     )
-    users = warehouse.table(CURRENT_USERS).read()
+    users = current_users(warehouse).read()
     return users.select("user_id", *USER_DETAILS, ms_to_timestamp("ts").alias("last_seen"), action.alias("last_action"))
 
 
@@ -96,31 +107,51 @@ def level_periods(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _users_to_reopen(delivered: DataFrame, history: DataFrame) -> DataFrame:
+def _latest_revisions(periods: DataFrame) -> DataFrame:
+    latest = periods.groupBy("user_id").agg(F.max("revision").alias("revision"))
+    return splittable_join(periods, latest, ["user_id", "revision"], "left_semi")
+
+
+def read_level_history(warehouse: Warehouse) -> DataFrame:
+    return _latest_revisions(warehouse.table(LEVEL_HISTORY).read()).drop("revision")
+
+
+def _users_to_reopen(users: DataFrame, history: DataFrame) -> DataFrame:
     """(user_id, since): each user's first delivered sighting, unless all of them just confirm the current period."""
-    users = delivered.groupBy("user_id").agg(
-        F.min("ts").alias("since"), F.expr("if(min(level) = max(level), min(level), NULL) AS only_level")
-    )
     confirms = (F.col("only_level") == F.col("level")) & (F.col("since") >= timestamp_to_ms("valid_from"))
     compared = users.join(history.where("is_current"), "user_id", "left")
     return compared.where(~confirms.eqNullSafe(True)).select("user_id", "since")
 
 
+def _sightings_since(sightings: Table, reopened: DataFrame) -> DataFrame:
+    """The users' sightings from `since` on. Of their shards, only the months from the earliest `since` are read."""
+    first_months = {}
+    for month, shard in sightings.partitions_of(reopened.withColumnRenamed("since", "ts")):
+        first_months[shard] = min(int(month), first_months.get(shard, math.inf))
+    wanted = [(month, shard) for month, shard in sightings.partitions() if int(month) >= first_months.get(shard, math.inf)]
+    return lookup_join(sightings.read(wanted), reopened, ["user_id"], "inner", spread_by=["ts"]).where("ts >= since")
+
+
 def merge_level_history(warehouse: Warehouse, delivery: DataFrame) -> None:
     """Merge a delivery of events into the history of levels, closing, splitting and adding periods.
 
     Periods alone cannot tell where a level resumes after a late event splits it, so every sighting of a level
     is kept in a narrow side table. A user's stored periods stand up to the first delivered event, and from
-    there on they are derived again from the sightings.
+    there on they are derived again from the sightings. Only users whose history may change get a new revision.
     """
     sightings, history = warehouse.table(LEVEL_SIGHTINGS), warehouse.table(LEVEL_HISTORY)
     delivered = delivery.where(known("user_id", "ts", "level")).selectExpr("user_id", "CAST(ts AS bigint)", "level")
+    only_level = F.expr("if(min(level) = max(level), min(level), NULL) AS only_level")
+    revision = warehouse.recall(REVISION_NOTE, 0) + 1
+    warehouse.remember(REVISION_NOTE, revision)
     with scratch_scope(warehouse.spark):
-        reopened = materialize(_users_to_reopen(delivered, history.read()))
-        shards = history.partitions_of(reopened)
+        users = materialize(delivered.groupBy("user_id").agg(F.min("ts").alias("since"), only_level))
+        stored = lookup_join(history.read_around(users), users.select("user_id"), ["user_id"], "left_semi")
+        stored = materialize(_latest_revisions(stored))
+        reopened = materialize(_users_to_reopen(users, stored))
         sightings.append_missing(delivered)
 
-        starts = history.read(shards).select("user_id", timestamp_to_ms("valid_from").alias("ts"), "level")
-        settled = lookup_join(starts, reopened, ["user_id"]).where("since IS NULL OR ts < since")
-        sighted = lookup_join(sightings.read(), reopened, ["user_id"], "inner", spread_by=["ts"])
-        history.replace(level_periods(settled.unionByName(sighted.where("ts >= since"))))
+        starts = stored.select("user_id", timestamp_to_ms("valid_from").alias("ts"), "level")
+        settled = lookup_join(starts, reopened, ["user_id"], "inner").where("ts < since")
+        periods = level_periods(settled.unionByName(_sightings_since(sightings, reopened)))
+        MergedTable(history, _latest_revisions).upsert(periods.withColumn("revision", F.lit(revision)))

@@ -9,7 +9,7 @@ from playmart.plans.load import load_rows
 from playmart.plans.staging import stage_records
 from playmart.plans.star import star_counts
 from playmart.schemas import EVENT_SCHEMA, SONG_SCHEMA
-from playmart.sources import raw_files
+from playmart.sources import archive, raw_files
 from playmart.sources.scratch import scratch_scope
 from playmart.sources.validation import ACCEPTED, REJECTED
 from playmart.sources.warehouse import Warehouse
@@ -46,7 +46,7 @@ def backfill(
         folders = sorted(row.folder for row in log_folders(spark, log_location).collect())
     runs = []
     with scratch_scope(spark):
-        songs = stage_records(warehouse, raw_files.read_whole_files(spark, song_location), SONG_SCHEMA, song_paths)
+        songs = stage_records(warehouse, archive.read_song_files(spark, song_location), SONG_SCHEMA, song_paths)
         before = star_counts(warehouse)
         for folder in folders:
             with scratch_scope(spark):

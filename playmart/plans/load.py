@@ -4,28 +4,37 @@ Nothing is updated or deleted, and each table is committed on its own. Loading t
 nothing, so a load that failed partway is finished by running it again.
 """
 
+import hashlib
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.events import known
 from playmart.operators.joins import lookup_join
 from playmart.operators.ordering import number_rows
 from playmart.operators.sets import missing_rows
 from playmart.operators.sizing import estimated_bytes, fits_broadcast
 from playmart.plans import star
-from playmart.plans.staging import stage_records, staging_views
-from playmart.schemas import EVENT_SCHEMA, SONG_SCHEMA
+from playmart.plans.staging import stage_both, staging_views
+from playmart.schemas import EVENT_SCHEMA
 from playmart.session import run_together
-from playmart.sources import raw_files
+from playmart.sources import archive, raw_files
 from playmart.sources.scratch import materialize, scratch_scope
 from playmart.sources.validation import REJECTED, Screening
-from playmart.sources.warehouse import NO_MONTH, Table, Warehouse
+from playmart.sources.warehouse import NO_MONTH, Table, TableSpec, Warehouse, by_month_of_ms
 
 logger = logging.getLogger(__name__)
 
 SMALL_DELIVERY_SHARE = 0.25
+# For each month whose times are known to be complete, a digest of its file names in both tables.
+COMPLETE_MONTHS_NOTE = "complete_months"
+
+# Facts do not keep title and length. With this table, a song that is accepted later can still find its events.
+RETAINED_PLAYS = TableSpec(
+    "retained_plays", {name: EVENT_SCHEMA.types[name] for name in star.FACT_INPUT}, by_month_of_ms("ts")
+)
 
 
 class RejectedRecordsError(Exception):
@@ -45,19 +54,31 @@ def require_clean(*screenings: Screening) -> None:
 
 
 def next_songplay_id(warehouse: Warehouse) -> int:
-    """The id after the greatest stored one.
+    """The id after the greatest that was ever given, even to a fact that has since been deleted.
 
     Among n unique ids the greatest is at least n - 1. With that as a filter, Parquet's statistics skip all but
     the newest rows, and counting reads no column at all.
     """
     facts = warehouse.table(star.SONGPLAYS).read()
-    stored = facts.count()
-    return stored and facts.where(F.col("songplay_id") >= stored - 1).agg(F.max("songplay_id")).first()[0] + 1
+    least = max(facts.count(), warehouse.recall(star.SPENT_IDS_NOTE, 0))
+    return least and (facts.where(F.col("songplay_id") >= least).agg(F.max("songplay_id") + 1).first()[0] or least)
+
+
+def append_facts(warehouse: Warehouse, fresh: DataFrame, first_id: int | None = None) -> DataFrame:
+    """Store distinct new facts under the next ids, without gaps and in time order, and return them with their ids.
+
+    A caller that knows the next id saves looking it up by giving `first_id`.
+    """
+    first_id = next_songplay_id(warehouse) if first_id is None else first_id
+    numbered = number_rows(fresh, star.FACT_COLUMNS, "songplay_id", first_id)
+    warehouse.table(star.SONGPLAYS).append(numbered, clustered=True)
+    return numbered
 
 
-def with_songplay_ids(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-    """Give distinct new facts the ids that follow the stored ones, without gaps and in time order."""
-    return number_rows(facts, star.FACT_COLUMNS, "songplay_id", next_songplay_id(warehouse))
+def delete_facts(warehouse: Warehouse, keys: DataFrame) -> None:
+    """Delete the facts that have any of `keys`. Their ids are never given again."""
+    warehouse.remember(star.SPENT_IDS_NOTE, next_songplay_id(warehouse))
+    warehouse.table(star.SONGPLAYS).delete(keys)
 
 
 def facts_to_compare(songplays: Table, events: DataFrame) -> DataFrame:
@@ -78,12 +99,24 @@ def facts_to_compare(songplays: Table, events: DataFrame) -> DataFrame:
     return stored
 
 
+def unstored_facts(songplays: Table, events: DataFrame, song_index: DataFrame) -> DataFrame:
+    """The events' distinct facts that the table lacks, with their values for its added columns."""
+    added = [name for name in songplays.spec.added if star.ADDED_PREFIX + name in events.columns]
+    matched = star.join_on_match_key(events, song_index)
+    facts = star.as_facts(matched, *(F.col(star.ADDED_PREFIX + name).alias(name) for name in added))
+    return missing_rows(facts, facts_to_compare(songplays, events), added)
+
+
 def append_songplays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> None:
     """Append the events' facts that are not stored yet."""
-    table = warehouse.table(star.SONGPLAYS)
     with scratch_scope(warehouse.spark):
-        fresh = missing_rows(star.songplay_rows(events, catalog), facts_to_compare(table, events))
-        table.append(with_songplay_ids(warehouse, fresh), clustered=True)
+        append_facts(warehouse, unstored_facts(warehouse.table(star.SONGPLAYS), events, star.song_index(catalog)))
+
+
+def retain_plays(warehouse: Warehouse, events: DataFrame) -> None:
+    """Keep the events that a song could match, if the warehouse has begun to."""
+    if warehouse.has(RETAINED_PLAYS):
+        warehouse.table(RETAINED_PLAYS).append_missing(events.where(known("song", "length")))
 
 
 def append_users(warehouse: Warehouse, events: DataFrame) -> None:
@@ -99,10 +132,22 @@ def append_artists(warehouse: Warehouse, catalog: DataFrame) -> None:
 
 
 def append_times(warehouse: Warehouse) -> None:
-    """Complete the time dimension from the whole stored fact table, which also mends an interrupted load."""
-    times = warehouse.table(star.TIMES)
-    fact_times = warehouse.table(star.SONGPLAYS).read().select("start_time")
-    times.append(star.time_rows(missing_rows(fact_times, times.read())))
+    """Complete the time dimension from the whole stored fact table, which also mends an interrupted load.
+
+    A month that was completed before is read again only if its files have changed since, in either table.
+    """
+    songplays, times = warehouse.table(star.SONGPLAYS), warehouse.table(star.TIMES)
+    fact_files = songplays.files()
+
+    def states() -> dict:
+        time_files = times.files()
+        listings = {month: repr((month, names, time_files.get(month))) for month, names in fact_files.items()}
+        return {month: hashlib.sha256(listing.encode()).hexdigest() for month, listing in listings.items()}
+
+    complete = warehouse.recall(COMPLETE_MONTHS_NOTE, [])
+    if changed := [month for month, state in states().items() if state not in complete]:
+        times.append(star.time_rows(missing_rows(songplays.read(changed).select("start_time"), times.read(changed))))
+        warehouse.remember(COMPLETE_MONTHS_NOTE, list(states().values()))
 
 
 def load_rows(
@@ -115,6 +160,7 @@ def load_rows(
     """
     star.create_star(warehouse)
     with staging_views(events, catalog) as (events, catalog):
+        retain_plays(warehouse, events)
         first = {
             "songs": lambda: append_songs(warehouse, catalog),
             "songplays": lambda: append_songplays(warehouse, events, catalog),
@@ -132,24 +178,44 @@ def load_rows(
                     on_commit(table)
 
 
-def load_files(
+def load_records(
     warehouse: Warehouse,
-    log_location: str,
-    song_location: str,
+    lines: DataFrame,
+    song_files: DataFrame,
     event_paths: Sequence[str] | None = None,
     song_paths: Sequence[str] | None = None,
     *,
     quarantine: bool = False,
+    replayable: bool = False,
 ) -> None:
-    """Load the JSON Lines logs and the one-object song files under two locations into the star.
+    """Check raw log lines and song files, and load them into the star.
 
     The path lists say which JSON value feeds each staging column. Bad records always go to the load error
     table. They also fail the load with `RejectedRecordsError`, unless `quarantine` lets it go on without them.
+    From the first `replayable` load on, the warehouse retains what is needed to match events to songs that are
+    recovered from that table later.
     """
-    spark = warehouse.spark
-    with scratch_scope(spark):
-        events = stage_records(warehouse, raw_files.read_lines(spark, log_location), EVENT_SCHEMA, event_paths)
-        songs = stage_records(warehouse, raw_files.read_whole_files(spark, song_location), SONG_SCHEMA, song_paths)
+    with scratch_scope(warehouse.spark):
+        events, songs = stage_both(warehouse, lines, song_files, event_paths, song_paths)
         if not quarantine:
             require_clean(events, songs)
+        if replayable:
+            warehouse.table(RETAINED_PLAYS)
         load_rows(warehouse, events.accepted(), songs.accepted())
+
+
+def load_files(
+    warehouse: Warehouse,
+    log_location: str,
+    song_location: str,
+    event_paths: Sequence[str] | None = None,
+    song_paths: Sequence[str] | None = None,
+    *,
+    quarantine: bool = False,
+    replayable: bool = False,
+) -> None:
+    """`load_records` for the JSON Lines logs under one location, and the song files or their archive under another."""
+    spark = warehouse.spark
+    with scratch_scope(spark):
+        records = raw_files.read_lines(spark, log_location), archive.read_song_files(spark, song_location)
+        load_records(warehouse, *records, event_paths, song_paths, quarantine=quarantine, replayable=replayable)

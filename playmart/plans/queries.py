@@ -6,13 +6,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.events import known
+from playmart.operators.joins import lookup_join
+from playmart.operators.sizing import buckets_for, shards_for
 from playmart.plans import layout, load, staging, star
 from playmart.plans.backfill import backfill, log_folders
 from playmart.schemas import EVENT_SCHEMA, SONG_SCHEMA, Field
 from playmart.sources import archive, jsonpaths, raw_files
 from playmart.sources.feeds import DEFAULT_CUTOFF, Feeds, delivered_before
 from playmart.sources.scratch import scratch_scope, small_frame
-from playmart.sources.validation import without_rejected
+from playmart.sources.validation import ACCEPTED, BLANK, without_rejected
 from playmart.sources.warehouse import Warehouse
 
 LOAD_ORDER = ("songs", "songplays", "users", "artists", "times")
@@ -29,7 +32,7 @@ CLIENT_FIELDS = (
 
 def loaded_warehouse(feeds: Feeds, buckets: int | None = None) -> Warehouse:
     """A temporary warehouse after one load of the typed feeds."""
-    warehouse = Warehouse.temporary(feeds.spark, buckets)
+    warehouse = Warehouse.temporary(feeds.spark, buckets, shards_for(feeds.log))
     load.load_rows(warehouse, feeds.log, feeds.catalog)
     return warehouse
 
@@ -47,6 +50,29 @@ def run_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.facts_with_fan_out(warehouse)
 
 
+def load_from_song_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the song files and load the star from the archive; show for each packed file what became of it."""
+    feeds, packed, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark), Warehouse.temporary(spark)
+    archive.pack_files(packed, feeds.raw_catalog)
+    with scratch_scope(spark):
+        load.load_files(warehouse, archive.unpack_lines(feeds.raw_log), packed.location, quarantine=True)
+
+    checked = staging.screen_for(warehouse, archive.read_song_files(spark, packed.location), SONG_SCHEMA).checked
+    staged_ids = (F.when(F.col("verdict") == ACCEPTED, F.col(name)).alias(name) for name in ("song_id", "artist_id"))
+    files = checked.where(F.col("verdict") != BLANK).select("file_key", *staged_ids)
+    tables, rows = star.read_star(warehouse), F.count("*")
+    errors = warehouse.table(staging.LOAD_ERRORS).read().where(F.col("table_name") == SONG_SCHEMA.table)
+    for table, key, counts in (
+        (errors, "file_key", {"faults": rows}),
+        (tables["songs"], "song_id", {"song_rows": rows}),
+        (tables["songplays"], "song_id", {"fact_rows": rows, "listeners": F.count_distinct("user_id")}),
+        (tables["artists"], "artist_id", {"artist_rows": rows}),
+    ):
+        counted = table.where(known(key)).groupBy(key).agg(*(count.alias(name) for name, count in counts.items()))
+        files = lookup_join(files, counted, [key], spread_by=["file_key"], profile=checked).fillna(0, list(counts))
+    return files.select("file_key", "faults", "song_id", "artist_id", "song_rows", "artist_rows", "fact_rows", "listeners")
+
+
 def run_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three strict loads: of the raw files as they are, with the logs repaired, and with both repaired."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)
@@ -85,8 +111,7 @@ def load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fault of every rejected raw record, from the stored error log, newest file first."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)
     with scratch_scope(spark):
-        staging.stage_records(warehouse, feeds.raw_log, EVENT_SCHEMA)
-        staging.stage_records(warehouse, feeds.raw_catalog, SONG_SCHEMA)
+        staging.stage_both(warehouse, feeds.raw_log, feeds.raw_catalog)
     return staging.newest_errors(warehouse, by="last_modified").drop("load_time")
 
 
@@ -219,4 +244,5 @@ def append_new_songplays(spark: SparkSession, data_dir: str, cutoff: datetime =
 
 def star_layout_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with its user, song, artist and calendar attributes, read from a star that has buckets."""
-    return layout.wide_facts(loaded_warehouse(Feeds(spark, data_dir), spark.sparkContext.defaultParallelism))
+    feeds = Feeds(spark, data_dir)
+    return layout.wide_facts(loaded_warehouse(feeds, buckets_for(feeds.log)))

@@ -1 +1 @@
-SELECT * EXCLUDE (file_key) FROM staged_events
+SELECT * EXCLUDE (file_key, raw_record) FROM staged_events

@@ -2,14 +2,19 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.timestamps import utc_literal
-from playmart.schemas import EVENT_SCHEMA, SONG_SCHEMA, StagingSchema
-from playmart.sources.validation import REJECTED, Screening, screen
+from playmart.operators.sets import union_all
+from playmart.plans.star import ADDED_PATHS_NOTE, ADDED_PREFIX
+from playmart.schemas import EVENT_SCHEMA, SONG_SCHEMA, Field, StagingSchema
+from playmart.session import run_together, session_settings
+from playmart.sources.validation import REJECTED, Screening, screen, screening_settings
 from playmart.sources.warehouse import TableSpec, Warehouse
 
 LOAD_ERRORS = TableSpec(
@@ -26,21 +31,59 @@ LOAD_ERRORS = TableSpec(
         "last_modified": "timestamp_ntz",
     },
 )
+# What tells one rejected record from another.
+RECORD_KEY = ["table_name", "file_key", "line_no", "last_modified"]
 
+# The text widths that a warehouse uses instead of the declared ones, by column name.
+WIDTHS_NOTE = "staging_widths"
 
-def stage_records(
+
+def screen_for(
     warehouse: Warehouse, records: DataFrame, schema: StagingSchema, paths: Sequence[str] | None = None
 ) -> Screening:
-    """Check raw records, and append one row per fault to the warehouse's load error table."""
+    """Check raw records against the warehouse's widths. Events also get their values for its added fact columns."""
+    schema = schema.with_widths(warehouse.recall(WIDTHS_NOTE, {}))
+    added = warehouse.recall(ADDED_PATHS_NOTE, {}) if schema.table == EVENT_SCHEMA.table else {}
+    extended = replace(schema, fields=(*schema.fields, *(Field(ADDED_PREFIX + name) for name in added)))
+    return screen(records, extended, [*(schema.default_paths if paths is None else paths), *added.values()])
+
+
+def log_faults(warehouse: Warehouse, *screenings: Screening, only_new: bool = False) -> None:
+    """Append one row per fault to the load error table; with `only_new`, for no record that it already lists."""
     errors = warehouse.table(LOAD_ERRORS)
-    screening = screen(records, schema, paths)
-    if screening.count(REJECTED):
+    if faulty := [screening for screening in screenings if screening.count(REJECTED)]:
+        rejected = union_all(each.rejected().withColumn("table_name", F.lit(each.schema.table)) for each in faulty)
+        if only_new:
+            rejected = rejected.join(errors.read(), RECORD_KEY, "left_anti")
         load_time = utc_literal(datetime.now(UTC).replace(tzinfo=None))
-        faults = screening.rejected().select("*", F.inline("faults"))
-        errors.append(faults.withColumns({"load_time": load_time, "table_name": F.lit(schema.table)}))
+        errors.append(rejected.select("*", F.inline("faults"), load_time.alias("load_time")))
+
+
+def stage_records(
+    warehouse: Warehouse, records: DataFrame, schema: StagingSchema, paths: Sequence[str] | None = None
+) -> Screening:
+    """Check raw records, and append one row per fault to the warehouse's load error table."""
+    screening = screen_for(warehouse, records, schema, paths)
+    log_faults(warehouse, screening)
     return screening
 
 
+def stage_both(
+    warehouse: Warehouse,
+    lines: DataFrame,
+    song_files: DataFrame,
+    event_paths: Sequence[str] | None = None,
+    song_paths: Sequence[str] | None = None,
+) -> list[Screening]:
+    """`stage_records` for log lines and song files side by side."""
+    spark, inputs = warehouse.spark, ((lines, EVENT_SCHEMA, event_paths), (song_files, SONG_SCHEMA, song_paths))
+    # Held around both, so that the first to finish does not take the settings from the other.
+    with session_settings(spark, screening_settings(spark)):
+        screenings = run_together(spark, *(partial(screen_for, warehouse, *given) for given in inputs))
+    log_faults(warehouse, *screenings)
+    return screenings
+
+
 def newest_errors(warehouse: Warehouse, by: str = "load_time") -> DataFrame:
     """The load error log, newest first by `load_time` or by the files' `last_modified`."""
     errors = warehouse.table(LOAD_ERRORS).read()
@@ -49,7 +92,8 @@ def newest_errors(warehouse: Warehouse, by: str = "load_time") -> DataFrame:
 
 def hold(rows: DataFrame, schema: StagingSchema) -> DataFrame:
     """Cast rows to a staging schema and make them the session's temporary view of that name."""
-    typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.types.items()))
+    added = [name for name in rows.columns if name.startswith(ADDED_PREFIX)]
+    typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.types.items()), *added)
     typed.createOrReplaceTempView(schema.table)
     return typed
 

@@ -78,6 +78,14 @@ FACT_COLUMNS = SONGPLAYS.names[1:]
 MATCH_DECIMALS = 3
 MATCH_KEY = ["song", "match_length"]
 
+# The event columns that decide a fact.
+FACT_INPUT = ["ts", "song", "length", "user_id", "level", "session_id", "location", "user_agent"]
+# Events carry their value for a column that was added to the facts under its name with this prefix.
+ADDED_PREFIX = "fact_"
+
+# What a warehouse remembers: the JSON paths of the added fact columns, and the id below which none is given again.
+ADDED_PATHS_NOTE, SPENT_IDS_NOTE = "fact_paths", "spent_fact_ids"
+
 
 def create_star(warehouse: Warehouse) -> None:
     """Create the star tables that are missing, the fact table last."""
@@ -89,6 +97,8 @@ def reset_star(warehouse: Warehouse) -> None:
     """Drop the star tables with their data, the fact table first, and create them empty. Other tables stay."""
     for spec in reversed(STAR_TABLES):
         warehouse.drop(spec)
+    warehouse.remember(ADDED_PATHS_NOTE, {})
+    warehouse.remember(SPENT_IDS_NOTE, 0)
     create_star(warehouse)
 
 
@@ -124,15 +134,28 @@ def join_on_match_key(events: DataFrame, index: DataFrame, how: str = "left") ->
     return lookup_join(events.select("*", match_length("length")), index, MATCH_KEY, how, spread_by=["ts"])
 
 
+def song_index(catalog: DataFrame) -> DataFrame:
+    """The distinct (song_id, artist_id) under each `MATCH_KEY`. The artist's name plays no role."""
+    return match_index(catalog, "song_id", "artist_id").distinct()
+
+
 def with_song_ids(events: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
-    """Pair each event with every (song_id, artist_id) of its title and length. The artist's name plays no role."""
-    index = match_index(catalog, "song_id", "artist_id").distinct()
-    return join_on_match_key(events, index, how).drop("match_length")
+    """Pair each event with every (song_id, artist_id) of its title and length."""
+    return join_on_match_key(events, song_index(catalog), how).drop("match_length")
+
+
+def as_facts(matched: DataFrame, *more: Column | str) -> DataFrame:
+    """The fact columns, and `more`, of events that have their song and artist ids."""
+    return matched.withColumn("start_time", ms_to_timestamp("ts")).select(*FACT_COLUMNS, *more)
+
+
+def as_unmatched(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(dict.fromkeys(("song_id", "artist_id"), F.lit(None).cast("string")))
 
 
 def songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The facts of events of every page, matched or not. Like the other row builders, it keeps repeats."""
-    return with_song_ids(events, catalog).withColumn("start_time", ms_to_timestamp("ts")).select(*FACT_COLUMNS)
+    return as_facts(with_song_ids(events, catalog))
 
 
 def user_rows(events: DataFrame) -> DataFrame:

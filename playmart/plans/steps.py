@@ -9,6 +9,7 @@ from playmart.audits import files
 from playmart.functions.timestamps import calendar_parts, ms_to_timestamp
 from playmart.operators.ordering import number_rows
 from playmart.operators.sets import missing_rows, union_all
+from playmart.operators.sizing import buckets_for
 from playmart.plans import layout, load, staging, star
 from playmart.plans.queries import loaded_warehouse
 from playmart.schemas import EVENT_SCHEMA, SONG_SCHEMA
@@ -25,8 +26,7 @@ def stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: stage the raw records, count what the views hold and what was rejected, and release them."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)
     with scratch_scope(spark):
-        events = staging.stage_records(warehouse, feeds.raw_log, EVENT_SCHEMA)
-        songs = staging.stage_records(warehouse, feeds.raw_catalog, SONG_SCHEMA)
+        events, songs = staging.stage_both(warehouse, feeds.raw_log, feeds.raw_catalog)
         with staging.staging_views(events.accepted(), songs.accepted()):
             report = [
                 (staged.schema.table, spark.table(staged.schema.table).count(), staged.count(REJECTED))
@@ -71,7 +71,8 @@ def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts per month, through the join of fact and time tables that shared buckets keep free of shuffles."""
-    feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark, spark.sparkContext.defaultParallelism)
+    feeds = Feeds(spark, data_dir)
+    warehouse = Warehouse.temporary(spark, buckets_for(feeds.log))
     load.append_songplays(warehouse, feeds.log, feeds.catalog)
     load.append_times(warehouse)
     return layout.facts_with_calendar(warehouse).groupBy("year", "month").agg(F.count("*").alias("fact_rows"))

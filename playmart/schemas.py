@@ -1,6 +1,7 @@
 """The declared shape of the two raw datasets: column types, text widths and default JSON paths."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,14 @@ class StagingSchema:
     def default_paths(self) -> list[str]:
         return [field.default_path for field in self.fields]
 
+    @property
+    def widths(self) -> dict[str, int]:
+        return {field.name: field.max_bytes for field in self.fields if field.max_bytes}
+
+    def with_widths(self, widths: Mapping[str, int]) -> "StagingSchema":
+        fields = (replace(field, max_bytes=widths.get(field.name, field.max_bytes)) for field in self.fields)
+        return replace(self, fields=tuple(fields))
+
 
 # One record of the activity log.
 EVENT_SCHEMA = StagingSchema(

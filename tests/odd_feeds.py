@@ -22,7 +22,7 @@ DELIVERY_TIMES = [
     datetime(2020, 11, 20),
     datetime(2020, 12, 31, 23, 59, 59, 999999),
     datetime(2021, 1, 1),
-    datetime(2021, 1, 2),
+    datetime(2021, 1, 3),
     SKIPPED_HOUR,
 ]
 DAYS = [NEW_YEAR + DAY_MS * day for day in (-35, -28, -27, -7, -6, -2, -1, -1, 0, 0, 3)]

@@ -7,11 +7,11 @@ import pytest
 
 from playmart import RejectedRecordsError, Warehouse, load_files, load_rows, reset_star
 from playmart.cli import main
-from playmart.plans import staging, star
+from playmart.plans import queries, staging, star
 from playmart.plans.backfill import backfill
 from playmart.registry import named_queries
 from playmart.schemas import EVENT_SCHEMA
-from tests.building import catalog_of, log_of, tuples, write_json
+from tests.building import catalog_of, log_of, tuples, write_feeds, write_json
 
 SONGS = [
     {"song_id": "SO1", "title": "Alpha", "duration": 200.0004, "artist_id": "AR1", "artist_name": "Ann"},
@@ -110,6 +110,37 @@ def test_backfill_equals_one_load_and_a_finished_folder_adds_nothing(warehouse,
     assert not any(again.rows_added.values())
 
 
+def test_a_load_from_the_archive_equals_one_from_the_single_files(spark, warehouse, inputs, tmp_path):
+    archive = str(tmp_path / "archive")
+    write_json(tmp_path / "songs/A/B/0.json", {"song_id": "outdated"})
+    assert main(["pack", "--songs", inputs[1], "--archive", archive]) == 0
+    write_json(tmp_path / "songs/A/B/0.json", SONGS[0])
+    assert main(["pack", "--songs", inputs[1], "--archive", archive]) == 0
+    for songs in (archive, inputs[1]):
+        load_files(warehouse, inputs[0], songs)
+        assert (stored_facts(warehouse), star.star_counts(warehouse)) == (FACTS, COUNTS)
+
+
+def test_every_record_is_either_loaded_or_reported(spark, tmp_path):
+    # Deliberately awkward records, made up for the test. Each opens one file and stands inside the others.
+    good = ['\ufeff{"ts": 1}', '\ufeff\ufeff{"ts": 2}', '{"ts": 3, "level": [1e6,1e6]}']
+    bad = ["\ufeffcut", f'{{"ts": {"9" * 1100}}}']
+    texts, names = [*good, *bad, "\ufeff"], ["a", "b", "c", "歌" * 30, "_" + "é" * 125, f"{'曲' * 40}/d"]
+    lines = [
+        {"file_key": f"log_data/{name}.json", "line_no": no, "line_text": text}
+        for first, name in enumerate(names)
+        for no, text in enumerate(texts[first:] + texts[:first], 1)
+    ]
+    data_dir = write_feeds(tmp_path, log_lines=lines)
+
+    loaded = queries.load_event_logs(spark, data_dir).groupBy("ts", "level").count()
+    assert tuples(loaded) == [(1, None, 6), (2, None, 6), (3, "[1e6,1e6]", 6)]
+    reported = queries.load_errors(spark, data_dir).groupBy("reason", "raw_record").count()
+    assert tuples(reported) == [("invalid_value", bad[1], 6), ("malformed_json", bad[0], 6)]
+    folders = [run[:3] for run in tuples(queries.backfill_by_month(spark, data_dir))]
+    assert folders == [("log_data/", 15, 10), (f"log_data/{'曲' * 40}/", 3, 2)]
+
+
 def test_reset_empties_the_star_and_leaves_other_tables(warehouse, inputs, tmp_path):
     reset_star(warehouse)
     write_json(tmp_path / "logs/c.json", "made-up bad record")

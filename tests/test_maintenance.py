@@ -43,7 +43,7 @@ def test_late_events_split_and_merge_level_periods(spark, warehouse):
     def merge(*sightings):
         delivery = log_of(spark, [{"user_id": 1, "ts": day * DAY_MS, "level": level} for day, level in sightings])
         users.merge_level_history(warehouse, delivery)
-        periods = tuples(warehouse.table(users.LEVEL_HISTORY).read())
+        periods = tuples(users.read_level_history(warehouse))
         return [(level, epoch_ms(start) // DAY_MS, is_current) for _, _, level, start, _, is_current in periods]
 
     assert merge((1, "free"), (4, "free"), (6, "paid")) == [("free", 1, False), ("paid", 6, True)]
@@ -96,6 +96,14 @@ def test_erasure_reaches_the_files_of_a_bucketed_star_and_of_its_export(spark, t
         assert spark.read.parquet(str(tmp_path / folder)).where("user_id = 1").isEmpty()
 
 
+def test_ids_of_erased_facts_are_not_given_again(spark, warehouse):
+    load_rows(warehouse, log_of(spark, [{"user_id": 1, "ts": 1}, {"user_id": 2, "ts": 2}]), catalog_of(spark, []))
+    facts.erase_users(warehouse, spark.range(2, 3).toDF("user_id"))
+    for user_id in (3, 4):
+        load.append_songplays(warehouse, log_of(spark, [{"user_id": user_id}]), catalog_of(spark, []))
+    assert stored_facts(warehouse, "user_id") == [(0, 1), (2, 3), (3, 4)]
+
+
 def test_refresh_rewrites_only_the_dates_with_new_events(spark, warehouse, tmp_path):
     since = datetime(2021, 1, 1)
     first = [{"ts": day * DAY_MS, "user_id": 1} for day in range(3)]

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,21 +13,26 @@ from playmart.audits import files, keys
 from playmart.maintenance.compaction import compact
 from playmart.maintenance.export import export_facts
 from playmart.maintenance.facts import erase_users
+from playmart.maintenance.migration import add_fact_columns
+from playmart.maintenance.recovery import replay_rejected
+from playmart.maintenance.withdrawal import withdraw
 from playmart.plans import staging, star
 from playmart.plans.backfill import backfill
 from playmart.plans.load import RejectedRecordsError, load_files
 from playmart.registry import named_queries
 from playmart.session import build_session, session_settings
 from playmart.sources import raw_files
+from playmart.sources.archive import pack_files
+from playmart.sources.feeds import Feeds
 from playmart.sources.jsonpaths import read_path_file
 from playmart.sources.warehouse import Warehouse
-from playmart.streaming.ingest import ingest_logs
+from playmart.streaming.ingest import follow_files, ingest_logs
 
 logger = logging.getLogger("playmart")
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(args.master), args.warehouse, args.schema, args.buckets)
+    return Warehouse(build_session(args.master), args.warehouse, args.schema, args.buckets, args.shards)
 
 
 def _paths(spark: SparkSession, path_file: str | None) -> list[str] | None:
@@ -37,6 +43,13 @@ def _inputs(spark: SparkSession, args: argparse.Namespace) -> tuple:
     return args.logs, args.songs, _paths(spark, args.event_paths), _paths(spark, args.song_paths)
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} lacks an equals sign")
+    return name, value
+
+
 def _show(title: str, rows: DataFrame, args: argparse.Namespace) -> None:
     print(title)
     rows.show(args.rows, truncate=60)
@@ -45,7 +58,7 @@ def _show(title: str, rows: DataFrame, args: argparse.Namespace) -> None:
 def _load(args: argparse.Namespace) -> None:
     """Load raw log and song files into the star, adding only what it lacks."""
     warehouse = _warehouse(args)
-    load_files(warehouse, *_inputs(warehouse.spark, args), quarantine=args.quarantine)
+    load_files(warehouse, *_inputs(warehouse.spark, args), quarantine=args.quarantine, replayable=args.replayable)
     _show("Rows stored", star.count_tables(star.read_star(warehouse)), args)
 
 
@@ -64,6 +77,42 @@ def _ingest(args: argparse.Namespace) -> None:
         ingest_logs(warehouse, lines, _paths(warehouse.spark, args.event_paths), args.every).awaitTermination()
 
 
+def _follow(args: argparse.Namespace) -> None:
+    """Stream the log files that have landed since the last run into the star, setting bad records aside."""
+    warehouse = _warehouse(args)
+    inputs = _inputs(warehouse.spark, args)
+    follow_files(warehouse, *inputs, interval=args.every, max_files_per_batch=args.files_per_batch).awaitTermination()
+
+
+def _pack(args: argparse.Namespace) -> None:
+    """Add song files to an archive of a few large files, which any load accepts in their place."""
+    spark = build_session(args.master)
+    with session_settings(spark, raw_files.small_file_settings(spark)):
+        pack_files(Warehouse(spark, args.archive), raw_files.read_whole_files(spark, args.songs))
+
+
+def _replay(args: argparse.Namespace) -> None:
+    """Widen text columns, and load the rejected records that then fit."""
+    warehouse, widths = _warehouse(args), {name: int(width) for name, width in args.widths}
+    paths = (_paths(warehouse.spark, path_file) for path_file in (args.event_paths, args.song_paths))
+    outcomes = replay_rejected(warehouse, widths, *paths)
+    _show("Rejected records", outcomes.groupBy("table_name", F.expr("faults_after = 0 AS recovered")).count(), args)
+
+
+def _withdraw(args: argparse.Namespace) -> None:
+    """Take one day's deliveries out of the star again."""
+    warehouse = _warehouse(args)
+    feeds = Feeds(warehouse.spark, args.feeds)
+    withdraw(warehouse, feeds.log, feeds.catalog, args.day)
+    _show("Rows stored", star.count_tables(star.read_star(warehouse)), args)
+
+
+def _migrate(args: argparse.Namespace) -> None:
+    """Add text columns to the fact table, and fill them from the raw logs."""
+    warehouse = _warehouse(args)
+    add_fact_columns(warehouse, dict(args.columns), args.logs, _paths(warehouse.spark, args.event_paths))
+
+
 def _reset(args: argparse.Namespace) -> None:
     """Drop the five star tables with their data, and create them empty."""
     star.reset_star(_warehouse(args))
@@ -126,15 +175,18 @@ def _query(args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, stored, logs, songs = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    common, stored, logs, songs, streamed = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     common.add_argument("--master", help="Spark master; by default that of spark-submit, or else local")
     common.add_argument("--rows", type=int, default=20, help="how many rows of a result to print")
     stored.add_argument("--warehouse", required=True, help="folder of the tables")
     stored.add_argument("--schema", help="catalog schema under which the tables are registered")
     stored.add_argument("--buckets", type=int, help="buckets for songplays and times, in a new warehouse")
+    stored.add_argument("--shards", type=int, help="folders for the tables about users, in a new warehouse")
+    streamed.add_argument("--every", help='keep running and look for files this often, such as "5 minutes"')
+    streamed.add_argument("--files-per-batch", type=int, help="the most files to take in one batch")
     logs.add_argument("--logs", required=True, help="location of the JSON Lines logs")
     logs.add_argument("--event-paths", help='file of the form {"jsonpaths": [...]} with one path per event column')
-    songs.add_argument("--songs", required=True, help="location of the song files")
+    songs.add_argument("--songs", required=True, help="location of the song files, or of their archive")
     songs.add_argument("--song-paths", help="file with one JSON path per song column")
 
     parser = argparse.ArgumentParser(prog="playmart")
@@ -147,10 +199,22 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, stored, logs, songs)
     load.add_argument("--quarantine", action="store_true", help="go on without bad records instead of failing")
+    load.add_argument("--replayable", action="store_true", help="retain what a replay of rejected songs will need")
     command("backfill", _backfill, stored, logs, songs)
-    ingest = command("ingest", _ingest, stored, logs)
-    ingest.add_argument("--every", help='keep running and look for files this often, such as "5 minutes"')
-    ingest.add_argument("--files-per-batch", type=int, help="the most files to take in one batch")
+    command("follow", _follow, stored, logs, songs, streamed)
+    command("ingest", _ingest, stored, logs, streamed)
+    pack = command("pack", _pack)
+    pack.add_argument("--songs", required=True, help="location of the song files")
+    pack.add_argument("--archive", required=True, help="folder of the archive")
+    replay = command("replay", _replay, stored)
+    replay.add_argument("widths", nargs="*", type=_assignment, metavar="COLUMN=BYTES")
+    replay.add_argument("--event-paths", help="the file of event paths that the load used")
+    replay.add_argument("--song-paths", help="the file of song paths that the load used")
+    withdrawal = command("withdraw", _withdraw, stored)
+    withdrawal.add_argument("day", type=date.fromisoformat, help="the date of delivery, such as 2021-01-03")
+    withdrawal.add_argument("--feeds", required=True, help="folder of the recorded feeds that were loaded")
+    migrate = command("migrate", _migrate, stored, logs)
+    migrate.add_argument("columns", nargs="+", type=_assignment, metavar="COLUMN=JSON_PATH")
     command("reset", _reset, stored)
     command("check", _check, stored)
     command("compact", _compact, stored)

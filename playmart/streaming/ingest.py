@@ -1,4 +1,4 @@
-"""Continuous loading: from raw log files into a typed table, and from typed events into the star."""
+"""Continuous loading: from raw log files into a typed table, and from raw files or typed events into the star."""
 
 from collections.abc import Sequence
 
@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.timestamps import ms_to_timestamp
-from playmart.plans import load, star
-from playmart.schemas import EVENT_SCHEMA
+from playmart.plans import load, staging, star
+from playmart.schemas import EVENT_SCHEMA, SONG_SCHEMA
+from playmart.session import run_together, session_settings
+from playmart.sources import archive, raw_files
+from playmart.sources.scratch import materialize
 from playmart.sources.validation import FAULTS_TYPE, screen
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.runner import batch_table, start_job, write_batch
@@ -62,15 +65,68 @@ def ingest_report(warehouse: Warehouse, by: Column | str = "file_key") -> DataFr
     )
 
 
+class _StarFeeder:
+    """Appends batches of events to the star. It indexes the catalogue once, and keeps the next id between batches."""
+
+    def __init__(self, warehouse: Warehouse, catalog: DataFrame):
+        star.create_star(warehouse)
+        self.warehouse = warehouse
+        self.song_index = materialize(star.song_index(catalog))
+        self.next_id = load.next_songplay_id(warehouse)
+
+    def append(self, events: DataFrame) -> None:
+        songplays, times = self.warehouse.table(star.SONGPLAYS), self.warehouse.table(star.TIMES)
+        fresh = load.unstored_facts(songplays, events, self.song_index)
+        added, *_ = run_together(
+            self.warehouse.spark,
+            lambda: load.append_facts(self.warehouse, fresh, self.next_id),
+            lambda: load.append_users(self.warehouse, events),
+            lambda: load.retain_plays(self.warehouse, events),
+            # The batch's own times suffice, because a batch that fails in any part is repeated.
+            lambda: times.append_missing(star.time_rows(star.start_times(events))),
+        )
+        self.next_id += added.count()
+
+
 def feed_star(warehouse: Warehouse, log: DataFrame, catalog: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Match a stream of events to a fixed catalogue, and append the facts, users and times that are new."""
-    star.create_star(warehouse)
-    times = warehouse.table(star.TIMES)
+    feeder = _StarFeeder(warehouse, catalog)
+    return start_job(warehouse, "feed_star", log.select(*STAR_INPUT), lambda batch, _: feeder.append(batch), interval)
+
+
+def follow_files(
+    warehouse: Warehouse,
+    log_location: str,
+    song_location: str,
+    event_paths: Sequence[str] | None = None,
+    song_paths: Sequence[str] | None = None,
+    *,
+    interval: str | None = None,
+    max_files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """The load as a stream: store the catalogue, then take each log file that lands into the star, however old it is.
+
+    Bad records never stop it. Each is listed in the load error table once, also across restarts.
+    """
+    spark = warehouse.spark
+    songs = staging.screen_for(warehouse, archive.read_song_files(spark, song_location), SONG_SCHEMA, song_paths)
+    feeder = _StarFeeder(warehouse, songs.accepted())
+    run_together(
+        spark,
+        lambda: staging.log_faults(warehouse, songs, only_new=True),
+        lambda: load.append_songs(warehouse, songs.accepted()),
+        lambda: load.append_artists(warehouse, songs.accepted()),
+    )
+    # Only the first batch after a start can have been seen before.
+    may_repeat = True
 
-    def apply_batch(events: DataFrame, _batch_id: int) -> None:
-        load.append_songplays(warehouse, events, catalog)
-        load.append_users(warehouse, events)
-        # The batch's own times suffice, because a batch that fails before this point is repeated.
-        times.append_missing(star.time_rows(star.start_times(events)))
+    def apply_batch(lines: DataFrame, _batch_id: int) -> None:
+        nonlocal may_repeat
+        events = staging.screen_for(warehouse, lines, EVENT_SCHEMA, event_paths)
+        staging.log_faults(warehouse, events, only_new=may_repeat)
+        feeder.append(events.accepted())
+        may_repeat = False
 
-    return start_job(warehouse, "feed_star", log.select(*STAR_INPUT), apply_batch, interval)
+    with session_settings(spark, raw_files.small_file_settings(spark)):
+        stream = raw_files.stream_lines(spark, log_location, max_files_per_batch)
+        return start_job(warehouse, "follow_files", stream, apply_batch, interval)

@@ -1,7 +1,7 @@
 """Match events to songs while both stream in, whichever comes first and by however long.
 
 Spark's stream-stream join would keep all events of a hit song in one partition of its state. Here both sides
-wait in tables instead, and each batch is joined to the other side like any large table.
+wait in tables that are sharded by the match key, and a batch reads only the shards in which it has something new.
 """
 
 from pyspark.sql import DataFrame
@@ -13,15 +13,16 @@ from playmart.operators.joins import lookup_join
 from playmart.operators.sets import FINGERPRINT, fingerprint
 from playmart.plans.star import MATCH_KEY, match_index, match_length
 from playmart.schemas import EVENT_SCHEMA
-from playmart.sources.warehouse import Warehouse
-from playmart.streaming.runner import batch_table, read_batch, start_job, write_batch
+from playmart.sources.scratch import materialize
+from playmart.sources.warehouse import Table, TableSpec, Warehouse, by_hash
+from playmart.streaming.runner import batch_table, start_job, write_batch
 
 _KEY = {"song": "string", "match_length": "decimal(8,3)"}
 _EVENT = {**dict.fromkeys(FINGERPRINT, "bigint"), "user_id": "bigint", "arrived_at": "timestamp_ntz"}
 _SONG = {"song_id": "string", "listed_at": "timestamp_ntz"}
 
-SEEN_EVENTS = batch_table("seen_events", _KEY | _EVENT)
-SEEN_SONGS = batch_table("seen_songs", _KEY | _SONG)
+SEEN_EVENTS = TableSpec("seen_events", _KEY | _EVENT | {"batch_id": "bigint"}, by_hash("key_shard", *MATCH_KEY))
+SEEN_SONGS = TableSpec("seen_songs", _KEY | _SONG | {"batch_id": "bigint"}, by_hash("key_shard", *MATCH_KEY))
 MATCHES = batch_table("catalog_matches", _EVENT | _SONG)
 
 
@@ -34,7 +35,7 @@ def _new_listings(offered: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def _match(events: DataFrame, songs: DataFrame) -> DataFrame:
-    return lookup_join(events, songs.drop("batch_id"), MATCH_KEY, "inner", spread_by=FINGERPRINT)
+    return lookup_join(events, songs, MATCH_KEY, "inner", spread_by=FINGERPRINT)
 
 
 def match_streams(
@@ -48,15 +49,20 @@ def match_streams(
     songs = match_index(catalog.where(known("song_id")), "song_id", "delivered_at")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = F.col("batch_id") < batch_id
-        arrivals = batch.where("song_id IS NULL").groupBy(*MATCH_KEY, *FINGERPRINT, "user_id")
-        write_batch(seen_events, arrivals.agg(F.min("delivered_at").alias("arrived_at")), batch_id)
-        listings = _new_listings(batch.where(known("song_id")), seen_songs.read().where(earlier))
-        write_batch(seen_songs, listings, batch_id)
+        def seen_earlier(table: Table, like: DataFrame) -> DataFrame:
+            return table.read_around(like).where(F.col("batch_id") < batch_id).drop("batch_id")
 
-        prompt = _match(read_batch(seen_events, batch_id), seen_songs.read())
-        belated = _match(seen_events.read().where(earlier), read_batch(seen_songs, batch_id))
-        write_batch(matches, prompt.unionByName(belated), batch_id)
+        arrivals = batch.where("song_id IS NULL").groupBy(*MATCH_KEY, *FINGERPRINT, "user_id")
+        arrivals = materialize(arrivals.agg(F.min("delivered_at").alias("arrived_at")))
+        offered = batch.where(known("song_id"))
+        listings = materialize(_new_listings(offered, seen_earlier(seen_songs, offered)))
+
+        prompt = _match(arrivals, seen_earlier(seen_songs, arrivals).unionByName(listings))
+        belated = _match(seen_earlier(seen_events, listings), listings)
+        # A batch that was repeated has left its rows in the waiting tables twice.
+        write_batch(matches, prompt.unionByName(belated).select(*_EVENT, *_SONG).distinct(), batch_id)
+        seen_events.append(arrivals.withColumn("batch_id", F.lit(batch_id)))
+        seen_songs.append(listings.withColumn("batch_id", F.lit(batch_id)))
 
     both = events.unionByName(songs, allowMissingColumns=True)
     return start_job(warehouse, "match_streams", both, apply_batch, interval)

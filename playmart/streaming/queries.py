@@ -5,10 +5,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.operators.sizing import shards_for
+from playmart.plans.layout import facts_with_fan_out
 from playmart.plans.star import SONGPLAYS
 from playmart.schemas import EVENT_SCHEMA, SONG_SCHEMA
-from playmart.sources.archive import original_key
+from playmart.sources.archive import original_key, unpack_files
 from playmart.sources.feeds import Feeds
+from playmart.sources.raw_files import stream_lines
+from playmart.sources.scratch import scratch_scope
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming import activity, ingest, matches, trends, users, visits
 from playmart.streaming.replay import replay, replay_files
@@ -16,18 +20,27 @@ from playmart.streaming.replay import replay, replay_files
 
 def _after_replay(feeds: Feeds, job: Callable, columns: list[str]) -> Warehouse:
     """A temporary warehouse after `job` has seen the whole log, of which it reads only `columns`."""
-    warehouse = Warehouse.temporary(feeds.spark)
+    warehouse = Warehouse.temporary(feeds.spark, shards=shards_for(feeds.log))
     replay(warehouse, job, {EVENT_SCHEMA: feeds.log.select(*columns, "delivered_at")})
     return warehouse
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw log file, what continuous ingestion accepted and what it quarantined."""
-    warehouse = Warehouse.temporary(spark)
-    replay_files(warehouse, ingest.ingest_logs, Feeds(spark, data_dir).raw_log)
+    lines, warehouse = Feeds(spark, data_dir).raw_log, Warehouse.temporary(spark)
+    replay_files(warehouse, lambda target, inbox: ingest.ingest_logs(target, stream_lines(spark, inbox)), lines)
     return ingest.ingest_report(warehouse, by=original_key("file_key").alias("file_key"))
 
 
+def stream_raw_logs_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored fact with its week and its dimension row counts, after the raw log files have streamed in."""
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)
+    with scratch_scope(spark):
+        job = partial(ingest.follow_files, song_location=unpack_files(feeds.raw_catalog))
+        replay_files(warehouse, job, feeds.raw_log)
+    return facts_with_fan_out(warehouse)
+
+
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the events have streamed in against a known catalogue."""
     feeds = Feeds(spark, data_dir)
@@ -37,7 +50,8 @@ def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_catalog_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per song, the events matched to it while events and catalogue both streamed in, and how many had to wait."""
-    feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)
+    feeds = Feeds(spark, data_dir)
+    warehouse = Warehouse.temporary(spark, shards=shards_for(feeds.log))
     replay(warehouse, matches.match_streams, {EVENT_SCHEMA: feeds.log, SONG_SCHEMA: feeds.catalog})
     return matches.match_report(warehouse)
 

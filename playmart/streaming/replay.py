@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.operators.joins import lookup_join
-from playmart.operators.sizing import shuffle_partitions
+from playmart.operators.sizing import buckets_for, shuffle_partitions
 from playmart.schemas import StagingSchema
 from playmart.session import run_together, session_settings
 from playmart.sources import archive, filesystem, raw_files
@@ -45,8 +45,8 @@ def replay(warehouse: Warehouse, job: Callable[..., StreamingQuery], feeds: Mapp
     with scratch_scope(spark):
         inboxes = {schema: _prepare_inbox(spark, in_deliveries(rows)) for schema, rows in feeds.items()}
         streams = [read_deliveries(spark, inbox, schema) for schema, inbox in inboxes.items()]
-        # Every shuffle partition opens a state store at every restart, so more than one per core only adds cost.
-        partitions = min(shuffle_partitions(streams[0]), spark.sparkContext.defaultParallelism)
+        # Every shuffle partition opens a state store at every restart, so a small feed gets only one per core.
+        partitions = min(shuffle_partitions(streams[0]), max(map(buckets_for, feeds.values())))
         with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
             for no in range(DELIVERIES):
                 for inbox in inboxes.values():
@@ -55,11 +55,11 @@ def replay(warehouse: Warehouse, job: Callable[..., StreamingQuery], feeds: Mapp
 
 
 def replay_files(warehouse: Warehouse, job: Callable[..., StreamingQuery], lines: DataFrame) -> None:
-    """Like `replay` for raw log lines, which land as whole JSON Lines files."""
+    """Like `replay` for raw log lines, which land as whole JSON Lines files. The job is given their location."""
     spark = warehouse.spark
     with scratch_scope(spark), session_settings(spark, raw_files.small_file_settings(spark)):
         inbox = new_folder(spark, "inbox")
         landings = materialize(lines.groupBy("file_key").agg(F.max("last_modified").alias("delivered_at")))
         for files in in_deliveries(landings):
             archive.unpack_lines(lookup_join(lines, files, ["file_key"], "left_semi"), inbox)
-            job(warehouse, raw_files.stream_lines(spark, inbox)).awaitTermination()
+            job(warehouse, inbox).awaitTermination()

@@ -9,7 +9,7 @@ from playmart.functions.timestamps import DAY_MS, HOUR_MS, ms_to_timestamp, peri
 from playmart.operators.joins import lookup_join
 from playmart.operators.ordering import top_per_group
 from playmart.sources.scratch import materialize
-from playmart.sources.warehouse import Table, TableSpec, Warehouse, by_month, by_month_of_ms
+from playmart.sources.warehouse import Table, TableSpec, Warehouse, by_day, date_of_ms
 from playmart.streaming.runner import start_job
 
 PERIOD_MS, STEP_MS, CHART_LENGTH = DAY_MS, 6 * HOUR_MS, 10
@@ -18,12 +18,12 @@ _REACH_MS = PERIOD_MS - STEP_MS
 _SONG = ["artist", "song"]
 
 LISTENS = TableSpec(
-    "listens", {"slot": "bigint", "artist": "string", "song": "string", "user_id": "bigint"}, by_month_of_ms("slot")
+    "listens", {"slot": "bigint", "artist": "string", "song": "string", "user_id": "bigint"}, by_day(date_of_ms("slot"))
 )
 TRENDING_SONGS = TableSpec(
     "trending_songs",
     {"period_start": "timestamp_ntz", "chart_rank": "int", "artist": "string", "song": "string", "listeners": "bigint"},
-    by_month("period_start"),
+    by_day("period_start"),
 )
 
 
@@ -32,7 +32,7 @@ def _recount(listens: Table, batch: DataFrame) -> DataFrame:
     spans = materialize(
         batch.groupBy(*_SONG).agg((F.min("slot") - _REACH_MS).alias("first"), (F.max("slot") + _REACH_MS).alias("last"))
     )
-    in_reach = batch.selectExpr(f"explode(array(slot - {_REACH_MS}, slot + {_REACH_MS})) AS slot")
+    in_reach = batch.selectExpr(f"explode(array(slot - {_REACH_MS}, slot, slot + {_REACH_MS})) AS slot")
     return (
         lookup_join(listens.read_around(in_reach), spans, _SONG, "inner", spread_by=["user_id"])
         .where("slot BETWEEN first AND last")
@@ -51,13 +51,14 @@ def chart_trends(warehouse: Warehouse, log: DataFrame, interval: str | None = No
     """Keep each period's ten songs with most distinct listeners.
 
     A listen is stored once, not once per period. Counts only rise, so a new top ten is always found among the
-    old one and the songs of the batch. Listens that a repeated batch stores again change no distinct count.
+    old one and the songs of the batch. Only the days within a period's length of the batch are read.
     """
     listens, charts = warehouse.table(LISTENS), warehouse.table(TRENDING_SONGS)
     plays = log.where(is_play() & known("user_id", "ts", *_SONG))
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        listens.append(batch, clustered=True)
+        batch = materialize(batch.distinct())
+        listens.append_missing(batch)
         risers = materialize(_chart(_recount(listens, batch)))
         contenders = charts.read_around(risers).unionByName(risers)
         charts.replace(_chart(contenders.groupBy("period_start", *_SONG).agg(F.max("listeners").alias("listeners"))))

@@ -8,6 +8,7 @@ from playmart.events import ADVERT_PAGE, CONFIRM_UPGRADE_PAGE, is_play, known
 from playmart.functions.columns import floor_div
 from playmart.functions.timestamps import MINUTE_MS, ms_to_timestamp
 from playmart.operators.sets import missing_rows
+from playmart.sources.merged import MergedTable
 from playmart.sources.scratch import materialize
 from playmart.sources.warehouse import TableSpec, Warehouse, by_month, by_month_of_ms, by_user
 from playmart.streaming.runner import start_job
@@ -36,13 +37,22 @@ UPGRADE_ADVERTS = TableSpec(
 ADVERT_REACH_MS = 30 * MINUTE_MS
 
 
+def _latest_state(rows: DataFrame) -> DataFrame:
+    latest = (F.max(name).alias(name) for name in ("last_ts", "level", "last_song"))
+    return rows.groupBy("user_id").agg(F.min("first_ts").alias("first_ts"), *latest)
+
+
+def live_users(warehouse: Warehouse) -> MergedTable:
+    return MergedTable(warehouse.table(LIVE_USERS), _latest_state)
+
+
 def track_users(warehouse: Warehouse, log: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep each user's first and last activity, level and last song.
 
     Values are stored with the time of their event and merged by minimum and maximum, so neither the order of
     arrival nor a repeated batch matters.
     """
-    table = warehouse.table(LIVE_USERS)
+    table = live_users(warehouse)
     sightings = log.where(known("user_id", "ts")).select(
         "user_id",
         F.col("ts").cast("bigint").alias("first_ts"),
@@ -50,20 +60,11 @@ def track_users(warehouse: Warehouse, log: DataFrame, interval: str | None = Non
         F.when(known("level"), F.expr("struct(ts, item_in_session, level AS value)")).alias("level"),
         F.when(is_play() & known("song"), F.expr("struct(ts, item_in_session, song AS value)")).alias("last_song"),
     )
-
-    def merge(rows: DataFrame) -> DataFrame:
-        latest = (F.max(name).alias(name) for name in ("last_ts", "level", "last_song"))
-        return rows.groupBy("user_id").agg(F.min("first_ts").alias("first_ts"), *latest)
-
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        active = materialize(merge(batch))
-        table.replace(merge(table.read_around(active).unionByName(active)))
-
-    return start_job(warehouse, "track_users", sightings, apply_batch, interval)
+    return start_job(warehouse, "track_users", sightings, lambda batch, _: table.upsert(_latest_state(batch)), interval)
 
 
 def read_live_users(warehouse: Warehouse) -> DataFrame:
-    users = warehouse.table(LIVE_USERS).read()
+    users = live_users(warehouse).read()
     return users.select(
         "user_id",
         ms_to_timestamp("first_ts").alias("first_seen"),

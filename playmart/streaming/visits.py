@@ -12,12 +12,13 @@ from playmart.functions.columns import floor_div
 from playmart.functions.timestamps import MINUTE_MS, ms_to_timestamp
 from playmart.operators.joins import lookup_join
 from playmart.sources.scratch import materialize
-from playmart.sources.warehouse import TableSpec, Warehouse, by_month
-from playmart.streaming.runner import batch_table, new_events, read_batch, start_job, write_batch
+from playmart.sources.warehouse import Table, TableSpec, Warehouse, by_day
+from playmart.streaming.runner import batch_table, new_events, read_batch, start_job
 
 IDLE_MINUTES = 30
 _IDLE = f"INTERVAL {IDLE_MINUTES} MINUTES"
 
+# A visit lies in the folder of its first day. Those of a day or more, which any batch may reach, share the null one.
 VISITS = TableSpec(
     "visits",
     {
@@ -27,9 +28,12 @@ VISITS = TableSpec(
         "events": "bigint",
         "plays": "bigint",
     },
-    by_month("visit_start"),
+    by_day("if(visit_end < visit_start + INTERVAL 1 DAY, visit_start, NULL)"),
+)
+LONG_VISITS = (None,)
+VISIT_CHANGES = batch_table(
+    "visit_changes", {**VISITS.columns, "replaces": "array<struct<visit_start: timestamp_ntz, visit_end: timestamp_ntz>>"}
 )
-VISIT_CHANGES = batch_table("visit_changes", {**VISITS.columns, "replaces": "array<timestamp_ntz>"})
 
 
 def _bursts(events: DataFrame) -> DataFrame:
@@ -43,8 +47,15 @@ def _bursts(events: DataFrame) -> DataFrame:
     ).select(*VISITS.names)
 
 
+def _in_reach(visits: Table, bursts: DataFrame) -> DataFrame:
+    """The stored visits of the folders in which one that touches a burst can lie."""
+    days = f"explode(sequence(date(visit_start - {_IDLE}) - 1, date(visit_end + {_IDLE})))"
+    starts = bursts.selectExpr(f"{days} AS day").selectExpr("CAST(day AS timestamp_ntz) AS visit_start")
+    return visits.read({LONG_VISITS, *visits.partitions_of(starts.withColumn("visit_end", F.col("visit_start")))})
+
+
 def _changed_visits(stored: DataFrame, bursts: DataFrame) -> DataFrame:
-    """The visits that hold a new burst, each with the starts of the stored visits that it `replaces`."""
+    """The visits that hold a new burst, each with the spans of the stored visits that it `replaces`."""
     reach = bursts.groupBy("user_id").agg(
         F.expr(f"min(visit_start) - {_IDLE} AS earliest"), F.expr(f"max(visit_end) + {_IDLE} AS latest")
     )
@@ -61,7 +72,7 @@ def _changed_visits(stored: DataFrame, bursts: DataFrame) -> DataFrame:
             F.max("visit_end").alias("visit_end"),
             F.sum("events").alias("events"),
             F.sum("plays").alias("plays"),
-            F.collect_list(F.when(~F.col("is_new"), F.col("visit_start"))).alias("replaces"),
+            F.collect_list(F.when(~F.col("is_new"), F.struct("visit_start", "visit_end"))).alias("replaces"),
             F.max("is_new").alias("is_new"),
         )
         .where("is_new")
@@ -72,7 +83,7 @@ def track_visits(warehouse: Warehouse, log: DataFrame, interval: str | None = No
     """Keep each user's visits, which end after more than 30 idle minutes.
 
     Adding a batch to the stored visits twice would count it twice. Its changes are therefore recorded first,
-    and a repeated batch applies the recorded ones.
+    in the place of the last batch's, and a repeated batch applies the recorded ones.
     """
     visits, journal = warehouse.table(VISITS), warehouse.table(VISIT_CHANGES)
     events = new_events(
@@ -81,11 +92,13 @@ def track_visits(warehouse: Warehouse, log: DataFrame, interval: str | None = No
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if read_batch(journal, batch_id).isEmpty():
-            write_batch(journal, _changed_visits(visits.read(), materialize(_bursts(batch))), batch_id)
+            bursts = materialize(_bursts(batch))
+            found = materialize(_changed_visits(_in_reach(visits, bursts), bursts))
+            journal.replace_all(found.withColumn("batch_id", F.lit(batch_id)), clustered=True)
         changes = read_batch(journal, batch_id)
-        outdated = changes.selectExpr("user_id", "explode(array_append(replaces, visit_start)) AS visit_start")
-        months = visits.partitions_of(outdated)
-        kept = lookup_join(visits.read(months), outdated, outdated.columns, "left_anti")
-        visits.replace(kept.unionByName(changes.select(*VISITS.names)), months)
+        outdated = changes.selectExpr("user_id", "inline(array_append(replaces, struct(visit_start, visit_end)))")
+        days = visits.partitions_of(outdated)
+        kept = lookup_join(visits.read(days), outdated, outdated.columns, "left_anti")
+        visits.replace(kept.unionByName(changes.select(*VISITS.names)), days)
 
     return start_job(warehouse, "track_visits", events, apply_batch, interval, stateful=True)

@@ -1,20 +1,25 @@
 """The streaming jobs end with the right tables when deliveries come in the wrong order and a batch is repeated."""
 
+import os
+import time
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from playmart.cli import main
 from playmart.expected import expected_sql, with_definitions
-from playmart.plans import star
+from playmart.plans import staging, star
+from playmart.plans.queries import run_full_load
 from playmart.schemas import EVENT_SCHEMA, SONG_SCHEMA
 from playmart.sources import raw_files
 from playmart.sources.feeds import Feeds
 from playmart.streaming import activity, ingest, matches, queries, trends, users, visits
 from playmart.streaming.replay import in_deliveries
 from playmart.streaming.runner import read_deliveries
-from tests.building import tuples, write_json
+from tests.building import feed_table, tuples, write_json
 from tests.comparing import assert_same_table, run_sql
 
 
@@ -105,3 +110,43 @@ def test_each_raw_record_is_ingested_exactly_once(spark, warehouse, tmp_path):
     assert [row[1:3] for row in tuples(ingest.ingest_report(warehouse))] == [(2, 1), (2, 1)]
     quarantined = warehouse.table(ingest.QUARANTINE).read().selectExpr("line_no", "faults[0].reason")
     assert tuples(quarantined) == [(4, "malformed_json")] * 2
+
+
+def make_old(path) -> None:
+    os.utime(path, (0, time.time() - 30 * 24 * 3600))
+
+
+def test_a_delivery_that_keeps_an_old_modification_time_is_not_skipped(spark, warehouse, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for user_id in (1, 2):
+        pq.write_table(feed_table("log_events", [{"user_id": user_id, "ts": 1}]), tmp_path / f"inbox/{user_id}.parquet")
+        if user_id == 2:
+            make_old(tmp_path / "inbox/2.parquet")
+        job = users.track_users(warehouse, read_deliveries(spark, str(tmp_path / "inbox"), EVENT_SCHEMA))
+        job.awaitTermination()
+        assert [batch.numInputRows for batch in job.recentProgress] == [1]
+    assert [row[0] for row in tuples(users.read_live_users(warehouse))] == [1, 2]
+
+
+def test_raw_files_reach_the_star_once_however_old_and_across_a_crash(warehouse, tmp_path):
+    logs, songs = str(tmp_path / "logs"), str(tmp_path / "songs")
+    write_json(tmp_path / "songs/a.json", {"song_id": "S1", "title": "A", "duration": 1})
+    write_json(tmp_path / "songs/b.json", "made-up bad record")
+    write_json(tmp_path / "logs/2020/12/new.json", {"ts": 2, "userId": 1}, "made-up bad record")
+    run_and_crash(lambda: ingest.follow_files(warehouse, logs, songs))
+
+    write_json(tmp_path / "logs/2020/11/old.json", {"ts": 1, "song": "A", "length": 1}, {"ts": 2, "userId": 1}, "[]")
+    make_old(tmp_path / "logs/2020/11/old.json")
+    assert main(["follow", "--warehouse", warehouse.location, "--logs", logs, "--songs", songs]) == 0
+
+    assert tuples(warehouse.table(star.SONGPLAYS).read().select("songplay_id", "song_id")) == [(0, None), (1, "S1")]
+    assert star.star_counts(warehouse) == {"songplays": 2, "users": 1, "times": 2, "songs": 1, "artists": 1}
+    errors = tuples(staging.newest_errors(warehouse).select("file_key", "line_no"))
+    assert errors == [("2020/11/old.json", 3), ("2020/12/new.json", 2), ("b.json", 1)]
+
+
+def test_streamed_raw_files_equal_one_full_load(spark, odd_dir):
+    streamed = queries.stream_raw_logs_to_star(spark, odd_dir).toArrow()
+    loaded = run_sql(expected_sql(run_full_load), odd_dir)
+    assert_same_table(streamed.drop_columns("songplay_id"), loaded.drop_columns("songplay_id"))
+    assert len(streamed["songplay_id"].unique()) == streamed.num_rows

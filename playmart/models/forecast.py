@@ -1,4 +1,7 @@
-"""A seasonal forecast of plays per hour."""
+"""A seasonal forecast of plays per hour: the volume of a coming week, times each hour's share of a week.
+
+All history counts, the less the older it is. The windows see one row per level and hour, whatever the volume.
+"""
 
 from datetime import datetime
 
@@ -8,51 +11,85 @@ from pyspark.sql import functions as F
 from playmart.events import FREE, PAID, is_play, unique_events
 from playmart.functions.columns import floor_div
 from playmart.functions.timestamps import HOUR_MS, epoch_ms, ms_to_timestamp
+from playmart.sources.scratch import materialize
 
 WEEK_HOURS = 168
-HISTORY_WEEKS = 8
-HALF_LIFE_WEEKS = 4
-# An hour of the week with this many plays on average is trusted half by itself, half through the smooth profile.
-TRUSTED_PLAYS = 500
-# A one-off surge must not be projected onto every week, so no past hour counts for more than twice a busy one.
-SURGE_FACTOR, BUSY_QUANTILE = 2, 0.99
+# The volume of listening changes faster than its rhythm.
+SHAPE_HALF_LIFE_WEEKS, VOLUME_HALF_LIFE_WEEKS = 4, 1.5
+# An hour of the week that is so many standard errors off the smooth profile is trusted half by itself.
+TRUSTED_ERRORS = 3.5
+# An hour is a one-off surge if it exceeds this multiple of the same hour in every other week, by more than chance.
+SURGE_FACTOR, SURGE_DEVIATIONS = 2, 4
+
 
+def _hourly_plays(log: DataFrame, origin_ms: int, horizon: int) -> DataFrame:
+    """(level, hour, plays), with hours counted from the origin up to `horizon`.
 
-def _hourly_plays(log: DataFrame, origin_ms: int, hours: range) -> DataFrame:
-    """(level, hour, plays) for each of the hours counted from the origin, also for those without a play."""
-    in_range = F.col("ts").between(origin_ms + hours.start * HOUR_MS, origin_ms + hours.stop * HOUR_MS - 1)
+    Silent hours are listed from the last week on, and in every earlier week that has a play.
+    """
     plays = unique_events(
-        log.where(is_play() & F.col("level").isin(FREE, PAID) & in_range),
+        log.where(is_play() & F.col("level").isin(FREE, PAID) & (F.col("ts") < origin_ms + horizon * HOUR_MS)),
         "level",
         floor_div(F.col("ts") - origin_ms, HOUR_MS).alias("hour"),
     )
-    silence = log.sparkSession.range(hours.start, hours.stop).select(F.explode(F.lit([FREE, PAID])), "id", F.lit(0))
-    tallies = plays.withColumn("plays", F.lit(1)).union(silence)
-    return tallies.groupBy("level", "hour").agg(F.sum("plays").alias("plays"))
+    counts = materialize(plays.groupBy("level", "hour").agg(F.count("*").alias("plays")))
+    weeks = counts.where("hour < 0").selectExpr("level", f"hour - pmod(hour, {WEEK_HOURS}) AS first").distinct()
+    earlier = weeks.selectExpr("level", f"explode(sequence(first, first + {WEEK_HOURS - 1}))", "0")
+    latest = log.sparkSession.range(-WEEK_HOURS, horizon).select(F.explode(F.lit([FREE, PAID])), "id", F.lit(0))
+    return counts.union(earlier).union(latest).groupBy("level", "hour").agg(F.sum("plays").alias("plays"))
+
+
+def _total(amount: Column | str, *by: str) -> Column:
+    return F.sum(amount).over(Window.partitionBy("level", *by))
 
 
 def _with_evidence(hours: DataFrame) -> DataFrame:
-    """Give the past hours, from the first week with plays on, a `weight` by their age and their `usual_plays`."""
-    level = Window.partitionBy("level")
-    first_week = F.min(F.expr("if(plays > 0, week, NULL)")).over(level)
-    weight = F.when(F.col("week").between(first_week, -1), F.pow(2, F.col("week") / HALF_LIFE_WEEKS))
-    busy_hour = F.percentile(F.expr("if(weight > 0, plays, NULL)"), BUSY_QUANTILE).over(level)
-    return hours.withColumn("weight", weight).withColumn("usual_plays", F.least("plays", SURGE_FACTOR * busy_hour))
+    """Give each past hour its `usual` plays, its week's `volume` of those, and a `weight` by its age.
+
+    A surge must not be projected onto every week, so it counts like the busiest other week's same hour. A peak that
+    comes back every week is no surge, and neither is growth: weeks are compared by their typical hours.
+    """
+    same_hour = Window.partitionBy("level", "weekday", "hour_of_day").orderBy("week")
+    past = F.when(F.col("week") < 0, F.col("plays"))
+    hours = hours.withColumn("typical", F.percentile(past, 0.75).over(Window.partitionBy("level", "week")) + 1)
+    rival = F.col("typical") * F.greatest(
+        F.max((past + 1) / F.col("typical")).over(same_hour.rowsBetween(Window.unboundedPreceding, -1)),
+        F.max((past + 1) / F.col("typical")).over(same_hour.rowsBetween(1, Window.unboundedFollowing)),
+    )
+    is_surge = past > SURGE_FACTOR * rival + SURGE_DEVIATIONS * F.sqrt(rival)
+    return hours.withColumn("usual", F.when(is_surge, F.greatest(rival - 1, F.lit(0))).otherwise(past)).withColumns(
+        {"volume": _total("usual", "week"), "weight": F.pow(2, F.col("week") / SHAPE_HALF_LIFE_WEEKS)}
+    )
+
+
+def _share(*by: str) -> Column:
+    """The share of a week's plays that falls on an average past hour with the same values of `by`."""
+    return F.try_divide(_total(F.expr("weight * usual"), *by), _total(F.expr("weight * volume"), *by))
+
+
+def _coming_volume() -> Column:
+    """The weighted mean of all weeks since the first play. Silent ones have no rows, so the weights are a series."""
+    decay = 0.5 ** (1 / VOLUME_HALF_LIFE_WEEKS)
+    weeks = -F.min(F.expr("if(usual > 0, week, NULL)")).over(Window.partitionBy("level"))
+    return _total(F.pow(decay, -1 - F.col("week")) * F.col("usual")) * (1 - decay) / (1 - F.pow(decay, weeks))
 
 
-def _recent_mean(*by: str) -> Column:
-    """The plays in an average past hour with the same values of `by`."""
-    alike = Window.partitionBy("level", *by)
-    return F.try_divide(F.sum(F.col("usual_plays") * F.col("weight")).over(alike), F.sum("weight").over(alike))
+def _blended_share() -> Column:
+    """Between `smooth` and `own`: the closer to `own`, the better its weeks agree that it differs."""
+    slot = ("weekday", "hour_of_day")
+    exposure = _total(F.expr("weight * volume"), *slot)
+    scatter = _total(F.expr("pow(weight, 2) * (pow(usual - own * volume, 2) + greatest(own, smooth) * volume) / 2"), *slot)
+    evidence = F.try_divide(F.pow((F.col("own") - F.col("smooth")) * exposure / TRUSTED_ERRORS, 2), scatter) ** 2
+    return (F.col("smooth") + evidence * F.col("own")) / (1 + evidence)
 
 
 def hourly_forecast(log: DataFrame, cutoff: datetime, days: int = 14) -> DataFrame:
     """Forecast each level's plays for every hour from `cutoff` on, beside the actual and last week's plays.
 
-    The forecast is the level's profile over the day times a factor for the weekday. The busier an hour of the
-    week, the more its own mean counts instead. The windows see one row per level and hour, whatever the volume.
+    An hour's share is the level's profile over the day times a factor for the weekday, unless that hour of the week
+    has steadily differed from it.
     """
-    hours = _hourly_plays(log, epoch_ms(cutoff), range(-HISTORY_WEEKS * WEEK_HOURS, days * 24)).withColumns(
+    hours = _hourly_plays(log, epoch_ms(cutoff), days * 24).withColumns(
         {
             "week": floor_div("hour", WEEK_HOURS),
             "weekday": F.pmod(floor_div("hour", 24), F.lit(7)),
@@ -60,13 +97,15 @@ def hourly_forecast(log: DataFrame, cutoff: datetime, days: int = 14) -> DataFra
             "hour_start": ms_to_timestamp(F.col("hour") * HOUR_MS + epoch_ms(cutoff)),
         }
     )
-    own = _recent_mean("weekday", "hour_of_day")
-    smooth = _recent_mean("hour_of_day") * F.try_divide(_recent_mean("weekday"), _recent_mean())
-    trust = smooth / (smooth + TRUSTED_PLAYS)
+    shares = {
+        "own": _share("weekday", "hour_of_day"),
+        "smooth": _share("hour_of_day") * _share("weekday") * WEEK_HOURS,
+    }
     last_week = F.max(F.expr("if(week = -1, plays, NULL)")).over(Window.partitionBy("level", "weekday", "hour_of_day"))
     return (
         _with_evidence(hours)
-        .withColumns({"naive_plays": last_week, "forecast_plays": F.zeroifnull(trust * own + (1 - trust) * smooth)})
+        .withColumns(shares)
+        .withColumns({"naive_plays": last_week, "forecast_plays": F.zeroifnull(_coming_volume() * _blended_share())})
         .where("hour >= 0")
         .selectExpr("level", "hour_start", "plays AS actual_plays", "naive_plays", "forecast_plays")
     )

@@ -41,6 +41,6 @@ def estimate_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A vector per song, learned from the order of plays, for radio and similar-song search."""
+    """A vector for every catalogue song, learned from the order of plays, for radio and similar-song search."""
     feeds = Feeds(spark, data_dir)
-    return embeddings.song_vectors(star.with_song_ids(feeds.log, feeds.catalog, "inner"))
+    return embeddings.catalog_vectors(star.with_song_ids(feeds.log, feeds.catalog, "inner"), feeds.catalog)

@@ -1,8 +1,8 @@
 """Song recommendations from the artists that a user plays, the artists played next to those, and the overall chart.
 
-Songs stand on shelves, most heard first: one shelf per artist, and the null shelf for all songs. A song scores the
-user's interest in its shelf times its share of that shelf's listening. Scores fall along a shelf, so the best unheard
-songs are found exactly by looking at the front of each, and no user is scored against the whole catalogue.
+Songs stand on shelves, most heard first: one per artist, one per scene of artists, and the null shelf for all songs. A
+song scores the user's interest in its shelf times its share of that shelf's listening. Scores fall along a shelf, so
+the best unheard songs are found exactly by looking at the front of each, and no user meets the whole catalogue.
 """
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from playmart.events import SESSION, known
 from playmart.functions.columns import floor_div
 from playmart.functions.timestamps import HOUR_MS
+from playmart.operators.graphs import modularity_communities
 from playmart.operators.joins import lookup_join, splittable_join
-from playmart.operators.ordering import number_within, top_per_group, with_next
+from playmart.operators.ordering import number_rows, number_within, top_per_group, with_next
 from playmart.sources.scratch import materialize, scratch_scope
 from playmart.sources.warehouse import TableSpec, Warehouse
 
@@ -20,8 +21,10 @@ RECOMMENDATIONS = TableSpec(
     "recommendations", {"user_id": "bigint", "song_rank": "int", "song_id": "string", "score": "double"}
 )
 
-# An artist counts as related to another if this share of the other's changes of artist lead to or from it.
-RELATED_SHARE = 0.04
+# A link with this share of an artist's changes of artist leads to the other's own shelf, a weaker one to its scene's.
+DIRECT_SHARE = 0.04
+# The communities of artists are dealt onto so many shelves.
+SCENES = 64
 # How much related artists and the overall chart count, beside 1 for the user's own artists.
 RELATED_WEIGHT = 2.0
 CHART_WEIGHT = 1.0
@@ -29,19 +32,38 @@ CHART_WEIGHT = 1.0
 _PLACES_PER_ROW = 10_000
 
 
-def _related_artists(plays: DataFrame) -> DataFrame:
-    """(shelf, related, share) for the artists that are often played just before or after each artist."""
+def _artist_links(plays: DataFrame) -> DataFrame:
+    """(one, two, count): how often each two artists are played right after each other."""
     credited, order = plays.where(known("session_id", "artist_id")), ["ts", "song_id", "artist_id"]
-    changes = materialize(
+    return (
         with_next(credited, SESSION, order, floor_div("ts", HOUR_MS), following="artist_id")
         .where("artist_id <> following")
-        .selectExpr("stack(2, artist_id, following, following, artist_id) AS (shelf, related)")
-        .groupBy("shelf", "related")
+        .groupBy(F.least("artist_id", "following").alias("one"), F.greatest("artist_id", "following").alias("two"))
         .count()
     )
-    totals = changes.groupBy("shelf").agg(F.sum("count").alias("total"))
-    shares = splittable_join(changes, totals, ["shelf"]).selectExpr("shelf", "related", "count / total AS share")
-    return shares.where(F.col("share") >= RELATED_SHARE)
+
+
+def _scenes(links: DataFrame) -> DataFrame:
+    """(artist_id, scene) for the linked artists. The largest communities all get different scenes."""
+    members = materialize(modularity_communities(links))
+    sizes = members.groupBy("community").agg(F.sum("degree").alias("size"))
+    ranked = splittable_join(members, number_rows(sizes, [F.desc("size"), "community"], "rank"), ["community"])
+    return ranked.selectExpr("node AS artist_id", f"concat('scene:', rank % {SCENES}) AS scene")
+
+
+def _related_shelves(links: DataFrame, scenes: DataFrame) -> DataFrame:
+    """(shelf, related, share): where listening goes from each artist's shelf. The shares of a shelf sum to 1.
+
+    Every link counts in full. Pooling the weak ones by scene still leaves an artist only a fixed number of rows.
+    """
+    changes = links.selectExpr("stack(2, one, two, two, one) AS (source, artist_id)", "count")
+    totals = changes.groupBy("source").agg(F.sum("count").alias("total"))
+    shares = splittable_join(splittable_join(changes, totals, ["source"]), scenes, ["artist_id"]).selectExpr(
+        "concat('artist:', source) AS shelf",
+        f"if(count / total >= {DIRECT_SHARE}, concat('artist:', artist_id), scene) AS related",
+        "count / total AS share",
+    )
+    return shares.groupBy("shelf", "related").agg(F.sum("share").alias("share"))
 
 
 def _interests(shelved: DataFrame, related: DataFrame) -> DataFrame:
@@ -82,14 +104,18 @@ def recommend(warehouse: Warehouse, plays: DataFrame, count: int = 10) -> None:
         plays = materialize(
             plays.where(known("user_id", "ts", "song_id")).select(*SESSION, "ts", "song_id", "artist_id").distinct()
         )
+        links = materialize(_artist_links(plays))
+        scenes = materialize(_scenes(links))
         artists = plays.groupBy("song_id").agg(F.min("artist_id").alias("artist_id"))
+        artists = splittable_join(artists, scenes, ["artist_id"], "left")
         heard = materialize(splittable_join(plays.select("user_id", "song_id").distinct(), artists, ["song_id"]))
-        shelved = heard.withColumn("shelf", F.expr("explode(array_distinct(array(artist_id, NULL)))"))
+        own_shelves = "array_distinct(array(concat('artist:', artist_id), scene, NULL))"
+        shelved = heard.withColumn("shelf", F.explode(F.expr(own_shelves)))
         audiences = shelved.groupBy("shelf", "song_id").agg(F.count("*").alias("listeners"))
         shelves = materialize(number_within(audiences, ["shelf"], [F.desc("listeners"), "song_id"], "place"))
 
         scores = (
-            _contenders(materialize(_interests(shelved, _related_artists(plays))), shelves, count)
+            _contenders(materialize(_interests(shelved, _related_shelves(links, scenes))), shelves, count)
             .union(heard.selectExpr("user_id", "song_id", "NULL AS score"))
             .groupBy("user_id", "song_id")
             .agg(F.max("score").alias("score"), F.every(known("score")).alias("is_unheard"))

@@ -70,6 +70,15 @@ def test_recommendations_score_as_well_as_the_best_of_all_songs(spark, warehouse
     assert best_scores(count=3) == pytest.approx(best_scores(count=80))
 
 
+def test_an_artist_with_a_hundred_equal_neighbours_still_leads_to_them(spark, warehouse):
+    rows = [(no, 1, ts, song, song) for no in range(100) for ts, song in enumerate(["hub", f"neighbour {no}"])]
+    rows += [(100 + no, 1, 0, f"hit {no % 200}", f"hit {no % 200}") for no in range(1000)]
+    columns = "user_id bigint, session_id bigint, ts bigint, song_id string, artist_id string"
+    recommender.recommend(warehouse, small_frame(spark, [*rows, (-1, 1, 0, "hub", "hub")], columns))
+    chosen = tuples(warehouse.table(recommender.RECOMMENDATIONS).read().where("user_id = -1"))
+    assert [row[2].split()[0] for row in chosen] == ["neighbour"] * 10
+
+
 def test_churn_risk_ranks_leavers_higher_without_seeing_the_future(spark, recorded_dir):
     scored = tuples(queries.predict_churn(spark, recorded_dir))
     assert [row[:3] for row in scored] == sql_rows(
@@ -131,6 +140,21 @@ def test_forecast_does_not_repeat_a_surge(spark):
     assert predicted == pytest.approx([0] * 336 + [1] * 336, abs=0.1)
 
 
+def test_forecast_learns_a_weekly_peak_and_is_not_misled_by_a_stray_old_play(spark):
+    hours = np.arange(-10 * 168, 2 * 168)
+    counts = np.random.default_rng(0).poisson(np.where(hours % 168 == 50, 200, 3))
+    times = [1_600_000_000, *(CUTOFF_MS + hour * HOUR_MS + no for hour, n in zip(hours, counts) for no in range(n))]
+    log = log_of(spark, [{"ts": ts, "page": "NextSong", "level": "free"} for ts in times])
+    actual, naive, predicted = np.array([row[2:] for row in tuples(forecast.hourly_forecast(log, DEFAULT_CUTOFF))]).T
+    assert predicted[50] == pytest.approx(200, rel=0.1)
+    assert np.linalg.norm(predicted - actual) < 0.9 * np.linalg.norm(naive - actual)
+
+
+def test_forecast_counts_history_however_old(spark):
+    log = log_of(spark, [{"ts": CUTOFF_MS - 140 * DAY_MS, "page": "NextSong", "level": "free"}])
+    assert 0 < tuples(forecast.hourly_forecast(log, DEFAULT_CUTOFF))[0][4] < 0.01
+
+
 @pytest.mark.parametrize("artist_id", ["artist_id", "if(pmod(hash(song_id), 3) = 0, 'various', artist_id)"])
 def test_release_years_beat_the_median_even_with_a_catch_all_artist(spark, recorded_dir, artist_id):
     catalog = Feeds(spark, recorded_dir).catalog.withColumn("artist_id", F.expr(artist_id))
@@ -152,7 +176,7 @@ def test_own_years_and_repeats_do_not_move_an_estimate(spark):
 def test_song_vectors_tell_which_songs_will_follow_each_other(spark, recorded_dir):
     feeds = Feeds(spark, recorded_dir)
     past = with_song_ids(feeds.log.where(F.col("ts") < CUTOFF_MS), feeds.catalog)
-    vectors = {row.song_id: np.array(row.embedding) for row in embeddings.song_vectors(past).collect()}
+    vectors = {row.song_id: np.array(row.embedding) for row in embeddings.song_vectors(past).dropna().collect()}
     assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1, abs=1e-5)
 
     later = """SELECT song_id,
@@ -162,3 +186,17 @@ def test_song_vectors_tell_which_songs_will_follow_each_other(spark, recorded_di
     firsts, seconds = (np.array([vectors[song] for song in side]) for side in zip(*pairs))
     strangers = np.random.default_rng(0).permutation(seconds)
     assert share_ranked_above((firsts * seconds).sum(axis=1), (firsts * strangers).sum(axis=1)) > 0.75
+
+
+def test_every_catalogue_song_has_a_unit_vector(spark, recorded_dir):
+    rows = tuples(queries.song_embeddings(spark, recorded_dir))
+    songs = sql_rows("SELECT DISTINCT song_id FROM song_records WHERE song_id IS NOT NULL", recorded_dir)
+    assert [row[:1] for row in rows] == sorted(songs)
+    assert np.linalg.norm([row[2] for row in rows], axis=1) == pytest.approx(1, abs=1e-5)
+    assert {row[3] for row in rows} == {"sessions", "artist", "catalog"}
+
+
+def test_songs_have_vectors_before_anything_is_played(spark):
+    catalog = catalog_of(spark, [{"song_id": "A"}, {}])
+    [song] = embeddings.catalog_vectors(with_song_ids(log_of(spark, []), catalog), catalog, dimensions=4).collect()
+    assert song == ("A", 0, [0.5] * 4, "catalog")

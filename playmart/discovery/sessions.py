@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart.events import SESSION, is_play, known
 from playmart.functions.columns import floor_div
 from playmart.functions.timestamps import HOUR_MS
-from playmart.operators.baskets import PairSearch, frequent_sets
+from playmart.operators.baskets import frequent_sets, twin_pairs
 from playmart.operators.graphs import modularity_communities, page_rank
 from playmart.operators.joins import splittable_join
 from playmart.operators.ordering import top_per_group, with_previous
@@ -17,18 +17,32 @@ SIMILARITY_DECIMALS = 9
 
 
 def song_neighbours(facts: DataFrame, count: int = 10, min_sessions: int = 2) -> DataFrame:
-    """Each song's closest songs, by the cosine similarity of the sets of sessions in which they are heard."""
+    """Each song's closest songs, by the cosine similarity of the sets of sessions in which they are heard.
+
+    Songs with the same sessions have the same neighbours but for themselves, so one list with a spare place serves
+    them all. Ties go to the least id, so only the first few of the closest classes' first few songs can be on it.
+    """
     holdings = materialize(facts.where(known(*SESSION, "song_id")).selectExpr(*SESSION, "song_id AS item").distinct())
-    pairs = PairSearch(holdings, SESSION, min_sessions).frequent()
+    songs, pairs = twin_pairs(holdings, SESSION, min_sessions)
+    leaders = songs.where("item = leader")
     for side in ("item", "other"):
-        pairs = splittable_join(pairs, holdings.groupBy("item").count().toDF(side, f"{side}_sessions"), [side])
-    scored = pairs.selectExpr(
-        "stack(2, item, other, other, item) AS (song_id, other_song_id)",
+        pairs = splittable_join(pairs, leaders.select("item", "size").toDF(side, f"{side}_sessions"), [side])
+    classes = pairs.selectExpr(
+        "stack(2, item, other, other, item) AS (leader, other_leader)",
         "shared AS shared_sessions",
         "shared / sqrt(CAST(item_sessions AS double) * other_sessions) AS similarity",
-    )
-    closest_first = [F.round("similarity", SIMILARITY_DECIMALS).desc(), "other_song_id"]
-    return top_per_group(scored, ["song_id"], closest_first, count, "neighbour_rank").select(
+    ).union(leaders.where("twins > 1").selectExpr("leader", "leader", "size", "1D"))
+
+    def closest(rows: DataFrame, owner: str, neighbour: str, places: int) -> DataFrame:
+        closest_first = [F.round("similarity", SIMILARITY_DECIMALS).desc(), neighbour]
+        return top_per_group(rows.drop("neighbour_rank"), [owner], closest_first, places, "neighbour_rank")
+
+    firsts = top_per_group(songs, ["leader"], ["item"], count + 1, "place").select("leader", "item")
+    lists = closest(classes, "leader", "other_leader", count + 1)
+    lists = splittable_join(lists, firsts.toDF("other_leader", "other_song_id"), ["other_leader"])
+    lists = closest(lists, "leader", "other_song_id", count + 1)
+    neighbours = splittable_join(songs.selectExpr("item AS song_id", "leader"), lists, ["leader"])
+    return closest(neighbours.where("song_id <> other_song_id"), "song_id", "other_song_id", count).select(
         "song_id", "neighbour_rank", "other_song_id", "shared_sessions", "similarity"
     )
 
@@ -46,12 +60,21 @@ def artist_sets(log: DataFrame, min_sessions: int = 10, max_size: int = 4) -> Da
 
 
 def artist_scenes(log: DataFrame, min_sessions: int = 2) -> DataFrame:
-    """Communities of artists that share sessions, each named after its least member."""
-    links = PairSearch(_session_artists(log), SESSION, min_sessions).frequent()
-    members = materialize(modularity_communities(links))
-    scenes = members.groupBy("community").agg(F.min("node").alias("name"), F.count("*").alias("size"))
+    """Communities of artists that share sessions, each named after its least member.
+
+    Artists with the same sessions enter the search as one node, which carries the weights of all their links.
+    """
+    artists, links = twin_pairs(_session_artists(log), SESSION, min_sessions)
+    leaders = artists.where("item = leader")
+    for side in ("item", "other"):
+        links = splittable_join(links, leaders.select("item", "twins").toDF(side, f"{side}_twins"), [side])
+    links = links.selectExpr("item", "other", "shared * item_twins * other_twins")
+    inner_links = leaders.where("twins > 1").selectExpr("item", "item", "size * (twins * (twins - 1) div 2)")
+    nodes = modularity_communities(links.union(inner_links)).withColumnRenamed("node", "leader")
+    members = materialize(splittable_join(artists, nodes, ["leader"]))
+    scenes = members.groupBy("community").agg(F.min("item").alias("name"), F.count("*").alias("community_size"))
     return splittable_join(members, scenes, ["community"]).selectExpr(
-        "node AS artist", "degree AS link_weight", "name AS community", "size AS community_size"
+        "item AS artist", "degree div twins AS link_weight", "name AS community", "community_size"
     )
 
 

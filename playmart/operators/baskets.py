@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import splittable_join
 from playmart.operators.ordering import number_rows, top_per_group
-from playmart.operators.sets import union_all
+from playmart.operators.sets import equal_sets, union_all
 from playmart.operators.sizing import shuffle_partitions
 from playmart.sources.scratch import materialize
 
@@ -102,6 +102,17 @@ class PairSearch:
         ).distinct()
 
 
+def twin_pairs(holdings: DataFrame, basket: Sequence[str], min_shared: int) -> tuple[DataFrame, DataFrame]:
+    """The frequent pairs between classes of twins, which are items that lie in exactly the same baskets.
+
+    Returns the (item, size, leader, twins) of every item that is in `min_shared` baskets or more, and the (item,
+    other, shared) pairs of the leaders. Twins share all their `size` baskets, so their own pairs are never listed.
+    """
+    items = materialize(equal_sets(holdings, "item", basket, min_shared))
+    leading = splittable_join(holdings, items.where("item = leader").select("item"), ["item"], "left_semi")
+    return items, PairSearch(materialize(leading), basket, min_shared).frequent()
+
+
 def frequent_sets(
     holdings: DataFrame, basket: Sequence[str], min_shared: int, max_size: int, tile_items: int = TILE_ITEMS
 ) -> DataFrame:

@@ -5,21 +5,41 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import splittable_join
 from playmart.operators.sets import union_all
+from playmart.operators.sizing import shuffle_partitions
 from playmart.sources.scratch import materialize
 
 # Comparing this many pairs in a join costs about as much as making and shuffling one more row.
 PAIRS_PER_ROW = 4
+# A block that cannot be subdivided is paired in tiles of so many rows of each side.
+TILE_ROWS = 1024
 
 Refiner = Callable[[DataFrame], DataFrame]
 
 
 def _crowded_blocks(left: DataFrame, right: DataFrame, pairs_per_row: float) -> DataFrame:
-    """The blocks that can be subdivided, and for which that is cheaper than pairing their rows."""
+    """The blocks that are `divisible` more cheaply than paired, and the others that exceed a tile, with their strips."""
     both = left.selectExpr("block", "fan_out", "1 AS is_left").union(right.selectExpr("block", "fan_out", "0"))
-    pairs = F.sum("is_left").cast("double") * F.sum(1 - F.col("is_left"))
-    is_crowded = (F.count("fan_out") == F.count("*")) & (pairs > F.sum("fan_out") * pairs_per_row)
-    return both.groupBy("block").agg(is_crowded.alias("is_crowded")).where("is_crowded").select("block")
+    lefts, rights = F.sum("is_left"), F.sum(1 - F.col("is_left"))
+    pairs = lefts.cast("double") * rights
+    return (
+        both.groupBy("block")
+        .agg(
+            ((F.count("fan_out") == F.count("*")) & (pairs > F.sum("fan_out") * pairs_per_row)).alias("divisible"),
+            (pairs > TILE_ROWS**2).alias("is_large"),
+            F.ceil(lefts / TILE_ROWS).alias("_across"),
+            F.ceil(rights / TILE_ROWS).alias("_down"),
+        )
+        .where("divisible OR is_large")
+    )
+
+
+def _in_tiles(rows: DataFrame, blocks: DataFrame, own: str, other: str) -> DataFrame:
+    """The rows of the given blocks, each in one strip of its `own` side and copied to every strip of the `other`."""
+    tile = {own: F.pmod(F.xxhash64(*rows.columns), own), other: F.expr(f"explode(sequence(0, {other} - 1))")}
+    tiled = splittable_join(rows, blocks.select("block", own, other), ["block"]).withColumns(tile)
+    return tiled.repartition(shuffle_partitions(rows), "block", "_across", "_down")
 
 
 def blocked_pairs(
@@ -29,18 +49,24 @@ def blocked_pairs(
 
     A refiner replaces each row by rows in finer blocks, such that a wanted pair in a block shares at least one
     of the finer ones. It sets `block`, and `fan_out`: the number of rows that refining again would yield, or
-    null once that is no longer possible.
+    null once that is no longer possible. A large block that is not refined is cut into tiles for different tasks.
     """
 
-    def pair_up(ones: DataFrame, others: DataFrame) -> DataFrame:
+    def pair_up(ones: DataFrame, others: DataFrame, *tile: str) -> DataFrame:
         # Size estimates ignore how refining multiplies rows, and would otherwise invite a broadcast.
-        return ones.drop("fan_out").join(others.drop("fan_out").hint("merge"), "block")
+        return ones.drop("fan_out").join(others.drop("fan_out").hint("merge"), ["block", *tile]).drop(*tile)
 
     pairs = []
     while True:
         left, right = refine_left(left), refine_right(right)
         crowded = materialize(_crowded_blocks(left, right, pairs_per_row))
-        if crowded.isEmpty():
+        kinds = {row.divisible for row in crowded.select("divisible").distinct().collect()}
+        if not kinds:
             return union_all([*pairs, pair_up(left, right)])
         pairs.append(pair_up(left.join(crowded, "block", "left_anti"), right.join(crowded, "block", "left_anti")))
-        left, right = (materialize(side.join(crowded, "block", "left_semi")) for side in (left, right))
+        if False in kinds:
+            final, tile = crowded.where("NOT divisible"), ("_across", "_down")
+            pairs.append(pair_up(_in_tiles(left, final, *tile), _in_tiles(right, final, *tile[::-1]), *tile))
+        if True not in kinds:
+            return union_all(pairs)
+        left, right = (materialize(side.join(crowded.where("divisible"), "block", "left_semi")) for side in (left, right))

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from playmart.operators.blocking import PAIRS_PER_ROW, Refiner, blocked_pairs
 from playmart.operators.joins import splittable_join
 from playmart.operators.ordering import number_within
-from playmart.operators.sets import FINGERPRINT, fingerprint
+from playmart.operators.sets import equal_sets
+from playmart.operators.sizing import shuffle_partitions
 from playmart.sources.scratch import materialize
 
 MAX_BLOCK_ITEMS = 3
+OWNERS_PER_STRIP = 64
 
 
 def _at_least(share: Fraction, size: Column) -> Column:
@@ -23,19 +25,6 @@ def _at_least(share: Fraction, size: Column) -> Column:
     return F.ceil(size * share.numerator / share.denominator)
 
 
-def _equal_sets(members: DataFrame, min_size: int) -> DataFrame:
-    """(owner, size, leader) for all large enough sets, where the leader is the least owner of the same set."""
-    content = ["size", *FINGERPRINT]
-    sets = (
-        members.select("owner", *fingerprint(["item"]))
-        .groupBy("owner")
-        .agg(F.count("*").alias("size"), *(F.bit_xor(name).alias(name) for name in FINGERPRINT))
-        .where(F.col("size") >= min_size)
-    )
-    leaders = sets.groupBy(*content).agg(F.min("owner").alias("leader"))
-    return splittable_join(sets, leaders, content).select("owner", "size", "leader")
-
-
 def _prefix_side(ordered: DataFrame, side: str, overlap_share: Fraction) -> tuple[DataFrame, Refiner]:
     """The unblocked sets of one side of the join, and the refiner that adds one more item to their blocks.
 
@@ -92,6 +81,32 @@ def _similar_leaders(members: DataFrame, threshold: Fraction, pairs_per_row: flo
     )
 
 
+def _owner_pairs(leader_pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Expand pairs of leaders to all pairs of their twins. These are cut into strips, and each tile has its own key."""
+    sets = sets.withColumn("strips", F.ceil(F.col("twins") / OWNERS_PER_STRIP))
+    strips = sets.groupBy("leader", F.pmod(F.xxhash64("owner"), "strips")).agg(F.collect_list("owner"))
+    tiles, tile = leader_pairs, ["small_owner", "large_owner"]
+
+    def spread(rows: DataFrame) -> DataFrame:
+        # The partition count is fixed, because merging small partitions would ignore how the rows multiply.
+        return rows.repartition(shuffle_partitions(rows), *tile)
+
+    for side in ("small", "large"):
+        counts = sets.where("owner = leader").selectExpr(f"owner AS {side}_owner", "strips")
+        tiles = spread(tiles.join(counts, f"{side}_owner"))
+        tiles = tiles.withColumn(f"{side}_strip", F.expr("explode(sequence(0, strips - 1))")).drop("strips")
+        tile.append(f"{side}_strip")
+    for side in ("small", "large"):
+        strip = [f"{side}_owner", f"{side}_strip"]
+        tiles = splittable_join(tiles, strips.toDF(*strip, f"{side}_twins").hint("merge"), strip)
+    return (
+        spread(tiles)
+        .withColumn("one", F.explode("small_twins"))
+        .withColumn("two", F.explode("large_twins"))
+        .where("small_owner <> large_owner OR one < two")
+    )
+
+
 def similar_sets(
     members: DataFrame, threshold: Fraction, min_size: int = 1, pairs_per_row: float = PAIRS_PER_ROW
 ) -> DataFrame:
@@ -100,14 +115,9 @@ def similar_sets(
     `members` has two columns, owner and item, and no repeats. Equal sets are searched for only once.
     """
     members = materialize(members.toDF("owner", "item"))
-    sets = materialize(_equal_sets(members, min_size))
-    leaders = sets.where("owner = leader").drop("leader")
+    sets = materialize(equal_sets(members, "owner", ["item"], min_size))
+    leaders = sets.where("owner = leader").select("owner", "size")
     with_themselves = leaders.selectExpr("owner", "owner", "size", "1D")
-    return (
-        _similar_leaders(members.join(leaders, "owner"), threshold, pairs_per_row)
-        .union(with_themselves)
-        .join(sets.selectExpr("leader AS small_owner", "owner AS one"), "small_owner")
-        .join(sets.selectExpr("leader AS large_owner", "owner AS two"), "large_owner")
-        .where("small_owner <> large_owner OR one < two")
-        .selectExpr("least(one, two) AS owner", "greatest(one, two) AS other", "shared", "similarity")
-    )
+    leader_pairs = _similar_leaders(members.join(leaders, "owner"), threshold, pairs_per_row).union(with_themselves)
+    pairs = _owner_pairs(leader_pairs, sets)
+    return pairs.selectExpr("least(one, two) AS owner", "greatest(one, two) AS other", "shared", "similarity")

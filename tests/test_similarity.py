@@ -9,7 +9,9 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.operators.baskets import PairSearch, frequent_sets
+from playmart.discovery.sessions import artist_scenes, song_neighbours
+from playmart.operators import blocking
+from playmart.operators.baskets import PairSearch, frequent_sets, twin_pairs
 from playmart.operators.edit_distance import within_two_edits
 from playmart.operators.set_similarity import similar_sets
 from playmart.operators.spatial import nearest_points
@@ -20,6 +22,11 @@ from tests.building import tuples
 CROWDING = [10**6, 0]
 
 
+@pytest.fixture(autouse=True)
+def small_tiles(monkeypatch):
+    monkeypatch.setattr(blocking, "TILE_ROWS", 4)
+
+
 def levenshtein(one: str, other: str) -> int:
     row = list(range(len(other) + 1))
     for i, a in enumerate(one, 1):
@@ -63,6 +70,27 @@ def test_similar_sets_equal_brute_force(spark, threshold, pairs_per_row):
     assert tuples(similar_sets(members, threshold, 2, pairs_per_row)) == expected
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_crowd_of_equal_sets_is_paired_in_all_tasks(spark):
+    members = spark.range(20_000).selectExpr("id div 10", "id % 10")
+    tasks = [row[1] for row in similar_sets(members, Fraction(1, 2)).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 2000 * 1999 // 2
+    assert len(tasks) == 8 and max(tasks) < sum(tasks) / 5
+
+
+def test_two_huge_equal_sessions_list_no_pairs(spark):
+    plays = spark.range(40_000).selectExpr("id % 2 AS user_id", "1 AS session_id", "string(10000 + id div 2) AS item")
+    assert twin_pairs(plays, ["user_id"], 2)[1].isEmpty()
+
+    neighbours = song_neighbours(plays.withColumnRenamed("item", "song_id")).toArrow().to_pylist()
+    assert len(neighbours) == 200_000
+    of_one = sorted(tuple(row.values())[1:] for row in neighbours if row["song_id"] == "10003")
+    assert of_one == [(rank, str(10000 + no), 2, 1) for rank, no in enumerate([0, 1, 2, *range(4, 11)], 1)]
+
+    scenes = artist_scenes(plays.selectExpr("*", "item AS artist", "'NextSong' AS page"))
+    assert tuples(scenes.groupBy(scenes.columns[1:]).count()) == [(2 * 19_999, "10000", 20_000, 20_000)]
+
+
 def mixed_baskets() -> list[list[int]]:
     rng = random.Random(0)
     return [sorted(rng.sample(range(20), size)) for size in [1, 2, 3, 4, 5] * 8 + [9, 9, 12, 15, 20]]

@@ -78,15 +78,15 @@ def text_lines(html: str) -> list[Line]:
 
     Outside an article's prose, a block that is all links counts as furniture.
     """
-    lines, pieces, unlinked = [], [], False
+    lines, pieces, unlinked, line_role = [], [], [], Role.UNMARKED
     open_tags, roles, depths = [], [Role.UNMARKED], Counter()
 
     def end_line() -> None:
-        nonlocal unlinked
         if text := " ".join("".join(pieces).split()):
-            lines.append(Line(text, line_role if unlinked or line_role == Role.ARTICLE_PROSE else Role.FURNITURE))
+            only_links = len(unlinked) < len(pieces) and not any(map(str.isalnum, "".join(unlinked)))
+            lines.append(Line(text, Role.FURNITURE if only_links and line_role != Role.ARTICLE_PROSE else line_role))
         pieces.clear()
-        unlinked = False
+        unlinked.clear()
 
     def close(tag: str) -> None:
         closed = None
@@ -102,7 +102,8 @@ def text_lines(html: str) -> list[Line]:
                 end_line()
             pieces.append(unescape(text))
             line_role = roles[-1]
-            unlinked = unlinked or not depths["a"] and any(map(str.isalnum, pieces[-1]))
+            if not depths["a"]:
+                unlinked.append(pieces[-1])
         if not tag:
             continue
         tag = tag.lower()

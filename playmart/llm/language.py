@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.documents import apply_verdicts, lottery, texts_of
+from playmart.llm.documents import apply_verdicts, texts_of
 from playmart.llm.tasks import Batches, columns_of, map_batches, sized, sum_partitions
 from playmart.llm.terms import LETTERS, CodePoints
 from playmart.operators.ordering import top_per_group
@@ -75,10 +75,8 @@ class LanguageModel:
     # For each centroid and length band, the cosine up to which a text is rejected.
     floors: np.ndarray
 
-    def nearest(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's nearest centroid, the first of equally near ones, and the cosine between them."""
-        cosines = _tf_idf(counts, self.idf) @ self.centroids.T
-        return cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1).astype(np.float64)
+    def cosines(self, counts: np.ndarray) -> np.ndarray:
+        return (_tf_idf(counts, self.idf) @ self.centroids.T).clip(0, 1).astype(np.float64)
 
 
 def _count_texts(totals: np.ndarray, batches: Batches) -> None:
@@ -92,25 +90,35 @@ def _vectorise(idf: np.ndarray, batches: Batches) -> Iterator[dict]:
 
 
 def _cluster(examples: pa.Table, clusters: int) -> pa.Table:
-    """Spherical k-means on one language's examples. It starts from a split along their main direction."""
-    vectors = np.array([np.frombuffer(row.as_buffer(), np.float32) for row in examples.sort_by("rank")["vector"]])
+    """The sums of the clusters that spherical k-means finds, starting from a split along the main direction."""
+    vectors = np.array([np.frombuffer(row.as_buffer(), np.float32) for row in examples.sort_by("ticket")["vector"]])
     direction = vectors[0] - (mean := vectors.mean(axis=0))
     for _ in range(CLUSTERING_STEPS):
         along = vectors @ direction - mean @ direction
         direction = _unit((along @ vectors)[None])[0]
     groups = along.argsort().argsort() * clusters // len(vectors)
     for _ in range(CLUSTERING_STEPS):
-        centroids = _unit((groups == np.unique(groups)[:, None]).astype(np.float32) @ vectors)
-        groups = (vectors @ centroids.T).argmax(axis=1)
-    return pa.table({"lang": examples["lang"][: len(centroids)], "centroid": [row.tobytes() for row in centroids]})
+        sums = (groups == np.unique(groups)[:, None]).astype(np.float32) @ vectors
+        groups = (vectors @ _unit(sums).T).argmax(axis=1)
+    return pa.table({"lang": examples["lang"][: len(sums)], "total": [row.tobytes() for row in sums]})
 
 
-def _measure_cosines(model: Broadcast, totals: np.ndarray, batches: Batches) -> None:
-    """By nearest centroid and band: all texts, and the count, sum and squares of the cosines of those it names right."""
+def _measure_cosines(shared: Broadcast, totals: np.ndarray, batches: Batches) -> None:
+    """By nearest centroid and band: all texts, and the count, sum and squares of the cosines of the rightly named.
+
+    A text that helped to make a centroid is measured against that centroid as it would be without it.
+    """
+    model, masses = shared.value
     for batch, counts, bands in _gram_counts(batches):
-        nearest, cosines = model.value.nearest(counts)
-        right = model.value.languages[nearest] == batch["lang"].to_numpy(zero_copy_only=False)
-        np.add.at(totals, (nearest, bands), np.stack([bands > 0, right, right * cosines, right * cosines**2], axis=1))
+        cosines = model.cosines(counts)
+        is_own = model.languages == batch["lang"].to_numpy(zero_copy_only=False)[:, None]
+        drawn = np.flatnonzero(batch["drawn"].to_numpy(zero_copy_only=False))
+        home = np.where(is_own, cosines, -1)[drawn].argmax(axis=1)
+        product = cosines[drawn, home] * masses[home]
+        cosines[drawn, home] = (product - 1) / np.sqrt(np.maximum(masses[home] ** 2 - 2 * product + 1, 1))
+        nearest, best = cosines.argmax(axis=1), cosines.max(axis=1)
+        right = is_own[np.arange(len(nearest)), nearest]
+        np.add.at(totals, (nearest, bands), np.stack([bands > 0, right, right * best, right * best**2], axis=1))
 
 
 def _floors(measures: np.ndarray) -> np.ndarray:
@@ -128,33 +136,33 @@ def fit_languages(labelled: DataFrame, clusters: int = 4, examples_per_language:
     """Learn from the text and non-null `lang` of the rows; texts without a letter are left out.
 
     The document frequencies and the rejection distances come from all rows. The centroids are fitted on at most
-    `examples_per_language` rows each, drawn by a hash. A centroid that mostly attracts other languages,
+    `examples_per_language` distinct texts each, drawn by their hash. A centroid that mostly attracts other languages,
     as wrong labels can make one, is dropped unless it is its language's best.
     """
     spark = labelled.sparkSession
-    texts = texts_of(labelled, F.col("lang").cast("string")).select("lang", "text")
+    texts = texts_of(labelled, F.col("lang").cast("string")).selectExpr("lang", "text", "text_hash AS ticket")
     texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = texts.groupBy("lang").count().take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
+    tickets = top_per_group(texts.drop("text").distinct(), ["lang"], ["ticket"], examples_per_language, "rank")
+    last_tickets = tickets.groupBy("lang").agg(F.max("ticket")).take(MAX_LANGUAGES + 1)
+    if len(last_tickets) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
-    if not sizes:
+    if not last_tickets:
         nothing = np.zeros((1, FEATURES), np.float32)
         return LanguageModel(nothing[0], nothing, np.array([UNDETERMINED], object), np.full((1, LENGTH_BANDS), -1))
+    texts = texts.join(F.broadcast(small_frame(spark, last_tickets, "lang string, last bigint")), "lang")
+    texts = texts.withColumn("drawn", F.col("ticket") <= F.col("last"))
 
     frequencies = sum_partitions(texts, _count_texts, (FEATURES + 1,))
     idf = (1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))).astype(np.float32)
 
-    drawn = texts.join(F.broadcast(small_frame(spark, sizes, "lang string, size bigint")), "lang")
-    drawn = drawn.withColumn("ticket", lottery("text", F.monotonically_increasing_id()))
-    drawn = drawn.where(F.col("ticket") * F.col("size") < examples_per_language)
-    vectors = map_batches(drawn, partial(_vectorise, idf), "lang string, ticket double, vector binary")
-    examples = top_per_group(vectors, ["lang"], ["ticket"], examples_per_language, "rank")
-    found = examples.groupBy("lang").applyInArrow(lambda rows: _cluster(rows, clusters), "lang string, centroid binary")
-    names, centroids = zip(*sorted(found.collect()))
-    centroids = np.array([np.frombuffer(centroid, np.float32) for centroid in centroids])
-    model = LanguageModel(idf, centroids, np.array(names, object), np.zeros((len(names), LENGTH_BANDS)))
-
-    measure = partial(_measure_cosines, spark.sparkContext.broadcast(model))
+    examples = texts.where("drawn").select("lang", "ticket", "text").distinct()
+    examples = map_batches(examples, partial(_vectorise, idf), "lang string, ticket bigint, vector binary")
+    found = examples.groupBy("lang").applyInArrow(lambda rows: _cluster(rows, clusters), "lang string, total binary")
+    names, sums = zip(*sorted(found.collect()))
+    sums = np.array([np.frombuffer(total, np.float32) for total in sums])
+    model = LanguageModel(idf, _unit(sums), np.array(names, object), np.zeros((len(names), LENGTH_BANDS)))
+
+    measure = partial(_measure_cosines, spark.sparkContext.broadcast((model, np.linalg.norm(sums, axis=1))))
     measures = sum_partitions(texts, measure, (len(names), LENGTH_BANDS, 4))
     purity = measures[:, :, 1].sum(axis=1) / np.maximum(measures[:, :, 0].sum(axis=1), 1)
     siblings = model.languages == model.languages[:, None]
@@ -174,11 +182,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def identify(batches: Batches) -> Iterator[dict]:
         for batch, counts, bands in _gram_counts(batches):
-            nearest, cosines = shared.value.nearest(counts)
+            cosines = shared.value.cosines(counts)
+            nearest, best = cosines.argmax(axis=1), cosines.max(axis=1)
             yield columns_of(batch) | {
                 "lang_pred": np.where(bands > 0, shared.value.languages[nearest], UNDETERMINED),
-                "score": cosines * (bands > 0),
-                "kept": (bands > 0) & (cosines > shared.value.floors[nearest, bands]),
+                "score": best * (bands > 0),
+                "kept": (bands > 0) & (best > shared.value.floors[nearest, bands]),
             }
 
     ddl = "doc_id bigint, lang_pred string, score double, kept boolean, text_hash bigint"

@@ -20,6 +20,13 @@ VALIDITY = {
     "card": f"if(length(c.digits) BETWEEN 16 AND 19, {_LUHN_SUM} % 10 = 0, false)",
     "phone": "length(c.digits) BETWEEN 8 AND 15",
 }
+# What even a garbled value must satisfy to be proposed at all.
+PLAUSIBILITY = {
+    "email": "true",
+    "ip": "true",
+    "card": "length(c.digits) BETWEEN 13 AND 19",
+    "phone": "length(c.digits) BETWEEN 7 AND 15",
+}
 
 
 @dataclass(frozen=True)
@@ -132,7 +139,7 @@ def _proposals(number: int, generator: Generator) -> str:
         'before', right(concat(if(i = 0, '', right(hits[i - 1], 1)), gaps[i]), {CONTEXT_CHARACTERS}),
         'after', left(concat(left(gaps[i + 1], 2), nvl(get(hits, i + 1), '')), 2))"""
     ends = running("transform(hits, (hit, i) -> length(gaps[i]) + length(hit))", "{} + {}")
-    placed = let("ends", ends, f"transform(hits, (hit, i) -> {candidate})")
+    placed = let("ends", ends, f"filter(transform(hits, (hit, i) -> {candidate}), c -> {PLAUSIBILITY[generator.kind]})")
     placed = let("gaps", f"split(text, r'{generator.pattern}')", placed)
     hits = f"if({generator.precondition}, regexp_extract_all(text, r'{generator.pattern}', 0), array())"
     return let("hits", hits, f"if(size(hits) = 0, array(), {placed})")

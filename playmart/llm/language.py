@@ -168,7 +168,7 @@ def fit_languages(labelled: DataFrame, clusters: int = 4, examples_per_language:
     siblings = model.languages == model.languages[:, None]
     sound = purity >= np.minimum((siblings * purity).max(axis=1), 0.5)
     floors = np.array([_floors(measures[same].sum(axis=0)) for same in siblings])
-    return replace(model, centroids=centroids[sound], languages=model.languages[sound], floors=floors[sound])
+    return replace(model, centroids=model.centroids[sound], languages=model.languages[sound], floors=floors[sound])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -15,10 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.documents import apply_verdicts, texts_of
-from playmart.llm.latent_space import PASSAGE_WORDS, LatentSpace, Passages, fit_latent_space, passages_of, sum_rows
-from playmart.llm.subsequences import common_length
+from playmart.llm.latent_space import (
+    PASSAGE_WORDS,
+    TERM_BITS,
+    LatentSpace,
+    Passages,
+    fit_latent_space,
+    passages_of,
+    sum_rows,
+)
+from playmart.llm.subsequences import common_length, common_positions
 from playmart.llm.tasks import Batches, map_batches
-from playmart.llm.terms import CodePoints, Terms
+from playmart.llm.terms import CodePoints, Terms, bucket_of
 from playmart.sources.scratch import small_frame
 
 # So much benchmark text is broadcast at a time. A larger benchmark is searched for part by part.
@@ -69,7 +77,7 @@ class _Search:
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, int, float]]:
         """(document, item, first passage, end passage, cosine) for each run of windows that resemble an item."""
         weighting, sizes = self.space.weighting, np.diff(passages.offsets)
-        vectors = sum_rows(self.space.term_vectors, weighting.columns.take(passages.terms))
+        vectors = sum_rows(self.space.term_vectors, weighting.columns.take(passages.distinct_terms))
         squares = weighting.squared_lengths(passages.terms)
         documents = np.repeat(np.arange(len(sizes)), sizes)
         windows, window_squares, reach = vectors.copy(), squares.copy(), 1
@@ -92,14 +100,15 @@ class _Search:
 
     def _confirm(self, item: int, words: np.ndarray, start: int, end: int) -> dict | None:
         wanted, answer = self.items.of(item), self.answers.of(item)
-        common = common_length(wanted.tolist(), words[start:end].tolist())
-        if common < min(len(wanted), MIN_COMMON_WORDS):
+        both = wanted.tolist(), words[start:end].tolist()
+        if common_length(*both) < min(len(wanted), MIN_COMMON_WORDS):
             return None
+        weights = self.space.weighting.idf[bucket_of(wanted, TERM_BITS)].astype(np.float64) ** 2
+        overlap = float(weights[common_positions(*both)].sum() / weights.sum())
         answer = answer if len(answer) else wanted[-CLOSING_WORDS:]
         around = words[start : end + len(answer) + PASSAGE_WORDS]
         has_answer = len(around) >= len(answer) and (sliding_window_view(around, len(answer)) == answer).all(1).any()
         needed = self.strictness.min_overlap_with_answer if has_answer else self.strictness.min_overlap
-        overlap = common / len(wanted)
         return {"overlap": overlap, "has_answer": bool(has_answer)} if overlap >= needed else None
 
     def run(self, batches: Batches) -> Iterator[list[dict]]:
@@ -146,8 +155,9 @@ def find_leaks(
     """(doc_id, item_id, cosine, overlap, has_answer, text_hash) for each row of `docs` and item that it holds.
 
     `benchmark` has (item_id, text) and may have `answer`. Case and punctuation do not count. `overlap` is the share
-    of the item's words that one stretch of the document has in the same order. Items and documents that are null or
-    have no word match nothing, a repeated item counts once, and a repeated document is reported each time.
+    of the item's words that one stretch of the document has in the same order, rare words counting for more. Items and
+    documents that are null or have no word match nothing, a repeated item counts once, and a repeated document is
+    reported each time.
     """
     texts = texts_of(docs)
     found = (_search_part(texts, part, rank, strictness) for part in _benchmark_parts(benchmark, part_bytes))

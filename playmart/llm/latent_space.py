@@ -1,8 +1,9 @@
 """A latent semantic space for comparing passages of a corpus with benchmark items, by distributed randomised SVD.
 
 The matrix has a unit TF-IDF row for every passage of the corpus and for every item, and a column for every word of
-the items. Other words cannot make a passage resemble an item; they only count towards its length. The items together
-weigh as much as the corpus, or the leading directions would be spent on telling ordinary passages apart.
+the items. Other words, and repeats of a word, cannot make a passage resemble an item; they only count towards its
+length. The items together weigh as much as the corpus, or the leading directions would be spent on telling ordinary
+passages apart.
 
 The matrix is never stored. Each partition multiplies its rows, and then their transpose, with a thin test matrix,
 and only the sum of these small products is decomposed (Halko, Martinsson and Tropp, SIAM Review 2011).
@@ -37,6 +38,15 @@ class Passages:
     terms: np.ndarray
     offsets: np.ndarray
 
+    @property
+    def distinct_terms(self) -> np.ndarray:
+        """The rows of `terms` in another order, with blanks for their repeats."""
+        terms = np.sort(self.terms, axis=1)
+        repeated = np.zeros(terms.shape, bool)
+        repeated.ravel()[1:] = terms.ravel()[1:] == terms.ravel()[:-1]
+        repeated[:, 0] = False
+        return np.where(repeated, BLANK, terms)
+
 
 def _in_rows(values: np.ndarray, counts: np.ndarray, width: int, filler: int) -> tuple[np.ndarray, np.ndarray]:
     """Lay consecutive groups of values out in rows of `width`, starting a new row for each group."""
@@ -65,9 +75,8 @@ def _count_passages(totals: np.ndarray, batches: Batches) -> None:
     """The passages that hold each term and, in the place of the blank, all passages."""
     counts, passages = np.zeros(len(totals), np.int32), 0
     for some in passages_of(batches):
-        terms = np.sort(some.terms.astype(np.int32), axis=1)
-        np.add.at(counts, terms[np.diff(terms, prepend=np.int32(-1)) != 0], np.int32(1))
-        passages += len(terms)
+        np.add.at(counts, some.distinct_terms.ravel(), np.int32(1))
+        passages += len(some.terms)
     totals += np.append(counts[:BLANK], passages)
 
 
@@ -92,7 +101,7 @@ def _multiply_twice(shared: Broadcast, totals: np.ndarray, batches: Batches) ->
     """Add A'(A x test) for the partition's passages A, except for the weights of A', which are applied to the sum."""
     weighting, term_vectors = shared.value
     for some in passages_of(batches):
-        columns = weighting.columns.take(some.terms)
+        columns = weighting.columns.take(some.distinct_terms)
         images = sum_rows(term_vectors, columns) / weighting.squared_lengths(some.terms)[:, None]
         entries = np.flatnonzero(columns)
         entries = entries[np.argsort(columns.ravel()[entries], kind="stable")]
@@ -126,12 +135,12 @@ def fit_latent_space(texts: DataFrame, items: Terms, rank: int, passes: int = 1,
     """
     frequencies = sum_partitions(texts.select("text"), _count_passages, (BLANK + 1,))
     idf = np.append(1 + np.log((1 + frequencies[BLANK]) / (1 + frequencies[:BLANK])), 0).astype(np.float32)
-    terms = bucket_of(items.hashes, TERM_BITS)
+    owners, terms = np.divmod(np.unique(items.owners * BLANK + bucket_of(items.hashes, TERM_BITS)), BLANK)
     vocabulary = np.append(BLANK, np.unique(terms))
     columns = np.zeros(BLANK + 1, np.min_scalar_type(len(vocabulary)))
     columns[vocabulary] = np.arange(len(vocabulary))
     weighting = Weighting(idf, columns, idf[vocabulary])
-    owners, item_columns = items.owners, columns[terms]
+    item_columns = columns[terms]
     entries = idf[terms] / np.sqrt(np.bincount(owners, idf[terms] ** 2))[owners]
 
     def times_items(matrix: np.ndarray) -> np.ndarray:

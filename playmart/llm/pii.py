@@ -19,6 +19,7 @@ from playmart.llm.pii_candidates import CANDIDATES, FEATURE_ARRAY, IS_BASE, KIND
 from playmart.sources.scratch import materialize
 
 HELD_OUT_SHARE = 0.25
+LEARNING_RATE = 0.4
 _KIND_NAMES = f"array({', '.join(map(repr, KINDS))})"
 
 
@@ -74,7 +75,7 @@ def fit_detector(
     training = candidates.where("NOT held_out").withColumn("features", array_to_vector("f"))
     if training.isEmpty():
         return Detector("0D", {})
-    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.4, weightCol="weight", checkpointInterval=-1, seed=0)
+    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=LEARNING_RATE, weightCol="weight", seed=0)
     model = booster.fit(training)
     # MLlib's margin is half the log-odds.
     log_odds = " + ".join(
@@ -94,8 +95,8 @@ def _spans(detector: Detector) -> str:
     accepted = f"sort_array(array_compact(transform({CANDIDATES}, c -> {judged})))"
     reached = running("transform(accepted, s -> -s.shortness)", "greatest({}, {})")
     outermost = let("reached", reached, "filter(accepted, (s, i) -> NOT s.is_added OR -s.shortness > reached[i])")
-    named = f"named_struct('kind', {_KIND_NAMES}[s.kind], 'start', s.start, 'stop', -s.shortness, 'is_base', NOT s.is_added)"
-    return f"transform({let('accepted', accepted, outermost)}, s -> {named})"
+    fields = f"{_KIND_NAMES}[s.kind] AS kind, s.start AS start, -s.shortness AS stop, NOT s.is_added AS is_base"
+    return f"transform({let('accepted', accepted, outermost)}, s -> struct({fields}))"
 
 
 def _redacted() -> str:

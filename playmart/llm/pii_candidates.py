@@ -10,14 +10,18 @@ KINDS = ("email", "ip", "card", "phone")
 CONTEXT_CHARACTERS = 32
 _SCAN_BLOCK = 256
 
-_LUHN_SUM = """aggregate(
-    transform(split(reverse(c.digits), ''), (d, i) -> int(if(i % 2 = 0, d, translate(d, '123456789', '246813579')))),
-    0, (total, d) -> total + d)"""
+
+def luhn_sum(digits: str) -> str:
+    """An expression for the sum that is a multiple of 10 if a string of digits ends in the right check digit."""
+    weighted = "(d, i) -> int(if(i % 2 = 0, d, translate(d, '123456789', '246813579')))"
+    return f"aggregate(transform(split(reverse({digits}), ''), {weighted}), 0, (total, d) -> total + d)"
+
+
 # What a well-formed value of each kind must satisfy beyond its pattern.
 VALIDITY = {
     "email": "true",
     "ip": r"c.value RLIKE r'^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$'",
-    "card": f"if(length(c.digits) BETWEEN 16 AND 19, {_LUHN_SUM} % 10 = 0, false)",
+    "card": f"if(length(c.digits) BETWEEN 16 AND 19, {luhn_sum('c.digits')} % 10 = 0, false)",
     "phone": "length(c.digits) BETWEEN 8 AND 15",
 }
 # What even a garbled value must satisfy to be proposed at all.
@@ -42,6 +46,9 @@ class Generator:
 _AT = r"(?: ?[\[(]at[\])] ?| at | @ |@)"
 _DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
 _SPELT_OUT = " OR ".join(f"contains(text, '{sign}')" for sign in (" dot ", " DOT ", "]", ")", " @ "))
+_GROUPED_CARD = r"[0-9](?<!\w.)[0-9]{3}([ .-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5})\b"
+_NATIONAL_PHONE = r"[(0-9](?<![\w+].)[0-9]{1,4}+(?:(?:\) ?|[ ./-])?[0-9]{2,8}+){1,4}+\b"
+_BRACKETED_PHONE = r"(?:\+[0-9]{1,3} ?)?\([0-9]{2,4}\) ?[0-9]{3,4}[ .-]?[0-9]{4}\b"
 GENERATORS = (
     Generator(
         "email",
@@ -54,8 +61,9 @@ GENERATORS = (
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", "has_digit", is_base=True),
     Generator("email", rf"(?i)(?<![\w.+-])[\w.+-]++{_AT}[\w-]++(?:{_DOT}[a-z][a-z0-9-]++)++", _SPELT_OUT),
     Generator("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+(?![\w:])", "contains(text, ':')"),
-    Generator("card", r"[0-9](?<!\w.)[0-9]{3}([ .-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5})\b", "has_digit"),
-    Generator("phone", r"[(0-9](?<![\w+].)[0-9]{1,4}+(?:(?:\) ?|[ ./-])?[0-9]{2,8}+){1,4}+(?<=[0-9() ./-]{7})\b", "has_digit"),
+    Generator("card", _GROUPED_CARD, "has_digit"),
+    Generator("phone", _NATIONAL_PHONE, "has_digit"),
+    Generator("phone", _BRACKETED_PHONE, "has_digit AND contains(text, ')')"),
 )
 
 # Words that announce each kind, and words that announce harmless numbers, in English, German, French and Spanish.
@@ -97,7 +105,8 @@ FEATURES = {
     "elided": "contains(c.value, '::')",
     "spelt_dot": r"c.value RLIKE r'(?i)\bdot\b'",
     "bare_at": "c.value ILIKE '% at %'",
-    "passes_luhn": f"if(length(c.digits) BETWEEN 13 AND 19, {_LUHN_SUM} % 10 = 0, false)",
+    "passes_luhn": f"if(length(c.digits) BETWEEN 13 AND 19, {luhn_sum('c.digits')} % 10 = 0, false)",
+    "even_groups": "c.value RLIKE '^[0-9]{4}([^0-9]?[0-9]{4}){3}$'",
     "cue": _by_kind({kind: _cued(words) for kind, words in CUE_WORDS.items()}),
     "harmless_cue": _cued(HARMLESS_CUE_WORDS),
     "follows_number": "c.before RLIKE '[0-9][ ()./:-]{0,2}$'",

@@ -8,10 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.documents import texts_of
+from playmart.llm.pii_candidates import luhn_sum
 from playmart.sources.scratch import materialize
 
-# In a format, # stands for any digit, N for one from 2 to 9, ~ for a letter and X for a hexadecimal digit.
-ALPHABETS = {"#": "0123456789", "N": "23456789", "~": "abcdefghiklmnoprstuw", "X": "0123456789abcdef"}
+# What the symbols in a format stand for. A closing % is a right check digit, and a closing ! a wrong one.
+ALPHABETS = {
+    "#": "0123456789",
+    "N": "23456789",
+    "~": "abcdefghiklmnoprstuw",
+    "X": "0123456789abcdef",
+    "?": "0123456789    .-",
+}
+# Phone numbers, unless a word announces something else.
+SERIAL_LIKE_PHONES = ["N##-N##-####", "N##.N##.####"]
 # Formats that give their kind away.
 PLAIN_FORMATS = {
     "email": [
@@ -24,14 +33,21 @@ PLAIN_FORMATS = {
         "~~~~~ @ ~~~~~.com",
     ],
     "ip": ["2XXX:XXXX:XXX:XXXX:XX:XXXX:XXXX:XXX", "2XXX:XXX::XXXX:X", "fe80::XXX:XXXX:XXXX:XXXX", "1#.##.1##.#"],
-    "card": [],
-    "phone": ["(N##) N##-####", "(0##) #### ####", "N##-N##-####", "N##.N##.####", "0N ## ## ## ##", "+## ### #######"],
+    "card": ["4##############%", "5### #### #### ###%", "N###.####.####.###%", "3### ###### ####%"],
+    "phone": [
+        *SERIAL_LIKE_PHONES,
+        "(N##) N##-####",
+        "(0##) #### ####",
+        "0N ## ## ## ##",
+        "+## ### #######",
+        "+# (###) ###-####",
+    ],
 }
 # Formats that are personal data only after a word that announces it.
 DOUBTFUL_FORMATS = {
     "email": [],
     "ip": [],
-    "card": ["4###############", "5### #### #### ####", "N###-####-####-####", "3### ###### #####", "3##############"],
+    "card": ["N##############!", "5### #### #### ###!", "N###-####-####-###!", "3### ###### ####!", "3#############!"],
     "phone": ["N#########", "0### #######", "N##-####", "N## ### ###", "0##/#######", "N## N## ####"],
 }
 HARMLESS_FORMATS = [
@@ -50,6 +66,11 @@ HARMLESS_FORMATS = [
     "###-##-####",
     "######################",
     "## ## ### ##",
+    "#?#?#?#?#?#",
+    "#?#?#?#?#?#?#?#?#!",
+    "#?#?#?#?#?#?#?#?#?#?#!",
+    "##?#######?#######!",
+    "##############!",
     "+# ###",
     "+##.##",
     "19##",
@@ -64,15 +85,16 @@ ANNOUNCEMENTS = {
     "phone": ["call ", "Tel.: ", "phone number is ", "téléphone "],
 }
 HARMLESS_ANNOUNCEMENTS = ["order ", "invoice no. ", "version ", "serial: ", "tracking number "]
+SEQUELS = [" ", " ", ". ", ", ", "!! ", " 2.75 "]
 
 
 def _templates() -> list[tuple[str, str, str]]:
     """(kind, announcement, format); the kind is empty for a harmless value."""
     doubtful = [form for forms in DOUBTFUL_FORMATS.values() for form in forms]
     templates = [("", cue, form) for form in HARMLESS_FORMATS + doubtful for cue in ["", "", *HARMLESS_ANNOUNCEMENTS]]
-    templates += [("", cue, form) for form in PLAIN_FORMATS["phone"][2:4] for cue in HARMLESS_ANNOUNCEMENTS]
+    templates += [("", cue, form) for form in SERIAL_LIKE_PHONES for cue in HARMLESS_ANNOUNCEMENTS]
     for kind, cues in ANNOUNCEMENTS.items():
-        templates += [(kind, cue, form) for form in PLAIN_FORMATS[kind] for cue in ["", "", "", *cues]]
+        templates += [(kind, cue, form) for form in PLAIN_FORMATS[kind] for cue in ["", "", "", "2.75 ", *cues]]
         templates += [(kind, cue, form) for form in DOUBTFUL_FORMATS[kind] for cue in cues]
         templates += [("", cues[0], form) for form in HARMLESS_FORMATS if kind != "phone" or not form.startswith("N")]
     return templates
@@ -88,7 +110,13 @@ def _filled(form: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(form, ""), draw), "")
 
 
-def generate_examples(docs: DataFrame, count: int = 6000) -> DataFrame:
+def _with_check_digit(value: str) -> Column:
+    total = luhn_sum(f"concat(regexp_replace({value}, '[^0-9]', ''), '0')")
+    digit = f"pmod(int(endswith({value}, '!')) - {total}, 10)"
+    return F.expr(f"if({value} RLIKE '[%!]$', regexp_replace({value}, '.$', string({digit})), {value})")
+
+
+def generate_examples(docs: DataFrame, count: int = 8000) -> DataFrame:
     """`count` rows of (text, spans) for `fit_detector`, in surroundings drawn from at most as many documents.
 
     The surroundings have no digit or at sign, so they hide no further personal data. Without any, values stand alone.
@@ -110,7 +138,7 @@ def generate_examples(docs: DataFrame, count: int = 6000) -> DataFrame:
         chosen[0].alias("kind"),
         F.concat_ws(" ", "before", chosen[1]).alias("lead"),
         _filled(chosen[2], F.col("id")).alias("value"),
-        F.concat(F.lit([" ", ". ", ", "])[F.pmod(F.hash("id"), 3)], F.coalesce("after", F.lit(""))).alias("rest"),
-    )
+        F.concat(F.lit(SEQUELS)[F.pmod(F.hash("id"), len(SEQUELS))], F.coalesce("after", F.lit(""))).alias("rest"),
+    ).withColumn("value", _with_check_digit("value"))
     span = "named_struct('kind', kind, 'start', length(lead), 'stop', length(lead) + length(value))"
     return examples.selectExpr("concat(lead, value, rest) AS text", f"if(kind = '', array(), array({span})) AS spans")

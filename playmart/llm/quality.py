@@ -20,6 +20,8 @@ from playmart.llm.terms import LETTERS, SIGNS, CodePoints, bucket_of
 from playmart.sources.scratch import materialize
 
 FEATURE_BITS = 20
+# What is learned about one form of a word carries over to the others through their first letters.
+STEM_LETTERS = 4
 FITTING_STEPS = 100
 # A feature whose correlation with the grade is within so many standard errors of none gets no weight.
 MIN_EVIDENCE = 4.0
@@ -31,10 +33,13 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 
 def _features(texts: pa.Array) -> SparseRows:
-    """Which words and runs of signs each text holds, and which steps its shape measures have reached."""
+    """Which words, stems and runs of signs each text holds, and which steps its shape measures have reached."""
     points = CodePoints(texts)
-    words, signs = points.runs(), points.runs(SIGNS)
-    held = [_distinct(terms.owners << FEATURE_BITS | bucket_of(terms.hashes, FEATURE_BITS)) for terms in (words, signs)]
+    words, stems, signs = points.runs(), points.runs(stem=STEM_LETTERS), points.runs(SIGNS)
+    held = [
+        _distinct(terms.owners << FEATURE_BITS | bucket_of(terms.hashes + np.uint64(kind << 32), FEATURE_BITS))
+        for kind, terms in enumerate((words, stems, signs), 1)
+    ]
     letters = points.folded(LETTERS)
     capitals = np.add.reduceat((letters > 0) & (letters != points.values), points.offsets[:-1], dtype=np.int32)
     lines = [text.split("\n") for text in texts.to_pylist()]

@@ -108,6 +108,6 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = pii.find_personal_data(docs, pii.fit_detector(generate_examples(docs)))
     base = F.filter("spans", lambda span: span.is_base)
-    counts = (F.expr(f"bigint(size(filter(spans, s -> s.is_base AND s.kind = '{kind}'))) AS n_{kind}") for kind in KINDS)
+    counts = (f"bigint(size(filter(spans, s -> s.is_base AND s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS)
     digest = F.sha2(_listed(base), 256).alias("base_sha256")
-    return found.select("doc_id", *counts, digest, _listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(F.expr, counts), digest, _listed(F.col("spans")).alias("spans"))

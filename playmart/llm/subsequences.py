@@ -7,7 +7,7 @@ _SYMBOLS_PER_STRIP = 4096
 
 
 def _gains(one: Sequence[Hashable], two: Sequence[Hashable]) -> str:
-    """For each symbol of `one`, a 0 if it lengthens the longest subsequence that its prefix has in common with `two`."""
+    """For each symbol of `one`, a 0 if it lengthens the longest subsequence that its prefix shares with `two`."""
     gains, carries = [], [0] * len(two)
     for strip in batched(one, _SYMBOLS_PER_STRIP):
         places = {}

@@ -67,10 +67,11 @@ class CodePoints:
         """The characters of the given categories in lower case, and zeros for all others."""
         return _folding(categories).take(self.values, mode="clip")
 
-    def runs(self, categories: str = WORD_CHARACTERS) -> Terms:
+    def runs(self, categories: str = WORD_CHARACTERS, stem: int | None = None) -> Terms:
         """The longest runs of characters of the given categories, whatever their case. An ideograph stands alone.
 
-        A run's hash is a polynomial in its characters, which is the difference of two running sums.
+        With `stem`, runs are equal if so many of their first characters are. A run's hash is a polynomial in its
+        characters, which is the difference of two running sums.
         """
         folded = self.folded(categories)
         inside = folded > 0
@@ -79,6 +80,8 @@ class CodePoints:
             spaced = (folded < _UNSPACED.start) | (folded >= _UNSPACED.stop)
             joined &= spaced[1:] & spaced[:-1]
         before, last = np.flatnonzero(inside[1:] & ~joined), np.flatnonzero(inside[:-1] & ~joined)
+        if stem:
+            last = np.minimum(last, before + stem)
         powers, inverses = _powers(2 ** max(len(folded).bit_length(), 19))
         sums = np.cumsum(folded * powers[: len(folded)])
         return Terms((sums[last] - sums[before]) * inverses[before], np.searchsorted(before, self.offsets))

@@ -33,7 +33,7 @@ ODD_TEXTS = [
     "Two words",
     "12345 ... 678",
     "  Spaced   out\n\n\n lines \n",
-    "Ünïcödé ÉÀ, ﬁne print and 漢字かな 🎵🎵 ́\x00\x1c end\x85",
+    "Ünïcödé ÉÀ, ﬁne\u00a0print\u2003and 漢字かな 🎵🎵 \u0301\x00\x1c end\x85",
     "It's we'll 'll don't, (a)b.c",
     "a" * 3000,
     VERY_LONG,

@@ -28,9 +28,9 @@ def embedded(no: int, passage: str) -> tuple[int, str]:
 
 def reworded(text: str) -> str:
     """With every fourth word replaced, dropped or followed by a new one, so that no five words in a row remain."""
-    rng = random.Random(text)
-    changes = (rng.choice(["other", "", f"{word} indeed"]) if no % 4 == 3 else word for no, word in enumerate(text.split()))
-    return " ".join(changes)
+    rng, words = random.Random(text), text.split()
+    words[3::4] = (rng.choice(["other", "", f"{word} indeed"]) for word in words[3::4])
+    return " ".join(words)
 
 
 def pairs(leaks) -> list[tuple]:

@@ -25,7 +25,7 @@ def test_query_agrees_with_its_sql(spark, recorded_dir, sql_result):
 
 
 def test_longest_text_stays_and_then_the_least_id(index):
-    rows = [(1, "ab"), (3, "a b"), (2, "ab\n"), (None, "a\tb"), (4, "a b"), (5, "Ab"), (6, None), (7, " ")]
+    rows = [(1, "ab"), (3, "a b"), (2, "ab\n"), (None, "a\tb"), (4, "a\u00a0b"), (5, "Ab"), (6, None), (7, " ")]
     assert verdicts(index, rows) == [
         (None, 2, 4, False),
         (1, 2, 4, False),

@@ -35,11 +35,15 @@ REDACTED = {
     "Seen from 2001:db8::8a2e:7334 twice": "Seen from [IP] twice",
     "Try (202) 555-0143 tonight": "Try [PHONE] tonight",
     "Please call 2025550143 tonight": "Please call [PHONE] tonight",
+    "Then 3782 822463 10005 was charged": "Then [CARD] was charged",
+    "From 192.0.2.17 4111111111111111 came": "From [IP] [CARD] came",
+    "Both +1 (202) 555-0143 4111111111111111 leaked": "Both [PHONE] [CARD] leaked",
     "My card number 4111-1111-1111-1112 has a typo": "My card number [CARD] has a typo",
 }
 HARMLESS = [
     "Your order 2025550143 has shipped",
     "The serial: 4111-1111-1111-1112 is worn",
+    "Lot 4111111111111112 and the draw 12 7 33 41 5 19 28 46 3",
     "On 2021-03-14 at 12:05:33 and on 14.03.1999",
     "In version 310.412.5.700 or ISBN 978-3-161-48410-0",
     "Licensed under CC BY-NC 4.0. From 1998-2004 it cost 1.250.000 crowns",

@@ -59,7 +59,8 @@ def test_held_out_texts_get_their_grade(essays, model):
 @pytest.mark.parametrize("bound", [{"max_ratings": 1}, {"max_entries": 300}])
 def test_the_training_sample_is_bounded(essays, ratings, bound):
     model = fit_quality(essays, ratings, **bound)
-    assert tuples(grade_documents(essays, model, 0).drop("doc_id", "text_hash").distinct()) == [(*model.grades, 1, True)]
+    verdicts = grade_documents(essays, model, 0).drop("doc_id", "text_hash")
+    assert tuples(verdicts.distinct()) == [(*model.grades, 1, True)]
 
 
 def test_odd_rows(spark, model):

@@ -87,7 +87,8 @@ def test_each_node_of_the_trie_is_scored_once():
 
 def test_odd_rows_are_encoded_and_decoded(spark, model_file, library):
     encoded = encode_documents(docs_of(spark, ODD_ROWS), model_file)
-    assert tuples(encoded.select("doc_id", "ids")) == in_order((no, library.encode(text or "")) for no, text in ODD_ROWS)
+    expected = in_order((no, library.encode(text or "")) for no, text in ODD_ROWS)
+    assert tuples(encoded.select("doc_id", "ids")) == expected
     assert tuples(decode_documents(encoded, model_file)) == in_order((no, text or "") for no, text in ODD_ROWS)
 
 
@@ -99,7 +100,7 @@ def test_odd_ids_decode(spark, model_file, library):
     hello = library.encode("Hello")
     rows = [(1, None), (2, [1, *hello, 2]), (3, [*hello, None, 10**6]), (4, [library.piece_to_id("<0xFF>")])]
     decoded = decode_documents(small_frame(spark, rows, "doc_id bigint, ids array<int>"), model_file)
-    assert tuples(decoded) == [(1, ""), (2, "Hello"), (3, library.decode([*hello, 0, 0])), (4, "�")]
+    assert tuples(decoded) == [(1, ""), (2, "Hello"), (3, library.decode([*hello, 0, 0])), (4, "\ufffd")]
 
 
 def test_empty_table(spark, model_file):

@@ -17,7 +17,7 @@ from playmart.llm.word_cache import tokenizer_file
 from tests.building import tuples
 from tests.llm.building import ODD_ROWS, ODD_TEXTS, docs_of, prose
 
-FRAGMENTS = [*"    \n\t\r\x1c\x85  　aast'.,1é漢", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"    \n\t\r\x1c\x85\u00a0\u2003\u3000aast'.,1é漢", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -5,7 +5,7 @@ All history counts, the less the older it is. The windows see one row per level
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playmart.events import FREE, PAID, is_play, unique_events
@@ -18,7 +18,7 @@ WEEK_HOURS = 168
 SHAPE_HALF_LIFE_WEEKS, VOLUME_HALF_LIFE_WEEKS = 4, 1.5
 # An hour of the week that is so many standard errors off the smooth profile is trusted half by itself.
 TRUSTED_ERRORS = 3.5
-# An hour is a one-off surge if it exceeds this multiple of the same hour in every other week, by more than chance.
+# An hour stands out if it exceeds this multiple of all comparable ones by more than chance.
 SURGE_FACTOR, SURGE_DEVIATIONS = 2, 4
 
 
@@ -43,6 +43,15 @@ def _total(amount: Column | str, *by: str) -> Column:
     return F.sum(amount).over(Window.partitionBy("level", *by))
 
 
+def _greatest_other(value: Column, peers: WindowSpec) -> Column:
+    before, after = peers.rowsBetween(Window.unboundedPreceding, -1), peers.rowsBetween(1, Window.unboundedFollowing)
+    return F.greatest(F.max(value).over(before), F.max(value).over(after))
+
+
+def _stands_out(plays: Column, rival: Column) -> Column:
+    return plays > SURGE_FACTOR * rival + SURGE_DEVIATIONS * F.sqrt(F.greatest(rival, F.lit(1)))
+
+
 def _with_evidence(hours: DataFrame) -> DataFrame:
     """Give each past hour its `usual` plays, its week's `volume` of those, and a `weight` by its age.
 
@@ -52,19 +61,28 @@ def _with_evidence(hours: DataFrame) -> DataFrame:
     same_hour = Window.partitionBy("level", "weekday", "hour_of_day").orderBy("week")
     past = F.when(F.col("week") < 0, F.col("plays"))
     hours = hours.withColumn("typical", F.percentile(past, 0.75).over(Window.partitionBy("level", "week")) + 1)
-    rival = F.col("typical") * F.greatest(
-        F.max((past + 1) / F.col("typical")).over(same_hour.rowsBetween(Window.unboundedPreceding, -1)),
-        F.max((past + 1) / F.col("typical")).over(same_hour.rowsBetween(1, Window.unboundedFollowing)),
-    )
-    is_surge = past > SURGE_FACTOR * rival + SURGE_DEVIATIONS * F.sqrt(rival)
-    return hours.withColumn("usual", F.when(is_surge, F.greatest(rival - 1, F.lit(0))).otherwise(past)).withColumns(
+    rival = F.col("typical") * _greatest_other((past + 1) / F.col("typical"), same_hour)
+    usual = F.when(_stands_out(past, rival), F.greatest(rival - 1, F.lit(0))).otherwise(past)
+    return hours.withColumn("usual", usual).withColumns(
         {"volume": _total("usual", "week"), "weight": F.pow(2, F.col("week") / SHAPE_HALF_LIFE_WEEKS)}
     )
 
 
-def _share(*by: str) -> Column:
-    """The share of a week's plays that falls on an average past hour with the same values of `by`."""
-    return F.try_divide(_total(F.expr("weight * usual"), *by), _total(F.expr("weight * volume"), *by))
+def _with_shares(hours: DataFrame) -> DataFrame:
+    """Add the share of a week's plays that falls on each hour: by its `own` past, and by a `smooth` profile.
+
+    The profile is a factor for the hour of the day times one for the weekday. A peak that only one weekday has would
+    distort both, and is left to its own share.
+    """
+
+    def share(weight: str, *by: str) -> Column:
+        return F.try_divide(_total(F.expr(f"{weight} * usual"), *by), _total(F.expr(f"{weight} * volume"), *by))
+
+    hours = hours.withColumn("slot_plays", _total(F.expr("weight * usual"), "weekday", "hour_of_day"))
+    rival = _greatest_other(F.col("slot_plays"), Window.partitionBy("level", "week", "hour_of_day").orderBy("weekday"))
+    hours = hours.withColumn("plain", F.when(_stands_out(F.col("slot_plays"), rival), 0).otherwise(F.col("weight")))
+    smooth = F.try_divide(share("plain", "hour_of_day") * share("plain", "weekday"), share("plain"))
+    return hours.withColumns({"own": share("weight", "weekday", "hour_of_day"), "smooth": F.zeroifnull(smooth)})
 
 
 def _coming_volume() -> Column:
@@ -78,7 +96,9 @@ def _blended_share() -> Column:
     """Between `smooth` and `own`: the closer to `own`, the better its weeks agree that it differs."""
     slot = ("weekday", "hour_of_day")
     exposure = _total(F.expr("weight * volume"), *slot)
-    scatter = _total(F.expr("pow(weight, 2) * (pow(usual - own * volume, 2) + greatest(own, smooth) * volume) / 2"), *slot)
+    # The mean of the variance that the weeks show and that of a Poisson count, as a few weeks may agree by luck.
+    variance = F.expr("(pow(usual - own * volume, 2) + greatest(own, smooth) * volume) / 2")
+    scatter = _total(F.col("weight") ** 2 * variance, *slot)
     evidence = F.try_divide(F.pow((F.col("own") - F.col("smooth")) * exposure / TRUSTED_ERRORS, 2), scatter) ** 2
     return (F.col("smooth") + evidence * F.col("own")) / (1 + evidence)
 
@@ -97,14 +117,9 @@ def hourly_forecast(log: DataFrame, cutoff: datetime, days: int = 14) -> DataFra
             "hour_start": ms_to_timestamp(F.col("hour") * HOUR_MS + epoch_ms(cutoff)),
         }
     )
-    shares = {
-        "own": _share("weekday", "hour_of_day"),
-        "smooth": _share("hour_of_day") * _share("weekday") * WEEK_HOURS,
-    }
     last_week = F.max(F.expr("if(week = -1, plays, NULL)")).over(Window.partitionBy("level", "weekday", "hour_of_day"))
     return (
-        _with_evidence(hours)
-        .withColumns(shares)
+        _with_shares(_with_evidence(hours))
         .withColumns({"naive_plays": last_week, "forecast_plays": F.zeroifnull(_coming_volume() * _blended_share())})
         .where("hour >= 0")
         .selectExpr("level", "hour_start", "plays AS actual_plays", "naive_plays", "forecast_plays")

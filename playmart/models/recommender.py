@@ -45,7 +45,7 @@ def _artist_links(plays: DataFrame) -> DataFrame:
 
 def _scenes(links: DataFrame) -> DataFrame:
     """(artist_id, scene) for the linked artists. The largest communities all get different scenes."""
-    members = materialize(modularity_communities(links))
+    members = modularity_communities(links)
     sizes = members.groupBy("community").agg(F.sum("degree").alias("size"))
     ranked = splittable_join(members, number_rows(sizes, [F.desc("size"), "community"], "rank"), ["community"])
     return ranked.selectExpr("node AS artist_id", f"concat('scene:', rank % {SCENES}) AS scene")

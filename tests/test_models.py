@@ -141,12 +141,15 @@ def test_forecast_does_not_repeat_a_surge(spark):
 
 
 def test_forecast_learns_a_weekly_peak_and_is_not_misled_by_a_stray_old_play(spark):
-    hours = np.arange(-10 * 168, 2 * 168)
+    hours = np.arange(-10 * 168, 10 * 168)
     counts = np.random.default_rng(0).poisson(np.where(hours % 168 == 50, 200, 3))
     times = [1_600_000_000, *(CUTOFF_MS + hour * HOUR_MS + no for hour, n in zip(hours, counts) for no in range(n))]
     log = log_of(spark, [{"ts": ts, "page": "NextSong", "level": "free"} for ts in times])
-    actual, naive, predicted = np.array([row[2:] for row in tuples(forecast.hourly_forecast(log, DEFAULT_CUTOFF))]).T
+    rows = tuples(forecast.hourly_forecast(log, DEFAULT_CUTOFF, days=70))
+    actual, naive, predicted = np.array([row[2:] for row in rows]).T
     assert predicted[50] == pytest.approx(200, rel=0.1)
+    assert np.linalg.norm((predicted - actual)[:336]) < np.linalg.norm((naive - actual)[:336])
+    # Two weeks hold only two peaks, so the margin is measured over ten.
     assert np.linalg.norm(predicted - actual) < 0.9 * np.linalg.norm(naive - actual)
 
 

@@ -1,6 +1,7 @@
 """User tables that the append-only dimension cannot provide: the current row, and the history of levels."""
 
 import math
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -125,10 +126,10 @@ def _users_to_reopen(users: DataFrame, history: DataFrame) -> DataFrame:
 
 def _sightings_since(sightings: Table, reopened: DataFrame) -> DataFrame:
     """The users' sightings from `since` on. Of their shards, only the months from the earliest `since` are read."""
-    first_months = {}
+    first_months = defaultdict(lambda: math.inf)
     for month, shard in sightings.partitions_of(reopened.withColumnRenamed("since", "ts")):
-        first_months[shard] = min(int(month), first_months.get(shard, math.inf))
-    wanted = [(month, shard) for month, shard in sightings.partitions() if int(month) >= first_months.get(shard, math.inf)]
+        first_months[shard] = min(int(month), first_months[shard])
+    wanted = [(month, shard) for month, shard in sightings.partitions() if int(month) >= first_months[shard]]
     return lookup_join(sightings.read(wanted), reopened, ["user_id"], "inner", spread_by=["ts"]).where("ts >= since")
 
 

@@ -19,7 +19,7 @@ Refiner = Callable[[DataFrame], DataFrame]
 
 
 def _crowded_blocks(left: DataFrame, right: DataFrame, pairs_per_row: float) -> DataFrame:
-    """The blocks that are `divisible` more cheaply than paired, and the others that exceed a tile, with their strips."""
+    """The blocks that are `divisible` more cheaply than paired, and others that exceed a tile, with their strips."""
     both = left.selectExpr("block", "fan_out", "1 AS is_left").union(right.selectExpr("block", "fan_out", "0"))
     lefts, rights = F.sum("is_left"), F.sum(1 - F.col("is_left"))
     pairs = lefts.cast("double") * rights
@@ -69,4 +69,5 @@ def blocked_pairs(
             pairs.append(pair_up(_in_tiles(left, final, *tile), _in_tiles(right, final, *tile[::-1]), *tile))
         if True not in kinds:
             return union_all(pairs)
-        left, right = (materialize(side.join(crowded.where("divisible"), "block", "left_semi")) for side in (left, right))
+        divisible = crowded.where("divisible")
+        left, right = (materialize(side.join(divisible, "block", "left_semi")) for side in (left, right))

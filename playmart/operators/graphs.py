@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import splittable_join
-from playmart.sources.scratch import materialize, small_frame
+from playmart.sources.scratch import leaves_only_result, materialize, small_frame
 
 STEPS_PER_CHECKPOINT = 5
 # The first merges need links of twice the weight that chance would give, or everyone would join the largest hub.
@@ -31,6 +31,7 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
     return roles.agg(F.expr("max(is_child) = 1 AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
 
 
+@leaves_only_result
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for the linked nodes, except for each component's least node, which names it.
 
@@ -44,6 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "component")
 
 
+@leaves_only_result
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """(node, score) after a fixed number of iterations, for distinct `nodes` and (source, target, weight) links.
 
@@ -111,6 +113,7 @@ def _relabel(rows: DataFrame, column: str, mergers: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("target", column)).drop("target")
 
 
+@leaves_only_result
 def modularity_communities(links: DataFrame, min_relative_gain: float = 0.01) -> DataFrame:
     """(node, degree, community) for undirected (one, two, weight) links, by greedy merging for modularity.
 

@@ -57,7 +57,7 @@ def _take_profile(profiled: _Profiled) -> list[_FrequentKey]:
 
 
 def _frequent_keys(rows: DataFrame, on: Sequence[str], spread_by: Sequence[str] = ()) -> list[_FrequentKey]:
-    """The most frequent keys in a sample of the rows. They only steer plans: a wrong guess costs balance, never rows."""
+    """The most frequent keys in a sample. They only steer plans: a wrong guess costs balance, never rows."""
     hashes = rows.select(row_hash(on).alias("key_hash"), row_hash(spread_by or on).alias("spread_hash"))
     return _take_profile(_Profiled(hashes.semanticHash(), estimated_bytes(hashes), hashes))
 

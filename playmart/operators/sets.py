@@ -56,5 +56,5 @@ def missing_rows(source: DataFrame, target: DataFrame, carried: Sequence[str] =
     both = source.selectExpr(*columns, *carried, "false AS _stored").union(
         target.selectExpr(*columns, *("NULL" for _ in carried), "true")
     )
-    merged = both.groupBy(*columns).agg(*(F.min(name).alias(name) for name in carried), F.max("_stored").alias("_stored"))
-    return merged.where("NOT _stored").drop("_stored")
+    merged = (F.max("_stored").alias("_stored"), *(F.min(name).alias(name) for name in carried))
+    return both.groupBy(*columns).agg(*merged).where("NOT _stored").drop("_stored")

@@ -70,7 +70,9 @@ def load_from_song_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     ):
         counted = table.where(known(key)).groupBy(key).agg(*(count.alias(name) for name, count in counts.items()))
         files = lookup_join(files, counted, [key], spread_by=["file_key"], profile=checked).fillna(0, list(counts))
-    return files.select("file_key", "faults", "song_id", "artist_id", "song_rows", "artist_rows", "fact_rows", "listeners")
+    return files.select(
+        "file_key", "faults", "song_id", "artist_id", "song_rows", "artist_rows", "fact_rows", "listeners"
+    )
 
 
 def run_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:

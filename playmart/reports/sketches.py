@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.events import SESSION, is_play, known
 from playmart.functions.timestamps import ms_to_month, ms_to_week
+from playmart.operators.sizing import buckets_for
 from playmart.sources.warehouse import TableSpec, Warehouse, by_month
 
 # 2**14 registers: at most 16 KiB per sketch, and a standard error of 0.8%.
@@ -57,8 +58,8 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], min_share: float = 0.0
     only the values that it kept, so the long tail is never shuffled.
     """
     texts = rows.select(*(F.col(name).cast("string") for name in columns))
-    # The counters of all tasks are merged in one place, so there is one task per core at most.
-    kept = texts.coalesce(rows.sparkSession.sparkContext.defaultParallelism).freqItems(list(columns), min_share / 2)
+    # The counters of all tasks are merged in one place, so the tasks are made large.
+    kept = texts.coalesce(buckets_for(rows)).freqItems(list(columns), min_share / 2)
     candidates = (
         kept.toDF(*columns)
         .unpivot([], list(columns), "candidate_column", "values")

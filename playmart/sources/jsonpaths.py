@@ -94,7 +94,8 @@ def as_written(opening: str = "''", closing: str = "''") -> Column:
 
 def _without_marks(text: str) -> str:
     """A value of a marked `as_written` variant, with the numbers in its arrays and objects bare again."""
-    for mark in (f"""concat('"', {_OPENING_MARK})""", f"""concat({_CLOSING_MARK}, '"')""", _OPENING_MARK, _CLOSING_MARK):
+    quoted = f"""concat('"', {_OPENING_MARK})""", f"""concat({_CLOSING_MARK}, '"')"""
+    for mark in (*quoted, _OPENING_MARK, _CLOSING_MARK):
         text = f"replace({text}, {mark})"
     return text
 
@@ -124,7 +125,7 @@ def _texts_at(document: str, root: str, paths: Mapping[str, str | None]) -> Colu
 
 
 def _may_be_respelt(field: Field, text: str) -> str:
-    """A quick test that holds for every value with a number whose spelling matters to the field and may have been changed."""
+    """A quick test that holds wherever the spelling of a number matters to the field and may have been changed."""
     if field.is_text:
         suspect = f"{text} >= '-' AND {text} < ':' OR startswith({text}, '[') OR startswith({text}, '{{')"
     else:
@@ -149,7 +150,7 @@ def extract_text(parsed: DataFrame, fields: Sequence[Field], paths: Sequence[str
     quick = _texts_at("parsed", "$[0]", named_paths)
     return (
         parsed.select(*carried, F.col("parsed").isNotNull().alias("is_object"), quick.alias("quick"))
-        .withColumn("record_hash", F.when(F.expr(" OR ".join(doubts.values())), F.xxhash64("raw_record").cast("string")))
+        .withColumn("record_hash", F.expr(f"if({' OR '.join(doubts.values())}, string(xxhash64(raw_record)), NULL)"))
         .withColumn("written", F.when(F.col("record_hash").isNotNull(), as_written(_OPENING_MARK, _CLOSING_MARK)))
         .withColumn("exact", _texts_at("written", "$", named_paths))
         .selectExpr(*carried, "is_object", *chosen)

@@ -5,10 +5,10 @@ Only folders that this module created under fresh random names are ever removed.
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -81,6 +81,21 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
+def leaves_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job on a frame store its result, and remove all other scratch data that it wrote when it returns."""
+
+    @wraps(job)
+    def tidy_job(rows: DataFrame, *args, **options) -> DataFrame:
+        spark = rows.sparkSession
+        folder = new_folder(spark, "rows")
+        with scratch_scope(spark):
+            result = job(rows, *args, **options)
+            result.write.parquet(folder)
+        return spark.read.schema(result.schema).parquet(folder)
+
+    return tidy_job
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A handful of Python tuples as a local relation, whose size the planner knows."""
     schema = StructType.fromDDL(ddl)

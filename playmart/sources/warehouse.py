@@ -199,8 +199,9 @@ class Table:
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         absent = set(self.spec.added).difference(rows.columns)
-        values = {name: "NULL" if name in absent else name for name in self.spec.names}
-        return rows.selectExpr(*(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()))
+        return rows.selectExpr(
+            *(f"CAST({'NULL' if name in absent else name} AS {to}) AS {name}" for name, to in self.spec.columns.items())
+        )
 
     def _partition_columns(self) -> list[str]:
         return [f"CAST({rule} AS string) AS {name}" for name, rule in self.spec.partitioning.items()]

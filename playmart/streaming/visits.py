@@ -31,9 +31,8 @@ VISITS = TableSpec(
     by_day("if(visit_end < visit_start + INTERVAL 1 DAY, visit_start, NULL)"),
 )
 LONG_VISITS = (None,)
-VISIT_CHANGES = batch_table(
-    "visit_changes", {**VISITS.columns, "replaces": "array<struct<visit_start: timestamp_ntz, visit_end: timestamp_ntz>>"}
-)
+_SPAN = "struct<visit_start: timestamp_ntz, visit_end: timestamp_ntz>"
+VISIT_CHANGES = batch_table("visit_changes", {**VISITS.columns, "replaces": f"array<{_SPAN}>"})
 
 
 def _bursts(events: DataFrame) -> DataFrame:

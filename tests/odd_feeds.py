@@ -28,7 +28,8 @@ DELIVERY_TIMES = [
 DAYS = [NEW_YEAR + DAY_MS * day for day in (-35, -28, -27, -7, -6, -2, -1, -1, 0, 0, 3)]
 DAYS += [-DAY_MS, epoch_ms(SKIPPED_HOUR)]
 TIMES_OF_DAY = [0, 0, 1, 100_000, 200_000, HALF_HOUR, HALF_HOUR + 1, 2 * HALF_HOUR, 3 * HALF_HOUR, DAY_MS - 1]
-TITLES = ["Café au lait", "Café  AU lait ", "Night train", "Night Train", "Nihgt train", "Solo \U0001f3b5 act", ""]
+TITLES = ["Café au lait", "Cafe\u0301  AU lait ", "Night train", "Night Train"]
+TITLES += ["Nihgt train", "Solo \U0001f3b5 act", ""]
 LENGTHS = ["200", "200.0004", "200.0005", "203", "203.000001", "197", "0", "-1", "1800", "9999.9999"]
 ARTISTS = ["Ann", "ann feat. Bob", " ANN ", "Bob", "Bob feat. Cy", "Cy", "Åsa", ""]
 PAGES = ["NextSong"] * 6 + ["Home", "Advert", "Advert", "Upgrade", "Confirm Upgrade", "nextsong"]

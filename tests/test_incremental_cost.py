@@ -19,7 +19,8 @@ from tests.building import catalog_of, log_of, tuples
 
 
 def play(no: int, days: int) -> dict:
-    return {"user_id": no, "ts": days * DAY_MS, "level": "free", "page": "NextSong", "artist": "A", "song": f"S{no}", "length": 1}
+    heard = {"page": "NextSong", "artist": "A", "song": f"S{no}", "length": 1}
+    return {"user_id": no, "ts": days * DAY_MS, "level": "free"} | heard
 
 
 HISTORY = [play(no, no % 36 * 10) for no in range(3000)]
@@ -74,7 +75,8 @@ def test_changes_in_every_shard_are_appended_and_compacted_in_time(spark, tmp_pa
     users.merge_current_users(warehouse, everyone, 1)
     for delivery_no, rewritten in ((2, 0), (3, 1)):
         delivery = log_of(spark, [play(no, delivery_no) for no in range(30)])
-        assert shares_touched(tmp_path, partial(users.merge_current_users, warehouse, delivery, delivery_no))[1] == rewritten
+        merge = partial(users.merge_current_users, warehouse, delivery, delivery_no)
+        assert shares_touched(tmp_path, merge)[1] == rewritten
         assert users.read_current_users(warehouse, delivery_no).where("last_action <> 'unchanged'").count() == 30
     assert warehouse.table(users.CURRENT_USERS).read().count() == 50_001
 
@@ -85,8 +87,8 @@ def test_times_are_completed_only_for_changed_months_whatever_changed_them(spark
     times, compared = warehouse.table(star.TIMES), []
     times.delete(star.start_times(log_of(spark, HISTORY[:1])))
 
-    missing_rows = load.missing_rows
-    monkeypatch.setattr(load, "missing_rows", lambda facts, stored: compared.append(facts) or missing_rows(facts, stored))
+    compare = load.missing_rows
+    monkeypatch.setattr(load, "missing_rows", lambda facts, stored: compared.append(facts) or compare(facts, stored))
     for _ in range(2):
         load.append_times(warehouse)
     [facts] = compared

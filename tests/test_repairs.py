@@ -25,7 +25,8 @@ def test_withdrawal_keeps_what_other_deliveries_support_and_reuses_no_id(spark,
     bad, worse = {"delivered_at": datetime(2021, 1, 3, 23, 59)}, {"delivered_at": datetime(2021, 1, 4)}
     events = [{"ts": 1, "user_id": 1, "song": "A", "length": 1}, {"ts": 2, "user_id": 2} | worse]
     events += [{"ts": 2, "user_id": 2} | bad, {"ts": 3, "user_id": 3} | bad]
-    songs = [{"song_id": "S1", "artist_id": "X", "title": "A", "duration": 1} | bad, {"song_id": "S2", "artist_id": "X"}]
+    songs = [{"song_id": "S1", "artist_id": "X", "title": "A", "duration": 1} | bad]
+    songs += [{"song_id": "S2", "artist_id": "X"}]
     feeds = Feeds(spark, write_feeds(tmp_path / "feeds", log_events=events, song_records=songs))
     load_rows(warehouse, feeds.log, feeds.catalog)
 

@@ -58,7 +58,7 @@ def test_table_without_partitions_is_rewritten_aside_too(spark, warehouse, tmp_p
     table = warehouse.table(TableSpec("flat", NOTES.columns))
     table.replace_all(notes(spark, ROWS))
     with pytest.raises(Exception, match="lost halfway"):
-        table.replace_all(spark.range(5).selectExpr("if(id = 3, raise_error('lost halfway'), id) AS id", "NULL AS written"))
+        table.replace_all(table.read().selectExpr("if(id = 3, raise_error('lost halfway'), -id) AS id", "written"))
     assert tuples(table.read()) == ROWS
 
     table.delete(spark.range(3))

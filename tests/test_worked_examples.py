@@ -94,7 +94,12 @@ CASES = {
         expected=[(day(-1), "X", 50, 1, 0.125, 0.25), (day(-1), "Y", 350, 2, 0.875, 0.75)],
     ),
     "user_listening_profile": case(
-        log=[*resent(play(0, artist="a", level="paid")), play(DAY, artist="Z"), play(3 * DAY, length=-1), event(2 * DAY)],
+        log=[
+            *resent(play(0, artist="a", level="paid")),
+            play(DAY, artist="Z"),
+            play(3 * DAY, length=-1),
+            event(2 * DAY),
+        ],
         expected=[(1, 3, 1, 3, 199, 3, 2, "Z")],
     ),
     "song_skip_rates": case(
@@ -103,7 +108,12 @@ CASES = {
     ),
     "active_users_rolling": case(
         log=[event(0), event(6 * DAY, 2), event(7 * DAY, 2), event(28 * DAY, 3), event(DAY, None)],
-        expected=[(day(0), 1, 1, 1, 1, 1), (day(6), 1, 2, 2, 1, 0.5), (day(7), 1, 1, 2, 0, 0.5), (day(28), 1, 1, 2, 1, 0.5)],
+        expected=[
+            (day(0), 1, 1, 1, 1, 1),
+            (day(6), 1, 2, 2, 1, 0.5),
+            (day(7), 1, 1, 2, 0, 0.5),
+            (day(28), 1, 1, 2, 1, 0.5),
+        ],
     ),
     "retention_cohorts": case(
         log=[
@@ -131,8 +141,16 @@ CASES = {
         expected=[(day(0), 1, 1, 0, 0, 1), (day(3), 2, 0, 1, 0, 0), (day(4), 1, 1, 0, 1, 0)],
     ),
     "session_summary": case(
-        log=[event(0, page="Search"), *resent(play(0, item_in_session=0, artist="a")), event(DAY, page=None), event(5, None)],
-        expected=[(1, None, at(5), at(5), 1, 0, 0, 0, "Home", "Home"), (1, 1, at(0), at(DAY), 3, 1, 1, 100, "Search", None)],
+        log=[
+            event(0, page="Search"),
+            *resent(play(0, item_in_session=0, artist="a")),
+            event(DAY, page=None),
+            event(5, None),
+        ],
+        expected=[
+            (1, None, at(5), at(5), 1, 0, 0, 0, "Home", "Home"),
+            (1, 1, at(0), at(DAY), 3, 1, 1, 100, "Search", None),
+        ],
     ),
     "page_transitions": case(
         log=[*resent(event(0)), event(10), event(2 * HOUR), play(2 * HOUR), event(0, 2)],
@@ -156,7 +174,11 @@ CASES = {
         expected=[(1, 4, 3, 2, 2)],
     ),
     "platform_usage": case(
-        log=[*resent(play(0, user_agent='"App/1 ( OS ; x)"')), event(1, 2, user_agent="App /2 (OS)", status=400), event(2)],
+        log=[
+            *resent(play(0, user_agent='"App/1 ( OS ; x)"')),
+            event(1, 2, user_agent="App /2 (OS)", status=400),
+            event(2),
+        ],
         expected=[(None, None, 1, 0, 0, 1), ("App", "OS", 2, 1, 1, 2)],
     ),
     "error_rate_spikes": case(
@@ -171,7 +193,12 @@ CASES = {
         expected=[(at(0), 2, at(1000), 3), (at(HOUR), 1, at(HOUR), 0)],
     ),
     "song_match_rates": case(
-        log=[*resent(play(0, length=100.0004, artist="x")), play(1, length=100.0005), play(2, 1, "B"), play(3, 1, None)],
+        log=[
+            *resent(play(0, length=100.0004, artist="x")),
+            play(1, length=100.0005),
+            play(2, 1, "B"),
+            play(3, 1, None),
+        ],
         catalog=[song("A", artist_name="X"), song("A", year=1), song("B"), song("B", artist_id=None)],
         expected=[(day(0), 4, 1, 1, 1, 1, 1, 0.5)],
     ),
@@ -186,14 +213,20 @@ CASES = {
         expected=[(None, "A", 2, 1, at(2), True), (None, "a", 1, 1, None, False)],
     ),
     "match_songs_relaxed": case(
-        log=[play(0, 1, " CAFÉ  bar", artist="ann"), play(1, 1, "Cafe bar", artist="ann")],
-        catalog=[song("Café bar", f"S{no}", "X", length, artist_name="Ann") for no, length in enumerate([103.1, 103, 97])],
-        expected=[("ann", " CAFÉ  bar", 100, "S1", 3, 2), ("ann", "Cafe bar", 100, None, None, 0)],
+        log=[play(0, 1, " CAFE\u0301  bar", artist="ann"), play(1, 1, "Cafe bar", artist="ann")],
+        catalog=[
+            song("Café bar", f"S{no}", "X", length, artist_name="Ann") for no, length in enumerate([103.1, 103, 97])
+        ],
+        expected=[("ann", " CAFE\u0301  bar", 100, "S1", 3, 2), ("ann", "Cafe bar", 100, None, None, 0)],
     ),
     "match_titles_fuzzy": case(
         log=[play(0, 1, name) for name in ("NIGHT TRAIN", "Nihgt train", "Night train", "Nighttr", "Morning boat")],
         catalog=[song("Night train"), song("Night trains")],
-        expected=[("Morning boat", None, None, 0), ("NIGHT TRAIN", "Night train", 0, 2), ("Nihgt train", "Night train", 2, 1)],
+        expected=[
+            ("Morning boat", None, None, 0),
+            ("NIGHT TRAIN", "Night train", 0, 2),
+            ("Nihgt train", "Night train", 2, 1),
+        ],
     ),
     "artist_identity_groups": case(
         catalog=[
@@ -203,7 +236,12 @@ CASES = {
         expected=[("P", "P", 3, 3), ("Q", "P", 3, 3), ("R", "P", 3, 3), ("S", "S", 1, 1), ("T", "T", 1, 1)],
     ),
     "list_source_files": case(
-        object_listing=[listed("log_data/a", 1), listed("log_data/B", 2), listed("log_data/", 0), listed("Song_data/c", 3)],
+        object_listing=[
+            listed("log_data/a", 1),
+            listed("log_data/B", 2),
+            listed("log_data/", 0),
+            listed("Song_data/c", 3),
+        ],
         expected=[("log_data", 0, "log_data/B", 2, at(0)), ("log_data", 1, "log_data/a", 1, at(0))],
     ),
     "source_file_totals": case(
@@ -221,7 +259,12 @@ CASES = {
         ],
     ),
     "reconcile_listing": case(
-        object_listing=[listed("log_data/a", 4), listed("log_data/b", 0), listed("song_data/c", 1), listed("log_data/", 0)],
+        object_listing=[
+            listed("log_data/a", 4),
+            listed("log_data/b", 0),
+            listed("song_data/c", 1),
+            listed("log_data/", 0),
+        ],
         log_lines=[*lines("log_data/a", "é", ""), *lines("d", "x")],
         song_files=[{"file_key": "song_data/c", "body": "é"}],
         expected=[
@@ -233,7 +276,10 @@ CASES = {
     ),
     "json_infer_scan": case(
         log_lines=lines("a", '{"n": 1, "m": true}', '{"n": 5.0, "m": [1]}', '{"n": null}', '{"n": 1, "n": 2}'),
-        expected=[("log_data", "m", "string", 2, 0, 1, 0, 0, 0, 1, 0), ("log_data", "n", "fraction", 3, 1, 0, 1, 1, 0, 0, 0)],
+        expected=[
+            ("log_data", "m", "string", 2, 0, 1, 0, 0, 0, 1, 0),
+            ("log_data", "n", "fraction", 3, 1, 0, 1, 1, 0, 0, 0),
+        ],
     ),
     "mapping_drift": case(
         log_lines=lines("a", '{"ts": null}', '{"TS": 1}', "[]"),
@@ -282,7 +328,12 @@ CASES = {
         ],
     ),
     "foreign_key_audit": case(
-        log=[play(0), play(0, 2, delivered_at=LATE), event(7, 2, delivered_at=LATE), event(None, None, delivered_at=LATE)],
+        log=[
+            play(0),
+            play(0, 2, delivered_at=LATE),
+            event(7, 2, delivered_at=LATE),
+            event(None, None, delivered_at=LATE),
+        ],
         catalog=[song("A", delivered_at=LATE)],
         expected=[("artist_id", "X", 2), ("start_time", str(epoch_ms(at(7))), 1), ("user_id", "2", 2)],
     ),

@@ -2,12 +2,24 @@
 
 from array import array
 from collections.abc import Iterable, Mapping, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from math import inf
 
 # How far below the rarest piece a unigram model scores a character that it lacks.
 UNKNOWN_PENALTY = 10.0
-MAX_CACHED_PAIRS = 2**18
+MAX_CACHED_PAIRS = 2**17
+
+
+def _merges_back(scores: Mapping[str, float], left: str, right: str) -> bool:
+    """Whether merging the characters of two pieces, always the best pair first, ends in those two pieces."""
+    parts = list(left + right)
+    while len(parts) > 1:
+        gains = [scores.get(one + two, -inf) for one, two in zip(parts, parts[1:])]
+        if (best := max(gains)) == -inf:
+            break
+        at = gains.index(best)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts == ([left, right] if left else [right])
 
 
 class Lattice:
@@ -30,18 +42,8 @@ class Lattice:
             text: [*(text[start:] for start in range(len(text) - 1) if text[start:] in pieces), text[-1]]
             for text in beginnings
         }
-        self._may_follow = lru_cache(MAX_CACHED_PAIRS)(self._merges_back)
-        self._best_step = self._open_step if is_bpe else self._likeliest_step
-
-    def _merges_back(self, left: str, right: str) -> bool:
-        parts = list(left + right)
-        while len(parts) > 1:
-            gains = [self._scores.get(one + two, -inf) for one, two in zip(parts, parts[1:])]
-            if (best := max(gains)) == -inf:
-                break
-            at = gains.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([left, right] if left else [right])
+        self._may_follow = lru_cache(MAX_CACHED_PAIRS)(partial(_merges_back, self._scores))
+        self._is_bpe = is_bpe
 
     def _open_step(self, path: list[tuple], endings: Sequence[str]) -> tuple[str, float]:
         for piece in endings:
@@ -67,7 +69,8 @@ class Lattice:
         node on it holds its best last piece, its forward score, and its longest ending that a piece begins with. A
         word climbs back to where it branches off from the one before, and computes only the nodes below.
         """
-        endings, best_step, piece_ids = self._endings, self._best_step, self._ids
+        endings, piece_ids = self._endings, self._ids
+        best_step = self._open_step if self._is_bpe else self._likeliest_step
         ids, offsets = array("i"), array("i", [0])
         path, previous = [("", 0.0, "")], ""
         for word in words:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from playmart.llm.documents import texts_of
 from playmart.llm.piece_lattice import Lattice
 from playmart.llm.tasks import Batches, map_batches, offsets_of, sized
-from playmart.llm.word_cache import BATCH_BYTES, WordCache
+from playmart.llm.word_cache import BATCH_BYTES, WordEncoder, byte_pairs
 
 WORD_MARK = "▁"
 
@@ -51,10 +51,11 @@ def _setting(message: bytes, field: int) -> int:
     return _fields(message).get(field, [1])[-1]
 
 
-class PieceModel:
+class PieceModel(WordEncoder):
     """A unigram or BPE model without user-defined or unused pieces. Its tables are built where they are needed."""
 
     def __init__(self, serialized: bytes):
+        super().__init__()
         self._serialized = serialized
         fields = _fields(serialized)
         self._types = [_setting(piece, _PIECE_TYPE) for piece in fields[_PIECES]]
@@ -94,22 +95,16 @@ class PieceModel:
         return borders.ravel()
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        pairs = data.astype(np.uint16)
-        pairs[1:] |= pairs[:-1] << 8
-        return self._word_borders[pairs]
+        return self._word_borders[byte_pairs(data)]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         order = pc.sort_indices(words).to_numpy()
         ids, offsets = self._lattice.segment(words.take(order).to_numpy(zero_copy_only=False))
         return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids)).take(np.argsort(order))
 
-    @cached_property
-    def _cache(self) -> WordCache:
-        return WordCache(self._word_starts, self._encode_words)
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
         marked = [self._library.normalize(text) for text in texts.cast(pa.large_binary()).to_pylist()]
-        ids = self._cache.encode(pa.array(marked, pa.large_binary()))
+        ids = self._encode_by_word(pa.array(marked, pa.large_binary()))
         return ids if _BYTE in self._types else _merge_runs(ids, self._library.unk_id())
 
     @cached_property

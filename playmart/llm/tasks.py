@@ -28,6 +28,8 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[dict | list[
         for result in work(batches):
             build = pa.Table.from_pydict if isinstance(result, dict) else pa.Table.from_pylist
             yield from build(result, arrow_schema).to_batches()
+        # The Python process outlives the task, and would keep its peak memory from all later ones.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, schema)
 

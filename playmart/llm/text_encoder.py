@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from playmart.llm.tasks import offsets_of
-from playmart.llm.word_cache import WordCache, utf8_of
+from playmart.llm.word_cache import WordEncoder, byte_pairs, utf8_of
 
 _WORDS_PER_CALL = 256
 
@@ -30,16 +30,7 @@ _OPENS_VISIBLE = _VISIBLE | _byte_set(bytes([*range(0xC3, 0xE1), *range(0xE4, 0x
 _ALWAYS_CUT = (np.outer(_VISIBLE, _byte_set(b" \t\n\r")) | np.outer(_LETTERS, _SIGNS)).ravel()
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    pairs = data.astype(np.uint16)
-    pairs[1:] |= pairs[:-1] << 8
-    starts = _ALWAYS_CUT[pairs]
-    spaces = np.flatnonzero((data[:-1] == ord(" ")) & ~starts[:-1])
-    starts[spaces] = _OPENS_VISIBLE[data[spaces + 1]]
-    return starts
-
-
-class TextEncoder:
+class TextEncoder(WordEncoder):
     """Gives the ids that the library gives for each whole text, without added tokens, truncation or padding.
 
     A plain byte-level BPE never merges across its split pattern, so the library is asked only about distinct words.
@@ -47,6 +38,7 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer_file: str):
+        super().__init__()
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         settings = json.loads(self._definition)
         splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
@@ -74,9 +66,11 @@ class TextEncoder:
         """A byte-level token is spelt with one character for each of its bytes."""
         return np.array([len(self._tokenizer.id_to_token(number) or "") for number in range(self.largest_id + 1)])
 
-    @cached_property
-    def _cache(self) -> WordCache:
-        return WordCache(_word_starts, self._encode_words)
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        starts = _ALWAYS_CUT[byte_pairs(data)]
+        spaces = np.flatnonzero((data[:-1] == ord(" ")) & ~starts[:-1])
+        starts[spaces] = _OPENS_VISIBLE[data[spaces + 1]]
+        return starts
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         encodings = (
@@ -97,6 +91,6 @@ class TextEncoder:
         for token in self._special_tokens:
             special |= pc.match_substring_regex(texts, rf"\Q{token}\E").to_numpy(zero_copy_only=False)
         if not special.any():
-            return self._cache.encode(texts)
-        ids = pa.concat_arrays([self._cache.encode(texts.filter(~special)), self._encode_whole(texts.filter(special))])
-        return ids.take(np.argsort(np.argsort(special, kind="stable")))
+            return self._encode_by_word(texts)
+        ids = self._encode_by_word(texts.filter(~special)), self._encode_whole(texts.filter(special))
+        return pa.concat_arrays(ids).take(np.argsort(np.argsort(special, kind="stable")))

@@ -1,15 +1,15 @@
 """Tokenise texts word by word, so that each distinct word is worked out once."""
 
 import os
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Large enough for most words to recur within a batch.
-BATCH_BYTES = 2**23
-MAX_CACHED_WORDS = 2**20
+# Together these keep a task's tokenising within about 150 MB.
+BATCH_BYTES = 2**21
+MAX_CACHED_WORDS = 2**19
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,20 +25,29 @@ def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-class WordCache:
-    """Encodes texts as the ids of their words in a row, and remembers a bounded number of words between batches.
+def byte_pairs(data: np.ndarray) -> np.ndarray:
+    """Each byte plus 256 times the one before it."""
+    pairs = data.astype(np.uint16)
+    pairs[1:] |= pairs[:-1] << 8
+    return pairs
 
-    `word_starts` marks the bytes before which no token can reach back. `encode_words` gives the ids of each word.
-    """
 
-    def __init__(
-        self, word_starts: Callable[[np.ndarray], np.ndarray], encode_words: Callable[[pa.Array], pa.ListArray]
-    ):
-        self._word_starts, self._encode_words = word_starts, encode_words
+class WordEncoder(ABC):
+    """Encodes texts as the ids of their words in a row, and remembers a bounded number of words between batches."""
+
+    def __init__(self):
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    @abstractmethod
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        """For each byte of a text, whether no token can reach back beyond it."""
+
+    @abstractmethod
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct words."""
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         data, text_offsets = utf8_of(texts)
         is_start = np.append(self._word_starts(data), True)
         is_start[text_offsets] = True

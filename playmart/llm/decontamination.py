@@ -7,7 +7,7 @@ corpus is only ever scanned, never shuffled.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -21,16 +21,19 @@ from playmart.llm.latent_space import (
     LatentSpace,
     Passages,
     fit_latent_space,
+    passage_frequencies,
     passages_of,
     sum_rows,
 )
 from playmart.llm.subsequences import common_length, common_positions
 from playmart.llm.tasks import Batches, map_batches
 from playmart.llm.terms import CodePoints, Terms, bucket_of
-from playmart.sources.scratch import small_frame
+from playmart.sources.scratch import materialize, small_frame
 
 # So much benchmark text is broadcast at a time. A larger benchmark is searched for part by part.
-MAX_PART_BYTES = 2**20
+MAX_PART_BYTES, MAX_PART_ITEMS = 2**18, 1024
+# With more items to a dimension they blur, and ever more false candidates have to be checked.
+ITEMS_PER_DIMENSION = 4
 # An item without an answer is taken to end with it.
 CLOSING_WORDS = 5
 # Fewer words in common are chance, unless they are the whole item.
@@ -41,8 +44,7 @@ _ITEMS_PER_BLOCK = 256
 
 @dataclass(frozen=True)
 class Strictness:
-    """A candidate needs `min_cosine`, and then the item's words in order: `min_overlap` of them, or the lower share
-    if the answer is there too."""
+    """What a window needs to be a candidate, and what overlap then makes it a leak without and with the answer."""
 
     min_cosine: float = 0.3
     min_overlap: float = 0.5
@@ -61,13 +63,15 @@ class _Search:
     def _blocks(self) -> list[tuple[int, np.ndarray, np.ndarray]]:
         """Items in blocks, each with the passages of a window that can hold any of them, and with their probes.
 
-        A probe makes up for what the latent space lost of its item, and for the other words in the window, so that
-        a cosine of about 1 means the whole item, however long it is.
+        Both sides are folded in by the inverse singular values, so that the directions of common words do not drown
+        the rest. A probe also makes up for what the space lost of its item, and for the other words in the window,
+        so that a cosine of about 1 means the whole item, however long it is.
         """
         vectors, sizes = self.space.item_vectors, self.items.counts
         spans = (sizes + 2 * PASSAGE_WORDS - 2) // PASSAGE_WORDS
-        scales = np.sqrt(spans * PASSAGE_WORDS / sizes) / np.maximum((vectors**2).sum(axis=1), 1e-12)
-        probes = (vectors * scales[:, None]).astype(np.float32)
+        folded = vectors / self.space.singular_values**2
+        scales = np.sqrt(spans * PASSAGE_WORDS / sizes) / np.maximum((folded * vectors).sum(axis=1), 1e-12)
+        probes = (folded * scales[:, None]).astype(np.float32)
         return [
             (span, block, np.ascontiguousarray(probes[block].T))
             for span in np.unique(spans)
@@ -130,25 +134,25 @@ def _benchmark_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list]:
     for item in items.where("text IS NOT NULL").distinct().orderBy(*items.columns).toLocalIterator():
         if any(map(str.isalnum, item.text)):
             part.append(item)
-            if (held := held + len(item.text.encode()) + len(item.answer.encode())) >= part_bytes:
+            held += len(item.text.encode()) + len(item.answer.encode())
+            if held >= part_bytes or len(part) == MAX_PART_ITEMS:
                 yield part
                 part, held = [], 0
     if part:
         yield part
 
 
-def _search_part(texts: DataFrame, part: list, rank: int, strictness: Strictness) -> DataFrame:
-    item_ids, questions, answers = map(list, zip(*part))
-    items = CodePoints(questions).runs()
-    search = _Search(fit_latent_space(texts, items, rank), item_ids, items, CodePoints(answers).runs(), strictness)
+def _run_everywhere(search: _Search, texts: DataFrame) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(search)
-    return map_batches(texts, lambda batches: shared.value.run(batches), LEAK_COLUMNS)
+    leaks = materialize(map_batches(texts, lambda batches: shared.value.run(batches), LEAK_COLUMNS))
+    shared.unpersist()
+    return leaks
 
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
-    rank: int = 128,
+    min_rank: int = 128,
     strictness: Strictness = Strictness(),
     part_bytes: int = MAX_PART_BYTES,
 ) -> DataFrame:
@@ -160,8 +164,13 @@ def find_leaks(
     reported each time.
     """
     texts = texts_of(docs)
-    found = (_search_part(texts, part, rank, strictness) for part in _benchmark_parts(benchmark, part_bytes))
-    return reduce(DataFrame.union, found, small_frame(docs.sparkSession, [], LEAK_COLUMNS))
+    frequencies, leaks = passage_frequencies(texts), small_frame(docs.sparkSession, [], LEAK_COLUMNS)
+    for part in _benchmark_parts(benchmark, part_bytes):
+        item_ids, questions, answers = map(list, zip(*part))
+        items, answers = CodePoints(questions).runs(), CodePoints(answers).runs()
+        space = fit_latent_space(texts, frequencies, items, max(min_rank, len(part) // ITEMS_PER_DIMENSION))
+        leaks = leaks.union(_run_everywhere(_Search(space, item_ids, items, answers, strictness), texts))
+    return leaks
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, strictness: Strictness = Strictness()) -> DataFrame:

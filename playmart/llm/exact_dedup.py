@@ -6,11 +6,14 @@ digests, and a sort-merge anti-join finds those that the index lacks. Neither th
 
 import hashlib
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.functions.columns import sql_string
 from playmart.llm.documents import ROW_KEY, apply_verdicts, texts_of
 from playmart.operators.joins import lookup_join
 from playmart.sources import filesystem
@@ -41,16 +44,20 @@ class DigestIndex:
             filesystem.write_text(spark, layout, json.dumps({"buckets": buckets}))
         self.buckets = json.loads(filesystem.read_text(spark, layout))["buckets"]
         self.table = f"digest_index_{hashlib.sha256(folder.encode()).hexdigest()[:24]}"
-        location = folder.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} (digest binary, keep_id bigint, keep_hash bigint) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION {sql_string(folder)}"
         )
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "DigestIndex":
-        """An empty index in scratch space."""
-        return cls(spark, new_folder(spark, "digests"))
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator["DigestIndex"]:
+        """An empty index in scratch space, which the catalog lists only during the block. Verdicts outlast it."""
+        index = cls(spark, new_folder(spark, "digests"))
+        try:
+            yield index
+        finally:
+            spark.sql(f"DROP TABLE {index.table}")
 
     def read(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.table)

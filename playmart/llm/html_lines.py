@@ -23,7 +23,8 @@ class Line(NamedTuple):
 # HTML elements, by what they mean for the text.
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 PROSE_TAGS = set("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
-FURNITURE_TAGS = set("aside button dialog footer form header menu nav select".split())
+SIDE_TAGS = set("aside dialog footer menu nav".split())
+FURNITURE_TAGS = SIDE_TAGS | {"button", "form", "header", "select"}
 BLOCK_TAGS = PROSE_TAGS | FURNITURE_TAGS | set(
     "address article body br caption center details div dl fieldset figure hr html main ol section summary table tr ul"
     .split()
@@ -95,6 +96,14 @@ def text_lines(html: str) -> list[Line]:
             depths[closed] -= 1
             roles.pop()
 
+    def free_ancestors(depth: int) -> None:
+        """What wraps the article that opens at `depth` is no furniture, be it a form or named after a sidebar."""
+        if roles[depth + 1] == Role.FURNITURE:
+            roles[:] = [Role.UNMARKED] * (depth + 1)
+            for inner in open_tags[depth:]:
+                roles.append(_role_inside(roles[-1], inner, ""))
+
+    is_anchored = False
     parts = iter([*_MARKUP.split(html), None, "", "br", ""])
     for text, _, slash, tag, attributes in zip(*[parts] * 5):
         if text:
@@ -121,4 +130,7 @@ def text_lines(html: str) -> list[Line]:
             open_tags.append(tag)
             depths[tag] += 1
             roles.append(_role_inside(roles[-1], tag, attributes))
+            if not is_anchored and (tag == "main" or tag == "h1" and depths["article"]):
+                if is_anchored := not any(depths[side] for side in SIDE_TAGS):
+                    free_ancestors(open_tags.index("main" if tag == "main" else "article"))
     return lines

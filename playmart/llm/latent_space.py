@@ -72,7 +72,6 @@ def sum_rows(table: np.ndarray, picks: np.ndarray) -> np.ndarray:
 
 
 def _count_passages(totals: np.ndarray, batches: Batches) -> None:
-    """The passages that hold each term and, in the place of the blank, all passages."""
     counts, passages = np.zeros(len(totals), np.int32), 0
     for some in passages_of(batches):
         np.add.at(counts, some.distinct_terms.ravel(), np.int32(1))
@@ -80,6 +79,11 @@ def _count_passages(totals: np.ndarray, batches: Batches) -> None:
     totals += np.append(counts[:BLANK], passages)
 
 
+def passage_frequencies(texts: DataFrame) -> np.ndarray:
+    """The number of passages that hold each term and, in the place of the blank, that of all passages."""
+    return sum_partitions(texts.select("text"), _count_passages, (BLANK + 1,))
+
+
 @dataclass(frozen=True)
 class Weighting:
     """Each term's inverse passage frequency and its column. Column 0 takes the terms that no item has."""
@@ -127,13 +131,14 @@ class LatentSpace:
     singular_values: np.ndarray
 
 
-def fit_latent_space(texts: DataFrame, items: Terms, rank: int, passes: int = 1, seed: int = 0) -> LatentSpace:
-    """The `rank` leading directions, from one pass over all `texts` for frequencies and `passes` for the SVD.
+def fit_latent_space(
+    texts: DataFrame, frequencies: np.ndarray, items: Terms, rank: int, passes: int = 1, seed: int = 0
+) -> LatentSpace:
+    """The `rank` leading directions, from the `passage_frequencies` of `texts` and so many `passes` over them all.
 
     Every item must have a word. The test matrix is Gaussian, after two power steps on the items alone, which cost no
     pass. Each further pass is a power step on the whole matrix.
     """
-    frequencies = sum_partitions(texts.select("text"), _count_passages, (BLANK + 1,))
     idf = np.append(1 + np.log((1 + frequencies[BLANK]) / (1 + frequencies[:BLANK])), 0).astype(np.float32)
     owners, terms = np.divmod(np.unique(items.owners * BLANK + bucket_of(items.hashes, TERM_BITS)), BLANK)
     vocabulary = np.append(BLANK, np.unique(terms))

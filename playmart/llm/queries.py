@@ -87,7 +87,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add all documents to a new digest index: for each, the one that stays of those equal but for white space."""
-    return DigestIndex.temporary(spark).add(read_table(spark, data_dir, "documents")).drop("text_hash")
+    with DigestIndex.temporary(spark) as index:
+        return index.add(read_table(spark, data_dir, "documents")).drop("text_hash")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

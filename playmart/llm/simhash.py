@@ -68,7 +68,8 @@ def _bucketed(nodes: DataFrame, radius: int, max_bucket_size: int) -> DataFrame:
         crowded = materialize(dealt.groupBy(*bucket).count().where(F.col("count") > max_bucket_size).select(*bucket))
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
         if masks:
-            pending = materialize(lookup_join(dealt, crowded, bucket, "left_semi", spread_by=["bits"]).drop("key"))
+            pending = lookup_join(dealt, crowded, bucket, "left_semi", spread_by=["bits"])
+            pending = materialize(pending.drop("key").distinct())
             dealt = lookup_join(dealt, crowded, bucket, "left_anti", spread_by=["bits"])
         settled = dealt if settled is None else settled.unionByName(dealt)
     return settled

@@ -45,7 +45,8 @@ def test_words_are_hashed_whatever_their_case_and_place():
 
 def test_randomised_svd_agrees_with_the_exact_one(spark):
     texts, items = [prose(no, no) for no in range(90)], CodePoints(ITEMS[:6]).runs()
-    space = latent_space.fit_latent_space(docs_of(spark, enumerate(texts)), items, rank=12, passes=6)
+    docs = docs_of(spark, enumerate(texts))
+    space = latent_space.fit_latent_space(docs, latent_space.passage_frequencies(docs), items, rank=12, passes=6)
 
     def unit_rows(rows) -> np.ndarray:
         columns, idf = space.weighting.columns, space.weighting.idf

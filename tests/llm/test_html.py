@@ -50,6 +50,8 @@ def test_alignment_is_a_longest_common_subsequence(monkeypatch, strip):
         ('<div hidden>a</div><p style="display: none">b<p>c<div class="has-sidebar">d</div>', ["c", "d"]),
         ("<ul><li><a>Home</a> | <a>About</a><li>See <a>this</a></ul>", ["See this"]),
         ("<article><header><h1><a>Title</a></h1></header></div><p>a<span class=ad>b</span>c", ["Title", "a", "c"]),
+        ("<form><div class=content-sidebar><article><h1>a</h1><p>b</article><aside>c</aside>", ["a", "b"]),
+        ("<aside><article><h1>a</aside><main>b<div id=comments><article><h1>c</div></main>", ["b"]),
         ("<div " * 50_000, []),
         ("<b>" * 50_000 + "deep" + "</i>" * 50_000, ["deep"]),
     ],

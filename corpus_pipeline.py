@@ -28,7 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of texts that differ only in white space, keep one row: the longest, then the least id. Null counts as empty."""
-    return drop_exact_copies(docs, DigestIndex.temporary(spark))
+    with DigestIndex.temporary(spark) as index:
+        return drop_exact_copies(docs, index)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ from array import array
 from collections.abc import Iterable, Mapping, Sequence
 from functools import lru_cache, partial
 from math import inf
+from sys import intern
 
 # How far below the rarest piece a unigram model scores a character that it lacks.
 UNKNOWN_PENALTY = 10.0
-MAX_CACHED_PAIRS = 2**17
+MAX_CACHED_PAIRS = 2**16
 
 
 def _merges_back(scores: Mapping[str, float], left: str, right: str) -> bool:
@@ -32,14 +33,15 @@ class Lattice:
     """
 
     def __init__(self, pieces: Mapping[str, tuple[int, float]], is_bpe: bool, unknown_id: int, byte_ids: Sequence[int]):
+        pieces = {intern(piece): entry for piece, entry in pieces.items()}
         self._ids = {piece: (number,) for piece, (number, _) in pieces.items()}
         self._scores = {piece: score for piece, (_, score) in pieces.items()}
         self._unknown_score = min(self._scores.values(), default=0.0) - UNKNOWN_PENALTY
         self._unknown_id, self._byte_ids = unknown_id, byte_ids
         # For each beginning of a piece, the pieces with which it ends, longest first. Any character may stand alone.
-        beginnings = {piece[:end] for piece in pieces for end in range(1, len(piece) + 1)}
+        beginnings = {intern(piece[:end]) for piece in pieces for end in range(1, len(piece) + 1)}
         self._endings = {
-            text: [*(text[start:] for start in range(len(text) - 1) if text[start:] in pieces), text[-1]]
+            text: (*(intern(text[start:]) for start in range(len(text) - 1) if text[start:] in pieces), text[-1])
             for text in beginnings
         }
         self._may_follow = lru_cache(MAX_CACHED_PAIRS)(partial(_merges_back, self._scores))

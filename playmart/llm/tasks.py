@@ -16,11 +16,19 @@ Batches = Iterable[pa.RecordBatch]
 # The arrays that are made from this much text still fit the processor's cache.
 SMALL_BATCH_BYTES = 2**18
 VALUES_PER_SLICE = 8192
+# By default Spark hands over 64 MB at a time, which the JVM and Python then both hold outside the heap.
+HANDOVER_SETTING, HANDOVER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[dict | list[dict]]], ddl: str) -> DataFrame:
-    """Apply `work` to each partition. It yields columns by name, or lists of rows, which get the types in `ddl`."""
-    ship_package(rows.sparkSession)
+    """Apply `work` to each partition. It yields columns by name, or lists of rows, which get the types in `ddl`.
+
+    A session that has not chosen the size of its Arrow batches is given a small one.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(HANDOVER_SETTING, None) is None:
+        spark.conf.set(HANDOVER_SETTING, HANDOVER_BYTES)
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 

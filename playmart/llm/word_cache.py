@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Together these keep a task's tokenising within about 150 MB.
-BATCH_BYTES = 2**21
+# Together these keep a task's tokenising within about 100 MB.
+BATCH_BYTES = 2**20
 MAX_CACHED_WORDS = 2**19
 
 

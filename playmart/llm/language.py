@@ -15,11 +15,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.documents import apply_verdicts, texts_of
+from playmart.llm.documents import apply_verdicts, lottery, texts_of
 from playmart.llm.tasks import Batches, columns_of, map_batches, sized, sum_partitions
 from playmart.llm.terms import LETTERS, CodePoints
 from playmart.operators.ordering import top_per_group
-from playmart.sources.scratch import small_frame
+from playmart.sources.scratch import materialize, small_frame
 
 UNDETERMINED = "und"
 FEATURE_BITS = 13
@@ -132,6 +132,18 @@ def _floors(measures: np.ndarray) -> np.ndarray:
     return floors
 
 
+def _last_tickets(texts: DataFrame, count: int) -> list[tuple[str, float]]:
+    """For each language, the ticket up to which it has `count` distinct texts, or all if they are fewer."""
+    tickets = materialize(texts.select("lang", "ticket").distinct())
+    sizes = tickets.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
+    # Tickets are spread evenly, so only about twice as many as are wanted need to be ranked.
+    sized_up = tickets.join(F.broadcast(small_frame(texts.sparkSession, sizes, "lang string, size bigint")), "lang")
+    lowest = sized_up.where(F.col("ticket") * F.col("size") < 2 * count + 50)
+    return top_per_group(lowest, ["lang"], ["ticket"], count, "rank").groupBy("lang").agg(F.max("ticket")).collect()
+
+
 def fit_languages(labelled: DataFrame, clusters: int = 4, examples_per_language: int = 500) -> LanguageModel:
     """Learn from the text and non-null `lang` of the rows; texts without a letter are left out.
 
@@ -140,23 +152,20 @@ def fit_languages(labelled: DataFrame, clusters: int = 4, examples_per_language:
     as wrong labels can make one, is dropped unless it is its language's best.
     """
     spark = labelled.sparkSession
-    texts = texts_of(labelled, F.col("lang").cast("string")).selectExpr("lang", "text", "text_hash AS ticket")
+    texts = texts_of(labelled, F.col("lang").cast("string")).select("lang", "text", lottery("text").alias("ticket"))
     texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    tickets = top_per_group(texts.drop("text").distinct(), ["lang"], ["ticket"], examples_per_language, "rank")
-    last_tickets = tickets.groupBy("lang").agg(F.max("ticket")).take(MAX_LANGUAGES + 1)
-    if len(last_tickets) > MAX_LANGUAGES:
-        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
+    last_tickets = _last_tickets(texts, examples_per_language)
     if not last_tickets:
         nothing = np.zeros((1, FEATURES), np.float32)
         return LanguageModel(nothing[0], nothing, np.array([UNDETERMINED], object), np.full((1, LENGTH_BANDS), -1))
-    texts = texts.join(F.broadcast(small_frame(spark, last_tickets, "lang string, last bigint")), "lang")
+    texts = texts.join(F.broadcast(small_frame(spark, last_tickets, "lang string, last double")), "lang")
     texts = texts.withColumn("drawn", F.col("ticket") <= F.col("last"))
 
     frequencies = sum_partitions(texts, _count_texts, (FEATURES + 1,))
     idf = (1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))).astype(np.float32)
 
     examples = texts.where("drawn").select("lang", "ticket", "text").distinct()
-    examples = map_batches(examples, partial(_vectorise, idf), "lang string, ticket bigint, vector binary")
+    examples = map_batches(examples, partial(_vectorise, idf), "lang string, ticket double, vector binary")
     found = examples.groupBy("lang").applyInArrow(lambda rows: _cluster(rows, clusters), "lang string, total binary")
     names, sums = zip(*sorted(found.collect()))
     sums = np.array([np.frombuffer(total, np.float32) for total in sums])

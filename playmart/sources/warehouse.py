@@ -220,10 +220,9 @@ class Table:
 
         Partitions are written aside and swapped in, so the table's folder is lent to a stand-in as its only one.
         """
-        stand_in = f"{self.name.removesuffix('`')}_swap`"
+        stand_in = f"{self.name.removesuffix('`')}_swap_{secrets.token_hex(8)}`"
         columns = ", ".join(f"{name} {kind}" for name, kind in self.spec.columns.items())
         parent, earlier_files = self.folder.rpartition("/")[0], self.files()
-        self.spark.sql(f"DROP TABLE IF EXISTS {stand_in}")
         self.spark.sql(
             f"CREATE TABLE {stand_in} ({columns}, whole_table int) USING parquet {_DYNAMIC_OVERWRITE} "
             f"PARTITIONED BY (whole_table) LOCATION {sql_string(f'{parent}/_swap/{self.spec.name}')}"

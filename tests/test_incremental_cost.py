@@ -12,7 +12,7 @@ from playmart.plans import load, star
 from playmart.schemas import EVENT_SCHEMA, SONG_SCHEMA
 from playmart.sources import merged
 from playmart.sources.warehouse import Table
-from playmart.streaming import matches, trends, visits
+from playmart.streaming import ingest, matches, trends, visits
 from playmart.streaming.runner import read_deliveries
 from playmart.streaming.users import track_users
 from tests.building import catalog_of, log_of, tuples
@@ -61,6 +61,22 @@ def test_a_streams_batch(spark, warehouse, tmp_path, job):
     assert max(shares_touched(tmp_path / "warehouse", partial(deliver, DELIVERY))) < 0.15
 
 
+def test_a_batch_of_a_running_feed(spark, warehouse, tmp_path):
+    def deliver(events: list[dict]) -> None:
+        log_of(spark, events).coalesce(1).write.mode("append").parquet(str(tmp_path / "inbox"))
+        job.processAllAvailable()
+
+    (tmp_path / "inbox").mkdir()
+    stream = read_deliveries(spark, str(tmp_path / "inbox"), EVENT_SCHEMA)
+    job = ingest.feed_star(warehouse, stream, catalog_of(spark, []), "100 milliseconds")
+    try:
+        deliver(HISTORY)
+        assert max(shares_touched(tmp_path / "warehouse", partial(deliver, DELIVERY))) < 0.15
+    finally:
+        job.stop()
+    assert tuples(warehouse.table(star.SONGPLAYS).read().where("level = 'paid'"))[0][0] == len(HISTORY)
+
+
 def test_a_change_of_level(spark, warehouse, tmp_path):
     users.merge_level_history(warehouse, log_of(spark, HISTORY))
     merge = partial(users.merge_level_history, warehouse, log_of(spark, DELIVERY))

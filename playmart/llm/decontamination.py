@@ -69,7 +69,8 @@ class _Search:
         """
         vectors, sizes = self.space.item_vectors, self.items.counts
         spans = (sizes + 2 * PASSAGE_WORDS - 2) // PASSAGE_WORDS
-        folded = vectors / self.space.singular_values**2
+        # Directions that are weaker than a single item's hold mostly noise, and must not be magnified.
+        folded = vectors / np.maximum(self.space.singular_values**2, 1 / len(vectors))
         scales = np.sqrt(spans * PASSAGE_WORDS / sizes) / np.maximum((folded * vectors).sum(axis=1), 1e-12)
         probes = (folded * scales[:, None]).astype(np.float32)
         return [

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from playmart.llm.documents import texts_of
 from playmart.llm.piece_lattice import Lattice
 from playmart.llm.tasks import Batches, map_batches, offsets_of, sized
-from playmart.llm.word_cache import BATCH_BYTES, WordEncoder, byte_pairs
+from playmart.llm.word_cache import WordEncoder, byte_pairs
 
 WORD_MARK = "▁"
 
@@ -148,7 +148,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     model = docs.sparkSession.sparkContext.broadcast(PieceModel.load(model_file))
 
     def encode(batches: Batches) -> Iterator[dict]:
-        for batch in sized(batches, BATCH_BYTES):
+        for batch in sized(batches, PieceModel.BATCH_BYTES):
             ids = model.value.encode(batch["text"])
             round_trip = pc.equal(model.value.decode(ids), batch["text"])
             yield {"doc_id": batch["doc_id"], "ids": ids, "n_tokens": ids.value_lengths(), "round_trip": round_trip}

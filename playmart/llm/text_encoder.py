@@ -37,6 +37,9 @@ class TextEncoder(WordEncoder):
     Other tokenizers, and texts that spell a special token, go through it whole.
     """
 
+    # Asking the library about a word is dear enough to be worth twice the memory.
+    BATCH_BYTES, MAX_CACHED_WORDS = 2**22, 2**20
+
     def __init__(self, tokenizer_file: str):
         super().__init__()
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")

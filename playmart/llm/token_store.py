@@ -29,7 +29,6 @@ from playmart.llm import perfect_hash
 from playmart.llm.stores import MAX_READ_BYTES, claim_folder, in_file_order, read_ranges
 from playmart.llm.tasks import Batches, columns_of, map_batches, offsets_of, sized
 from playmart.llm.text_encoder import TextEncoder
-from playmart.llm.word_cache import BATCH_BYTES
 from playmart.operators.sizing import shuffle_partitions
 from playmart.sources import filesystem
 from playmart.sources.scratch import materialize
@@ -183,7 +182,7 @@ def write_token_store(
     def write_shard(batches: Batches) -> Iterator[dict]:
         number, written = TaskContext.get().partitionId(), 0
         with filesystem.create_in_task(_shard_file(folder, number)) as shard:
-            for batch in sized(batches, BATCH_BYTES):
+            for batch in sized(batches, TextEncoder.BATCH_BYTES):
                 ids = shared.value.encode(batch["text"])
                 ends = np.cumsum(ids.value_lengths().to_numpy())
                 shard.write(np.insert(ids.flatten().to_numpy().astype(f"<u{id_bytes}"), ends, end_id))

@@ -7,10 +7,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Together these keep a task's tokenising within about 100 MB.
-BATCH_BYTES = 2**20
-MAX_CACHED_WORDS = 2**19
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -35,6 +31,9 @@ def byte_pairs(data: np.ndarray) -> np.ndarray:
 class WordEncoder(ABC):
     """Encodes texts as the ids of their words in a row, and remembers a bounded number of words between batches."""
 
+    # Together these keep a task's tokenising within about 100 MB.
+    BATCH_BYTES, MAX_CACHED_WORDS = 2**20, 2**19
+
     def __init__(self):
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
@@ -65,6 +64,6 @@ class WordEncoder(ABC):
         places[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = distinct.take(unknown)
         ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
-        if len(self._words) < MAX_CACHED_WORDS:
+        if len(self._words) < self.MAX_CACHED_WORDS:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
         return ids.take(places)

@@ -1,10 +1,11 @@
 """Find documents that hold a benchmark item, word for word or reworded, by latent semantic retrieval.
 
-A window slides over every document, passage by passage, and is compared with the items by cosine in a latent space.
-The few candidates are then checked on their words: by longest common subsequence, and by the item's answer. The
-corpus is only ever scanned, never shuffled.
+A window slides over every document, passage by passage, and is compared with excerpts of the items by cosine in a
+latent space. The few candidates are then checked against the whole item: by longest common subsequence, by the item's
+answer, and for a long quotation. The corpus is only ever scanned, never shuffled.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -30,25 +31,37 @@ from playmart.llm.tasks import Batches, map_batches
 from playmart.llm.terms import CodePoints, Terms, bucket_of
 from playmart.sources.scratch import materialize, small_frame
 
+# Items are retrieved by excerpts of at most so many words, so that a quotation from a long one stands out too.
+EXCERPT_WORDS = 32
 # So much benchmark text is broadcast at a time. A larger benchmark is searched for part by part.
-MAX_PART_BYTES, MAX_PART_ITEMS = 2**18, 1024
-# With more items to a dimension they blur, and ever more false candidates have to be checked.
-ITEMS_PER_DIMENSION = 4
+MAX_PART_BYTES, MAX_PART_EXCERPTS = 2**18, 1536
+# With more excerpts to a dimension they blur, and ever more false candidates have to be checked.
+EXCERPTS_PER_DIMENSION = 4
 # An item without an answer is taken to end with it.
 CLOSING_WORDS = 5
 # Fewer words in common are chance, unless they are the whole item.
 MIN_COMMON_WORDS = 8
-LEAK_COLUMNS = "doc_id bigint, item_id bigint, cosine double, overlap double, has_answer boolean, text_hash bigint"
-_ITEMS_PER_BLOCK = 256
+# Wording that more different items of a part share is the benchmark's template, and quotes none of them.
+MAX_ITEMS_PER_QUOTATION = 10
+LEAK_COLUMNS = (
+    "doc_id bigint, item_id bigint, cosine double, overlap double, has_answer boolean, is_quoted boolean, "
+    "text_hash bigint"
+)
+_EXCERPTS_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
 class Strictness:
-    """What a window needs to be a candidate, and what overlap then makes it a leak without and with the answer."""
+    """What makes a window a candidate, and what then makes it a leak: an overlap, or so many words in a row."""
 
     min_cosine: float = 0.3
     min_overlap: float = 0.5
     min_overlap_with_answer: float = 0.3
+    min_quoted_words: int = 13
+
+
+def _word_runs(words: list[int] | tuple[int, ...], size: int) -> Iterator[tuple[int, ...]]:
+    return zip(*(words[skip:] for skip in range(size)))
 
 
 @dataclass(frozen=True)
@@ -56,31 +69,45 @@ class _Search:
     space: LatentSpace
     item_ids: list[int | None]
     items: Terms
+    excerpts: Terms
     answers: Terms
     strictness: Strictness
 
     @cached_property
     def _blocks(self) -> list[tuple[int, np.ndarray, np.ndarray]]:
-        """Items in blocks, each with the passages of a window that can hold any of them, and with their probes.
+        """Excerpts in blocks, each with the passages of a window that can hold any of them, and with their probes.
 
         Both sides are folded in by the inverse singular values, so that the directions of common words do not drown
-        the rest. A probe also makes up for what the space lost of its item, and for the other words in the window,
-        so that a cosine of about 1 means the whole item, however long it is.
+        the rest. A probe also makes up for what the space lost of its excerpt, and for the other words in the window,
+        so that a cosine of about 1 means the whole excerpt, however long it is.
         """
-        vectors, sizes = self.space.item_vectors, self.items.counts
+        vectors, sizes = self.space.item_vectors, self.excerpts.counts
         spans = (sizes + 2 * PASSAGE_WORDS - 2) // PASSAGE_WORDS
-        # Directions that are weaker than a single item's hold mostly noise, and must not be magnified.
+        # Directions that are weaker than a single excerpt's hold mostly noise, and must not be magnified.
         folded = vectors / np.maximum(self.space.singular_values**2, 1 / len(vectors))
         scales = np.sqrt(spans * PASSAGE_WORDS / sizes) / np.maximum((folded * vectors).sum(axis=1), 1e-12)
         probes = (folded * scales[:, None]).astype(np.float32)
         return [
             (span, block, np.ascontiguousarray(probes[block].T))
             for span in np.unique(spans)
-            for block in np.array_split(np.flatnonzero(spans == span), -(-(spans == span).sum() // _ITEMS_PER_BLOCK))
+            for block in np.array_split(np.flatnonzero(spans == span), -(-(spans == span).sum() // _EXCERPTS_PER_BLOCK))
         ]
 
+    @cached_property
+    def _surroundings(self) -> list[list[int]]:
+        """For each excerpt, its item and the number of that item's words before and after it."""
+        starts, ends = self.excerpts.offsets[:-1], self.excerpts.offsets[1:]
+        items = self.items.owners[starts]
+        return np.stack([items, starts - self.items.offsets[items], self.items.offsets[items + 1] - ends], 1).tolist()
+
+    @cached_property
+    def _template_runs(self) -> set[tuple[int, ...]]:
+        wordings = {tuple(self.items.of(item).tolist()) for item in range(len(self.item_ids))}
+        holders = Counter(run for words in wordings for run in set(_word_runs(words, self.strictness.min_quoted_words)))
+        return {run for run, items in holders.items() if items > MAX_ITEMS_PER_QUOTATION}
+
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, int, float]]:
-        """(document, item, first passage, end passage, cosine) for each run of windows that resemble an item."""
+        """(document, excerpt, first passage, end passage, cosine) for each run of windows that resemble an excerpt."""
         weighting, sizes = self.space.weighting, np.diff(passages.offsets)
         vectors = sum_rows(self.space.term_vectors, weighting.columns.take(passages.distinct_terms))
         squares = weighting.squared_lengths(passages.terms)
@@ -103,6 +130,26 @@ class _Search:
                 offset = passages.offsets[documents[first]]
                 yield documents[first], block[item], first - offset, last - offset + span, min(float(cosine), 1.0)
 
+    def _stretches(self, passages: Passages) -> list[list]:
+        """(document, item, first word, end word, cosine): candidates with room for the rest of their item, merged."""
+        widened, merged = [], []
+        for document, excerpt, first, end, cosine in self._candidates(passages):
+            item, before, after = self._surroundings[excerpt]
+            start = max(first * PASSAGE_WORDS - before, 0)
+            widened.append([document, item, start, end * PASSAGE_WORDS + after, cosine])
+        for stretch in sorted(widened):
+            if merged and merged[-1][:2] == stretch[:2] and stretch[2] < merged[-1][3]:
+                merged[-1][3:] = map(max, merged[-1][3:], stretch[3:])
+            else:
+                merged.append(stretch)
+        return merged
+
+    def _is_quoted(self, item_words: list[int], words: list[int]) -> bool:
+        """Whether both hold one long run of words, most of them different, that is not part of a template."""
+        size = self.strictness.min_quoted_words
+        shared = set(_word_runs(item_words, size)).intersection(_word_runs(words, size))
+        return any(2 * len(set(run)) > size and run not in self._template_runs for run in shared)
+
     def _confirm(self, item: int, words: np.ndarray, start: int, end: int) -> dict | None:
         wanted, answer = self.items.of(item), self.answers.of(item)
         both = wanted.tolist(), words[start:end].tolist()
@@ -114,13 +161,14 @@ class _Search:
         around = words[start : end + len(answer) + PASSAGE_WORDS]
         has_answer = len(around) >= len(answer) and (sliding_window_view(around, len(answer)) == answer).all(1).any()
         needed = self.strictness.min_overlap_with_answer if has_answer else self.strictness.min_overlap
-        return {"overlap": overlap, "has_answer": bool(has_answer)} if overlap >= needed else None
+        leak = {"overlap": overlap, "has_answer": bool(has_answer), "is_quoted": self._is_quoted(*both)}
+        return leak if overlap >= needed or leak["is_quoted"] else None
 
     def run(self, batches: Batches) -> Iterator[list[dict]]:
         for passages in passages_of(batches):
             leaks = {}
-            for document, item, first, end, cosine in self._candidates(passages):
-                leak = self._confirm(item, passages.words.of(document), first * PASSAGE_WORDS, end * PASSAGE_WORDS)
+            for document, item, start, end, cosine in self._stretches(passages):
+                leak = self._confirm(item, passages.words.of(document), start, end)
                 if leak and leak["overlap"] > leaks.get((document, item), {"overlap": 0})["overlap"]:
                     row = {name: passages.batch[name][document].as_py() for name in ("doc_id", "text_hash")}
                     leaks[document, item] = row | leak | {"item_id": self.item_ids[item], "cosine": cosine}
@@ -131,14 +179,15 @@ def _benchmark_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list]:
     """The distinct items that have a word, in lists of about `part_bytes`, fetched a partition at a time."""
     answer = "answer" if "answer" in benchmark.columns else "NULL"
     items = benchmark.selectExpr("CAST(item_id AS bigint)", "string(text)", f"nvl(string({answer}), '') AS answer")
-    part, held = [], 0
+    part, held, excerpts = [], 0, 0
     for item in items.where("text IS NOT NULL").distinct().orderBy(*items.columns).toLocalIterator():
         if any(map(str.isalnum, item.text)):
             part.append(item)
             held += len(item.text.encode()) + len(item.answer.encode())
-            if held >= part_bytes or len(part) == MAX_PART_ITEMS:
+            excerpts += len(CodePoints([item.text]).runs().cut(EXCERPT_WORDS).counts)
+            if held >= part_bytes or excerpts >= MAX_PART_EXCERPTS:
                 yield part
-                part, held = [], 0
+                part, held, excerpts = [], 0, 0
     if part:
         yield part
 
@@ -157,20 +206,22 @@ def find_leaks(
     strictness: Strictness = Strictness(),
     part_bytes: int = MAX_PART_BYTES,
 ) -> DataFrame:
-    """(doc_id, item_id, cosine, overlap, has_answer, text_hash) for each row of `docs` and item that it holds.
+    """The `LEAK_COLUMNS` for each row of `docs` and item that it holds or quotes.
 
     `benchmark` has (item_id, text) and may have `answer`. Case and punctuation do not count. `overlap` is the share
-    of the item's words that one stretch of the document has in the same order, rare words counting for more. Items and
-    documents that are null or have no word match nothing, a repeated item counts once, and a repeated document is
-    reported each time.
+    of the item's words that one stretch of the document has in the same order, rare words counting for more. A quotation
+    is noticed once it carries about `min_cosine` of an excerpt's weight. Items and documents that are null or have no
+    word match nothing, a repeated item counts once, and a repeated document is reported each time.
     """
     texts = texts_of(docs)
     frequencies, leaks = passage_frequencies(texts), small_frame(docs.sparkSession, [], LEAK_COLUMNS)
     for part in _benchmark_parts(benchmark, part_bytes):
         item_ids, questions, answers = map(list, zip(*part))
         items, answers = CodePoints(questions).runs(), CodePoints(answers).runs()
-        space = fit_latent_space(texts, frequencies, items, max(min_rank, len(part) // ITEMS_PER_DIMENSION))
-        leaks = leaks.union(_run_everywhere(_Search(space, item_ids, items, answers, strictness), texts))
+        excerpts = items.cut(EXCERPT_WORDS)
+        rank = max(min_rank, min(len(excerpts.counts), MAX_PART_EXCERPTS) // EXCERPTS_PER_DIMENSION)
+        space = fit_latent_space(texts, frequencies, excerpts, rank)
+        leaks = leaks.union(_run_everywhere(_Search(space, item_ids, items, excerpts, answers, strictness), texts))
     return leaks
 
 

@@ -54,6 +54,12 @@ class Terms:
     def of(self, text: int) -> np.ndarray:
         return self.hashes[self.offsets[text] : self.offsets[text + 1]]
 
+    def cut(self, most: int) -> "Terms":
+        """The same terms, with each text cut evenly into the fewest pieces of at most `most` terms."""
+        bounds = zip(self.offsets, self.offsets[1:], -(-self.counts // most))
+        starts = [start + np.arange(pieces) * (end - start) // pieces for start, end, pieces in bounds if pieces]
+        return Terms(self.hashes, np.concatenate([*starts, self.offsets[-1:]]))
+
 
 class CodePoints:
     """Non-null texts as one array, each with a space before and after it. Text n lies from `offsets[n]` on."""

@@ -69,6 +69,28 @@ def test_planted_items_are_found_and_nothing_else(spark, disguise):
     assert pairs(leaks) == [(no, no) for no in range(300)]
 
 
+def test_texts_are_cut_evenly():
+    words = CodePoints(["a b c", "", "a b c d", "a b c d e f g"]).runs()
+    assert words.cut(3).counts.tolist() == [3, 2, 2, 2, 2, 3]
+
+
+def test_a_quotation_is_found_wherever_it_stands_in_a_long_item(spark):
+    item = prose("long item", 600)
+    quotations = [embedded(no, " ".join(item.split()[no * 7 : no * 7 + 24])) for no in range(80)]
+    docs = docs_of(spark, [*quotations, embedded(80, item), *((no, prose(no, 400)) for no in range(81, 300))])
+    leaks = sorted(find_leaks(docs, benchmark_of(spark, enumerate([item, *ITEMS[:50]]))).collect())
+    assert [(leak.doc_id, leak.item_id, leak.is_quoted) for leak in leaks] == [(no, 0, True) for no in range(81)]
+    assert max(leak.overlap for leak in leaks[:80]) < 0.1 and leaks[80].overlap == pytest.approx(1)
+
+
+def test_a_template_or_a_repeated_word_quotes_no_item(spark):
+    instruction = prose("instruction", 16, "oux")
+    items = [*(f"{instruction} {prose(('question', no), 60, 'sch')}" for no in range(12)), "0 " * 20 + ITEMS[59]]
+    docs = [embedded(1, instruction), embedded(2, "0 " * 40), embedded(3, items[5])]
+    docs = docs_of(spark, [*docs, *((no, prose(no, 400)) for no in range(4, 100))])
+    assert pairs(find_leaks(docs, benchmark_of(spark, enumerate(items)))) == [(3, 5)]
+
+
 def test_the_same_words_in_another_order_are_no_leak(spark):
     docs = docs_of(spark, [embedded(no, " ".join(reversed(ITEMS[no].split()))) for no in range(60)])
     assert pairs(find_leaks(docs, benchmark_of(spark, enumerate(ITEMS)))) == []

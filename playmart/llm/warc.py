@@ -39,9 +39,9 @@ RECORD_COLUMNS = (
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The standard demands a target for every response.
 UNKNOWN_URL = "about:blank"
+GZIP = 16 + zlib.MAX_WBITS
+BLANK_LINE = b"\r\n\r\n"
 
-_GZIP = 16 + zlib.MAX_WBITS
-_BLANK_LINE = b"\r\n\r\n"
 _UNFIT_FOR_HEADER = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -60,7 +60,7 @@ def _record_id(*identity: object) -> str:
 def _member(fields: dict[str, object], block: bytes, level: int) -> bytes:
     lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
     header = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode()
-    return zlib.compress(b"".join([header, _BLANK_LINE, block, _BLANK_LINE]), level, _GZIP)
+    return zlib.compress(b"".join([header, BLANK_LINE, block, BLANK_LINE]), level, GZIP)
 
 
 def _page_record(page: dict, date: str, place: tuple[str, int], level: int) -> bytes:
@@ -85,7 +85,7 @@ def _page_record(page: dict, date: str, place: tuple[str, int], level: int) -> b
             "Refers-To-Page-ID": original["page_id"],
         }
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d" % len(page["payload"])
-    return _member(fields, http + _BLANK_LINE + (b"" if original else page["payload"]), level)
+    return _member(fields, http + BLANK_LINE + (b"" if original else page["payload"]), level)
 
 
 def _write_file(folder: str, date: str, level: int, batches: Batches) -> Iterator[list[dict]]:
@@ -141,26 +141,42 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(INDEX_COLUMNS).parquet(f"{folder}/index")
 
 
-def _header_fields(header: bytes) -> dict[str, str]:
-    lines = (line.partition(":") for line in header.decode().split("\r\n")[1:])
+def header_fields(header: bytes) -> dict[str, str]:
+    """The fields of a WARC or HTTP header, under their names in lower case."""
+    lines = (line.partition(":") for line in header.decode(errors="replace").split("\r\n")[1:])
     return {name.lower(): value.strip(" \t") for name, _, value in lines}
 
 
-def parse_record(member: bytes) -> dict:
-    """The `RECORD_COLUMNS` of one compressed record. A payload that does not match its digest is an error."""
-    header, _, rest = zlib.decompress(member, _GZIP).partition(_BLANK_LINE)
-    fields = _header_fields(header)
-    http, _, payload = rest[: int(fields["content-length"])].partition(_BLANK_LINE)
-    is_revisit, digest = fields["warc-type"] == "revisit", fields["warc-payload-digest"].removeprefix("sha1:")
-    if not is_revisit and _base32(hashlib.sha1(payload).digest()) != digest:
+def _number(fields: dict[str, str], name: str) -> int | None:
+    return int(fields[name]) if fields.get(name, "").removeprefix("-").isdecimal() else None
+
+
+def _declared_digest(fields: dict[str, str]) -> str | None:
+    """The payload's SHA-1 in base 32, if the header gives it in that form or in hex."""
+    algorithm, _, digest = fields.get("warc-payload-digest", "").upper().partition(":")
+    if algorithm != "SHA1":
+        return None
+    return _base32(bytes.fromhex(digest)) if len(digest) == 40 else digest
+
+
+def parse_record(record: bytes) -> dict:
+    """The `RECORD_COLUMNS` of a response or revisit. A payload that does not match its declared SHA-1 is an error."""
+    header, _, rest = record.partition(BLANK_LINE)
+    fields = header_fields(header)
+    block = rest[: int(fields["content-length"])]
+    http, _, payload = block.partition(BLANK_LINE) if block.startswith(b"HTTP/") else (b"", b"", block)
+    is_revisit, declared, url = fields["warc-type"] == "revisit", _declared_digest(fields), fields["warc-target-uri"]
+    digest = declared if is_revisit else _base32(hashlib.sha1(payload).digest())
+    if declared not in (None, digest):
         raise ValueError(f"The payload of record {fields['warc-record-id']} does not match its digest")
     return {
-        "page_id": int(fields["page-id"]) if "page-id" in fields else None,
-        "url": fields["warc-target-uri"],
+        "page_id": _number(fields, "page-id"),
+        # Version 1.0 allows angle brackets around a target.
+        "url": url.strip("<>") if header.startswith(b"WARC/1.0") else url,
         "record_type": fields["warc-type"],
         "payload_digest": digest,
-        "payload_bytes": int(_header_fields(http)["content-length"]) if is_revisit else len(payload),
-        "refers_to": int(fields["refers-to-page-id"]) if is_revisit else None,
+        "payload_bytes": _number(header_fields(http), "content-length") if is_revisit else len(payload),
+        "refers_to": _number(fields, "refers-to-page-id"),
         "payload": None if is_revisit else payload,
     }
 
@@ -170,8 +186,8 @@ def _read_records(folder: str, max_gap: int, batches: Batches) -> Iterator[list[
         records, held = [], 0
         for name, entries in groupby(batch.to_pylist(), itemgetter("file")):
             for member in read_ranges(f"{folder}/{name}", list(map(itemgetter("offset", "length"), entries)), max_gap):
-                records.append(parse_record(member))
-                if (held := held + records[-1]["payload_bytes"]) > MAX_READ_BYTES:
+                records.append(parse_record(record := zlib.decompress(member, GZIP)))
+                if (held := held + len(record)) > MAX_READ_BYTES:
                     yield records
                     records, held = [], 0
         yield records
@@ -186,3 +202,20 @@ def read_records(selected: DataFrame, folder: str, max_gap: int = MAX_GAP_BYTES)
     folder = filesystem.qualified(selected.sparkSession, folder)
     ranges = in_file_order(selected.select("file", "offset", "length"), "file")
     return map_batches(ranges, partial(_read_records, folder, max_gap), RECORD_COLUMNS)
+
+
+def read_pages(selected: DataFrame, index: DataFrame, folder: str) -> DataFrame:
+    """(page_id, url, html) for the `selected` rows of `index`, a revisit taking the payload that its digest names.
+
+    That payload is fetched once, however many revisits there are and whether or not its response is selected; if the
+    index has none, `html` is null. Payloads are read as UTF-8, other bytes becoming replacement characters.
+    """
+    is_response, digest, page = F.col("record_type") == "response", ["payload_digest"], ["page_id", "url"]
+    responses, revisits = selected.where(is_response), selected.where(~is_response)
+    revisited = lookup_join(index.where(is_response), materialize(revisits.select(digest).distinct()), digest, "inner")
+    firsts = revisited.groupBy(digest).agg(F.min(F.struct("file", "offset", "length")).alias("first"))
+    payloads = materialize(read_records(firsts.select("first.*"), folder).select(*digest, "payload"))
+    bare = read_records(revisits, folder).drop("payload")
+    filled = lookup_join(bare, payloads, digest, spread_by=page, profile=revisits)
+    html = F.make_valid_utf8(F.col("payload").cast("string")).alias("html")
+    return read_records(responses, folder).unionByName(filled).select(*page, html)

@@ -72,6 +72,13 @@ def test_only_the_selected_ranges_matter(spark, tmp_path):
     assert tuples(selected.selectExpr("page_id", "url", "string(payload)")) == pages[7::10]
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_revisits_get_their_page_from_responses_that_are_not_selected(spark, tmp_path):
+    pages = [(no, f"https://example.org/{no}", prose(no % 3 and no % 50, 5)) for no in range(3000)]
+    index = warc.write_archive(pages_of(spark, pages), str(tmp_path))
+    assert tuples(warc.read_pages(index.where("page_id >= 20"), index, str(tmp_path))) == pages[20:]
+
+
 def test_near_ranges_share_a_read_of_bounded_size():
     ranges = [(0, 10), (0, 10), (12, 8), (26, 4), (30, 50), (80, 500), (580, 1)]
     reads = [(start, end, len(inside)) for start, end, inside in coalesce_ranges(ranges, max_gap=5, max_read=100)]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.columns import sql_string
 from playmart.llm.documents import ROW_KEY, apply_verdicts, texts_of
+from playmart.llm.stores import claim_folder
 from playmart.operators.joins import lookup_join
 from playmart.sources import filesystem
 from playmart.sources.scratch import materialize, new_folder
@@ -67,6 +68,15 @@ class DigestIndex:
         """Join rows to the index by digest, bucket by bucket."""
         return rows.repartition(self.buckets, "digest").join(self.read().hint("merge"), "digest", how)
 
+    def compact_into(self, folder: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy in the new or empty `folder`, with one sorted file per bucket. This index stays as it is.
+
+        Each delivery adds a file to every bucket, and buckets grow, so a long-lived index needs this now and then.
+        """
+        copy = DigestIndex(self.spark, claim_folder(self.spark, folder), buckets or self.buckets)
+        self.read().repartition(copy.buckets, "digest").write.insertInto(copy.table)
+        return copy
+
     def add(self, docs: DataFrame) -> DataFrame:
         """Record a delivery; return (doc_id, keep_id, group_size, kept, text_sha256, text_hash) for each of its rows.
 

@@ -48,6 +48,15 @@ def test_later_deliveries_yield_to_earlier_ones_and_can_be_repeated(spark, index
     assert reopened.buckets == 4
 
 
+def test_a_compacted_copy_has_one_file_per_bucket_and_knows_every_text(index, tmp_path):
+    for first in (0, 100):
+        verdicts(index, [(no, str(no)) for no in range(first, first + 100)])
+    copy = index.compact_into(str(tmp_path / "copy"), buckets=6)
+    assert (len(index.read().inputFiles()), len(copy.read().inputFiles())) == (8, 6)
+    assert tuples(copy.read()) == tuples(index.read())
+    assert verdicts(copy, [(900, "150"), (901, "new")]) == [(900, 150, 1, False), (901, 901, 1, True)]
+
+
 def test_anti_join_merges_without_shuffling_the_index(spark, index):
     verdicts(index, [(no, str(no)) for no in range(20)])
     plan = executed_plan(index.merge_join(spark.range(9).selectExpr("binary(string(id)) AS digest"), "left_anti"))

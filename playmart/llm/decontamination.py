@@ -15,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.documents import apply_verdicts, texts_of
+from playmart.llm.documents import apply_verdicts, texts_of, valid_text
 from playmart.llm.latent_space import (
     PASSAGE_WORDS,
     TERM_BITS,
@@ -177,8 +177,8 @@ class _Search:
 
 def _benchmark_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list]:
     """The distinct items that have a word, in lists of about `part_bytes`, fetched a partition at a time."""
-    answer = "answer" if "answer" in benchmark.columns else "NULL"
-    items = benchmark.selectExpr("CAST(item_id AS bigint)", "string(text)", f"nvl(string({answer}), '') AS answer")
+    answer = valid_text("answer") if "answer" in benchmark.columns else F.lit("").alias("answer")
+    items = benchmark.select(F.col("item_id").cast("bigint"), valid_text("text"), answer).fillna({"answer": ""})
     part, held, excerpts = [], 0, 0
     for item in items.where("text IS NOT NULL").distinct().orderBy(*items.columns).toLocalIterator():
         if any(map(str.isalnum, item.text)):

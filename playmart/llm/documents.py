@@ -13,8 +13,13 @@ from playmart.sources.scratch import materialize
 ROW_KEY = ["doc_id", "text_hash"]
 
 
+def valid_text(name: str) -> Column:
+    """A column as text that Python can decode: bytes that are no UTF-8 become replacement characters."""
+    return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
+
+
 def _whole_text() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return F.coalesce(valid_text("text"), F.lit(""))
 
 
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:

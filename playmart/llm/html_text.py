@@ -21,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.llm.documents import valid_text
 from playmart.llm.html_lines import Role, text_lines
 from playmart.llm.subsequences import common_positions
 from playmart.llm.tasks import Batches, map_batches, sized
@@ -129,7 +130,7 @@ def extract_main_text(pages: DataFrame, sections: int | None = None) -> DataFram
     markup gives away. Of equally near pages, the earlier in URL order is the partner. The result does not depend on
     `sections`, which defaults to the session's shuffle partitions.
     """
-    pages = pages.selectExpr("CAST(page_id AS bigint)", "CAST(url AS string)", "CAST(html AS string)")
+    pages = pages.select(F.col("page_id").cast("bigint"), valid_text("url"), valid_text("html"))
     borders = _section_borders(pages.select(_place().alias("place")), sections or shuffle_partitions(pages))
     parse = partial(_parse_pages, pages.sparkSession.sparkContext.broadcast(borders))
     parsed = map_batches(spread_if_small(pages).withColumn("place", _place()), parse, _PARSED)

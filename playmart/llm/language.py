@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.documents import apply_verdicts, lottery, texts_of
+from playmart.llm.documents import apply_verdicts, lottery, texts_of, valid_text
 from playmart.llm.tasks import Batches, columns_of, map_batches, sized, sum_partitions
 from playmart.llm.terms import LETTERS, CodePoints
 from playmart.operators.ordering import top_per_group
@@ -152,7 +152,7 @@ def fit_languages(labelled: DataFrame, clusters: int = 4, examples_per_language:
     as wrong labels can make one, is dropped unless it is its language's best.
     """
     spark = labelled.sparkSession
-    texts = texts_of(labelled, F.col("lang").cast("string")).select("lang", "text", lottery("text").alias("ticket"))
+    texts = texts_of(labelled, valid_text("lang")).select("lang", "text", lottery("text").alias("ticket"))
     texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     last_tickets = _last_tickets(texts, examples_per_language)
     if not last_tickets:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm import perfect_hash
+from playmart.llm.documents import valid_text
 from playmart.llm.stores import MAX_READ_BYTES, claim_folder, in_file_order, read_ranges
 from playmart.llm.tasks import Batches, columns_of, map_batches, offsets_of, sized
 from playmart.llm.text_encoder import TextEncoder
@@ -191,7 +192,7 @@ def write_token_store(
                 place = {"shard": np.full(len(ids), number), "offset": offsets[:-1], "length": np.diff(offsets)}
                 yield {"doc_id": batch["doc_id"]} | place
 
-    texts = docs.selectExpr("CAST(doc_id AS bigint)", "coalesce(text, '') AS text")
+    texts = docs.select(F.col("doc_id").cast("bigint"), valid_text("text")).fillna({"text": ""})
     order = ["doc_id", F.xxhash64("text")]
     ordered = texts.repartitionByRange(shards or shuffle_partitions(docs), *order).sortWithinPartitions(*order)
     entries = materialize(map_batches(ordered, write_shard, "doc_id bigint, shard int, offset bigint, length bigint"))

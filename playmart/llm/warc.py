@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.llm.documents import valid_text
 from playmart.llm.stores import MAX_GAP_BYTES, MAX_READ_BYTES, claim_folder, in_file_order, read_ranges
 from playmart.llm.tasks import Batches, map_batches, sized
 from playmart.operators.joins import lookup_join, splittable_join
@@ -130,7 +131,8 @@ def write_archive(
     spark = pages.sparkSession
     folder = claim_folder(spark, folder)
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
-    pages = pages.selectExpr("CAST(page_id AS bigint)", "CAST(url AS string)", "binary(coalesce(html, '')) AS payload")
+    payload = F.expr("binary(coalesce(html, '')) AS payload")
+    pages = pages.select(F.col("page_id").cast("bigint"), valid_text("url"), payload)
     pages = spread_if_small(pages).withColumn("digest", F.unhex(F.sha1("payload")))
     marked = splittable_join(pages, materialize(_revisits(pages, min_revisit_bytes)), ["page_id", "digest"], "left")
     map_batches(marked, partial(_write_file, folder, date, level), INDEX_COLUMNS).write.parquet(f"{folder}/index")
@@ -217,5 +219,4 @@ def read_pages(selected: DataFrame, index: DataFrame, folder: str) -> DataFrame:
     payloads = materialize(read_records(firsts.select("first.*"), folder).select(*digest, "payload"))
     bare = read_records(revisits, folder).drop("payload")
     filled = lookup_join(bare, payloads, digest, spread_by=page, profile=revisits)
-    html = F.make_valid_utf8(F.col("payload").cast("string")).alias("html")
-    return read_records(responses, folder).unionByName(filled).select(*page, html)
+    return read_records(responses, folder).unionByName(filled).select(*page, valid_text("payload").alias("html"))

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from playmart.events import known
 from playmart.operators.joins import hottest_key_share, lookup_join
 from playmart.operators.ordering import top_per_group
+from playmart.operators.sizing import fits_broadcast
 from playmart.plans import star
+from playmart.sources.scratch import materialize
 from playmart.sources.warehouse import NO_MONTH, Warehouse
 
 
@@ -32,6 +34,24 @@ def facts_with_calendar(warehouse: Warehouse) -> DataFrame:
     return joined.unionByName(songplays.read([NO_MONTH]), allowMissingColumns=True)
 
 
+def _with_dimensions(facts: DataFrame, stored: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+    """Join facts to the lookups for their user, song and artist ids, which have one row per key.
+
+    If neither songs nor artists can be broadcast, both meet the few distinct pairs of ids in the `stored` facts first.
+    The facts then move once for the two.
+    """
+    keyed = {(key,): lookup for key, lookup in lookups.items()}
+    pair = ("song_id", "artist_id")
+    if not any(fits_broadcast(lookups[key]) for key in pair):
+        described = played = materialize(stored.select(*pair).distinct())
+        for key in pair:
+            described = lookup_join(described, keyed.pop((key,)), [key], spread_by=pair, profile=played)
+        keyed[pair] = materialize(described)
+    for keys, lookup in keyed.items():
+        facts = lookup_join(facts, lookup, keys, spread_by=["songplay_id"], profile=stored)
+    return facts
+
+
 def wide_facts(warehouse: Warehouse) -> DataFrame:
     """Exactly one row per fact, with its user, song, artist and calendar attributes.
 
@@ -48,9 +68,7 @@ def wide_facts(warehouse: Warehouse) -> DataFrame:
         ),
         "artist_id": _one_row_per_key(tables["artists"], "artist_id", artist_name="name", artist_location="location"),
     }
-    wide = facts_with_calendar(warehouse)
-    for key, lookup in lookups.items():
-        wide = lookup_join(wide, lookup, [key], spread_by=["songplay_id"], profile=tables["songplays"])
+    wide = _with_dimensions(facts_with_calendar(warehouse), tables["songplays"], lookups)
     attributes = [name for lookup in lookups.values() for name in lookup.columns[1:]]
     return wide.select(*star.FACT_COLUMNS, *attributes, "hour", "week", "weekday")
 
@@ -59,9 +77,8 @@ def facts_with_fan_out(warehouse: Warehouse) -> DataFrame:
     """Every fact with its week and weekday, and the number of rows that its keys find in each dimension."""
     tables = star.read_star(warehouse)
     facts = facts_with_calendar(warehouse).select(*star.SONGPLAYS.names, "week", "weekday")
-    for table, name in (("users", "user_rows"), ("songs", "song_rows"), ("artists", "artist_rows")):
+    names, counts = {"users": "user_rows", "songs": "song_rows", "artists": "artist_rows"}, {}
+    for table, name in names.items():
         key = star.DIMENSION_KEYS[table]
-        counts = tables[table].where(known(key)).groupBy(key).agg(F.count("*").alias(name))
-        facts = lookup_join(facts, counts, [key], spread_by=["songplay_id"], profile=tables["songplays"])
-        facts = facts.fillna({name: 0})
-    return facts
+        counts[key] = tables[table].where(known(key)).groupBy(key).agg(F.count("*").alias(name))
+    return _with_dimensions(facts, tables["songplays"], counts).fillna(0, list(names.values()))

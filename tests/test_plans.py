@@ -115,6 +115,16 @@ def test_bucketed_facts_meet_their_times_without_a_shuffle(bucketed):
     assert shuffles(final_plan(layout.facts_with_calendar(bucketed))) == 0
 
 
+@pytest.mark.parametrize("widen", [layout.wide_facts, layout.facts_with_fan_out])
+def test_facts_meet_large_song_and_artist_tables_in_one_join(spark, bucketed, widen):
+    by_broadcast = tuples(widen(bucketed))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        wide = widen(bucketed)
+        # One join each for the times, the users, and the songs with their artists.
+        assert final_plan(wide).count("SortMergeJoin") == 3
+        assert tuples(wide) == by_broadcast
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_buckets_are_passed_over_when_one_instant_is_hot(spark, feeds, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), buckets=8)

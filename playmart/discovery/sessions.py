@@ -81,9 +81,10 @@ def artist_scenes(log: DataFrame, min_sessions: int = 2) -> DataFrame:
 def listening_flow(log: DataFrame, iterations: int = 20) -> DataFrame:
     """Each artist's PageRank in the graph of who is played right after whom."""
     order = ["ts", "item_in_session", "artist"]
-    plays = log.where(is_play() & known(*SESSION, "ts", "artist")).select(*SESSION, *order).distinct()
+    records = log.where(is_play() & known(*SESSION, "ts", "artist"))
+    plays = records.select(*SESSION, *order).distinct()
     steps = materialize(
-        with_previous(plays, SESSION, order, floor_div("ts", HOUR_MS), earlier="artist")
+        with_previous(plays, SESSION, order, floor_div("ts", HOUR_MS), profile=records, earlier="artist")
         .groupBy("earlier", "artist")
         .agg(F.count_if(F.col("earlier") != F.col("artist")).alias("weight"))
     )

@@ -93,12 +93,11 @@ def read_current_users(warehouse: Warehouse, delivery_no: int) -> DataFrame:
 def level_periods(sightings: DataFrame) -> DataFrame:
     """Collapse (user_id, ts, level) rows into numbered periods of one level. At one instant the greatest stands."""
     user, order, hour = ["user_id"], ["ts"], floor_div("ts", HOUR_MS)
-    standing = sightings.groupBy("user_id", "ts").agg(F.max("level").alias("level"))
-    changes = materialize(
-        with_previous(standing, user, order, hour, earlier="level").where("NOT level <=> earlier").drop("earlier")
-    )
-    numbered = with_running_totals(changes, user, order, hour, version_no=F.lit(1))
-    return with_next(numbered, user, order, hour, until="ts").select(
+    standing = materialize(sightings.groupBy("user_id", "ts").agg(F.max("level").alias("level")))
+    preceded = with_previous(standing, user, order, hour, profile=standing, earlier="level")
+    changes = materialize(preceded.where("NOT level <=> earlier").drop("earlier"))
+    numbered = with_running_totals(changes, user, order, hour, profile=changes, version_no=F.lit(1))
+    return with_next(numbered, user, order, hour, profile=changes, until="ts").select(
         "user_id",
         "version_no",
         "level",

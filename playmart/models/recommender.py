@@ -36,7 +36,7 @@ def _artist_links(plays: DataFrame) -> DataFrame:
     """(one, two, count): how often each two artists are played right after each other."""
     credited, order = plays.where(known("session_id", "artist_id")), ["ts", "song_id", "artist_id"]
     return (
-        with_next(credited, SESSION, order, floor_div("ts", HOUR_MS), following="artist_id")
+        with_next(credited, SESSION, order, floor_div("ts", HOUR_MS), profile=credited, following="artist_id")
         .where("artist_id <> following")
         .groupBy(F.least("artist_id", "following").alias("one"), F.greatest("artist_id", "following").alias("two"))
         .count()

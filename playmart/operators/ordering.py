@@ -4,6 +4,9 @@ A plain window puts each group into a single task. The operators that take a `se
 consecutive sections instead, work within each, and then link the sections through one or two rows apiece.
 `section` must never fall as the order rises; for ordering by time, the hour is a good choice. To have a next
 or previous row, no two rows of a group may tie in the order.
+
+Where one group could flood one section, pass as `profile` a frame that is cheap to read and has its rows spread
+like `rows`, such as the log that they come from. If it shows a flood, the sections are cut by size instead.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +15,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import hottest_key_share, lookup_join
+from playmart.operators.sizing import fits_broadcast, shuffle_partitions
 from playmart.sources.scratch import materialize, small_frame
 
 # monotonically_increasing_id keeps the position within a partition in its low bits.
@@ -50,12 +54,25 @@ def number_within(
     return lookup_join(numbered, firsts, by).withColumn(name, F.col(name) - F.col("_first") + start).drop("_first")
 
 
+def _in_sections(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], section: Column, profile: DataFrame | None
+) -> DataFrame:
+    """Add `_section`. Where one would exceed a task's fair share, ranges of the order take the sections' place.
+
+    The ranges rest on a sample, so they are stored: every reader and every retried task then sees the same ones.
+    """
+    if profile is not None and not fits_broadcast(profile):
+        if hottest_key_share(profile.withColumn("_section", section), [*by, "_section"]) > 1 / shuffle_partitions(rows):
+            return materialize(rows.repartitionByRange(*by, *order).withColumn("_section", F.spark_partition_id()))
+    return rows.withColumn("_section", section)
+
+
 def _with_neighbour(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], section: Column, values: Mapping[str, str], step: int
+    cut: DataFrame, by: Sequence[str], order: Sequence[str], values: Mapping[str, str], step: int
 ) -> DataFrame:
-    inside = Window.partitionBy(*by, section).orderBy(*order)
+    inside = Window.partitionBy(*by, "_section").orderBy(*order)
     across = Window.partitionBy(*by).orderBy(*order)
-    marked = rows.withColumns(
+    marked = cut.withColumns(
         {
             **{name: F.lead(source, step).over(inside) for name, source in values.items()},
             "_looks_out": F.lead(F.lit(False), step, True).over(inside),
@@ -66,30 +83,47 @@ def _with_neighbour(
         {name: F.lead(source, step).over(across) for name, source in values.items()}
     )
     linked = marked.where("NOT _looks_out").unionByName(borders.where("_looks_out"))
-    return linked.drop("_looks_out", "_seen_from_outside")
+    return linked.drop("_section", "_looks_out", "_seen_from_outside")
 
 
-def with_next(rows: DataFrame, by: Sequence[str], order: Sequence[str], section: Column, **values: str) -> DataFrame:
+def with_next(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    section: Column,
+    profile: DataFrame | None = None,
+    **values: str,
+) -> DataFrame:
     """Add values of the group's next row, given as new_name="column"; null in its last row."""
-    return _with_neighbour(rows, by, order, section, values, 1)
+    return _with_neighbour(_in_sections(rows, by, order, section, profile), by, order, values, 1)
 
 
 def with_previous(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], section: Column, **values: str
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    section: Column,
+    profile: DataFrame | None = None,
+    **values: str,
 ) -> DataFrame:
     """Add values of the group's previous row, given as new_name="column"; null in its first row."""
-    return _with_neighbour(rows, by, order, section, values, -1)
+    return _with_neighbour(_in_sections(rows, by, order, section, profile), by, order, values, -1)
 
 
 def with_running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], section: Column, **totals: Column | str
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    section: Column,
+    profile: DataFrame | None = None,
+    **totals: Column | str,
 ) -> DataFrame:
     """Add sums over the group's rows up to this one and its ties, given as new_name=amount.
 
     The columns in `by` and the amounts must not be null.
     """
     keys = [*by, "_section"]
-    cut = rows.withColumn("_section", section)
+    cut = _in_sections(rows, by, order, section, profile)
     inside = Window.partitionBy(*keys).orderBy(*order)
     earlier = Window.partitionBy(*by).orderBy("_section").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

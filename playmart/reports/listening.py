@@ -109,8 +109,8 @@ def listener_profiles(log: DataFrame) -> DataFrame:
 def skip_rates(log: DataFrame) -> DataFrame:
     """Per song, the share of plays after which the session's next play began before half the song was over."""
     records = log.where(is_play() & known(*SESSION, "ts"))
-    starts = records.select(*SESSION, "ts").distinct()
-    followed = with_next(starts, SESSION, ["ts"], floor_div("ts", HOUR_MS), next_ts="ts").where(known("next_ts"))
+    starts, hour = records.select(*SESSION, "ts").distinct(), floor_div("ts", HOUR_MS)
+    followed = with_next(starts, SESSION, ["ts"], hour, profile=records, next_ts="ts").where(known("next_ts"))
     measurable = records.where(known("song") & (F.col("length") > 0))
     plays = unique_events(measurable, *SESSION, "ts", "artist", "song", "length")
     is_skip = (F.col("next_ts") - F.col("ts")) * 2 < F.col("length") * SECOND_MS

@@ -38,10 +38,11 @@ def summarize_sessions(log: DataFrame) -> DataFrame:
 
 def page_flow(log: DataFrame) -> DataFrame:
     """How often, and how quickly, each page leads to each other page or to the end of the session."""
-    events = unique_events(log.where(known(*SESSION, "ts", "page")), *SESSION, *EVENT_ORDER)
+    records, hour = log.where(known(*SESSION, "ts", "page")), floor_div("ts", HOUR_MS)
+    events = unique_events(records, *SESSION, *EVENT_ORDER)
     # Events that tie in the whole order lead to their own page at once, so they travel as one counted step.
     steps = events.groupBy(*SESSION, *EVENT_ORDER).count()
-    linked = with_next(steps, SESSION, EVENT_ORDER, floor_div("ts", HOUR_MS), next_page="page", next_ts="ts")
+    linked = with_next(steps, SESSION, EVENT_ORDER, hour, profile=records, next_page="page", next_ts="ts")
     moves = linked.selectExpr(
         "page AS from_page",
         "stack(2, next_page, 1L, CAST(next_ts - ts AS double), page, count - 1, 0D) AS (to_page, moves, gap)",
@@ -98,6 +99,7 @@ def overlapping_accounts(log: DataFrame) -> DataFrame:
         ["user_id", "scope"],
         ["ts", "is_end"],
         floor_div("ts", HOUR_MS),
+        profile=edges,
         begun=F.expr("if(is_end, 0, sessions)"),
         ended=F.expr("if(is_end, sessions, 0)"),
     )

@@ -79,6 +79,21 @@ def test_sections_give_what_one_window_gives(points, width):
         assert tuples(sectioned) == tuples(points.withColumn("result", plain.over(window)))
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_flooded_section_is_cut_by_size_and_gives_the_same_rows(spark):
+    rows = spark.range(12_000).selectExpr("if(id % 3 = 0, id % 500, -1) AS key", "id div 7 AS place", "id AS value")
+    unique, tied = ((rows, ["key"], order, floor_div("place", 10**6), rows) for order in (["value"], ["place"]))
+    sizes = ordering._in_sections(*unique).groupBy("key", "_section").count()
+    assert sizes.agg(F.max("count")).first()[0] < 3_000
+    window = Window.partitionBy("key")
+    for sectioned, plain in (
+        (ordering.with_next(*unique, result="value"), F.lead("value").over(window.orderBy("value"))),
+        (ordering.with_previous(*unique, result="value"), F.lag("value").over(window.orderBy("value"))),
+        (ordering.with_running_totals(*tied, result="value"), F.sum("value").over(window.orderBy("place"))),
+    ):
+        assert tuples(sectioned) == tuples(rows.withColumn("result", plain))
+
+
 @pytest.mark.parametrize(("tolerance", "prefer_later"), [(0, False), (3, False), (3, True), (50, True)])
 def test_nearest_join_equals_brute_force(spark, points, tolerance, prefer_later):
     probes, targets = sorted({point[:2] for point in skewed_points(1, 300)}), tuples(points)

@@ -4,121 +4,57 @@ Neighbouring pages are cut from one template, so the lines that a longest common
 Differencing cannot see furniture that changes from page to page, such as adverts and comments, and it would delete
 a paragraph that two articles happen to share. Where the markup names either, the markup therefore decides.
 
-Pages are parsed once and shuffled once. The URL order is cut into sections of equal size, so a large host spreads
-over many tasks. A page near a border also sends the hashes of its lines to the section beyond.
+Partners are found from the hashes of the lines alone. The pages are then parsed again, so that their text is never
+stored, and shuffled only once.
 """
 
-from bisect import bisect_right
-from collections import deque
 from collections.abc import Iterator
-from functools import partial
-from itertools import chain, repeat
-from os.path import commonprefix
 
 import numpy as np
 import xxhash
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.documents import valid_text
 from playmart.llm.html_lines import Role, text_lines
-from playmart.llm.subsequences import common_positions
+from playmart.llm.html_partners import LINE, find_partners
 from playmart.llm.tasks import Batches, map_batches, sized
-from playmart.operators.ordering import number_rows
 from playmart.operators.sizing import shuffle_partitions, spread_if_small
-
-# A partner is sought among so many pages to either side in URL order.
-REACH = 3
-# A neighbour that has this share of a page's text is the same article under another URL, and no partner.
-COPY_SHARE = 0.8
+from playmart.sources.scratch import leaves_only_result, materialize
 
 _BATCH_BYTES = 2**22
-_SEPARATOR = "\x01"
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#]*)([^?#]*)"
-_LINE = np.dtype([("hash", "<u4"), ("role", "u1")])
-_PARSED = "section int, place string, page_id bigint, url string, lines binary, text string"
+_ARTICLE_ROLES = {Role.IN_ARTICLE, Role.ARTICLE_PROSE}
+_PAGE = "key binary, page_id bigint, url string"
 
 
-def _place() -> Column:
-    """Host, path and page id, as one string that sorts in that order. Malformed URLs are no error."""
-    url = F.replace(F.coalesce("url", F.lit("")), F.lit(_SEPARATOR))
-    host, path = F.lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
-    return F.concat_ws(_SEPARATOR, host, path, F.lpad(F.hex(F.zeroifnull("page_id")), 16, "0"))
+def _line_hash(text: str) -> int:
+    return xxhash.xxh32_intdigest(text.encode()) - 2**31
 
 
-def _section_borders(pages: DataFrame, sections: int) -> list[list[str]]:
-    """For each section but the first, the places from `REACH` before its first page to `REACH` - 1 after it."""
-    ranked = number_rows(pages.select("place"), ["place"], "rank", start=REACH)
-    size = max(-(-ranked.count() // sections), 2 * REACH)
-    near = ranked.where((F.col("rank") >= size) & (F.col("rank") % size < 2 * REACH))
-    places = [row.place for row in sorted(near.select("rank", "place").collect())]
-    return [places[start : start + 2 * REACH] for start in range(0, len(places) - REACH, 2 * REACH)]
+def _parse_page(page: dict) -> dict:
+    """With a `key` that only pages with the same id, URL and lines share."""
+    lines = text_lines(page.pop("html") or "")
+    roles = _ARTICLE_ROLES if any(line.role in _ARTICLE_ROLES for line in lines) else {Role.UNMARKED}
+    hashed = [(_line_hash(text), role, len(text) * (role in roles)) for text, role in lines]
+    packed = np.array(hashed, LINE).tobytes()
+    return page | {
+        "key": xxhash.xxh3_128_digest(repr((page["page_id"], page["url"])).encode() + packed),
+        "lines": packed,
+        "text": "\n".join(line.text for line in lines if line.role in roles),
+    }
 
 
-def _parse_pages(shared_borders: Broadcast, batches: Batches) -> Iterator[list[dict]]:
-    borders = shared_borders.value
+def _parse_pages(batches: Batches) -> Iterator[list[dict]]:
     for batch in sized(batches, _BATCH_BYTES, column="html"):
-        parsed = []
-        for page in batch.to_pylist():
-            lines = text_lines(page.pop("html") or "")
-            hashed = [(xxhash.xxh32_intdigest(line.text.encode()), line.role) for line in lines]
-            page["lines"] = np.array(hashed, _LINE).tobytes()
-            section = bisect_right(borders, page["place"], key=lambda border: border[REACH])
-            text = "\n".join(line.text for line in lines if line.role != Role.FURNITURE)
-            parsed.append(page | {"section": section, "text": text})
-            if section > 0 and page["place"] <= borders[section - 1][-1]:
-                parsed.append(page | {"section": section - 1, "text": None})
-            if section < len(borders) and page["place"] >= borders[section][0]:
-                parsed.append(page | {"section": section + 1, "text": None})
-        yield parsed
-
-
-def _nearest_first(page: dict, window: deque) -> list[dict]:
-    """The other pages of the host: by the length of the common start of the paths, then by distance in URL order."""
-    ranked = [
-        (-len(commonprefix([page["path"], other["path"]])), abs(position - REACH), position)
-        for position, other in enumerate(window)
-        if other and position != REACH and page["host"] and other["host"] == page["host"] and len(other["lines"])
-    ]
-    return [window[position] for *_, position in sorted(ranked)]
-
-
-def _main_text(page: dict, neighbours: list[dict]) -> dict:
-    hashes, roles = page["lines"]["hash"].tolist(), page["lines"]["role"]
-    texts = dict(zip(np.flatnonzero(roles != Role.FURNITURE).tolist(), page["text"].split("\n")))
-    if any(roles[line] != Role.UNMARKED for line in texts):
-        texts = {line: text for line, text in texts.items() if roles[line] != Role.UNMARKED}
-    partner_id, shared = None, []
-    for neighbour in neighbours:
-        aligned = common_positions(hashes, neighbour["lines"]["hash"].tolist())
-        if sum(len(texts.get(line, "")) for line in aligned) <= COPY_SHARE * sum(map(len, texts.values())):
-            partner_id, shared = neighbour["page_id"], [line for line in aligned if roles[line] != Role.ARTICLE_PROSE]
-            break
-    for line in shared:
-        texts.pop(line, None)
-    text = " ".join(texts.values())
-    found = {"text": text, "n_chars": len(text), "partner_id": partner_id, "shared_lines": len(shared)}
-    return {"page_id": page["page_id"], "url": page["url"]} | found
-
-
-def _unpacked(batches: Batches) -> Iterator[dict]:
-    for batch in sized(batches, _BATCH_BYTES):
-        for page in batch.to_pylist():
-            host, path, _ = page["place"].split(_SEPARATOR)
-            yield page | {"host": host, "path": path, "lines": np.frombuffer(page["lines"], _LINE)}
-
-
-def _difference_section(batches: Batches) -> Iterator[list[dict]]:
-    window, done, held = deque(repeat(None, 2 * REACH + 1), 2 * REACH + 1), [], 0
-    for entering in chain(_unpacked(batches), repeat(None, REACH)):
-        window.append(entering)
-        if (page := window[REACH]) and page["text"] is not None:
-            done.append(_main_text(page, _nearest_first(page, window)))
-            if (held := held + len(page["text"]) + len(page["place"])) > _BATCH_BYTES:
-                yield done
-                done, held = [], 0
-    yield done
+        yield list(map(_parse_page, batch.to_pylist()))
+
+
+@leaves_only_result
+def _partners(pages: DataFrame, sections: int) -> DataFrame:
+    place = {"host": F.lower(F.regexp_extract("url", _URL, 1)), "path": F.regexp_extract("url", _URL, 2)}
+    parsed = map_batches(pages, _parse_pages, f"{_PAGE}, lines binary").withColumns(place)
+    return find_partners(materialize(parsed.where("host <> '' AND length(lines) > 0").drop("url")), sections)
 
 
 def extract_main_text(pages: DataFrame, sections: int | None = None) -> DataFrame:
@@ -126,14 +62,14 @@ def extract_main_text(pages: DataFrame, sections: int | None = None) -> DataFram
 
     `text` is the remaining blocks in page order, joined by spaces; it is empty for null or empty html. A page that
     declares an article keeps nothing outside it. `shared_lines` counts the lines deleted for being on the partner
-    too. A page without a host, alone on its host or among copies of itself has no partner, and loses only what its
+    too. A page without a host, or whose host has nothing but copies of it, has no partner, and loses only what its
     markup gives away. Of equally near pages, the earlier in URL order is the partner. The result does not depend on
     `sections`, which defaults to the session's shuffle partitions.
     """
     pages = pages.select(F.col("page_id").cast("bigint"), valid_text("url"), valid_text("html"))
-    borders = _section_borders(pages.select(_place().alias("place")), sections or shuffle_partitions(pages))
-    parse = partial(_parse_pages, pages.sparkSession.sparkContext.broadcast(borders))
-    parsed = map_batches(spread_if_small(pages).withColumn("place", _place()), parse, _PARSED)
-    ordered = parsed.repartitionById(len(borders) + 1, "section").sortWithinPartitions("place", "lines")
-    ddl = "page_id bigint, url string, text string, n_chars bigint, partner_id bigint, shared_lines bigint"
-    return map_batches(ordered, _difference_section, ddl)
+    pages = spread_if_small(pages)
+    partners = _partners(pages, sections or shuffle_partitions(pages))
+    paired = map_batches(pages, _parse_pages, f"{_PAGE}, text string").join(partners, "key", "left")
+    text = F.array_join(F.filter(F.split("text", "\n"), lambda _, no: F.coalesce(F.get("kept", no), F.lit(True))), " ")
+    found = ["text", "bigint(length(text)) AS n_chars", "partner_id", "zeroifnull(shared_lines) AS shared_lines"]
+    return paired.withColumn("text", text).selectExpr("page_id", "url", *found)

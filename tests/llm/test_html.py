@@ -94,6 +94,27 @@ def test_copies_shared_paragraphs_and_lone_pages_keep_their_text(spark):
     ]
 
 
+@pytest.mark.parametrize("stamp", ["", "<div>Visit {}</div>"])
+def test_every_page_in_a_long_run_of_copies_finds_the_partner_beyond_it(spark, stamp):
+    story = unmarked_page("A", prose(0, 80))
+    pages = [(no, f"http://a.example/m?utm={no}", story + stamp.format(no)) for no in range(40)]
+    pages += [(40, "http://a.example/z", unmarked_page("A", prose(1)))]
+    pages += [(no, f"http://b.example/m?utm={no}", story + stamp.format(no)) for no in range(41, 60)]
+    found = tuples(extract_main_text(pages_of(spark, pages), 12))
+    assert [row[4] for row in found] == [40] * 40 + [39] + [None] * 19
+    assert [row[2].removesuffix(f" Visit {row[0]}") for row in found[:40]] == [prose(0, 80)] * 40
+    assert found == tuples(extract_main_text(pages_of(spark, pages), 1))
+
+
+def test_the_search_goes_on_past_empty_pages_and_copies_that_each_lack_another_paragraph(spark):
+    story = [prose(no) for no in range(8)]
+    pages = [(0, "http://a.example/a", unmarked_page("A", prose(9)))]
+    pages += [(no + 1, "http://a.example/m", unmarked_page("A", *story[:no], *story[no + 1 :])) for no in range(8)]
+    pages += [(no, "http://a.example/b", "") for no in range(9, 15)]
+    found = tuples(extract_main_text(pages_of(spark, pages), 3))
+    assert [row[4:] for row in found[:9]] == [(1, 3)] + [(0, 3)] * 8
+
+
 def test_odd_pages(spark):
     pages = [(1, None, None), (2, "", ""), (None, "no url\x01 at all", "🎵"), (-4, "http://[", VERY_LONG)]
     pages += [(5, "http://a.example/", "again")] * 20

@@ -20,20 +20,25 @@ from pyspark.sql import functions as F
 from playmart.llm.html_lines import Role
 from playmart.llm.subsequences import common_positions
 from playmart.llm.tasks import Batches, map_batches, sized
+from playmart.operators.joins import lookup_join
 from playmart.operators.ordering import number_rows
 from playmart.operators.sizing import shuffle_partitions
 from playmart.sources.scratch import materialize
 
-# A neighbour that has this share of a page's text is the same article under another URL, and no partner.
+# A neighbour that has this share of a page's own text is the same article under another URL, and no partner.
 COPY_SHARE = 0.8
+# A line that so many distinct pages of a host have, or most of them, is template and no page's own text.
+TEMPLATE_PAGES = 10
+# Less own text than this may be just the date or session id that tells copies apart.
+STAMP_CHARACTERS = 64
 # `size` is a line's length, or 0 if the markup keeps it out of the text.
 LINE = np.dtype([("hash", "<i4"), ("role", "u1"), ("size", "<u4")])
 
 # A task holds one section at a time, so there are enough sections that each has about so many lines at most.
 _SECTION_LINES = 2**18
 _ROWS_PER_BATCH = 256
-_PAGE = "key binary, rank bigint, page_id bigint, host string, path string, lines binary"
-_PAGE_COLUMNS = [column.split()[0] for column in _PAGE.split(", ")]
+_TEMPLATE = "array<struct<line: int, pages: bigint, is_everywhere: boolean>>"
+_PAGE = f"key binary, rank bigint, page_id bigint, host string, path string, lines binary, template {_TEMPLATE}"
 # Of a page's matches, the least is the nearest.
 _MATCH = "struct<remoteness: array<bigint>, partner_id: bigint, shared_lines: bigint, kept: array<boolean>>"
 _OUTCOME = f"{_PAGE}, home bigint, section bigint, steps array<int>, match {_MATCH}"
@@ -49,12 +54,23 @@ def _hashes(page: dict) -> list[int]:
 
 
 def _own_text(page: dict) -> dict[int, int]:
-    """The lines by which copies of a page are known, each with the characters that it accounts for."""
+    """The lines by which copies of a page are known, each with the characters that it accounts for.
+
+    These are the lines outside the template. But an article under many addresses is as frequent as a template, so
+    while no more than a stamp is left, the next rarest lines count too, unless every page of the host has them.
+    """
     sizes = {}
     for line, _, size in np.frombuffer(page["lines"], LINE).tolist():
         if size:
             sizes[line] = sizes.get(line, 0) + size
-    return sizes
+    spread = itemgetter("pages", "is_everywhere")
+    template = sorted(page["template"] or [], key=spread)
+    own = {line: sizes[line] for line in sizes.keys() - {entry["line"] for entry in template}}
+    for (_, is_everywhere), entries in groupby(template, spread):
+        if sum(own.values()) >= STAMP_CHARACTERS or own and is_everywhere:
+            break
+        own |= {entry["line"]: sizes[entry["line"]] for entry in entries}
+    return own
 
 
 def _is_copy(own: dict[int, int], lines: set[int]) -> bool:
@@ -137,9 +153,32 @@ def _common_lines(ranked: DataFrame, size: int) -> dict[tuple[int, str], set[int
     return common
 
 
+def _templates(pages: DataFrame) -> DataFrame:
+    """(key, template): the lines of a page's text that are common on its host, and how many distinct pages have each.
+
+    Pages with the same wording count once, and so do those with the same address.
+    """
+    pages = pages.select("key", "wording", *(F.xxhash64(name).alias(name) for name in ("host", "path", "address")))
+    alike = pages.groupBy("host", "wording").agg(F.min("address").alias("address"), F.min("path").alias("path"))
+    distinct = materialize(alike)
+    hosts = distinct.groupBy("host").agg(
+        F.count_distinct("address").alias("host_pages"), F.count_distinct("path").alias("host_paths")
+    )
+    lines = distinct.select("host", "address", F.explode("wording").alias("line"))
+    repeated = lines.groupBy("host", "line").agg(F.count_distinct("address").alias("pages")).where("pages > 1")
+    counted = lookup_join(repeated, materialize(hosts), ["host"], "inner")
+    # Under just one or two paths, all pages of a host may well be one article.
+    entry = "struct(line, pages, pages = host_pages AND host_paths > 2 AS is_everywhere) AS entry"
+    common = counted.where(f"pages >= {TEMPLATE_PAGES} OR 2 * pages > host_pages").selectExpr("host", "line", entry)
+    held = pages.select("key", "host", F.explode("wording").alias("line"))
+    found = lookup_join(held, materialize(common), ["host", "line"], "inner")
+    return found.groupBy("key").agg(F.collect_set("entry").alias("template"))
+
+
 def find_partners(pages: DataFrame, sections: int) -> DataFrame:
     """(key, partner_id, shared_lines, kept) for the pages that have a partner. `kept` has a flag per line of text."""
-    ranked = number_rows(pages, ["host", "path", F.col("page_id") < 0, "page_id", "key"], "rank").select(_PAGE_COLUMNS)
+    judged = pages.drop("address", "wording").join(materialize(_templates(pages)), "key", "left")
+    ranked = number_rows(judged, ["host", "path", F.col("page_id") < 0, "page_id", "key"], "rank")
     count, held = ranked.agg(F.count("*"), F.zeroifnull(F.sum(F.length("lines")))).first()
     size = max(-(-count // max(sections, held // LINE.itemsize // _SECTION_LINES + 1)), 1)
     ranked = ranked.withColumn("section", F.expr(f"rank DIV {size}"))

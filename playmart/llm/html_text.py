@@ -24,6 +24,8 @@ from playmart.sources.scratch import leaves_only_result, materialize
 
 _BATCH_BYTES = 2**22
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#]*)([^?#]*)"
+# Parameters that tell who came and from where, but not which page.
+_TRACKING = r"(?i)[?&;](?:utm\w*|\w*clid|\w*sess(?:ion)?_?(?:id)?|sid|ref)=[^&;?]*"
 _ARTICLE_ROLES = {Role.IN_ARTICLE, Role.ARTICLE_PROSE}
 _PAGE = "key binary, page_id bigint, url string"
 
@@ -41,6 +43,7 @@ def _parse_page(page: dict) -> dict:
     return page | {
         "key": xxhash.xxh3_128_digest(repr((page["page_id"], page["url"])).encode() + packed),
         "lines": packed,
+        "wording": sorted({line for line, _, size in hashed if size}),
         "text": "\n".join(line.text for line in lines if line.role in roles),
     }
 
@@ -52,8 +55,10 @@ def _parse_pages(batches: Batches) -> Iterator[list[dict]]:
 
 @leaves_only_result
 def _partners(pages: DataFrame, sections: int) -> DataFrame:
-    place = {"host": F.lower(F.regexp_extract("url", _URL, 1)), "path": F.regexp_extract("url", _URL, 2)}
-    parsed = map_batches(pages, _parse_pages, f"{_PAGE}, lines binary").withColumns(place)
+    path, query = F.regexp_extract("url", _URL, 2), F.regexp_extract("url", r"^[^?#]*([^#]*)", 1)
+    address = F.translate(F.regexp_replace(F.concat(path, query), _TRACKING, ""), "?", "&")
+    place = {"host": F.lower(F.regexp_extract("url", _URL, 1)), "path": path, "address": address}
+    parsed = map_batches(pages, _parse_pages, f"{_PAGE}, lines binary, wording array<int>").withColumns(place)
     return find_partners(materialize(parsed.where("host <> '' AND length(lines) > 0").drop("url")), sections)
 
 

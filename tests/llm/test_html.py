@@ -115,6 +115,26 @@ def test_the_search_goes_on_past_empty_pages_and_copies_that_each_lack_another_p
     assert [row[4:] for row in found[:9]] == [(1, 3)] + [(0, 3)] * 8
 
 
+def test_short_items_lose_a_template_many_times_their_length(spark):
+    places = [("a", f"a.example/news/{no}") for no in range(30)] + [("b", f"a.example/shop/{no}") for no in range(12)]
+    places += [("c", f"c.example/item?id={no}") for no in range(5)] + [("d", f"d.example/{no}") for no in range(2)]
+    items = [prose(no, 30) for no in range(len(places))] + ["Red", "Green", "Blue"]
+    places += [("e", f"e.example/{no}") for no in range(3)]
+    pages = [(no, f"http://{url}", unmarked_page(prose(name, 80), items[no])) for no, (name, url) in enumerate(places)]
+    assert [row[2] for row in tuples(extract_main_text(pages_of(spark, pages)))] == items
+
+
+def test_an_article_is_no_template_for_being_copied_often(spark):
+    template, story = prose("template", 200), prose("story", 120)
+    copies = [(f"a.example/story?utm_source={no}&sid={no}", prose(no, 16)) for no in range(20)]
+    copies += [(f"b.example/story/{no}", f"Visit {no}") for no in range(20)]
+    articles = [(url, story, extra) for url, extra in copies] + [(f"c.example/story/{no}", story) for no in range(20)]
+    articles += [(f"{host}.example/other", prose(host, 30)) for host in "abc"]
+    pages = [(no, f"http://{url}", unmarked_page(template, *blocks)) for no, (url, *blocks) in enumerate(articles)]
+    found = tuples(extract_main_text(pages_of(spark, pages)))
+    assert [row[2] for row in found] == [" ".join(blocks) for _, *blocks in articles]
+
+
 def test_odd_pages(spark):
     pages = [(1, None, None), (2, "", ""), (None, "no url\x01 at all", "🎵"), (-4, "http://[", VERY_LONG)]
     pages += [(5, "http://a.example/", "again")] * 20

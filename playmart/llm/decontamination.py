@@ -5,12 +5,12 @@ latent space. The few candidates are then checked against the whole item: by lon
 answer, and for a long quotation. The corpus is only ever scanned, never shuffled.
 """
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
+import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from playmart.llm.latent_space import (
     sum_rows,
 )
 from playmart.llm.subsequences import common_length, common_positions
-from playmart.llm.tasks import Batches, map_batches
+from playmart.llm.tasks import Batches, map_batches, sized
 from playmart.llm.terms import CodePoints, Terms, bucket_of
 from playmart.sources.scratch import materialize, small_frame
 
@@ -41,8 +41,8 @@ EXCERPTS_PER_DIMENSION = 4
 CLOSING_WORDS = 5
 # Fewer words in common are chance, unless they are the whole item.
 MIN_COMMON_WORDS = 8
-# Wording that more different items of a part share is the benchmark's template, and quotes none of them.
-MAX_ITEMS_PER_QUOTATION = 10
+# Wording is the benchmark's template if more than this share of all its different items have it, and more than so many.
+TEMPLATE_SHARE, TEMPLATE_ITEMS = 0.5, 10
 LEAK_COLUMNS = (
     "doc_id bigint, item_id bigint, cosine double, overlap double, has_answer boolean, is_quoted boolean, "
     "text_hash bigint"
@@ -72,6 +72,8 @@ class _Search:
     excerpts: Terms
     answers: Terms
     strictness: Strictness
+    declared_runs: set[tuple[int, ...]]
+    widespread_runs: set[tuple[int, ...]]
 
     @cached_property
     def _blocks(self) -> list[tuple[int, np.ndarray, np.ndarray]]:
@@ -101,10 +103,20 @@ class _Search:
         return np.stack([items, starts - self.items.offsets[items], self.items.offsets[items + 1] - ends], 1).tolist()
 
     @cached_property
-    def _template_runs(self) -> set[tuple[int, ...]]:
-        wordings = {tuple(self.items.of(item).tolist()) for item in range(len(self.item_ids))}
-        holders = Counter(run for words in wordings for run in set(_word_runs(words, self.strictness.min_quoted_words)))
-        return {run for run, items in holders.items() if items > MAX_ITEMS_PER_QUOTATION}
+    def _template_runs(self) -> list[set[tuple[int, ...]]]:
+        """For each item, the runs that do not quote it.
+
+        Widespread wording that is longer than an excerpt and makes up most of an item is no instruction but its
+        content, as when all questions are about one passage.
+        """
+        size, exempt = self.strictness.min_quoted_words, []
+        undeclared = self.widespread_runs - self.declared_runs
+        for item, length in enumerate(self.items.counts):
+            runs = list(_word_runs(self.items.of(item).tolist(), size))
+            covered = {start + skip for start, run in enumerate(runs) if run in undeclared for skip in range(size)}
+            inferred = set() if len(covered) > max(EXCERPT_WORDS, length / 2) else undeclared.intersection(runs)
+            exempt.append(inferred | self.declared_runs.intersection(runs))
+        return exempt
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, int, float]]:
         """(document, excerpt, first passage, end passage, cosine) for each run of windows that resemble an excerpt."""
@@ -144,11 +156,11 @@ class _Search:
                 merged.append(stretch)
         return merged
 
-    def _is_quoted(self, item_words: list[int], words: list[int]) -> bool:
+    def _is_quoted(self, item: int, item_words: list[int], words: list[int]) -> bool:
         """Whether both hold one long run of words, most of them different, that is not part of a template."""
         size = self.strictness.min_quoted_words
         shared = set(_word_runs(item_words, size)).intersection(_word_runs(words, size))
-        return any(2 * len(set(run)) > size and run not in self._template_runs for run in shared)
+        return any(2 * len(set(run)) > size and run not in self._template_runs[item] for run in shared)
 
     def _confirm(self, item: int, words: np.ndarray, start: int, end: int) -> dict | None:
         wanted, answer = self.items.of(item), self.answers.of(item)
@@ -161,7 +173,7 @@ class _Search:
         around = words[start : end + len(answer) + PASSAGE_WORDS]
         has_answer = len(around) >= len(answer) and (sliding_window_view(around, len(answer)) == answer).all(1).any()
         needed = self.strictness.min_overlap_with_answer if has_answer else self.strictness.min_overlap
-        leak = {"overlap": overlap, "has_answer": bool(has_answer), "is_quoted": self._is_quoted(*both)}
+        leak = {"overlap": overlap, "has_answer": bool(has_answer), "is_quoted": self._is_quoted(item, *both)}
         return leak if overlap >= needed or leak["is_quoted"] else None
 
     def run(self, batches: Batches) -> Iterator[list[dict]]:
@@ -192,6 +204,29 @@ def _benchmark_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list]:
         yield part
 
 
+def _item_runs(size: int, batches: Batches) -> Iterator[list[dict]]:
+    """Each item's runs of words, and the empty run, whose count is therefore that of all items."""
+    for batch in sized(batches):
+        items, rows = CodePoints(batch["text"]).runs(), []
+        for item in np.flatnonzero(items.counts):
+            words = items.of(item)
+            runs = {words[start : start + size].tobytes() for start in range(len(words) - size + 1)}
+            wording = xxhash.xxh3_128_digest(words.tobytes())
+            rows += ({"wording": wording, "run": run} for run in (b"", *runs))
+        yield rows
+
+
+def _widespread_runs(benchmark: DataFrame, size: int) -> set[tuple[int, ...]]:
+    """The runs that most items of the whole benchmark have. They are at most twice as many as an average item's."""
+    texts = benchmark.select(valid_text("text")).where("text IS NOT NULL")
+    runs = map_batches(texts, partial(_item_runs, size), "wording binary, run binary")
+    counts = runs.groupBy("run").agg(F.count_distinct("wording").alias("items"))
+    shared = materialize(counts.where(F.col("items") > TEMPLATE_ITEMS))
+    [total] = shared.agg(F.zeroifnull(F.max("items"))).first()
+    widespread = shared.where(F.col("items") > TEMPLATE_SHARE * total).collect()
+    return {tuple(np.frombuffer(run, np.uint64).tolist()) for run, _ in widespread if run}
+
+
 def _run_everywhere(search: _Search, texts: DataFrame) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(search)
     leaks = materialize(map_batches(texts, lambda batches: shared.value.run(batches), LEAK_COLUMNS))
@@ -205,6 +240,7 @@ def find_leaks(
     min_rank: int = 128,
     strictness: Strictness = Strictness(),
     part_bytes: int = MAX_PART_BYTES,
+    templates: Sequence[str] = (),
 ) -> DataFrame:
     """The `LEAK_COLUMNS` for each row of `docs` and item that it holds or quotes.
 
@@ -212,7 +248,13 @@ def find_leaks(
     of the item's words that one stretch of the document has in the same order, rare words counting for more. A quotation
     is noticed once it carries about `min_cosine` of an excerpt's weight. Items and documents that are null or have no
     word match nothing, a repeated item counts once, and a repeated document is reported each time.
+
+    Wording from `templates` is no quotation, nor is an instruction that most items of the whole benchmark have. All
+    other wording is, however many items share it. Templates still count towards `overlap`.
     """
+    size = strictness.min_quoted_words
+    declared_runs = {run for text in templates for run in _word_runs(CodePoints([text]).runs().hashes.tolist(), size)}
+    widespread_runs = _widespread_runs(benchmark, size)
     texts = texts_of(docs)
     frequencies, leaks = passage_frequencies(texts), small_frame(docs.sparkSession, [], LEAK_COLUMNS)
     for part in _benchmark_parts(benchmark, part_bytes):
@@ -221,10 +263,14 @@ def find_leaks(
         excerpts = items.cut(EXCERPT_WORDS)
         rank = max(min_rank, min(len(excerpts.counts), MAX_PART_EXCERPTS) // EXCERPTS_PER_DIMENSION)
         space = fit_latent_space(texts, frequencies, excerpts, rank)
-        leaks = leaks.union(_run_everywhere(_Search(space, item_ids, items, excerpts, answers, strictness), texts))
+        search = _Search(space, item_ids, items, excerpts, answers, strictness, declared_runs, widespread_runs)
+        leaks = leaks.union(_run_everywhere(search, texts))
     return leaks
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, strictness: Strictness = Strictness()) -> DataFrame:
+def drop_leaks(
+    docs: DataFrame, benchmark: DataFrame, strictness: Strictness = Strictness(), templates: Sequence[str] = ()
+) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns."""
-    return apply_verdicts(docs, find_leaks(docs, benchmark, strictness=strictness).withColumn("kept", F.lit(False)))
+    leaks = find_leaks(docs, benchmark, strictness=strictness, templates=templates)
+    return apply_verdicts(docs, leaks.withColumn("kept", F.lit(False)))

@@ -91,6 +91,32 @@ def test_a_template_or_a_repeated_word_quotes_no_item(spark):
     assert pairs(find_leaks(docs, benchmark_of(spark, enumerate(items)))) == [(3, 5)]
 
 
+@pytest.mark.parametrize("others", [0, 50])
+def test_a_passage_that_many_questions_share_is_still_quoted(spark, others):
+    passage = prose("reading passage", 300)
+    items = [*(f"{passage} {prose(('question', no), 15)}" for no in range(12)), *ITEMS[:others]]
+    docs = [embedded(1, " ".join(passage.split()[100:180])), *((no, prose(no, 400)) for no in range(2, 100))]
+    leaks = find_leaks(docs_of(spark, docs), benchmark_of(spark, enumerate(items)))
+    assert pairs(leaks) == [(1, no) for no in range(12)]
+
+
+def test_a_template_is_known_in_a_part_that_has_few_of_its_items(spark):
+    instruction = prose("instruction", 16, "oux")
+    items = [f"{instruction} {prose(('question', no), 60, 'sch')}" for no in range(14)]
+    docs = [embedded(1, instruction), embedded(3, items[13]), *((no, prose(no, 400)) for no in range(4, 100))]
+    part_bytes = len("".join(items[:11]).encode())
+    leaks = find_leaks(docs_of(spark, docs), benchmark_of(spark, enumerate(items)), part_bytes=part_bytes)
+    assert pairs(leaks) == [(3, 13)]
+
+
+def test_an_instruction_of_a_few_items_can_be_declared_a_template(spark):
+    instruction = prose("instruction", 16, "oux")
+    items = [*(f"{instruction} {prose(('question', no), 60, 'sch')}" for no in range(3)), *ITEMS[:20]]
+    docs = [embedded(1, instruction), embedded(2, items[2]), *((no, prose(no, 400)) for no in range(3, 100))]
+    kept = drop_leaks(docs_of(spark, docs), benchmark_of(spark, enumerate(items)), templates=[instruction.upper()])
+    assert tuples(kept.select("doc_id")) == [(no,) for no in range(1, 100) if no != 2]
+
+
 def test_the_same_words_in_another_order_are_no_leak(spark):
     docs = docs_of(spark, [embedded(no, " ".join(reversed(ITEMS[no].split()))) for no in range(60)])
     assert pairs(find_leaks(docs, benchmark_of(spark, enumerate(ITEMS)))) == []

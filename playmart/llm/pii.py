@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.documents import lottery, texts_of
-from playmart.llm.pii_candidates import CANDIDATES, FEATURE_ARRAY, IS_BASE, KINDS, let, running
+from playmart.llm.pii_candidates import CANDIDATES, FEATURE_ARRAY, IS_BASE, KINDS, REPEATS_PLAIN_EMAIL, let, running
 from playmart.sources.scratch import materialize
 
 HELD_OUT_SHARE = 0.25
@@ -65,7 +65,7 @@ def fit_detector(
     """
     drawn = examples.where("text IS NOT NULL").select("text", "spans").orderBy(lottery("text")).limit(max_examples)
     is_right = f"exists(spans, s -> s.kind = {_KIND_NAMES}[c.kind] AND s.start = c.start AND s.stop = c.stop)"
-    candidates = drawn.withColumn("c", F.explode(F.expr(CANDIDATES))).select(
+    candidates = drawn.withColumn("c", F.explode(F.expr(CANDIDATES))).where(~F.expr(REPEATS_PLAIN_EMAIL)).select(
         "c.kind",
         F.expr(FEATURE_ARRAY).alias("f"),
         F.expr(f"double({is_right} <=> true)").alias("label"),

@@ -45,7 +45,7 @@ class Generator:
 
 _AT = r"(?: ?[\[(]at[\])] ?| at | @ |@)"
 _DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
-_SPELT_OUT = " OR ".join(f"contains(text, '{sign}')" for sign in (" dot ", " DOT ", "]", ")", " @ "))
+_HAS_AT = r"contains(text, '@') OR text RLIKE r'(?i)[ \[(]at[ \])]'"
 _GROUPED_CARD = r"[0-9](?<!\w.)[0-9]{3}([ .-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5})\b"
 _NATIONAL_PHONE = r"[(0-9](?<![\w+].)[0-9]{1,4}+(?:(?:\) ?|[ ./-])?[0-9]{2,8}+){1,4}+\b"
 _BRACKETED_PHONE = r"(?:\+[0-9]{1,3} ?)?\([0-9]{2,4}\) ?[0-9]{3,4}[ .-]?[0-9]{4}\b"
@@ -59,7 +59,7 @@ GENERATORS = (
     Generator("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", "has_digit", is_base=True),
     Generator("card", r"[0-9](?:[ -]?[0-9])++", "has_digit", is_base=True),
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", "has_digit", is_base=True),
-    Generator("email", rf"(?i)(?<![\w.+-])[\w.+-]++{_AT}[\w-]++(?:{_DOT}[a-z][a-z0-9-]++)++", _SPELT_OUT),
+    Generator("email", rf"(?i)(?<![\w.+-])[\w.+-]++{_AT}[\w-]++(?:{_DOT}[a-z][a-z0-9-]++)++", _HAS_AT),
     Generator("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+(?![\w:])", "contains(text, ':')"),
     Generator("card", _GROUPED_CARD, "has_digit"),
     Generator("phone", _NATIONAL_PHONE, "has_digit"),
@@ -114,6 +114,8 @@ FEATURES = {
 }
 FEATURE_ARRAY = f"array({', '.join(f'double({feature})' for feature in FEATURES.values())})"
 IS_BASE = f"if(c.is_base, {_by_kind(VALIDITY)}, false)"
+# The pattern for spelt-out addresses also matches plain ones, which must not count twice in training.
+REPEATS_PLAIN_EMAIL = f"NOT c.is_base AND c.value RLIKE r'^{GENERATORS[0].pattern}$'"
 
 
 def let(name: str, value: str, body: str) -> str:

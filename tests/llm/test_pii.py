@@ -11,6 +11,7 @@ import pytest
 
 from playmart.llm import queries
 from playmart.llm.pii import find_personal_data, fit_detector
+from playmart.llm.pii_candidates import CANDIDATES
 from playmart.llm.pii_examples import generate_examples
 from tests.building import tuples
 from tests.llm.building import ODD_ROWS, docs_of, executed_plan, in_order, prose
@@ -84,6 +85,16 @@ def test_format_and_context_decide_what_is_redacted(spark, detector):
     assert not re.search("Python|Arrow|hashpartitioning", executed_plan(found))
 
 
+def test_a_spelt_out_address_is_judged_whatever_else_the_text_holds(spark, detector):
+    addresses = ["jane At example Dot com", "jane at example.com", "jane@example Dot com", "jane AT example dOt org"]
+    texts = [f"Ask {address} today{rest}" for rest in ("", " (or never)") for address in addresses]
+    docs = docs_of(spark, enumerate(texts))
+    proposed = tuples(docs.selectExpr("doc_id", f"transform({CANDIDATES}, c -> c.value) AS proposed"))
+    assert [values for _, values in proposed] == [[address] for address in addresses] * 2
+    redacted = [row[2].removesuffix(" (or never)") for row in tuples(find_personal_data(docs, detector))]
+    assert redacted[0] == "Ask [EMAIL] today" and redacted[:4] == redacted[4:]
+
+
 def test_held_out_examples_are_judged_well(spark, examples, detector):
     held_out = examples.where("crc32(text) % 4 = 0").collect()
     found = find_personal_data(docs_of(spark, enumerate(row.text for row in held_out)), detector)

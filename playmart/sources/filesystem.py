@@ -81,7 +81,7 @@ def replace_text(spark: SparkSession, path: str, text: str) -> None:
     hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(hadoop.Path(draft), target, options)
 
 
-def _arrow_store(path: str) -> tuple[fs.FileSystem, str]:
+def arrow_store(path: str) -> tuple[fs.FileSystem, str]:
     if urlparse(path).scheme in ("", "file"):
         return fs.LocalFileSystem(), path.removeprefix("file:")
     return fs.FileSystem.from_uri(quote(path.replace("s3a:", "s3:", 1), safe=":/@"))
@@ -89,14 +89,14 @@ def _arrow_store(path: str) -> tuple[fs.FileSystem, str]:
 
 def open_in_task(path: str) -> pa.NativeFile:
     """Open a file for reads at any offset."""
-    store, name = _arrow_store(path)
+    store, name = arrow_store(path)
     return store.open_input_file(name)
 
 
 @contextmanager
 def create_in_task(path: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name and rename it when complete, so that no reader or retry meets half of it."""
-    store, name = _arrow_store(path)
+    store, name = arrow_store(path)
     folder = name.rpartition("/")[0]
     store.create_dir(folder)
     hidden = f"{folder}/.{uuid.uuid4().hex}"

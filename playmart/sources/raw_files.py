@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.timestamps import ms_to_timestamp
 from playmart.session import session_settings
-from playmart.sources import filesystem
+from playmart.sources import file_tree, filesystem
 from playmart.sources.scratch import materialize
 
 # By default, a stream silently skips a file that is a week older than the newest one it has seen. With this it
@@ -93,19 +93,30 @@ def _binary_files(spark: SparkSession, location: str) -> DataFrame:
         return spark.read.format("binaryFile").load(_literal_path(location), recursiveFileLookup=True)
 
 
+def _with_key_and_time(walked: DataFrame) -> DataFrame:
+    key = F.replace("path", F.lit(_NAME_JOINT))
+    return walked.withColumns({"file_key": key, "last_modified": ms_to_timestamp("modified_ms")})
+
+
 def read_whole_files(spark: SparkSession, location: str) -> DataFrame:
-    """One record per file, however many lines it spans."""
-    # The text source takes ten times as long to open a file.
-    return _binary_files(spark, location).select(
-        _file_key(spark, location),
-        F.lit(1).cast("bigint").alias("line_no"),
-        _last_modified(),
-        F.col("content").cast("string").alias("raw_record"),
-    )
+    """One record per file, however many lines it spans.
+
+    The executors list the files. Only in a store that pyarrow cannot reach does the driver hold their names.
+    """
+    root = filesystem.qualified(spark, location)
+    if file_tree.is_walkable(root):
+        files = _with_key_and_time(file_tree.fetch(file_tree.walk(spark, root), root))
+    else:
+        # The text source takes ten times as long to open a file.
+        files = _binary_files(spark, location).select(_file_key(spark, location), _last_modified(), "content")
+    return files.selectExpr("file_key", "1L AS line_no", "last_modified", "CAST(content AS string) AS raw_record")
 
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
     """Key, size and modification time of every file. No file is opened."""
+    root = filesystem.qualified(spark, location)
+    if file_tree.is_walkable(root):
+        return _with_key_and_time(file_tree.walk(spark, root)).select("file_key", "size_bytes", "last_modified")
     files = _binary_files(spark, location)
     listing = files.select(_file_key(spark, location), F.col("length").alias("size_bytes"), _last_modified())
     # The settings count when the scan runs, so it has to run here.

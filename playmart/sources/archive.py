@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 
 from playmart.functions.columns import floor_div
 from playmart.operators.joins import splittable_join
-from playmart.session import run_together
+from playmart.session import run_together, session_settings
 from playmart.shipping import ship_package
 from playmart.sources import filesystem, raw_files, scratch
 from playmart.sources.warehouse import LAYOUT_FILE, TableSpec, Warehouse
 
 ARCHIVE_FILE_BYTES = 256 * 2**20
 LINES_PER_PIECE = 50_000
+# A row is a whole file here, and by default each Python worker would be handed 64 MB of them at a time.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 SONG_ARCHIVE = TableSpec(
     "song_archive",
@@ -97,7 +99,9 @@ def unpack_lines(lines: DataFrame, location: str | None = None, lines_per_piece:
 
 def unpack_datasets(lines: DataFrame, files: DataFrame) -> list[str]:
     """Unpack log lines and song files into two scratch folders, and return these."""
-    return run_together(lines.sparkSession, lambda: unpack_lines(lines), lambda: unpack_files(files))
+    # Held around both, so that the first to finish does not take the setting from the other.
+    with session_settings(lines.sparkSession, _SMALL_BATCHES):
+        return run_together(lines.sparkSession, lambda: unpack_lines(lines), lambda: unpack_files(files))
 
 
 def _write_files(files: DataFrame, location: str | None) -> str:
@@ -109,10 +113,11 @@ def _write_files(files: DataFrame, location: str | None) -> str:
 
     def write(batches):
         for batch in batches:
-            for name, body in zip(*(column.to_pylist() for column in batch.columns)):
+            for name, body in zip(batch["name"].to_pylist(), batch["body"]):
                 with filesystem.create_in_task(f"{root}/{raw_files.path_for(name)}") as stream:
-                    stream.write(body.encode())
+                    stream.write(body.as_buffer())
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    files.toDF("name", "body").mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
+    with session_settings(spark, _SMALL_BATCHES):
+        files.toDF("name", "body").mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
     return root

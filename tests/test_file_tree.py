@@ -2,7 +2,9 @@
 
 import pytest
 
+from playmart.plans import star
 from playmart.sources import file_tree, filesystem, raw_files
+from playmart.streaming.ingest import follow_files
 from tests.building import tuples, write_json
 
 VISIBLE = ["a.json", "b.json.gz", "x/b c+%20.json", "x/_y=1/c.json", "x/y/z/d.json", "z/e.json", "z/f~+/+g.json"]
@@ -47,3 +49,17 @@ def test_large_files_keep_their_contents_across_batches(spark, tmp_path):
 
 def test_an_empty_folder_has_no_records(spark, tmp_path):
     assert raw_files.read_whole_files(spark, str(tmp_path)).count() == 0
+
+
+@pytest.fixture
+def locations(tmp_path, monkeypatch) -> tuple[str, str]:
+    """A log and a catalogue with one match, in a session whose driver may not list whole files."""
+    write_json(tmp_path / "logs/2020/a.json", {"ts": 1, "userId": 1, "song": "T", "length": 1})
+    write_json(tmp_path / "songs/A/a.json", {"song_id": "S", "artist_id": "A", "title": "T", "duration": 1})
+    monkeypatch.setattr(raw_files, "_binary_files", lambda *_: pytest.fail("Files were listed on the driver"))
+    return str(tmp_path / "logs"), str(tmp_path / "songs")
+
+
+def test_a_stream_starts_without_listing_the_catalogue_on_the_driver(warehouse, locations):
+    follow_files(warehouse, *locations).awaitTermination()
+    assert tuples(warehouse.table(star.SONGPLAYS).read().select("song_id")) == [("S",)]

@@ -14,6 +14,7 @@ from playmart.functions.timestamps import HOUR_MS
 from playmart.operators.graphs import modularity_communities
 from playmart.operators.joins import lookup_join, splittable_join
 from playmart.operators.ordering import number_rows, number_within, top_per_group, with_next
+from playmart.operators.sizing import TASK_BYTES, bounded_tasks
 from playmart.sources.scratch import materialize, scratch_scope
 from playmart.sources.warehouse import TableSpec, Warehouse
 
@@ -30,6 +31,8 @@ RELATED_WEIGHT = 2.0
 CHART_WEIGHT = 1.0
 
 _PLACES_PER_ROW = 10_000
+# Each heard song brings about ten contenders, so a task takes a smaller share of the plays than usual.
+PLAY_BYTES_PER_TASK = TASK_BYTES // 2
 
 
 def _artist_links(plays: DataFrame) -> DataFrame:
@@ -100,7 +103,7 @@ def _contenders(interests: DataFrame, shelves: DataFrame, count: int) -> DataFra
 
 def recommend(warehouse: Warehouse, plays: DataFrame, count: int = 10) -> None:
     """Store `count` unheard songs for each user of `plays`, which has user_id, session_id, ts, song_id, artist_id."""
-    with scratch_scope(warehouse.spark):
+    with scratch_scope(warehouse.spark), bounded_tasks(plays, task_bytes=PLAY_BYTES_PER_TASK):
         plays = materialize(
             plays.where(known("user_id", "ts", "song_id")).select(*SESSION, "ts", "song_id", "artist_id").distinct()
         )

@@ -1,12 +1,20 @@
 """Decisions that depend on how large a frame is, taken from the planner's estimate without running anything."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 
+from playmart.session import session_settings
+
 # By default, a scan starts no second task for less than this.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 # Input per bucket of the facts, and per shard of the much smaller tables about users and songs.
 BUCKET_BYTES, SHARD_BYTES = 2**30, 64 * 2**30
 DEFAULT_SHARDS = 8
+# Stored rows take ten to twenty times their size in a task that sorts or groups them.
+TASK_BYTES = 16 * 2**20
+# Beyond so many tasks a stage, the tasks grow instead.
+MAX_TASKS = 20_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -17,6 +25,31 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that a frame reads, as far as it is known. Unlike the estimate, joins do not multiply it."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(leaves.apply(no).stats().sizeInBytes())) for no in range(leaves.size()))
+    # A projection scales the stand-in for an unknown size down a little.
+    return sum(size for size in sizes if size < unknown // 1024)
+
+
+def bounded_tasks(*inputs: DataFrame, task_bytes: int | None = None) -> AbstractContextManager[None]:
+    """For the length of a block, cut scans and shuffles so that their tasks do not grow with the inputs.
+
+    Tasks then sort and group in memory, without spilling. Settings that already make them smaller are kept.
+    """
+    spark, size = inputs[0].sparkSession, sum(map(input_bytes, inputs))
+    share, conf = max(task_bytes or TASK_BYTES, size // MAX_TASKS), spark._jsparkSession.sessionState().conf()
+    advised = conf.getConf(spark._jvm.org.apache.spark.sql.internal.SQLConf.ADVISORY_PARTITION_SIZE_IN_BYTES())
+    settings = {
+        "spark.sql.files.maxPartitionBytes": min(share, conf.filesMaxPartitionBytes()),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": min(share, advised),
+        "spark.sql.shuffle.partitions": max(size // share + 1, shuffle_partitions(inputs[0])),
+    }
+    return session_settings(spark, {name: str(value) for name, value in settings.items()})
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a frame is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

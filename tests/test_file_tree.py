@@ -2,7 +2,7 @@
 
 import pytest
 
-from playmart.plans import star
+from playmart.plans import load, star
 from playmart.sources import file_tree, filesystem, raw_files
 from playmart.streaming.ingest import follow_files
 from tests.building import tuples, write_json
@@ -63,3 +63,8 @@ def locations(tmp_path, monkeypatch) -> tuple[str, str]:
 def test_a_stream_starts_without_listing_the_catalogue_on_the_driver(warehouse, locations):
     follow_files(warehouse, *locations).awaitTermination()
     assert tuples(warehouse.table(star.SONGPLAYS).read().select("song_id")) == [("S",)]
+
+
+def test_a_load_does_not_list_the_catalogue_on_the_driver(warehouse, locations):
+    load.load_files(warehouse, *locations)
+    assert tuples(warehouse.table(star.SONGPLAYS).read().select("song_id")) == [("S",)]

@@ -81,9 +81,9 @@ def replay_rejected(
         plays = warehouse.table(load.RETAINED_PLAYS).read() if songs.count(ACCEPTED) else events.accepted()
         plays = materialize(star.join_on_match_key(plays, new_songs, "left_semi").select(*star.FACT_INPUT))
         new = union_all(
-            load.append_facts(warehouse, load.unstored_facts(songplays, rows, index)).select(*star.FACT_COLUMNS)
+            load.append_facts(warehouse, load.unstored_facts(songplays, rows, index), ranged=True)
             for rows, index in ((events.accepted(), star.song_index(catalog)), (plays, new_songs))
-        )
+        ).select(*star.FACT_COLUMNS)
         run_together(
             warehouse.spark,
             lambda: load.append_users(warehouse, events.accepted()),

@@ -45,16 +45,23 @@ def equal_sets(members: DataFrame, owner: str, element: Sequence[str], min_size:
     return splittable_join(sets, leaders, content).select(owner, "size", "leader", "twins")
 
 
-def missing_rows(source: DataFrame, target: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+def missing_rows(
+    source: DataFrame, target: DataFrame, carried: Sequence[str] = (), ranged_by: Sequence[str] = ()
+) -> DataFrame:
     """The distinct rows of `source` that `target` lacks, as SQL's EXCEPT.
 
     Spark plans EXCEPT as an anti join followed by an aggregate, which takes two shuffles and sends every copy
     of a row to the same task. One aggregate over both sides needs one shuffle, of combined rows. The `carried`
     columns are not compared; each takes its least value among the rows that are otherwise equal.
+
+    With `ranged_by`, that shuffle leaves the rows range-partitioned by those of the compared columns. Copies are
+    then combined only after it, so no value of these columns should be hot.
     """
     columns = [f"`{name}`" for name in source.columns if name not in carried]
     both = source.selectExpr(*columns, *carried, "false AS _stored").union(
         target.selectExpr(*columns, *("NULL" for _ in carried), "true")
     )
+    if ranged_by:
+        both = both.repartitionByRange(*ranged_by)
     merged = (F.max("_stored").alias("_stored"), *(F.min(name).alias(name) for name in carried))
     return both.groupBy(*columns).agg(*merged).where("NOT _stored").drop("_stored")

@@ -11,11 +11,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.events import known
-from playmart.operators.joins import lookup_join
+from playmart.events import SESSION, known
+from playmart.operators.codes import Codebook
+from playmart.operators.joins import hottest_key_share, lookup_join
 from playmart.operators.ordering import number_rows
 from playmart.operators.sets import missing_rows
-from playmart.operators.sizing import estimated_bytes, fits_broadcast
+from playmart.operators.sizing import bounded_tasks, estimated_bytes, fits_broadcast, shuffle_partitions
 from playmart.plans import star
 from playmart.plans.staging import stage_both, staging_views
 from playmart.schemas import EVENT_SCHEMA
@@ -64,13 +65,16 @@ def next_songplay_id(warehouse: Warehouse) -> int:
     return least and (facts.where(F.col("songplay_id") >= least).agg(F.max("songplay_id") + 1).first()[0] or least)
 
 
-def append_facts(warehouse: Warehouse, fresh: DataFrame, first_id: int | None = None) -> DataFrame:
+def append_facts(
+    warehouse: Warehouse, fresh: DataFrame, first_id: int | None = None, *, ranged: bool = False
+) -> DataFrame:
     """Store distinct new facts under the next ids, without gaps and in time order, and return them with their ids.
 
-    A caller that knows the next id saves looking it up by giving `first_id`.
+    A caller that knows the next id saves looking it up by giving `first_id`. `ranged` says that the facts
+    already lie in ranges of their order, as those of `unstored_facts` do.
     """
     first_id = next_songplay_id(warehouse) if first_id is None else first_id
-    numbered = number_rows(fresh, star.FACT_COLUMNS, "songplay_id", first_id)
+    numbered = number_rows(fresh, star.FACT_COLUMNS, "songplay_id", first_id, ranged=ranged)
     warehouse.table(star.SONGPLAYS).append(numbered, clustered=True)
     return numbered
 
@@ -99,18 +103,33 @@ def facts_to_compare(songplays: Table, events: DataFrame) -> DataFrame:
     return stored
 
 
+def _has_flood_of_copies(events: DataFrame) -> bool:
+    """Whether one instant of one session holds more than a task's fair share of a large delivery."""
+    return not fits_broadcast(events) and hottest_key_share(events, ["ts", *SESSION]) > 1 / shuffle_partitions(events)
+
+
 def unstored_facts(songplays: Table, events: DataFrame, song_index: DataFrame) -> DataFrame:
-    """The events' distinct facts that the table lacks, with their values for its added columns."""
+    """The events' distinct facts that the table lacks, with their values for its added columns.
+
+    They come in ranges of their order. The shuffle that finds them also makes these ranges, unless the copies of one
+    event would overload a task and have to be combined first.
+    """
     added = [name for name in songplays.spec.added if star.ADDED_PREFIX + name in events.columns]
-    matched = star.join_on_match_key(events, song_index)
+    codebook = Codebook.of(events, star.FACT_TEXTS)
+    matched = star.join_on_match_key(codebook.encode(events), song_index)
     facts = star.as_facts(matched, *(F.col(star.ADDED_PREFIX + name).alias(name) for name in added))
-    return missing_rows(facts, facts_to_compare(songplays, events), added)
+    stored = codebook.encode(facts_to_compare(songplays, events))
+    if _has_flood_of_copies(events):
+        return codebook.decode(missing_rows(facts, stored, added)).repartitionByRange(*star.FACT_COLUMNS)
+    # Codes do not sort like their texts, so the ranges go by the columns before them.
+    return codebook.decode(missing_rows(facts, stored, added, ranged_by=star.FACT_COLUMNS[: -len(star.FACT_TEXTS)]))
 
 
 def append_songplays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> None:
     """Append the events' facts that are not stored yet."""
-    with scratch_scope(warehouse.spark):
-        append_facts(warehouse, unstored_facts(warehouse.table(star.SONGPLAYS), events, star.song_index(catalog)))
+    songplays = warehouse.table(star.SONGPLAYS)
+    with scratch_scope(warehouse.spark), bounded_tasks(events, catalog):
+        append_facts(warehouse, unstored_facts(songplays, events, star.song_index(catalog)), ranged=True)
 
 
 def retain_plays(warehouse: Warehouse, events: DataFrame) -> None:
@@ -159,7 +178,7 @@ def load_rows(
     name once its rows are stored, while the staging views are still alive.
     """
     star.create_star(warehouse)
-    with staging_views(events, catalog) as (events, catalog):
+    with staging_views(events, catalog) as (events, catalog), bounded_tasks(events, catalog):
         retain_plays(warehouse, events)
         first = {
             "songs": lambda: append_songs(warehouse, catalog),

@@ -73,6 +73,8 @@ DIMENSION_KEYS = {"users": "user_id", "songs": "song_id", "artists": "artist_id"
 
 # What makes a fact distinct: everything but its generated id.
 FACT_COLUMNS = SONGPLAYS.names[1:]
+# The last of them are long texts that many facts share.
+FACT_TEXTS = ["location", "user_agent"]
 
 # A play's length and a song's duration agree if they are equal to this many decimals.
 MATCH_DECIMALS = 3

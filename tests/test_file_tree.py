@@ -3,6 +3,7 @@
 import pytest
 
 from playmart.plans import load, star
+from playmart.plans.backfill import backfill
 from playmart.sources import file_tree, filesystem, raw_files
 from playmart.streaming.ingest import follow_files
 from tests.building import tuples, write_json
@@ -68,3 +69,8 @@ def test_a_stream_starts_without_listing_the_catalogue_on_the_driver(warehouse,
 def test_a_load_does_not_list_the_catalogue_on_the_driver(warehouse, locations):
     load.load_files(warehouse, *locations)
     assert tuples(warehouse.table(star.SONGPLAYS).read().select("song_id")) == [("S",)]
+
+
+def test_a_backfill_finds_its_folders_and_songs_on_the_executors(warehouse, locations):
+    [run] = backfill(warehouse, *locations)
+    assert (run.folder, set(run.rows_added.values())) == ("2020/", {1})

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.events import known
+from playmart.operators.codes import Codebook
 from playmart.operators.joins import hottest_key_share, lookup_join
 from playmart.operators.ordering import top_per_group
 from playmart.operators.sizing import fits_broadcast
@@ -38,7 +39,7 @@ def _with_dimensions(facts: DataFrame, stored: DataFrame, lookups: dict[str, Dat
     """Join facts to the lookups for their user, song and artist ids, which have one row per key.
 
     If neither songs nor artists can be broadcast, both meet the few distinct pairs of ids in the `stored` facts first.
-    The facts then move once for the two.
+    The facts then move once for the two. Whenever they move, their long texts go as codes.
     """
     keyed = {(key,): lookup for key, lookup in lookups.items()}
     pair = ("song_id", "artist_id")
@@ -47,9 +48,11 @@ def _with_dimensions(facts: DataFrame, stored: DataFrame, lookups: dict[str, Dat
         for key in pair:
             described = lookup_join(described, keyed.pop((key,)), [key], spread_by=pair, profile=played)
         keyed[pair] = materialize(described)
+    codebook = Codebook() if all(map(fits_broadcast, keyed.values())) else Codebook.of(stored, star.FACT_TEXTS)
+    facts = codebook.encode(facts)
     for keys, lookup in keyed.items():
         facts = lookup_join(facts, lookup, keys, spread_by=["songplay_id"], profile=stored)
-    return facts
+    return codebook.decode(facts)
 
 
 def wide_facts(warehouse: Warehouse) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playmart.operators.codes import Codebook
-from playmart.plans import load, star
+from playmart.plans import layout, load, star
 from playmart.session import session_settings
 from tests.building import catalog_of, tuples
 
@@ -64,3 +64,11 @@ def test_each_load_numbers_its_new_facts_in_the_order_of_their_texts(spark, ware
         fresh = facts if stored is None else facts.subtract(stored)
         expected, stored = expected + tuples(fresh.withColumn("songplay_id", number).select(*shown)), facts
     assert tuples(warehouse.table(star.SONGPLAYS).read().select(*shown)) == expected
+
+
+@pytest.mark.usefixtures("no_broadcasts", "always_coded")
+def test_facts_meet_large_dimensions_with_their_texts_as_codes(spark, warehouse):
+    load.append_songplays(warehouse, events_of(spark, 3000), catalog_of(spark, CATALOG))
+    wide, shown = layout.wide_facts(warehouse), [*star.FACT_COLUMNS[:-1], F.hex("user_agent")]
+    assert "_code" in wide._jdf.queryExecution().optimizedPlan().toString()
+    assert tuples(wide.select(*shown)) == tuples(warehouse.table(star.SONGPLAYS).read().select(*shown))

@@ -72,3 +72,11 @@ def test_facts_meet_large_dimensions_with_their_texts_as_codes(spark, warehouse)
     wide, shown = layout.wide_facts(warehouse), [*star.FACT_COLUMNS[:-1], F.hex("user_agent")]
     assert "_code" in wide._jdf.queryExecution().optimizedPlan().toString()
     assert tuples(wide.select(*shown)) == tuples(warehouse.table(star.SONGPLAYS).read().select(*shown))
+
+
+@pytest.mark.usefixtures("always_coded")
+def test_a_repeated_load_adds_nothing_whatever_texts_its_sample_finds(spark, warehouse):
+    events, catalog = events_of(spark, 3000), catalog_of(spark, CATALOG)
+    for delivery in (events, events.where("ts < 2")):
+        load.append_songplays(warehouse, delivery, catalog)
+        assert warehouse.table(star.SONGPLAYS).read().count() == 3000

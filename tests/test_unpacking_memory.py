@@ -1,10 +1,17 @@
 """Unpacking holds only a few files at a time in Python."""
 
+from unittest.mock import Mock
+
+import pytest
+
 from playmart.session import session_settings
-from playmart.sources import archive
+from playmart.sources import archive, raw_files
+from playmart.streaming.replay import replay_files
 
 
-def test_log_files_reach_python_in_small_batches(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def lines(spark, monkeypatch):
+    """30 MB in 100 files, in a session that fails if Python is handed over 8 MB at once."""
     lines = spark.range(3000).selectExpr(
         "concat(id % 100, '.json') AS file_key", "id + 1 AS line_no", "repeat('x', 9999) AS raw_record"
     )
@@ -20,6 +27,22 @@ def test_log_files_reach_python_in_small_batches(spark, tmp_path, monkeypatch):
         return plain_map(rows, lambda batches: work(watched(batches)), schema)
 
     monkeypatch.setattr(type(lines), "mapInArrow", watching_map)
+    return lines
+
+
+def test_log_files_reach_python_in_small_batches(spark, tmp_path, lines):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
         archive.unpack_lines(lines, str(tmp_path))
     assert [path.stat().st_size for path in tmp_path.iterdir()] == [300_000] * 100
+
+
+def test_a_streams_deliveries_land_in_small_batches(spark, warehouse, lines):
+    landed = []
+
+    def job(_warehouse, inbox):
+        landed.append(raw_files.read_lines(spark, inbox).count())
+        return Mock()
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        replay_files(warehouse, job, lines.selectExpr("*", "TIMESTAMP_NTZ '2021-01-01' AS last_modified"))
+    assert landed[-1] == 3000

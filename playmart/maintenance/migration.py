@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.sizing import bounded_tasks
 from playmart.plans import star
 from playmart.plans.staging import screen_for
 from playmart.schemas import EVENT_SCHEMA
@@ -60,5 +61,6 @@ def add_fact_columns(
     with scratch_scope(warehouse.spark):
         lines = raw_files.read_lines(warehouse.spark, log_location)
         events = screen_for(warehouse, lines, EVENT_SCHEMA, event_paths).accepted()
-        matched = star.with_song_ids(events, warehouse.table(star.SONGS).read())
-        songplays.replace(_filled(songplays.read_around(star.start_times(events)), matched, songplays.spec.added))
+        songs, stored = warehouse.table(star.SONGS).read(), songplays.read_around(star.start_times(events))
+        with bounded_tasks(events, songs, stored):
+            songplays.replace(_filled(stored, star.with_song_ids(events, songs), songplays.spec.added))

@@ -3,10 +3,13 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from playmart.maintenance import migration
 from playmart.models import recommender
 from playmart.operators import sizing
+from playmart.plans import load, star
+from playmart.schemas import EVENT_SCHEMA
 from playmart.session import session_settings
-from tests.building import tuples
+from tests.building import catalog_of, tuples, write_json
 
 # The planner takes a range for 8 bytes a row, so with tiny tasks this many rows need over 20 of them.
 ROWS, TINY_TASK_BYTES = 600, 200
@@ -49,3 +52,19 @@ def test_recommending(spark, warehouse, partitions, monkeypatch):
     assert min(partitions) > 20
     stored = warehouse.table(recommender.RECOMMENDATIONS).read()
     assert tuples(stored.groupBy("user_id").count()) == [(user, 10) for user in range(ROWS // 6)]
+
+
+@pytest.fixture
+def log(spark):
+    """One event per instant. User 0 has the even ones, delivered on January 1, and user 1 the others, a day later."""
+    values = {"ts": "id", "user_id": "id % 2"}
+    columns = (f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in EVENT_SCHEMA.types.items())
+    return spark.range(ROWS).selectExpr(*columns, "make_timestamp_ntz(2021, 1, int(id % 2) + 1, 0, 0, 0) delivered_at")
+
+
+def test_migrating(spark, warehouse, log, partitions, tmp_path):
+    load.append_songplays(warehouse, log, catalog_of(spark, []))
+    write_json(tmp_path / "logs/a.json", {"ts": 3, "userId": 1, "page": "Home"})
+    migration.add_fact_columns(warehouse, {"page": "$.page"}, str(tmp_path / "logs"))
+    assert partitions[-1] > 20
+    assert tuples(warehouse.table(star.SONGPLAYS).read().where("page = 'Home'").select("songplay_id")) == [(3,)]

@@ -80,3 +80,11 @@ def test_a_repeated_load_adds_nothing_whatever_texts_its_sample_finds(spark, war
     for delivery in (events, events.where("ts < 2")):
         load.append_songplays(warehouse, delivery, catalog)
         assert warehouse.table(star.SONGPLAYS).read().count() == 3000
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_flood_of_copies_is_combined_before_it_is_ordered(spark, warehouse):
+    events, index = events_of(spark, 6000, "if(id % 2 = 0, 0, id)"), star.song_index(catalog_of(spark, CATALOG))
+    fresh = load.unstored_facts(warehouse.table(star.SONGPLAYS), events, index)
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange (\w+)\(start_time", plan) == ["rangepartitioning", "hashpartitioning"]

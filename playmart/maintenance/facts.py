@@ -7,6 +7,7 @@ from playmart.events import CLOSE_ACCOUNT_PAGE, known
 from playmart.functions.timestamps import ms_to_timestamp
 from playmart.operators.joins import lookup_join
 from playmart.operators.sets import missing_rows, union_all
+from playmart.operators.sizing import bounded_tasks
 from playmart.plans import star
 from playmart.plans.load import RETAINED_PLAYS, append_facts, delete_facts
 from playmart.sources.scratch import materialize, scratch_scope
@@ -52,7 +53,7 @@ def rematch(warehouse: Warehouse, events: DataFrame, earlier_songs: DataFrame, l
     """
     songplays, journal = warehouse.table(star.SONGPLAYS), warehouse.table(LAST_REMATCH)
     events = events.select(*star.FACT_INPUT, ms_to_timestamp("ts").alias("start_time"))
-    with scratch_scope(warehouse.spark):
+    with scratch_scope(warehouse.spark), bounded_tasks(events, earlier_songs, late_songs):
         late_matches = materialize(star.with_song_ids(events, late_songs, "inner").select(*star.FACT_COLUMNS))
         # Only facts and events at the instants of the new matches can be affected, which spares the rest a shuffle.
         instants = late_matches.select("start_time").distinct()

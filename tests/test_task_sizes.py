@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from playmart.maintenance import migration
+from playmart.maintenance import facts, migration
 from playmart.models import recommender
 from playmart.operators import sizing
 from playmart.plans import load, star
@@ -68,3 +68,11 @@ def test_migrating(spark, warehouse, log, partitions, tmp_path):
     migration.add_fact_columns(warehouse, {"page": "$.page"}, str(tmp_path / "logs"))
     assert partitions[-1] > 20
     assert tuples(warehouse.table(star.SONGPLAYS).read().where("page = 'Home'").select("songplay_id")) == [(3,)]
+
+
+def test_rematching(spark, warehouse, log, partitions):
+    plays = log.drop("song", "length").selectExpr("*", "string(ts) AS song", "CAST(1 AS decimal(10,6)) AS length")
+    late = catalog_of(spark, [{"song_id": "S", "title": "3", "duration": 1}])
+    changes = facts.rematch(warehouse, plays, catalog_of(spark, []), late)
+    assert min(partitions) > 20
+    assert tuples(changes.select("song_id", "action")) == [("S", "insert")]

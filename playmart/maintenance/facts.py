@@ -76,7 +76,7 @@ def closed_accounts(log: DataFrame) -> DataFrame:
 def erase_users(warehouse: Warehouse, user_ids: DataFrame) -> None:
     """Remove the users' facts and dimension rows from the star's files, and then the times that no fact has."""
     songplays, times = warehouse.table(star.SONGPLAYS), warehouse.table(star.TIMES)
-    with scratch_scope(warehouse.spark):
+    with scratch_scope(warehouse.spark), bounded_tasks(songplays.read(), times.read()):
         user_ids = materialize(user_ids.where(known("user_id")).select("user_id"))
         delete_facts(warehouse, user_ids)
         warehouse.table(star.USERS).delete(user_ids)

@@ -76,3 +76,11 @@ def test_rematching(spark, warehouse, log, partitions):
     changes = facts.rematch(warehouse, plays, catalog_of(spark, []), late)
     assert min(partitions) > 20
     assert tuples(changes.select("song_id", "action")) == [("S", "insert")]
+
+
+def test_erasing(spark, warehouse, log, partitions):
+    load.append_songplays(warehouse, log, catalog_of(spark, []))
+    partitions.clear()
+    facts.erase_users(warehouse, spark.range(1).toDF("user_id"))
+    assert min(partitions) > 20
+    assert tuples(warehouse.table(star.SONGPLAYS).read().groupBy("user_id").count()) == [(1, ROWS // 2)]

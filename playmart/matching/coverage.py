@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from playmart.events import is_play, known, unique_events
 from playmart.functions.timestamps import ms_to_date, ms_to_timestamp
 from playmart.operators.joins import splittable_join
+from playmart.operators.sets import FINGERPRINT, fingerprint
+from playmart.operators.sizing import bounded_tasks
 from playmart.plans.star import MATCH_KEY, join_on_match_key, match_index, match_length
+from playmart.schemas import EVENT_SCHEMA
 from playmart.sources.scratch import materialize
 
 
@@ -61,16 +64,22 @@ def ambiguous_keys(log: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _unmatched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(artist, song, user_id, ts) once per play that matches no record. Its other columns go as a fingerprint."""
+    wanted = ["artist", "song", "user_id", "ts"]
+    plays = log.where(is_play() & known("song")).select(*wanted, "length", *fingerprint(EVENT_SCHEMA.names))
+    # An anti join would be pushed below the fingerprint, and shuffle the whole records after all.
+    joined = join_on_match_key(plays, match_index(catalog, F.lit(True).alias("matched")).distinct())
+    return joined.where("matched IS NULL").select(*wanted, *FINGERPRINT).distinct().drop(*FINGERPRINT)
+
+
 def unmatched_demand(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """The played songs that match no record, with their plays and listeners and whether their title is known."""
-    unmatched = join_on_match_key(log.where(is_play() & known("song")), match_index(catalog).distinct(), "left_anti")
-    demand = (
-        unique_events(unmatched, "artist", "song", "user_id", "ts")
-        .groupBy("artist", "song")
-        .agg(
-            F.count("*").alias("plays"),
-            F.count_distinct("user_id").alias("listeners"),
-            ms_to_timestamp(F.max("ts")).alias("last_played"),
-        )
+    measures = (
+        F.count("*").alias("plays"),
+        F.count_distinct("user_id").alias("listeners"),
+        ms_to_timestamp(F.max("ts")).alias("last_played"),
     )
+    with bounded_tasks(log, catalog):
+        demand = materialize(_unmatched_plays(log, catalog).groupBy("artist", "song").agg(*measures))
     return splittable_join(demand, _known_titles(catalog), ["song"], "left").fillna({"title_known": False})

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import Warehouse
+from playmart.matching import coverage
 from playmart.operators import sizing
 from playmart.operators.joins import lookup_join, splittable_join
 from playmart.operators.ordering import top_per_group
@@ -148,3 +149,14 @@ def test_a_small_delivery_is_compared_without_shuffling_the_stored_facts(spark,
         assert shuffles(final_plan(compared)) <= 1
         assert compared.count() < songplays.read().count() / 100
         assert tuples(missing_rows(star.songplay_rows(delivery, feeds.catalog), compared)) == []
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_unmatched_plays_are_found_without_shuffling_whole_records(spark, capsys):
+    play = {"page": "NextSong", "song": "T", "length": 2, "user_id": 1}
+    log = log_of(spark, [play, play, play | {"user_agent": "other"}, play | {"length": 1}, play | {"length": None}])
+    catalog = catalog_of(spark, [{"title": "T", "duration": 1}] * 2)
+    coverage._unmatched_plays(log.localCheckpoint(), catalog).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\n(Input .*)", capsys.readouterr().out)
+    assert shuffled and not any("user_agent" in columns for columns in shuffled)
+    assert tuples(coverage.unmatched_demand(log, catalog)) == [(None, "T", 3, 1, None, True)]

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.sets import project_distinct
+from playmart.operators.sizing import bounded_tasks
 from playmart.schemas import EVENT_SCHEMA
+from playmart.sources.scratch import materialize
 
 PLAY_PAGE = "NextSong"
 ADVERT_PAGE = "Advert"
@@ -44,6 +46,9 @@ def unique_events(log: DataFrame, *columns: Column | str) -> DataFrame:
 
 def collapse_copies(log: DataFrame) -> DataFrame:
     """One whole row per event, with the number of its copies and the delivery time of the first."""
-    return log.groupBy(*EVENT_SCHEMA.names).agg(
+    events = log.groupBy(*EVENT_SCHEMA.names).agg(
         F.count("*").alias("copies"), F.min("delivered_at").alias("first_delivered_at")
     )
+    # A task holds nearly all its rows whole. Its size is decided when the job runs, so the job has to run here.
+    with bounded_tasks(log):
+        return materialize(events)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from playmart.events import collapse_copies
 from playmart.maintenance import facts, migration
 from playmart.models import recommender
 from playmart.operators import sizing
@@ -84,3 +85,9 @@ def test_erasing(spark, warehouse, log, partitions):
     facts.erase_users(warehouse, spark.range(1).toDF("user_id"))
     assert min(partitions) > 20
     assert tuples(warehouse.table(star.SONGPLAYS).read().groupBy("user_id").count()) == [(1, ROWS // 2)]
+
+
+def test_collapsing_copies(log, partitions):
+    events = collapse_copies(log.union(log))
+    assert min(partitions) > 20
+    assert tuples(events.groupBy("copies").count()) == [(2, ROWS)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.timestamps import ms_to_timestamp
+from playmart.operators.sizing import bounded_tasks
 from playmart.plans import load, staging, star
 from playmart.schemas import EVENT_SCHEMA, SONG_SCHEMA
 from playmart.session import run_together, session_settings
@@ -76,15 +77,16 @@ class _StarFeeder:
 
     def append(self, events: DataFrame) -> None:
         songplays, times = self.warehouse.table(star.SONGPLAYS), self.warehouse.table(star.TIMES)
-        fresh = load.unstored_facts(songplays, events, self.song_index)
-        added, *_ = run_together(
-            self.warehouse.spark,
-            lambda: load.append_facts(self.warehouse, fresh, self.next_id),
-            lambda: load.append_users(self.warehouse, events),
-            lambda: load.retain_plays(self.warehouse, events),
-            # The batch's own times suffice, because a batch that fails in any part is repeated.
-            lambda: times.append_missing(star.time_rows(star.start_times(events))),
-        )
+        with bounded_tasks(events, self.song_index):
+            fresh = load.unstored_facts(songplays, events, self.song_index)
+            added, *_ = run_together(
+                self.warehouse.spark,
+                lambda: load.append_facts(self.warehouse, fresh, self.next_id, ranged=True),
+                lambda: load.append_users(self.warehouse, events),
+                lambda: load.retain_plays(self.warehouse, events),
+                # The batch's own times suffice, because a batch that fails in any part is repeated.
+                lambda: times.append_missing(star.time_rows(star.start_times(events))),
+            )
         self.next_id += added.count()
 
 

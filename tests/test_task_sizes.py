@@ -10,6 +10,8 @@ from playmart.operators import sizing
 from playmart.plans import load, star
 from playmart.schemas import EVENT_SCHEMA
 from playmart.session import session_settings
+from playmart.streaming.ingest import feed_star
+from playmart.streaming.runner import read_deliveries
 from tests.building import catalog_of, tuples, write_json
 
 # The planner takes a range for 8 bytes a row, so with tiny tasks this many rows need over 20 of them.
@@ -91,3 +93,11 @@ def test_collapsing_copies(log, partitions):
     events = collapse_copies(log.union(log))
     assert min(partitions) > 20
     assert tuples(events.groupBy("copies").count()) == [(2, ROWS)]
+
+
+def test_a_batch_of_a_stream(spark, warehouse, log, partitions, tmp_path):
+    log.write.parquet(str(tmp_path / "inbox"))
+    stream = read_deliveries(spark, str(tmp_path / "inbox"), EVENT_SCHEMA)
+    feed_star(warehouse, stream, catalog_of(spark, [])).awaitTermination()
+    assert partitions[-1] > 20
+    assert warehouse.table(star.SONGPLAYS).read().count() == ROWS

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
 from playmart.operators.sets import missing_rows
+from playmart.operators.sizing import bounded_tasks
 from playmart.plans import star
 from playmart.plans.load import RETAINED_PLAYS, append_facts, delete_facts
 from playmart.session import run_together
@@ -59,7 +60,7 @@ def withdraw(warehouse: Warehouse, log: DataFrame, catalog: DataFrame, day: date
             withdrawn, remaining = rows_of(source.where(is_withdrawn)), rows_of(source.where(~is_withdrawn))
             _delete_unsupported(warehouse.table(spec), withdrawn, remaining)
 
-    with scratch_scope(warehouse.spark):
+    with scratch_scope(warehouse.spark), bounded_tasks(log, catalog):
         orphaned = star.join_on_match_key(log, materialize(star.song_index(catalog.where(is_withdrawn))), "left_semi")
         moments = materialize(log.where(is_withdrawn).select("ts").union(orphaned.select("ts")).distinct())
         events = lookup_join(log.select(*star.FACT_INPUT, "delivered_at"), moments, ["ts"], "left_semi")

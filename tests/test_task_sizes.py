@@ -1,10 +1,12 @@
 """Jobs that sort or group many rows take more tasks as their input grows, not larger ones."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from playmart.events import collapse_copies
-from playmart.maintenance import facts, migration
+from playmart.maintenance import facts, migration, withdrawal
 from playmart.models import recommender
 from playmart.operators import sizing
 from playmart.plans import load, star
@@ -101,3 +103,11 @@ def test_a_batch_of_a_stream(spark, warehouse, log, partitions, tmp_path):
     feed_star(warehouse, stream, catalog_of(spark, [])).awaitTermination()
     assert partitions[-1] > 20
     assert warehouse.table(star.SONGPLAYS).read().count() == ROWS
+
+
+def test_withdrawing(spark, warehouse, log, partitions):
+    load.append_songplays(warehouse, log, catalog_of(spark, []))
+    partitions.clear()
+    withdrawal.withdraw(warehouse, log, catalog_of(spark, []), date(2021, 1, 2))
+    assert min(partitions) > 20
+    assert tuples(warehouse.table(star.SONGPLAYS).read().groupBy("user_id").count()) == [(0, ROWS // 2)]

@@ -26,7 +26,8 @@ class Codebook:
         """The codebook for a sample of `rows`. If they come from less than `min_bytes`, it changes nothing."""
         if input_bytes(rows) < min_bytes:
             return cls()
-        texts = rows.select(*columns).sample(SAMPLE_FRACTION, seed=0).select(F.explode(F.array(*columns)).alias("text"))
+        sample = rows.select(*columns).sample(fraction=SAMPLE_FRACTION, seed=0)
+        texts = sample.select(F.explode(F.array(*columns)).alias("text"))
         counts = texts.where(F.octet_length("text") <= MAX_TEXT_BYTES).groupBy("text").count()
         frequent = counts.where("count > 1").orderBy(F.desc("count"), "text").take(MAX_CODES)
         codes = [(row.text, f"{no:03x}") for no, row in enumerate(frequent)]

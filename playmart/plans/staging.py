@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.timestamps import utc_literal
-from playmart.operators.sets import union_all
+from playmart.operators.sets import FINGERPRINT, fingerprint, union_all
 from playmart.plans.star import ADDED_PATHS_NOTE, ADDED_PREFIX
 from playmart.schemas import EVENT_SCHEMA, SONG_SCHEMA, Field, StagingSchema
 from playmart.session import run_together, session_settings
-from playmart.sources.validation import REJECTED, Screening, screen, screening_settings
+from playmart.sources import archive, raw_files
+from playmart.sources.scratch import scratch_scope
+from playmart.sources.validation import FAULTS_TYPE, REJECTED, Screening, screen, screening_settings
 from playmart.sources.warehouse import TableSpec, Warehouse
 
 LOAD_ERRORS = TableSpec(
@@ -37,6 +39,21 @@ RECORD_KEY = ["table_name", "file_key", "line_no", "last_modified"]
 # The text widths that a warehouse uses instead of the declared ones, by column name.
 WIDTHS_NOTE = "staging_widths"
 
+# The song files as they were last checked, and a note of the files and rules that this rests on.
+CHECKED_SONGS = TableSpec(
+    "checked_songs",
+    {
+        "file_key": "string",
+        "line_no": "bigint",
+        "last_modified": "timestamp_ntz",
+        "raw_record": "string",
+        **SONG_SCHEMA.types,
+        "verdict": "string",
+        "faults": FAULTS_TYPE,
+    },
+)
+CHECKED_SONGS_NOTE = "checked_songs_source"
+
 
 def screen_for(
     warehouse: Warehouse, records: DataFrame, schema: StagingSchema, paths: Sequence[str] | None = None
@@ -48,6 +65,28 @@ def screen_for(
     return screen(records, extended, [*(schema.default_paths if paths is None else paths), *added.values()])
 
 
+def screen_catalog(warehouse: Warehouse, location: str, paths: Sequence[str] | None = None) -> Screening:
+    """`screen_for` the song files at a location, with the outcome kept in the warehouse.
+
+    The files are fetched and parsed again only if their keys, sizes or modification times, or the rules, have changed.
+    """
+    spark, kept = warehouse.spark, warehouse.table(CHECKED_SONGS)
+    with scratch_scope(spark):
+        listing = raw_files.list_files(spark, location)
+        digest = listing.select(*fingerprint(listing.columns)).agg(F.count("*"), *map(F.bit_xor, FINGERPRINT)).first()
+        source = {
+            "location": location,
+            "listing": list(digest),
+            "paths": list(SONG_SCHEMA.default_paths if paths is None else paths),
+            "widths": SONG_SCHEMA.with_widths(warehouse.recall(WIDTHS_NOTE, {})).widths,
+        }
+        if warehouse.recall(CHECKED_SONGS_NOTE, None) != [source, kept.files().get(())]:
+            files = archive.read_song_files(spark, location)
+            kept.replace_all(screen_for(warehouse, files, SONG_SCHEMA, paths).checked)
+            warehouse.remember(CHECKED_SONGS_NOTE, [source, kept.files().get(())])
+    return Screening(SONG_SCHEMA.with_widths(source["widths"]), kept.read())
+
+
 def log_faults(warehouse: Warehouse, *screenings: Screening, only_new: bool = False) -> None:
     """Append one row per fault to the load error table; with `only_new`, for no record that it already lists."""
     errors = warehouse.table(LOAD_ERRORS)

@@ -8,7 +8,7 @@ from playmart.functions.columns import floor_div
 from playmart.operators.joins import splittable_join
 from playmart.session import run_together, session_settings
 from playmart.shipping import ship_package
-from playmart.sources import filesystem, raw_files, scratch
+from playmart.sources import file_tree, filesystem, raw_files, scratch
 from playmart.sources.warehouse import LAYOUT_FILE, TableSpec, Warehouse
 
 ARCHIVE_FILE_BYTES = 256 * 2**20
@@ -107,7 +107,7 @@ def unpack_datasets(lines: DataFrame, files: DataFrame) -> list[str]:
 def _write_files(files: DataFrame, location: str | None) -> str:
     """Write (name, body) rows from the executors; Spark's own writers cannot choose file names."""
     spark = files.sparkSession
-    root = filesystem.qualified(spark, location or scratch.new_folder(spark, "raw"))
+    root = filesystem.qualified(spark, location or file_tree.scratch_tree(spark, "raw"))
     filesystem.make_folder(spark, root)
     ship_package(spark)
 

@@ -1,4 +1,4 @@
-"""List and fetch very many small files on the executors.
+"""List, fetch and clear away very many small files on the executors.
 
 Spark's file sources keep an entry for every file on the driver. Here the listing is a table like any other.
 """
@@ -6,6 +6,8 @@ Spark's file sources keep an entry for every file on the driver. Here the listin
 import re
 from collections import deque
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from itertools import batched
 
 import pyarrow as pa
@@ -16,12 +18,14 @@ from pyspark.sql import functions as F
 from playmart.operators.sets import union_all
 from playmart.shipping import ship_package
 from playmart.sources import filesystem
-from playmart.sources.scratch import materialize, small_frame
+from playmart.sources.scratch import at_scope_end, materialize, new_folder, small_frame
 
 # Once a task has seen so many entries below a folder, it hands the remaining subfolders on to other tasks.
 ENTRIES_PER_VISIT = 10_000
 # What a task fetches, where opening a file counts as `OPEN_BYTES`, and how much of it the task holds at a time.
 FETCH_BYTES, OPEN_BYTES, BATCH_BYTES = 128 * 2**20, 4096, 4 * 2**20
+# Fewer scratch files than this are not worth a job to remove them. Removing is mostly waiting, so tasks overlap it.
+MANY_FILES, REMOVALS_AT_ONCE = 10_000, 8
 
 _ENTRY = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "modified_ms": pa.int64()})
 # The names that Spark's file sources pass over.
@@ -95,3 +99,33 @@ def fetch(files: DataFrame, root: str) -> DataFrame:
 
     spread = files.repartition(tasks, "path").sortWithinPartitions("path")
     return spread.mapInArrow(read, f"{files.schema.toDDL()}, content binary")
+
+
+def scratch_tree(spark: SparkSession, label: str) -> str:
+    """A `new_folder` for very many files, which the executors remove when the scope ends.
+
+    The driver would remove them one by one, and take longer over it than the cluster took to write them.
+    """
+    root = filesystem.qualified(spark, new_folder(spark, label))
+
+    def remove(batches):
+        store, base = filesystem.arrow_store(root)
+
+        def remove_each(paths):
+            for path in paths:
+                # An earlier attempt of the task may have got this far.
+                with suppress(FileNotFoundError):
+                    store.delete_file(f"{base}/{path}")
+
+        with ThreadPoolExecutor(REMOVALS_AT_ONCE) as pool:
+            for batch in batches:
+                list(pool.map(remove_each, batched(batch["path"].to_pylist(), batch.num_rows // REMOVALS_AT_ONCE + 1)))
+                yield pa.record_batch({"files": [batch.num_rows]})
+
+    def clear() -> None:
+        if is_walkable(root) and (files := walk(spark, root).select("path")).count() >= MANY_FILES:
+            spread = files.repartitionByRange(spark.sparkContext.defaultParallelism, "path")
+            spread.mapInArrow(remove, "files bigint").write.format("noop").mode("append").save()
+
+    at_scope_end(clear)
+    return root

@@ -20,6 +20,7 @@ from playmart.sources import filesystem
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_closing_jobs: ContextVar[list[Callable[[], None]] | None] = ContextVar("closing_jobs", default=None)
 
 
 @cache
@@ -62,15 +63,24 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, when the block ends, all scratch data written inside it."""
     folder = f"{_shared_root(spark)}/playmart-scope-{uuid.uuid4().hex}"
-    token = _scope_folder.set(folder)
+    token, jobs_token = _scope_folder.set(folder), _closing_jobs.set([])
     try:
         yield
+        for job in _closing_jobs.get():
+            job()
     finally:
+        _closing_jobs.reset(jobs_token)
         _scope_folder.reset(token)
         system, path = filesystem.resolve(spark, folder)
         system.delete(path, True)
 
 
+def at_scope_end(job: Callable[[], None]) -> None:
+    """Run `job` as the last step of the enclosing `scratch_scope`, if there is one and its block succeeds."""
+    if (jobs := _closing_jobs.get()) is not None:
+        jobs.append(job)
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into scratch space and read them back, with `reader` if given.
 

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart.functions.timestamps import ms_to_timestamp
 from playmart.operators.sizing import bounded_tasks
 from playmart.plans import load, staging, star
-from playmart.schemas import EVENT_SCHEMA, SONG_SCHEMA
+from playmart.schemas import EVENT_SCHEMA
 from playmart.session import run_together, session_settings
-from playmart.sources import archive, raw_files
+from playmart.sources import raw_files
 from playmart.sources.scratch import materialize
 from playmart.sources.validation import FAULTS_TYPE, screen
 from playmart.sources.warehouse import Warehouse
@@ -109,9 +109,10 @@ def follow_files(
     """The load as a stream: store the catalogue, then take each log file that lands into the star, however old it is.
 
     Bad records never stop it. Each is listed in the load error table once, also across restarts.
+    A restart lists the song files, but opens them only if the catalogue has changed.
     """
     spark = warehouse.spark
-    songs = staging.screen_for(warehouse, archive.read_song_files(spark, song_location), SONG_SCHEMA, song_paths)
+    songs = staging.screen_catalog(warehouse, song_location, song_paths)
     feeder = _StarFeeder(warehouse, songs.accepted())
     run_together(
         spark,

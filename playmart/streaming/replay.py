@@ -11,7 +11,7 @@ from playmart.operators.joins import lookup_join
 from playmart.operators.sizing import buckets_for, shuffle_partitions
 from playmart.schemas import StagingSchema
 from playmart.session import run_together, session_settings
-from playmart.sources import archive, filesystem, raw_files
+from playmart.sources import archive, file_tree, filesystem, raw_files
 from playmart.sources.feeds import delivered_before, delivered_since
 from playmart.sources.scratch import materialize, new_folder, scratch_scope
 from playmart.sources.warehouse import Warehouse
@@ -58,7 +58,7 @@ def replay_files(warehouse: Warehouse, job: Callable[..., StreamingQuery], lines
     """Like `replay` for raw log lines, which land as whole JSON Lines files. The job is given their location."""
     spark = warehouse.spark
     with scratch_scope(spark), session_settings(spark, raw_files.small_file_settings(spark)):
-        inbox = new_folder(spark, "inbox")
+        inbox = file_tree.scratch_tree(spark, "inbox")
         landings = materialize(lines.groupBy("file_key").agg(F.max("last_modified").alias("delivered_at")))
         for files in in_deliveries(landings):
             archive.unpack_lines(lookup_join(lines, files, ["file_key"], "left_semi"), inbox)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.columns import floor_div
 from playmart.operators.joins import splittable_join
+from playmart.operators.sizing import TASK_BYTES, input_bytes
 from playmart.session import run_together, session_settings
 from playmart.shipping import ship_package
 from playmart.sources import file_tree, filesystem, raw_files, scratch
@@ -80,8 +81,12 @@ def original_key(storage_name: Column | str) -> Column:
 
 
 def unpack_files(files: DataFrame, location: str | None = None) -> str:
-    """Write whole-file records out as files under `location`, by default a new scratch folder."""
-    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_key")
+    """Write whole-file records out as files under `location`, by default a new scratch folder.
+
+    Each task takes a range of the keys, because tasks that write into the same folder wait for each other.
+    """
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, input_bytes(files) // TASK_BYTES)
+    spread = files.repartitionByRange(tasks, "file_key").sortWithinPartitions("file_key")
     return _write_files(spread.select(_storage_name(F.lit(0)), "raw_record"), location)
 
 
@@ -113,9 +118,8 @@ def _write_files(files: DataFrame, location: str | None) -> str:
 
     def write(batches):
         for batch in batches:
-            for name, body in zip(batch["name"].to_pylist(), batch["body"]):
-                with filesystem.create_in_task(f"{root}/{raw_files.path_for(name)}") as stream:
-                    stream.write(body.as_buffer())
+            paths = map(raw_files.path_for, batch["name"].to_pylist())
+            filesystem.create_all_in_task(root, zip(paths, (body.as_buffer() for body in batch["body"])))
             yield pa.record_batch({"files": [batch.num_rows]})
 
     with session_settings(spark, _SMALL_BATCHES):

@@ -4,8 +4,9 @@ Python tasks have no way to the JVM, so they reach their files through pyarrow i
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import groupby
 from urllib.parse import quote, urlparse
 
 import pyarrow as pa
@@ -103,3 +104,15 @@ def create_in_task(path: str) -> Iterator[pa.NativeFile]:
     with store.open_output_stream(hidden, compression=None) as stream:
         yield stream
     store.move(hidden, name)
+
+
+def create_all_in_task(root: str, files: Iterable[tuple[str, pa.Buffer]]) -> None:
+    """`create_in_task` for many (path below `root`, content), which share one connection and their folders' set-up."""
+    store, base = arrow_store(root)
+    draft = f".{uuid.uuid4().hex}"
+    for folder, neighbours in groupby(files, lambda file: f"{base}/{file[0]}".rpartition("/")[0]):
+        store.create_dir(folder)
+        for path, content in neighbours:
+            with store.open_output_stream(f"{folder}/{draft}", compression=None) as stream:
+                stream.write(content)
+            store.move(f"{folder}/{draft}", f"{base}/{path}")

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans.load import load_rows
 from playmart.plans.staging import stage_records
-from playmart.plans.star import star_counts
+from playmart.plans.star import song_index, star_counts
 from playmart.schemas import EVENT_SCHEMA, SONG_SCHEMA
 from playmart.sources import archive, raw_files
-from playmart.sources.scratch import scratch_scope
+from playmart.sources.scratch import materialize, scratch_scope
 from playmart.sources.validation import ACCEPTED, REJECTED
 from playmart.sources.warehouse import Warehouse
 
@@ -39,7 +39,7 @@ def backfill(
 ) -> list[FolderRun]:
     """Run one load for each of `folders`, by default all in key order, quarantining bad records.
 
-    The star ends as one full load would leave it. The catalogue is parsed once and serves every run.
+    The star ends as one full load would leave it. The catalogue is parsed and indexed once and serves every run.
     """
     spark = warehouse.spark
     if folders is None:
@@ -47,12 +47,13 @@ def backfill(
     runs = []
     with scratch_scope(spark):
         songs = stage_records(warehouse, archive.read_song_files(spark, song_location), SONG_SCHEMA, song_paths)
+        index = materialize(song_index(songs.accepted()))
         before = star_counts(warehouse)
         for folder in folders:
             with scratch_scope(spark):
                 lines = raw_files.read_lines(spark, log_location, folder)
                 events = stage_records(warehouse, lines, EVENT_SCHEMA, event_paths)
-                load_rows(warehouse, events.accepted(), songs.accepted())
+                load_rows(warehouse, events.accepted(), songs.accepted(), song_index=index)
                 after = star_counts(warehouse)
                 added = {table: after[table] - before[table] for table in after}
                 runs.append(FolderRun(folder, events.count(ACCEPTED), events.count(REJECTED), added))

@@ -125,11 +125,14 @@ def unstored_facts(songplays: Table, events: DataFrame, song_index: DataFrame) -
     return codebook.decode(missing_rows(facts, stored, added, ranged_by=star.FACT_COLUMNS[: -len(star.FACT_TEXTS)]))
 
 
-def append_songplays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> None:
-    """Append the events' facts that are not stored yet."""
+def append_songplays(
+    warehouse: Warehouse, events: DataFrame, catalog: DataFrame, song_index: DataFrame | None = None
+) -> None:
+    """Append the events' facts that are not stored yet. A caller that has the catalogue's `song_index` may give it."""
     songplays = warehouse.table(star.SONGPLAYS)
+    song_index = star.song_index(catalog) if song_index is None else song_index
     with scratch_scope(warehouse.spark), bounded_tasks(events, catalog):
-        append_facts(warehouse, unstored_facts(songplays, events, star.song_index(catalog)), ranged=True)
+        append_facts(warehouse, unstored_facts(songplays, events, song_index), ranged=True)
 
 
 def retain_plays(warehouse: Warehouse, events: DataFrame) -> None:
@@ -170,19 +173,25 @@ def append_times(warehouse: Warehouse) -> None:
 
 
 def load_rows(
-    warehouse: Warehouse, events: DataFrame, catalog: DataFrame, on_commit: Callable[[str], None] | None = None
+    warehouse: Warehouse,
+    events: DataFrame,
+    catalog: DataFrame,
+    on_commit: Callable[[str], None] | None = None,
+    *,
+    song_index: DataFrame | None = None,
 ) -> None:
     """Load typed events and song records into the star.
 
     Events match only the songs given here, not those stored earlier. `on_commit` is called with each table's
-    name once its rows are stored, while the staging views are still alive.
+    name once its rows are stored, while the staging views are still alive. Loads that share a catalogue can share
+    its `song_index` too.
     """
     star.create_star(warehouse)
     with staging_views(events, catalog) as (events, catalog), bounded_tasks(events, catalog):
         retain_plays(warehouse, events)
         first = {
             "songs": lambda: append_songs(warehouse, catalog),
-            "songplays": lambda: append_songplays(warehouse, events, catalog),
+            "songplays": lambda: append_songplays(warehouse, events, catalog, song_index),
         }
         then = {
             "users": lambda: append_users(warehouse, events),

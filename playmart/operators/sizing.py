@@ -50,10 +50,13 @@ def bounded_tasks(*inputs: DataFrame, task_bytes: int | None = None) -> Abstract
     return session_settings(spark, {name: str(value) for name, value in settings.items()})
 
 
+def broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a frame is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+    return estimated_bytes(rows) <= broadcast_threshold(rows)
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:

@@ -116,7 +116,7 @@ def unstored_facts(songplays: Table, events: DataFrame, song_index: DataFrame) -
     """
     added = [name for name in songplays.spec.added if star.ADDED_PREFIX + name in events.columns]
     codebook = Codebook.of(events, star.FACT_TEXTS)
-    matched = star.join_on_match_key(codebook.encode(events), song_index)
+    matched = star.match_delivery(codebook.encode(events), song_index)
     facts = star.as_facts(matched, *(F.col(star.ADDED_PREFIX + name).alias(name) for name in added))
     stored = codebook.encode(facts_to_compare(songplays, events))
     if _has_flood_of_copies(events):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.events import known
 from playmart.functions.timestamps import calendar_parts, ms_to_timestamp
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, two_tier_join
 from playmart.operators.sets import project_distinct, union_all
 from playmart.sources.warehouse import TableSpec, Warehouse, by_month, by_user
 
@@ -136,6 +136,11 @@ def join_on_match_key(events: DataFrame, index: DataFrame, how: str = "left") ->
     return lookup_join(events.select("*", match_length("length")), index, MATCH_KEY, how, spread_by=["ts"])
 
 
+def match_delivery(events: DataFrame, index: DataFrame) -> DataFrame:
+    """A left `join_on_match_key` that uses scratch space to keep the plays of popular songs out of the shuffle."""
+    return two_tier_join(events.select("*", match_length("length")), index, MATCH_KEY, spread_by=["ts"])
+
+
 def song_index(catalog: DataFrame) -> DataFrame:
     """The distinct (song_id, artist_id) under each `MATCH_KEY`. The artist's name plays no role."""
     return match_index(catalog, "song_id", "artist_id").distinct()

@@ -30,16 +30,23 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0, *, ranged: bool = False
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    start: int = 0,
+    *,
+    ranged: bool = False,
+    compact: bool = False,
 ) -> DataFrame:
     """Number all rows consecutively from `start`, in the given order.
 
     The rows are range-partitioned and stored with their position in the partition, so a retried task cannot
     renumber them. Only one count per partition is collected and broadcast. `ranged` says that the rows are
-    already range-partitioned by the first columns of the order, which saves the shuffle.
+    already range-partitioned by the first columns of the order, which saves the shuffle. `compact` is as in
+    `materialize`.
     """
     in_order = (rows if ranged else rows.repartitionByRange(*order)).sortWithinPartitions(*order)
-    stored = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()))
+    stored = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()), compact=compact)
     placed = stored.withColumn("_part", F.shiftright("_place", _POSITION_BITS))
     sizes = sorted(placed.groupBy("_part").count().collect())
     firsts = accumulate((size for _, size in sizes), initial=start)

@@ -74,7 +74,7 @@ def append_facts(
     already lie in ranges of their order, as those of `unstored_facts` do.
     """
     first_id = next_songplay_id(warehouse) if first_id is None else first_id
-    numbered = number_rows(fresh, star.FACT_COLUMNS, "songplay_id", first_id, ranged=ranged)
+    numbered = number_rows(fresh, star.FACT_COLUMNS, "songplay_id", first_id, ranged=ranged, compact=True)
     warehouse.table(star.SONGPLAYS).append(numbered, clustered=True)
     return numbered
 

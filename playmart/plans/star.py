@@ -30,6 +30,7 @@ SONGPLAYS = TableSpec(
     },
     by_month("start_time"),
     bucket_key="start_time",
+    compression="zstd",
 )
 USERS = TableSpec(
     "users",
@@ -63,6 +64,7 @@ TIMES = TableSpec(
     },
     by_month("start_time"),
     bucket_key="start_time",
+    compression="zstd",
 )
 
 DIMENSIONS = (USERS, SONGS, ARTISTS, TIMES)

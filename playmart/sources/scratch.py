@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 from playmart.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Parquet's second version stores rising numbers as differences, and zstd packs ids that no dictionary can hold.
+_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _closing_jobs: ContextVar[list[Callable[[], None]] | None] = ContextVar("closing_jobs", default=None)
@@ -81,13 +83,14 @@ def at_scope_end(job: Callable[[], None]) -> None:
         jobs.append(job)
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None, *, compact: bool = False) -> DataFrame:
     """Compute `rows` once into scratch space and read them back, with `reader` if given.
 
     This cuts the lineage, survives lost executors, and tells the planner the true size of the result.
+    `compact` spends a little more time on smaller files, which pays most for sorted rows.
     """
     folder = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    rows.write.options(**(_COMPACT if compact else {})).parquet(folder)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 

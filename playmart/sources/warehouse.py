@@ -26,7 +26,6 @@ from playmart.sources import filesystem, scratch
 ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 LAYOUT_FILE = "_warehouse.json"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_DYNAMIC_OVERWRITE = "OPTIONS (partitionOverwriteMode 'dynamic')"
 
 Partition = tuple[str | None, ...]
 # Where a table that is partitioned by month keeps its rows without a time.
@@ -39,7 +38,8 @@ class TableSpec:
 
     `partitioning` maps folder names to SQL expressions over the columns. They are derived on every
     write and hidden on every read. `bucket_key` applies in a warehouse that has buckets. `added` names the
-    columns that a migration has added, which the rows of a write need not have.
+    columns that a migration has added, which the rows of a write need not have. `compression` is a Parquet
+    codec to use instead of the session's.
     """
 
     name: str
@@ -47,6 +47,7 @@ class TableSpec:
     partitioning: Mapping[str, str] = field(default_factory=dict)
     bucket_key: str | None = None
     added: tuple[str, ...] = ()
+    compression: str | None = None
 
     @property
     def names(self) -> list[str]:
@@ -92,6 +93,11 @@ def _literal(value: str | None) -> str:
     return "NULL" if value is None else sql_string(value)
 
 
+def _options(spec: TableSpec) -> str:
+    codec = f", compression {sql_string(spec.compression)}" if spec.compression else ""
+    return f"OPTIONS (partitionOverwriteMode 'dynamic'{codec})"
+
+
 def _folder_value(folder: str) -> str | None:
     value = unquote(folder.partition("=")[2])
     return None if value == NULL_FOLDER else value
@@ -224,7 +230,7 @@ class Table:
         columns = ", ".join(f"{name} {kind}" for name, kind in self.spec.columns.items())
         parent, earlier_files = self.folder.rpartition("/")[0], self.files()
         self.spark.sql(
-            f"CREATE TABLE {stand_in} ({columns}, whole_table int) USING parquet {_DYNAMIC_OVERWRITE} "
+            f"CREATE TABLE {stand_in} ({columns}, whole_table int) USING parquet {_options(self.spec)} "
             f"PARTITIONED BY (whole_table) LOCATION {sql_string(f'{parent}/_swap/{self.spec.name}')}"
         )
         try:
@@ -358,8 +364,9 @@ class Warehouse:
         filesystem.make_folder(self.spark, folder)
         columns = {**spec.columns, **dict.fromkeys(spec.partitioning, "string")}
         clauses = [f"({', '.join(f'{name} {kind}' for name, kind in columns.items())})", "USING parquet"]
+        if spec.partitioning or spec.compression:
+            clauses.append(_options(spec))
         if spec.partitioning:
-            clauses.append(_DYNAMIC_OVERWRITE)
             clauses.append(f"PARTITIONED BY ({', '.join(spec.partitioning)})")
         if table.buckets:
             key = spec.bucket_key

run_strict_load: check an unchanged input once

Symptom: Three strict loads parsed six inputs, though only four differ: each repair leaves the other input as it was.
Evidence: On 400,000 log lines the repaired logs were parsed twice, at 71 and 72 JVM CPU seconds, and the unrepaired song files were listed, fetched and parsed twice.
Fix: load_files takes inputs that are already checked, and the query shares those two. Every load still logs the faults of both inputs, fails on them and releases what it staged.
Effect: at 1 GB of input CPU 3057 -> 2818 s, shuffle 2.20 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 5.11 GB, longest task 40 -> 42 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 16121 -> 12680 s, shuffle 13.35 -> 12.64 GB, spill 0.00 -> 0.00 GB, read 41.51 -> 30.84 GB, longest task 177 -> 206 s, peak JVM execution memory of a task 268 -> 302 MB; with hot keys, at 1 GB of input CPU 3170 -> 2442 s, shuffle 2.20 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 5.10 GB, longest task 41 -> 37 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -6,7 +6,7 @@ nothing, so a load that failed partway is finished by running it again.
 
 import hashlib
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -208,15 +208,15 @@ def load_rows(
 
 def load_records(
     warehouse: Warehouse,
-    lines: DataFrame,
-    song_files: DataFrame,
+    lines: DataFrame | Screening,
+    song_files: DataFrame | Screening,
     event_paths: Sequence[str] | None = None,
     song_paths: Sequence[str] | None = None,
     *,
     quarantine: bool = False,
     replayable: bool = False,
 ) -> None:
-    """Check raw log lines and song files, and load them into the star.
+    """Check raw log lines and song files, unless they come checked, and load them into the star.
 
     The path lists say which JSON value feeds each staging column. Bad records always go to the load error
     table. They also fail the load with `RejectedRecordsError`, unless `quarantine` lets it go on without them.
@@ -241,9 +241,15 @@ def load_files(
     *,
     quarantine: bool = False,
     replayable: bool = False,
+    checked: Mapping[str, Screening] | None = None,
 ) -> None:
-    """`load_records` for the JSON Lines logs under one location, and the song files or their archive under another."""
-    spark = warehouse.spark
+    """`load_records` for the JSON Lines logs under one location, and the song files or their archive under another.
+
+    Loads that share an input can share its check: `checked` maps locations to what `staging.screen_for` found there.
+    These are not read again, so leave out any whose files or rules have changed. Their faults count in every load.
+    """
+    spark, checked = warehouse.spark, checked or {}
     with scratch_scope(spark):
-        records = raw_files.read_lines(spark, log_location), archive.read_song_files(spark, song_location)
-        load_records(warehouse, *records, event_paths, song_paths, quarantine=quarantine, replayable=replayable)
+        lines = checked.get(log_location) or raw_files.read_lines(spark, log_location)
+        songs = checked.get(song_location) or archive.read_song_files(spark, song_location)
+        load_records(warehouse, lines, songs, event_paths, song_paths, quarantine=quarantine, replayable=replayable)

@@ -84,10 +84,13 @@ def run_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
         good_logs, good_songs = archive.unpack_datasets(
             without_rejected(feeds.raw_log, EVENT_SCHEMA), without_rejected(feeds.raw_catalog, SONG_SCHEMA)
         )
+        # Each repair leaves one input as it was, so two runs share the check of that one.
+        shared = raw_files.read_lines(spark, good_logs), archive.read_song_files(spark, songs)
+        checked = dict(zip((good_logs, songs), staging.screen_both(warehouse, *shared)))
         for run_no, inputs in enumerate([(logs, songs), (good_logs, songs), (good_logs, good_songs)], 1):
             outcome = (None, 0)
             try:
-                load.load_files(warehouse, *inputs)
+                load.load_files(warehouse, *inputs, checked=checked)
             except load.RejectedRecordsError as error:
                 outcome = (error.table, error.records)
             counts = star.star_counts(warehouse)

@@ -107,18 +107,33 @@ def stage_records(
     return screening
 
 
-def stage_both(
+def screen_both(
     warehouse: Warehouse,
-    lines: DataFrame,
-    song_files: DataFrame,
+    lines: DataFrame | Screening,
+    song_files: DataFrame | Screening,
     event_paths: Sequence[str] | None = None,
     song_paths: Sequence[str] | None = None,
 ) -> list[Screening]:
-    """`stage_records` for log lines and song files side by side."""
+    """`screen_for` log lines and song files side by side. An input that is already checked is taken as it is."""
     spark, inputs = warehouse.spark, ((lines, EVENT_SCHEMA, event_paths), (song_files, SONG_SCHEMA, song_paths))
+
+    def screened(records: DataFrame | Screening, schema: StagingSchema, paths: Sequence[str] | None) -> Screening:
+        return records if isinstance(records, Screening) else screen_for(warehouse, records, schema, paths)
+
     # Held around both, so that the first to finish does not take the settings from the other.
     with session_settings(spark, screening_settings(spark)):
-        screenings = run_together(spark, *(partial(screen_for, warehouse, *given) for given in inputs))
+        return run_together(spark, *(partial(screened, *given) for given in inputs))
+
+
+def stage_both(
+    warehouse: Warehouse,
+    lines: DataFrame | Screening,
+    song_files: DataFrame | Screening,
+    event_paths: Sequence[str] | None = None,
+    song_paths: Sequence[str] | None = None,
+) -> list[Screening]:
+    """`screen_both`, and append one row per fault of either input to the warehouse's load error table."""
+    screenings = screen_both(warehouse, lines, song_files, event_paths, song_paths)
     log_faults(warehouse, *screenings)
     return screenings
 

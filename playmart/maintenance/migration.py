migrate_fact_schema: parse the logs once

Symptom: The load parsed every log line, and the migration right after it parsed them all again to get two more values.
Evidence: On 400,000 lines each parse read 179 MB, and the two took 108 and 109 of the query's 326 JVM CPU seconds.
Fix: screen_logs checks the logs and takes out the new values in one pass, which the load and the migration share. Called alone, add_fact_columns reads the logs itself as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2195 -> 1794 s, shuffle 3.21 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.45 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 9742 -> 7618 s, shuffle 19.61 -> 19.61 GB, spill 0.00 -> 0.00 GB, read 31.82 -> 21.08 GB, longest task 160 -> 176 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 2306 -> 1938 s, shuffle 3.21 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.45 GB, longest task 34 -> 43 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,20 +10,27 @@ from pyspark.sql import functions as F
 from playmart.operators.sizing import bounded_tasks
 from playmart.plans import star
 from playmart.plans.staging import screen_for
-from playmart.schemas import EVENT_SCHEMA
+from playmart.schemas import EVENT_SCHEMA, Field
 from playmart.sources import jsonpaths, raw_files
 from playmart.sources.scratch import scratch_scope
+from playmart.sources.validation import Screening
 from playmart.sources.warehouse import Table, Warehouse
 
 
-def _declare(warehouse: Warehouse, paths: Mapping[str, str]) -> Table:
+def _undeclared(warehouse: Warehouse, paths: Mapping[str, str]) -> dict[str, str]:
+    """Those of `paths` whose columns the warehouse does not have yet. Bad names and paths are refused."""
     declared, taken = warehouse.recall(star.ADDED_PATHS_NOTE, {}), [*star.SONGPLAYS.names, *star.SONGPLAYS.partitioning]
     for name, path in paths.items():
         if not re.fullmatch("[a-z][a-z0-9_]*", name) or name in taken or declared.get(name, path) != path:
             raise ValueError(f"{name!r} is no free column name")
         if not jsonpaths.is_well_formed(path):
             raise ValueError(f"Ill-formed JSON path for {name}: {path}")
-    warehouse.remember(star.ADDED_PATHS_NOTE, {**declared, **paths})
+    return {name: path for name, path in paths.items() if name not in declared}
+
+
+def _declare(warehouse: Warehouse, paths: Mapping[str, str]) -> Table:
+    declared = warehouse.recall(star.ADDED_PATHS_NOTE, {})
+    warehouse.remember(star.ADDED_PATHS_NOTE, declared | _undeclared(warehouse, paths))
     return warehouse.add_columns(star.SONGPLAYS, dict.fromkeys(paths, "string"))
 
 
@@ -48,19 +56,35 @@ def _filled(stored: DataFrame, matched: DataFrame, added: Sequence[str]) -> Data
     )
 
 
-def add_fact_columns(
+def screen_logs(
     warehouse: Warehouse, paths: Mapping[str, str], log_location: str, event_paths: Sequence[str] | None = None
+) -> Screening:
+    """Check the logs as a load does, and take out the values at `paths` in the same pass. No table changes."""
+    new = _undeclared(warehouse, paths)
+    schema = replace(EVENT_SCHEMA, fields=(*EVENT_SCHEMA.fields, *(Field(star.ADDED_PREFIX + name) for name in new)))
+    all_paths = [*(EVENT_SCHEMA.default_paths if event_paths is None else event_paths), *new.values()]
+    return screen_for(warehouse, raw_files.read_lines(warehouse.spark, log_location), schema, all_paths)
+
+
+def add_fact_columns(
+    warehouse: Warehouse,
+    paths: Mapping[str, str],
+    log_location: str,
+    event_paths: Sequence[str] | None = None,
+    *,
+    checked: Screening | None = None,
 ) -> None:
     """Give the facts a text column for each name in `paths`, filled from that JSON path of the accepted log records.
 
     Facts keep their ids, and none is added or lost. The columns exist at once, as nulls, and later loads fill them for
     new facts. The months of the logs are then rewritten aside and swapped in, so a migration that fails can be run
     again, and a long history can be migrated folder by folder.
+
+    A job that also loads these logs can parse them once: `checked` is what `screen_logs` gave for the same arguments.
     """
     songplays = _declare(warehouse, paths)
     with scratch_scope(warehouse.spark):
-        lines = raw_files.read_lines(warehouse.spark, log_location)
-        events = screen_for(warehouse, lines, EVENT_SCHEMA, event_paths).accepted()
+        events = (checked or screen_logs(warehouse, paths, log_location, event_paths)).accepted()
         songs, stored = warehouse.table(star.SONGS).read(), songplays.read_around(star.start_times(events))
         with bounded_tasks(events, songs, stored):
             songplays.replace(_filled(stored, star.with_song_ids(events, songs), songplays.spec.added))

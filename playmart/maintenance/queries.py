@@ -124,6 +124,7 @@ def migrate_fact_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)
     with scratch_scope(spark):
         logs, songs = archive.unpack_datasets(feeds.raw_log, feeds.raw_catalog)
-        load.load_files(warehouse, logs, songs, quarantine=True)
-        migration.add_fact_columns(warehouse, NEW_FACT_COLUMNS, logs)
+        checked = migration.screen_logs(warehouse, NEW_FACT_COLUMNS, logs)
+        load.load_files(warehouse, logs, songs, quarantine=True, checked={logs: checked})
+        migration.add_fact_columns(warehouse, NEW_FACT_COLUMNS, logs, checked=checked)
     return warehouse.table(star.SONGPLAYS).read()

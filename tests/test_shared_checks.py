@@ -5,7 +5,9 @@ from collections import Counter
 
 import pytest
 
-from playmart import RejectedRecordsError, load_files
+from playmart import RejectedRecordsError, Warehouse, load_files
+from playmart.maintenance.migration import add_fact_columns, screen_logs
+from playmart.maintenance.queries import NEW_FACT_COLUMNS, migrate_fact_schema
 from playmart.plans import staging, star
 from playmart.plans.queries import run_strict_load
 from playmart.schemas import SONG_SCHEMA
@@ -63,3 +65,30 @@ def test_each_failed_load_logs_the_shared_faults_and_releases_what_it_staged(spa
         assert set((tmp_path / "scratch").rglob("*")) == held
     assert tuples(staging.newest_errors(warehouse).select("file_key", "reason")) == [("a.json", "malformed_json")] * 2
     assert not any(star.star_counts(warehouse).values())
+
+
+def test_a_load_and_its_migration_parse_the_logs_once(spark, tmp_path, parses):
+    lines = [PLAY | {"page": "b", "client": {"app": "one"}}, PLAY | {"page": "a"}, PLAY | {"page": "", "gender": "MF"}]
+    feeds = raw_feeds(tmp_path / "feeds", [*lines, {"page": ""}, {"page": ""}, {}, "", "{"], [SONG, SONG])
+    facts = migrate_fact_schema(spark, feeds).select("songplay_id", "song_id", "page", "app")
+    assert tuples(facts) == [(0, None, "", None), (1, "S", "a", "one")]
+    assert Counter(parses) == {"staging_events": 1, "staging_songs": 1}
+
+
+def test_a_shared_parse_gives_the_star_that_separate_ones_give(spark, warehouse, tmp_path):
+    logs, songs = str(tmp_path / "logs"), str(tmp_path / "songs")
+    odd = ['{"ts": 2e0, "level": 1.50, "client": {"app": 1.50}}', {"TS": 3, "location": [1], "client": None}]
+    write_json(tmp_path / "logs/a.json", PLAY, PLAY, *odd, {"ts": "", "userId": "", "Page": "p", "client": "c"}, "{")
+    write_json(tmp_path / "songs/a.json", SONG | {"song_id": None})
+    separate = Warehouse(spark, str(tmp_path / "separate"))
+    checked = screen_logs(warehouse, NEW_FACT_COLUMNS, logs)
+
+    def stored(mart: Warehouse) -> dict:
+        return {name: tuples(rows) for name, rows in star.read_star(mart).items()}
+
+    load_files(warehouse, logs, songs, quarantine=True, checked={logs: checked})
+    load_files(separate, logs, songs, quarantine=True)
+    assert stored(warehouse) == stored(separate)
+    add_fact_columns(warehouse, NEW_FACT_COLUMNS, logs, checked=checked)
+    add_fact_columns(separate, NEW_FACT_COLUMNS, logs)
+    assert stored(warehouse) == stored(separate)

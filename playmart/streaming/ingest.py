@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -69,17 +70,19 @@ def ingest_report(warehouse: Warehouse, by: Column | str = "file_key") -> DataFr
 class _StarFeeder:
     """Appends batches of events to the star. It indexes the catalogue once, and keeps the next id between batches."""
 
-    def __init__(self, warehouse: Warehouse, catalog: DataFrame):
+    def __init__(self, warehouse: Warehouse, catalog: DataFrame, song_index: DataFrame | None = None):
         star.create_star(warehouse)
         self.warehouse = warehouse
-        self.song_index = materialize(star.song_index(catalog))
+        self.song_index = materialize(star.song_index(catalog)) if song_index is None else song_index
         self.next_id = load.next_songplay_id(warehouse)
 
     def append(self, events: DataFrame) -> None:
         songplays, times = self.warehouse.table(star.SONGPLAYS), self.warehouse.table(star.TIMES)
+        added = Observation()
         with bounded_tasks(events, self.song_index):
-            fresh = load.unstored_facts(songplays, events, self.song_index)
-            added, *_ = run_together(
+            # The tasks that store the facts also count them, and Spark adds up only one attempt of each.
+            fresh = load.unstored_facts(songplays, events, self.song_index).observe(added, F.count("*").alias("facts"))
+            run_together(
                 self.warehouse.spark,
                 lambda: load.append_facts(self.warehouse, fresh, self.next_id, ranged=True),
                 lambda: load.append_users(self.warehouse, events),
@@ -87,13 +90,32 @@ class _StarFeeder:
                 # The batch's own times suffice, because a batch that fails in any part is repeated.
                 lambda: times.append_missing(star.time_rows(star.start_times(events))),
             )
-        self.next_id += added.count()
+        self.next_id += added.get["facts"]
 
 
-def feed_star(warehouse: Warehouse, log: DataFrame, catalog: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Match a stream of events to a fixed catalogue, and append the facts, users and times that are new."""
-    feeder = _StarFeeder(warehouse, catalog)
-    return start_job(warehouse, "feed_star", log.select(*STAR_INPUT), lambda batch, _: feeder.append(batch), interval)
+def feed_star(
+    warehouse: Warehouse,
+    log: DataFrame,
+    catalog: DataFrame,
+    interval: str | None = None,
+    *,
+    song_index: DataFrame | None = None,
+) -> StreamingQuery:
+    """Match a stream of events to a fixed catalogue, and append the facts, users and times that are new.
+
+    A caller that starts the stream again and again can store the catalogue's `song_index` once and give it each time.
+    """
+    feeder = _StarFeeder(warehouse, catalog, song_index)
+
+    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+        # Each use of a bare batch fetches and decodes all its columns again. On disk, it takes no memory from tasks.
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            feeder.append(batch)
+        finally:
+            batch.unpersist()
+
+    return start_job(warehouse, "feed_star", log.select(*STAR_INPUT), apply_batch, interval)
 
 
 def follow_files(

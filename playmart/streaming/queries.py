@@ -1,18 +1,19 @@
 """The streaming jobs, fed a recorded set of feeds in several deliveries, with a stop and restart after each."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from playmart.operators.sizing import shards_for
 from playmart.plans.layout import facts_with_fan_out
-from playmart.plans.star import SONGPLAYS
+from playmart.plans.star import SONGPLAYS, song_index
 from playmart.schemas import EVENT_SCHEMA, SONG_SCHEMA
 from playmart.sources.archive import original_key, unpack_files
 from playmart.sources.feeds import Feeds
 from playmart.sources.raw_files import stream_lines
-from playmart.sources.scratch import scratch_scope
+from playmart.sources.scratch import materialize, scratch_scope
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming import activity, ingest, matches, trends, users, visits
 from playmart.streaming.replay import replay, replay_files
@@ -44,7 +45,13 @@ def stream_raw_logs_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the events have streamed in against a known catalogue."""
     feeds = Feeds(spark, data_dir)
-    warehouse = _after_replay(feeds, partial(ingest.feed_star, catalog=feeds.catalog), ingest.STAR_INPUT)
+    # Stored at the first start, so that it goes away with the replay's other scratch data.
+    shared_index = cache(lambda: materialize(song_index(feeds.catalog)))
+
+    def start(warehouse: Warehouse, log: DataFrame) -> StreamingQuery:
+        return ingest.feed_star(warehouse, log, feeds.catalog, song_index=shared_index())
+
+    warehouse = _after_replay(feeds, start, ingest.STAR_INPUT)
     return warehouse.table(SONGPLAYS).read()
 
 
